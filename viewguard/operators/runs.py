@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewguard.functions.clock import floor_to
+from viewguard.operators.joins import lookup_join
+from viewguard.storage.scratch import materialize
 
 VALUE_BLOCK = 65_536
 
@@ -17,14 +19,16 @@ def ascending_runs(
 ) -> DataFrame:
     """Maximal runs of at least ``min_length`` steps, each one above the step before it.
 
-    ``steps`` holds distinct rows of ``key``, ``tick`` and the integer ``value``, and is read in
-    that order. The result has ``key``, ``first_tick``, ``last_tick``, ``first_value`` and
-    ``last_value``.
+    ``steps`` has the non-null columns ``key``, ``tick`` and the integer ``value``, and is read in
+    that order; repeated rows count once. The result has ``key``, ``first_tick``, ``last_tick``,
+    ``first_value`` and ``last_value``.
 
     Runs are joined up in ever larger neighbourhoods: a range of values at one tick, a block of
     ticks, the whole key. Only a neighbourhood's first and last run can still grow, so at most two
     rows of it move on to the next one, and no task gets a busy key whole.
     """
+    hopeful = materialize(_keys_that_may_run(steps, key, min_length), "run-candidates")
+    steps = lookup_join(steps.select(key, "tick", "value"), hopeful, key, "left_semi").distinct()
     runs = steps.select(
         key,
         F.col("tick").alias("first_tick"),
@@ -46,6 +50,18 @@ def ascending_runs(
     return runs.where(long_enough).drop("open_start", "open_end")
 
 
+def _keys_that_may_run(steps: DataFrame, key: str, min_length: int) -> DataFrame:
+    """Spares most keys the sorting: a run covers every value of an aligned range half as long."""
+    width = min((min_length + 1) // 2, 62)
+    return (
+        steps.groupBy(key, floor_to(F.col("value").cast("long"), width))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(value, {width}))))").alias("covered"))
+        .where(F.bit_count("covered") == width)
+        .select(key)
+        .distinct()
+    )
+
+
 def _join_neighbours(runs: DataFrame, key: str, neighbourhood: Sequence[Column]) -> DataFrame:
     """Merge runs that continue each other, and close the ends that have a neighbour."""
     can_grow = F.col("open_start") | F.col("open_end")

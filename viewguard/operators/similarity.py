@@ -113,9 +113,11 @@ def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Per candidate pair, how many elements are in both sets and how many in ``either``."""
+    partners = candidates.select("owner_b").distinct()
+    of_partners = lookup_join(members.toDF("owner_b", "element"), partners, "owner_b", "left_semi")
     return (
         lookup_join(members.toDF("owner_a", "element"), candidates, "owner_a")
-        .join(members.toDF("owner_b", "element"), ["owner_b", "element"], "left_semi")
+        .join(of_partners, ["owner_b", "element"], "left_semi")
         .groupBy("owner_a", "owner_b")
         .agg(F.count("*").alias("shared"), (F.max("sizes") - F.count("*")).alias("either"))
     )

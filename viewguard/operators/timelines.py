@@ -12,7 +12,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewguard.functions.clock import floor_to
+from viewguard.functions.clock import MICROS_PER_SECOND, MINUTE, floor_to
+
+# A block for timelines in microseconds. Clocks that tick in milliseconds fill 600,000 rows at most.
+MICROS_BLOCK = 10 * MINUTE * MICROS_PER_SECOND
 
 # ``F.sum``, ``F.min`` or ``F.max``, and the value that it is applied to.
 Total = tuple[Callable[[str], Column], Column]

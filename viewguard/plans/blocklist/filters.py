@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewguard.functions.predicates import present
 from viewguard.operators.joins import lookup_join
 
 
@@ -31,7 +32,7 @@ def mark_listed(rows: DataFrame, blocklist: DataFrame) -> DataFrame:
 
 def look_up(views: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Per address in the traffic, whether an entry was ``found``, and that entry's ``name``."""
-    addresses = views.select("user_ip").dropna().distinct()
+    addresses = views.select("user_ip").where(present("user_ip")).distinct()
     return addresses.join(blocklist, F.col("user_ip") == F.col("suspicious_ip"), "left").select(
         "user_ip", F.col("suspicious_ip").isNotNull().alias("found"), "name"
     )

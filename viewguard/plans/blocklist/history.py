@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewguard.functions.clock import EARLIEST_TICK, MICROS_PER_SECOND, MINUTE
-from viewguard.operators.timelines import running_totals
+from viewguard.functions.clock import EARLIEST_TICK
+from viewguard.functions.predicates import present
+from viewguard.operators.timelines import MICROS_BLOCK, running_totals
 from viewguard.operators.upsert import last_per_key
 from viewguard.storage.scratch import materialize
 from viewguard.storage.tables import SnapshotTable
@@ -14,7 +15,6 @@ from viewguard.storage.tables import SnapshotTable
 HISTORY_SCHEMA = (
     "suspicious_ip STRING, version_no INT, name STRING, valid_from TIMESTAMP, valid_to TIMESTAMP"
 )
-_BLOCK = 10 * MINUTE * MICROS_PER_SECOND
 
 
 def entry_versions(blocklist: DataFrame, puts: DataFrame) -> DataFrame:
@@ -24,20 +24,19 @@ def entry_versions(blocklist: DataFrame, puts: DataFrame) -> DataFrame:
     if the address is new or the name changes. Of puts at one instant, the greatest id counts.
     """
     key = ["suspicious_ip"]
-    writes = last_per_key(puts.dropna(subset=key), [*key, "put_at"], ["put_id"]).select(
+    writes = last_per_key(puts.where(present(*key)), [*key, "put_at"], ["put_id"]).select(
         *key, F.unix_micros("put_at").alias("tick"), "name"
     )
     timeline = writes.union(blocklist.select(*key, F.lit(EARLIEST_TICK), "name"))
 
     previous = {"previous": (F.max, F.struct("tick", "name"))}
     changes = (
-        running_totals(timeline, key, previous, _BLOCK, include_current=False)
+        running_totals(timeline, key, previous, MICROS_BLOCK, include_current=False)
         .where(F.col("previous").isNull() | ~F.col("name").eqNullSafe(F.col("previous.name")))
         .drop("previous")
     )
-    numbered = running_totals(
-        materialize(changes, "blocklist-changes"), key, {"version_no": (F.sum, F.lit(1))}, _BLOCK
-    )
+    changes = materialize(changes, "blocklist-changes")
+    numbered = running_totals(changes, key, {"version_no": (F.sum, F.lit(1))}, MICROS_BLOCK)
     versions = numbered.select(
         *key,
         F.col("version_no").cast("int"),

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewguard.functions.aggregates import sum_if
-from viewguard.functions.clock import MICROS_PER_SECOND, MINUTE, floor_div, utc_day
+from viewguard.functions.clock import MICROS_PER_SECOND, floor_div, utc_day
 from viewguard.functions.fields import ipv4_network, is_ipv4, real_device
+from viewguard.functions.predicates import present
 from viewguard.operators.joins import HotKeys, lookup_join
-from viewguard.operators.timelines import running_totals
+from viewguard.operators.timelines import MICROS_BLOCK, running_totals
 from viewguard.plans.blocklist.filters import mark_listed, only_listed, without_listed
 from viewguard.storage.scratch import materialize
 
@@ -39,7 +40,7 @@ def exposure_before_block(puts: DataFrame, blocklist: DataFrame, views: DataFram
     ``exposure_seconds`` runs from the first passed view to the put, and is null if none passed.
     """
     new_blocks = (
-        puts.dropna(subset="suspicious_ip")
+        puts.where(present("suspicious_ip"))
         .groupBy("suspicious_ip")
         .agg(F.min("put_at").alias("blocked_at"))
         .join(blocklist, "suspicious_ip", "left_anti")
@@ -90,7 +91,7 @@ def evading_devices(views: DataFrame, blocklist: DataFrame) -> DataFrame:
     """
     sightings = views.select(
         real_device().alias("device_id"), "user_ip", F.unix_micros("arrived_at").alias("tick")
-    ).dropna()
+    ).where(present("device_id", "user_ip"))
     blocked = materialize(
         only_listed(sightings, blocklist)
         .groupBy("device_id", "tick")
@@ -113,13 +114,8 @@ def evading_devices(views: DataFrame, blocklist: DataFrame) -> DataFrame:
         .agg(F.min("blocked_ip").alias("blocked_ip"))
     )
     sighting = F.when(F.col("blocked_ip").isNotNull(), F.struct("tick", "blocked_ip"))
-    as_of = running_totals(
-        timeline,
-        ["device_id"],
-        {"last_blocked": (F.max, sighting)},
-        block=10 * MINUTE * MICROS_PER_SECOND,
-        include_current=False,
-    )
+    latest = {"last_blocked": (F.max, sighting)}
+    as_of = running_totals(timeline, ["device_id"], latest, MICROS_BLOCK, include_current=False)
     return lookup_join(evasions, as_of, moments).select(
         "device_id",
         "user_ip",

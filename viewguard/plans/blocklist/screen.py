@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewguard.functions.predicates import present
 from viewguard.operators.bloom import FILTER_SCHEMA, build_filter, probe_filter
 from viewguard.storage.tables import SnapshotTable
 
@@ -23,6 +24,6 @@ class BlocklistScreen:
         """Per address its ``views`` and ``maybe_blocked``, which is true for every listed one."""
         if self.table.version() is None:
             raise FileNotFoundError(f"no summary has been stored at {self.table.folder.path}")
-        addresses = views.dropna(subset="user_ip").groupBy("user_ip")
+        addresses = views.where(present("user_ip")).groupBy("user_ip")
         traffic = addresses.agg(F.count("*").alias("views"))
         return probe_filter(traffic, "user_ip", self.table.read(), "maybe_blocked")

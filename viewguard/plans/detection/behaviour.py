@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewguard.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE
+from viewguard.functions.clock import HOUR, MINUTE, start_of
 from viewguard.functions.fields import digits_as_int
+from viewguard.functions.predicates import present
 from viewguard.operators.runs import ascending_runs
 from viewguard.operators.sessions import as_spans, session_cells, with_session
-from viewguard.operators.timelines import running_totals, trailing_sums
+from viewguard.operators.timelines import MICROS_BLOCK, trailing_sums
 from viewguard.plans.detection.rate_rule import MAX_RATE, too_fast
+from viewguard.storage.scratch import materialize
 
 
 def peak_rates(views: DataFrame, seconds: int = MINUTE, max_rate: float = MAX_RATE) -> DataFrame:
     """Each address's busiest stretch of ``seconds`` by event time, and when it first ended."""
-    timeline = _views_per_second(views.dropna(subset="item_id"))
+    timeline = (
+        views.where(present("user_ip", "item_id", "ts"))
+        .groupBy("user_ip", F.unix_seconds("ts").alias("tick"))
+        .agg(F.count("*").alias("views"))
+    )
     recent = trailing_sums(timeline, ["user_ip"], {"recent": "views"}, reach=seconds - 1)
     peak = F.max(F.struct("recent", (-F.col("tick")).alias("earliness")))
     return (
@@ -37,21 +43,9 @@ def timing_profile(views: DataFrame) -> DataFrame:
     They come from a histogram of the gaps. An address's gaps add up to its span, so it has at most
     sqrt(2 * span) different ones, about 8,000 for a year, and that histogram may share one window.
     """
-    seconds = running_totals(
-        _views_per_second(views),
-        ["user_ip"],
-        {"previous": (F.max, F.col("tick"))},
-        block=HOUR,
-        include_current=False,
-    )
-    gaps = seconds.selectExpr(
-        "user_ip", "stack(2, tick - previous, 1L, 0L, views - 1) AS (gap, times)"
-    ).where("gap IS NOT NULL AND times > 0")
-    histogram = gaps.groupBy("user_ip", "gap").agg(F.sum("times").alias("times"))
-
     gap, times = F.col("gap"), F.col("times")
     address = Window.partitionBy("user_ip")
-    ranked = histogram.withColumns(
+    ranked = _gap_histogram(views).withColumns(
         {
             "rank": F.sum(times).over(address.orderBy("gap")),
             "total": F.sum(times).over(address),
@@ -72,10 +66,8 @@ def catalog_walks(views: DataFrame, min_length: int = 10) -> DataFrame:
     """Stretches in which an address views item after item in id order, however slowly."""
     steps = views.select(
         "user_ip", F.unix_micros("ts").alias("tick"), digits_as_int("item_id").alias("value")
-    )
-    runs = ascending_runs(
-        steps.dropna().distinct(), "user_ip", min_length, 10 * MINUTE * MICROS_PER_SECOND
-    )
+    ).where(present("user_ip", "tick", "value"))
+    runs = ascending_runs(steps, "user_ip", min_length, MICROS_BLOCK)
     return runs.select(
         "user_ip",
         F.timestamp_micros("first_tick").alias("start_ts"),
@@ -90,7 +82,7 @@ def sessions_per_visitor(
 ) -> DataFrame:
     """The sessions of each address and device, with the rate rule applied to each session."""
     visitor = ["user_ip", "device_id"]
-    timed = views.select(*visitor, "item_id", "ts").dropna(subset=["user_ip", "ts"])
+    timed = views.select(*visitor, "item_id", "ts").where(present("user_ip", "ts"))
     spans = as_spans(timed.fillna("NULL", "device_id"), F.unix_seconds("ts")).drop("ts")
     return (
         with_session(spans, session_cells(spans, visitor, gap_seconds), visitor, gap_seconds)
@@ -113,9 +105,32 @@ def sessions_per_visitor(
     )
 
 
-def _views_per_second(views: DataFrame) -> DataFrame:
+def _gap_histogram(views: DataFrame) -> DataFrame:
+    """How many ``times`` each address paused for each ``gap``.
+
+    Views are reduced to their distinct seconds per hour, at most 3,600 however busy the address is.
+    Only each hour's first and last second meet those of the address's other hours.
+    """
+    hours = (
+        views.where(present("user_ip", "ts"))
+        .groupBy("user_ip", start_of("ts", HOUR))
+        .agg(
+            F.sort_array(F.collect_set(F.unix_seconds("ts"))).alias("seconds"),
+            F.count("*").alias("views"),
+        )
+    )
+    hours = materialize(hours.select("user_ip", "seconds", "views"), "active-seconds")
+    within_seconds = hours.selectExpr("user_ip", "0L AS gap", "views - size(seconds) AS times")
+    within_hours = hours.selectExpr("*", "posexplode(seconds) AS (index, second)").selectExpr(
+        "user_ip", "second - get(seconds, index - 1)", "1L"
+    )
+    between_hours = hours.selectExpr(
+        "user_ip", "array_min(seconds) AS first", "array_max(seconds) AS last"
+    ).selectExpr("user_ip", "first - lag(last) OVER (PARTITION BY user_ip ORDER BY first)", "1L")
     return (
-        views.dropna(subset=["user_ip", "ts"])
-        .groupBy("user_ip", F.unix_seconds("ts").alias("tick"))
-        .agg(F.count("*").alias("views"))
+        within_seconds.union(within_hours)
+        .union(between_hours)
+        .where("gap IS NOT NULL AND times > 0")
+        .groupBy("user_ip", "gap")
+        .agg(F.sum("times").alias("times"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewguard.functions.aggregates import sum_if
 from viewguard.functions.clock import HOUR, start_of, utc_day
+from viewguard.functions.predicates import present
 from viewguard.operators.joins import lookup_join
 from viewguard.plans.blocklist.filters import mark_listed
 from viewguard.plans.detection.rate_rule import (
@@ -32,9 +33,10 @@ def filter_effect(views: DataFrame, blocklist: DataFrame, max_rate: float = MAX_
     parts = materialize(
         views.groupBy("user_ip", "device_type").agg(*activity_totals()), "address-device-totals"
     )
-    addresses = parts.dropna(subset="user_ip").groupBy("user_ip").agg(*merged_totals())
+    addresses = parts.where(present("user_ip")).groupBy("user_ip").agg(*merged_totals())
     fate = F.when(F.col("listed"), "listed").when(too_fast(max_rate), "flagged")
-    stopped = mark_listed(addresses, blocklist).select("user_ip", fate.alias("fate")).dropna()
+    fates = mark_listed(addresses, blocklist).select("user_ip", fate.alias("fate"))
+    stopped = fates.where(present("fate"))
     return (
         lookup_join(parts.select("user_ip", "device_type", "views"), stopped, "user_ip", "left")
         .groupBy("device_type")
@@ -109,7 +111,7 @@ def daily_heavy_addresses(views: DataFrame, share: float = 0.002) -> DataFrame:
     """
     tracked, reported = int(20 / share), int(2 / share)
     return (
-        views.dropna(subset="user_ip")
+        views.where(present("user_ip"))
         .groupBy(utc_day("arrived_at").alias("arrival_day"))
         .agg(
             F.count("*").alias("day_views"),

@@ -11,13 +11,13 @@ from viewguard.plans.detection import behaviour, calibration, rate_rule
 from viewguard.plans.detection.detector import DailyDetector, detect_and_block
 from viewguard.plans.detection.rate_rule import MAX_RATE
 from viewguard.sources.tables import load_table, load_tables
-from viewguard.sources.text_files import restore_files
+from viewguard.sources.text_files import restore_folders
 from viewguard.storage.scratch import scratch_path
 
 
 def detect_and_block_ips(spark: SparkSession, data_dir: str, max_rate: float = MAX_RATE) -> DataFrame:
     """The stored blocklist after adding the addresses that are too fast in the raw view files."""
-    root, path = posixpath.split(restore_files(load_table(spark, data_dir, "view_lines")))
+    root, path = posixpath.split(restore_folders(load_table(spark, data_dir, "view_lines")))
     blocklist = Blocklist.working_copy(load_table(spark, data_dir, "ip_blocklist"))
     detect_and_block(spark, root, path, blocklist, max_rate)
     return blocklist.read().select("suspicious_ip", "name")

@@ -7,9 +7,11 @@ of zero has no rate: a burst within one second is not flagged, nor is exactly on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from viewguard.functions.predicates import present
+
 MAX_RATE = 1.0
 
 
@@ -24,7 +26,7 @@ def activity_totals() -> list[Column]:
 
 
 # How the totals of two sets of views combine into the totals of both.
-TOTAL_MERGERS = {
+_MERGERS = {
     "views": F.sum,
     "number_of_events": F.sum,
     "first_second": F.min,
@@ -34,7 +36,12 @@ TOTAL_MERGERS = {
 
 def merged_totals() -> list[Column]:
     """The aggregates that merge rows of :func:`activity_totals`."""
-    return [merge(name).alias(name) for name, merge in TOTAL_MERGERS.items()]
+    return [merge(name).alias(name) for name, merge in _MERGERS.items()]
+
+
+def accumulated_totals(frame: WindowSpec) -> dict[str, Column]:
+    """Each column of :func:`activity_totals`, merged over a window frame."""
+    return {name: merge(name).over(frame) for name, merge in _MERGERS.items()}
 
 
 def span() -> Column:
@@ -54,7 +61,7 @@ def too_fast(max_rate: float | Column = MAX_RATE) -> Column:
 
 def totals_per_address(views: DataFrame, *periods: Column) -> DataFrame:
     """:func:`activity_totals` per non-null address and any further grouping, such as the hour."""
-    return views.dropna(subset="user_ip").groupBy(*periods, "user_ip").agg(*activity_totals())
+    return views.where(present("user_ip")).groupBy(*periods, "user_ip").agg(*activity_totals())
 
 
 def address_activity(views: DataFrame, max_rate: float = MAX_RATE) -> DataFrame:

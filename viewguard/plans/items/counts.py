@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from viewguard.functions.clock import MICROS_PER_SECOND
 from viewguard.functions.fields import digits_as_int
+from viewguard.functions.predicates import present
 from viewguard.operators.ordering import number_rows, repeat_rows
 from viewguard.operators.timelines import trailing_sums
 
@@ -33,7 +34,7 @@ def view_instants(
 
     A stream passes the instants that it remembers as ``earlier``, and they are added in.
     """
-    rows = counted_views(views).withColumns({"tick": tick, "views": F.lit(1)}).dropna(subset="tick")
+    rows = counted_views(views).withColumns({"tick": tick, "views": F.lit(1)}).where(present("tick"))
     if earlier is not None:
         rows = rows.unionByName(earlier, allowMissingColumns=True)
     return rows.groupBy("item_id", "tick").agg(F.sum("views").alias("views"), *measures)

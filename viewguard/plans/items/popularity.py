@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewguard.functions.clock import HOUR, start_of
+from viewguard.functions.predicates import present
 from viewguard.operators.joins import HotKeys, lookup_join
 from viewguard.operators.ordering import top_per_group
 from viewguard.operators.timelines import running_totals
@@ -18,7 +19,7 @@ def hourly_top_items(
     views: DataFrame, blocklist: DataFrame, descriptions: DataFrame, size: int = 10
 ) -> DataFrame:
     """Each event hour's most viewed items in unblocked traffic, with share and description."""
-    usable = views.select("item_id", "ts", "user_ip").dropna(subset=["item_id", "ts"])
+    usable = views.select("item_id", "ts", "user_ip").where(present("item_id", "ts"))
     counts = (
         without_listed(usable, blocklist)
         .groupBy(start_of("ts", HOUR).alias("hour_start"), "item_id")
@@ -40,7 +41,7 @@ def rank_distortion(views: DataFrame, blocklist: DataFrame) -> DataFrame:
     Ranks are worked out per distinct number of views, so the items themselves are never sorted.
     """
     items = materialize(
-        mark_listed(views.select("item_id", "user_ip").dropna(subset="item_id"), blocklist)
+        mark_listed(views.select("item_id", "user_ip").where(present("item_id")), blocklist)
         .groupBy("item_id")
         .agg(F.count("*").alias("all_views"), F.count_if(~F.col("listed")).alias("clean_views")),
         "item-totals",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewguard.functions.clock import utc_day
+from viewguard.functions.predicates import present
 
 # 2^14 HyperLogLog registers: at most 16 KiB per sketch, and a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -18,7 +19,7 @@ def daily_sketches(views: DataFrame) -> DataFrame:
     # A sketch ignores the empty text, which is an address like any other here; its hash is not.
     address = F.when(F.col("user_ip").isNotNull(), F.xxhash64("user_ip"))
     return (
-        views.dropna(subset="item_id")
+        views.where(present("item_id"))
         .groupBy("item_id", utc_day("arrived_at").alias("arrival_day"))
         .agg(
             F.count("*").alias("views"), F.hll_sketch_agg(address, REGISTER_BITS).alias("addresses")

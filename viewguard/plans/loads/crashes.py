@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewguard.functions.fields import digits_as_int
+from viewguard.functions.predicates import present
 from viewguard.sources.csv_files import read_utf8, read_windows_1252, write_utf8
 from viewguard.storage.folders import Folder
 from viewguard.storage.scratch import materialize
@@ -45,7 +46,7 @@ class CrashFiles:
     def convert(self, source_folder: str) -> DataFrame:
         """Replace the copy with the files below ``source_folder``; return the accepted records."""
         records = materialize(read_windows_1252(self._spark, source_folder, COLUMNS), "crashes")
-        self.quarantine.replace(records.dropna(subset="overlong_record"))
+        self.quarantine.replace(records.where(present("overlong_record")))
         kept = accepted(records)
         version = version_name(max(stored_versions(self._copies), default=-1) + 1)
         self._copies.publish(
@@ -77,8 +78,9 @@ def first_records(records: DataFrame, size: int = 10) -> DataFrame:
 
 def counts_by_year(records: DataFrame) -> DataFrame:
     """Records per year, ascending. A record whose year is no plain number is not counted."""
-    years = records.select(digits_as_int("crash_year").alias("crash_year")).dropna()
-    return years.groupBy("crash_year").agg(F.count("*").alias("crashes")).orderBy("crash_year")
+    years = records.select(digits_as_int("crash_year").alias("crash_year"))
+    by_year = years.where(present("crash_year")).groupBy("crash_year")
+    return by_year.agg(F.count("*").alias("crashes")).orderBy("crash_year")
 
 
 def as_year_map(counts: DataFrame) -> DataFrame:

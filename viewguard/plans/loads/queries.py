@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewguard.operators.partitions import spread
 from viewguard.plans.loads import crashes, descriptions
 from viewguard.plans.loads.run_log import RunLog, stamp
 from viewguard.sources.csv_files import parse_windows_1252
@@ -99,5 +100,5 @@ def _crash_folder(spark: SparkSession, data_dir: str) -> str:
 
 def _crash_records(spark: SparkSession, data_dir: str) -> DataFrame:
     archived = load_table(spark, data_dir, "crash_csv_records").where("record_no != 1")
-    records = archived.withColumnRenamed("record_no", "position")
+    records = spread(archived).withColumnRenamed("record_no", "position")
     return crashes.accepted(parse_windows_1252(records, "raw_bytes", crashes.COLUMNS))

@@ -5,12 +5,10 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewguard.plans.models.features import FEATURE_NAMES, behaviour_features
@@ -38,17 +36,14 @@ def train(features: DataFrame, labels: DataFrame, model_path: str, seed: int = 0
     examples = (
         examples.repartition(shuffle_partitions(features.sparkSession), F.xxhash64("user_ip"))
         .sortWithinPartitions("user_ip")
-        .select(*FEATURE_NAMES, F.col("is_bot").cast("double").alias("label"))
+        .select(_feature_vector(), F.col("is_bot").cast("double").alias("label"))
         .persist()
     )
     try:
         if not examples.count():
             return False
-        stages = [
-            VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features"),
-            RandomForestClassifier(numTrees=50, maxDepth=8, minInstancesPerNode=2, seed=seed),
-        ]
-        Pipeline(stages=stages).fit(examples).save(model_path)
+        forest = RandomForestClassifier(numTrees=40, maxDepth=7, minInstancesPerNode=2, seed=seed)
+        forest.fit(examples).save(model_path)
         return True
     finally:
         examples.unpersist()
@@ -56,7 +51,8 @@ def train(features: DataFrame, labels: DataFrame, model_path: str, seed: int = 0
 
 def score(features: DataFrame, model_path: str) -> DataFrame:
     """Add ``bot_score``, from 0 to 1, by the stored model."""
-    scored = PipelineModel.load(model_path).transform(features)
+    model = RandomForestClassificationModel.load(model_path)
+    scored = model.transform(features.select("*", _feature_vector()))
     # A model that has seen only people knows no second class.
     bot_share = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
     return scored.select(*features.columns, bot_share.alias("bot_score"))
@@ -85,3 +81,7 @@ def classify_addresses(views: DataFrame, labels: DataFrame, model_path: str) ->
     return scores.join(labels, "user_ip", "left").select(
         "user_ip", "views", use.alias("label_use"), "bot_score"
     )
+
+
+def _feature_vector() -> Column:
+    return array_to_vector(F.array(*FEATURE_NAMES)).alias("features")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from viewguard.functions.aggregates import sum_if
 from viewguard.functions.clock import MICROS_PER_SECOND, MINUTE, floor_div, start_of
 from viewguard.functions.fields import real_device
+from viewguard.functions.predicates import present
 from viewguard.plans.detection.behaviour import timing_profile
 
 FIGURES = ("views", "distinct_items", "span_seconds", "peak_minute_views")
@@ -43,7 +44,7 @@ FEATURE_NAMES = tuple(name for aspect in FEATURES.values() for name in aspect)
 
 def activity_figures(views: DataFrame) -> DataFrame:
     """Per non-null address the four ``FIGURES``, its active minutes and its top item's views."""
-    views = views.dropna(subset="user_ip")
+    views = views.where(present("user_ip"))
     tick = F.unix_micros("arrived_at")
     timing = (
         views.groupBy("user_ip", start_of("arrived_at", MINUTE))
@@ -68,7 +69,7 @@ def activity_figures(views: DataFrame) -> DataFrame:
 def behaviour_features(views: DataFrame) -> DataFrame:
     """Per non-null address its ``views`` and all ``FEATURE_NAMES``, none of them null."""
     devices = (
-        views.dropna(subset="user_ip")
+        views.where(present("user_ip"))
         .groupBy("user_ip", real_device().alias("device"))
         .count()
         .groupBy("user_ip")

@@ -15,30 +15,36 @@ from viewguard.storage.scratch import materialize_counted
 log = logging.getLogger(__name__)
 
 
-def cluster_addresses(views: DataFrame, clusters: int = 6, starts: int = 3) -> DataFrame:
+def cluster_addresses(
+    views: DataFrame, clusters: int = 6, max_unexplained: float = 0.25, max_starts: int = 10
+) -> DataFrame:
     """Each address's four figures and the ``cluster_id`` that k-means gives it.
 
-    The figures are compared as standardised logarithms. K-means can settle in a poor local optimum,
-    so the best of several ``starts`` is taken.
+    The figures are compared as standardised logarithms. K-means can settle in a poor local
+    optimum, so it starts over while its clusters leave more than ``max_unexplained`` of the
+    variance, and the best start is kept.
     """
     figures, addresses = materialize_counted(
         activity_figures(views).select("user_ip", *FIGURES), "address-figures"
     )
-    if not addresses:
-        return figures.withColumn("cluster_id", F.lit(0))
-
     logs = [F.log1p(name) for name in FIGURES]
     moments = figures.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
     point = [
-        (value - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        (value - mean) / deviation
         for value, (mean, deviation) in zip(logs, moments)
+        if deviation and deviation > 1e-12
     ]
+    if not point:
+        return figures.withColumn("cluster_id", F.lit(0))
     points = figures.withColumn("features", array_to_vector(F.array(*point)))
 
-    models = (
-        KMeans(k=clusters, predictionCol="cluster_id", maxIter=50, tol=0.005, seed=seed).fit(points)
-        for seed in range(starts)
-    )
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    log.info("mean squared distance to the centres: %.3f", best.summary.trainingCost / addresses)
-    return best.transform(points).drop("features")
+    total_cost = addresses * len(point)
+    fits = {}
+    for seed in range(max_starts):
+        means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=50, tol=0.005, seed=seed)
+        model = means.fit(points)
+        fits[model.summary.trainingCost / total_cost] = model
+        if min(fits) <= max_unexplained:
+            break
+    log.info("the clusters leave %.1f%% of the variance unexplained", 100 * min(fits))
+    return fits[min(fits)].transform(points).drop("features")

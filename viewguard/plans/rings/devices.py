@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewguard.functions.fields import real_device
+from viewguard.functions.predicates import present
 from viewguard.operators.graphs import connected_components, nearest_sources, spread_scores
 from viewguard.operators.joins import lookup_join
 from viewguard.plans.blocklist.filters import mark_listed, only_listed
@@ -14,8 +15,8 @@ from viewguard.storage.scratch import materialize
 
 def device_links(views: DataFrame) -> DataFrame:
     """The distinct pairs of address and real device, stored so that the views are read once."""
-    links = views.select("user_ip", real_device().alias("device_id")).dropna().distinct()
-    return materialize(links, "device-links")
+    links = views.select("user_ip", real_device().alias("device_id"))
+    return materialize(links.where(present("user_ip", "device_id")).distinct(), "device-links")
 
 
 def address_clusters(links: DataFrame, blocklist: DataFrame) -> DataFrame:

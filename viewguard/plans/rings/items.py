@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewguard.functions.predicates import present
 from viewguard.operators.graphs import dense_core
 from viewguard.operators.joins import HotKeys, lookup_join
 from viewguard.operators.similarity import similar_sets
@@ -20,7 +21,7 @@ def inflation_core(
     Within it every address has ``min_items`` or more, and every item ``min_addresses`` or more.
     """
     heavy_pairs = (
-        views.dropna(subset=["user_ip", "item_id"])
+        views.where(present("user_ip", "item_id"))
         .groupBy("user_ip", "item_id")
         .agg(F.count("*").alias("views"))
         .where(F.col("views") >= min_views)
@@ -37,6 +38,6 @@ def lookalike_pairs(
     views: DataFrame, min_items: int = 10, min_similarity: Fraction = Fraction(3, 4)
 ) -> DataFrame:
     """Every pair of addresses whose sets of viewed items have this Jaccard similarity or more."""
-    memberships = views.select("user_ip", "item_id").dropna().toDF("owner", "element")
-    pairs = similar_sets(memberships, min_items, min_similarity)
+    viewed = views.where(present("user_ip", "item_id")).select("user_ip", "item_id")
+    pairs = similar_sets(viewed.toDF("owner", "element"), min_items, min_similarity)
     return pairs.toDF("ip_a", "ip_b", "shared_items", "similarity")

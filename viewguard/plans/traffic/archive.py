@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewguard.functions.clock import HOUR, floor_to, utc_day
+from viewguard.operators.joins import fits_broadcast
 from viewguard.plans.blocklist.filters import mark_listed, without_listed
 from viewguard.schemas import ARRIVED_VIEW, VIEW
 from viewguard.sources.views import read_view_files
@@ -76,14 +77,20 @@ class HourlyArchive:
             return empty_table(self._spark, self._SCHEMA)
         return _with_hour(self._spark.read.schema(ARRIVED_VIEW).parquet(*paths))
 
-    def replace_hours(self, views: DataFrame, also_emptied: Collection[int] = ()) -> None:
-        """Make ``views`` the whole content of their hours, and of the hours in ``also_emptied``."""
+    def replace_hours(
+        self, views: DataFrame, also_emptied: Collection[int] = (), regroup: bool = True
+    ) -> None:
+        """Make ``views`` the whole content of their hours, and of the hours in ``also_emptied``.
+
+        Turn ``regroup`` off to save a shuffle if each partition already holds only a few hours.
+        """
         before = self.locations()
         version = version_name(max(stored_versions(self._folder), default=-1) + 1)
 
         def write(path: str) -> None:
             rows = _with_hour(views.select(column_names(ARRIVED_VIEW)))
-            rows.hint("rebalance", "hour").write.partitionBy("hour").parquet(path)
+            rows = rows.hint("rebalance", "hour") if regroup else rows
+            rows.write.partitionBy("hour").parquet(path)
             staged = Folder(self._spark, path)
             index = {hour: place for hour, place in before.items() if hour not in also_emptied}
             index |= {int(name.removeprefix("hour=")): f"{version}/{name}" for name in staged.names()}
@@ -118,7 +125,8 @@ def purge_listed(archive: HourlyArchive, blocklist: DataFrame) -> DataFrame:
     )
     affected = {hour for (hour,) in census.where("views_removed > 0").select("hour").collect()}
     if affected:
-        archive.replace_hours(without_listed(archive.read(affected), blocklist), affected)
+        kept = without_listed(archive.read(affected), blocklist)
+        archive.replace_hours(kept, affected, regroup=not fits_broadcast(blocklist))
     return census.join(archive.read().groupBy("hour").count(), "hour", "left").select(
         F.timestamp_seconds("hour").alias("hour_start"),
         "views_before",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewguard.functions.fields import digits_as_int
 from viewguard.functions.payloads import evaluated_once, parse_json_object
+from viewguard.functions.predicates import present
 from viewguard.schemas import VIEW_FIELDS
 from viewguard.sources.envelopes import decode_count_records, decode_view_records
 from viewguard.sources.views import is_blank, parse_views
@@ -61,19 +62,19 @@ def field_census(lines: DataFrame) -> DataFrame:
     """
     marked = F.regexp_replace("line", _JSON_STRING, '"s$1')
     entries = F.map_entries(parse_json_object(marked, "MAP<STRING, STRING>"))
-    json_type = F.when(F.col("value").isNull(), "null")
+    json_type = F.when(F.col("initial").isNull(), "null")
     for initial, name in _JSON_TYPES.items():
-        json_type = json_type.when(F.col("value").startswith(initial), name)
+        json_type = json_type.when(F.col("initial") == initial, name)
     return (
         lines.select("file_path", evaluated_once(entries).alias("entries"))
         .select("file_path", F.inline(_last_of_each_key(F.col("entries"))))
-        .groupBy(
-            F.substr("key", F.lit(2)).alias("field_name"),
-            json_type.otherwise("number").alias("json_type"),
-        )
+        .withColumn("initial", F.substring("value", 1, 1))
+        .groupBy("file_path", "key", json_type.otherwise("number").alias("json_type"))
+        .count()
+        .groupBy(F.substr("key", F.lit(2)).alias("field_name"), "json_type")
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("file_path").alias("file_count"),
+            F.sum("count").alias("line_count"),
+            F.count("*").alias("file_count"),
             F.min("file_path").alias("first_file"),
         )
         .withColumn("declared", F.col("field_name").isin(*VIEW_FIELDS))
@@ -120,7 +121,7 @@ def collapse_count_retries(envelopes: DataFrame) -> DataFrame:
     attempt = F.struct(F.col("retry_hint").isNull(), "retry_hint", "invocation_id", "record_no")
     return (
         decode_count_records(envelopes)
-        .dropna(subset="record_id")
+        .where(present("record_id"))
         .groupBy("record_id")
         .agg(
             F.min_by(F.struct("item_id", "items_count"), attempt).alias("first"),

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewguard.operators.partitions import spread
 from viewguard.plans.traffic import publishing, quality, reports
 from viewguard.plans.traffic.archive import HourlyArchive, ViewCompactor, purge_listed
 from viewguard.schemas import VIEW_FIELDS
 from viewguard.sources.envelopes import decode_view_records
 from viewguard.sources.tables import load_table, load_tables
-from viewguard.sources.text_files import restore_files
+from viewguard.sources.text_files import restore_files, restore_folders
 from viewguard.storage.scratch import scratch_path
 
 
 def views_by_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per device type in the raw files, which stay available to SQL as ``views_view``."""
-    return reports.device_report(spark, restore_files(load_table(spark, data_dir, "view_lines")))
+    return reports.device_report(spark, restore_folders(load_table(spark, data_dir, "view_lines")))
 
 
 def device_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +32,13 @@ def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_view_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived view envelopes as typed views, each with its stream metadata and a status."""
     metadata = ("batch_id", "record_no", "partition_key", "sequence_number", "arrived_at", "status")
-    records = decode_view_records(load_table(spark, data_dir, "view_batches"))
+    records = decode_view_records(spread(load_table(spark, data_dir, "view_batches")))
     return records.select(*metadata, *VIEW_FIELDS)
 
 
 def decode_count_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived count envelopes as one typed item count per record, with retries folded in."""
-    return quality.collapse_count_retries(load_table(spark, data_dir, "count_batches"))
+    return quality.collapse_count_retries(spread(load_table(spark, data_dir, "count_batches")))
 
 
 def dedupe_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,17 +48,18 @@ def dedupe_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is blank, malformed, incomplete or repeated in each raw file."""
-    return quality.file_quality(load_table(spark, data_dir, "view_lines"))
+    return quality.file_quality(spread(load_table(spark, data_dir, "view_lines")))
 
 
 def view_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and JSON type that producers send, to notice drift that a fixed schema hides."""
-    return quality.field_census(load_table(spark, data_dir, "view_lines"))
+    return quality.field_census(spread(load_table(spark, data_dir, "view_lines")))
 
 
 def reconcile_stream_and_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views that the stream or the raw files lost or doubled."""
-    return quality.reconcile(*load_tables(spark, data_dir, "view_batches", "view_lines"))
+    envelopes, lines = load_tables(spark, data_dir, "view_batches", "view_lines")
+    return quality.reconcile(spread(envelopes), spread(lines))
 
 
 def publish_keyed_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewguard.functions.aggregates import sum_if
 from viewguard.functions.clock import HOUR, floor_div, start_of, utc_day
 from viewguard.functions.fields import real_device
+from viewguard.functions.predicates import present
 from viewguard.operators.quantiles import exact_percentiles
 from viewguard.schemas import VIEW_FIELDS
 from viewguard.sources.views import read_view_files
@@ -78,8 +79,9 @@ def hourly_delays(views: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataF
         sum_if(delay > late_after_ms, "count").alias("late_views"),
         F.max(delay).alias("max_ms"),
     )
+    timed = histogram.where(present("delay"))
     percentiles = exact_percentiles(
-        histogram.dropna(), ["hour_start"], "delay", "count", {"median_ms": 50, "p99_ms": 99}
+        timed, ["hour_start"], "delay", "count", {"median_ms": 50, "p99_ms": 99}
     )
     return hours.join(percentiles, "hour_start", "left").select(
         *hours.columns[:-1], "median_ms", "p99_ms", "max_ms"

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewguard.functions.clock import floor_div
+from viewguard.operators.partitions import spread
 from viewguard.operators.timelines import running_totals
 from viewguard.session import shuffle_partitions
 from viewguard.storage.scratch import scratch_path
@@ -79,3 +80,16 @@ def restore_files(
         .text(folder)
     )
     return folder
+
+
+def restore_folders(lines: DataFrame, depth: int = 3) -> str:
+    """Unpack archived lines into a new scratch folder, keeping only their top ``depth`` folders.
+
+    For jobs that care neither about a line's file nor about its place. Unlike
+    :func:`restore_files`, this does not sort the lines, and writes a few large files.
+    """
+    parent = F.regexp_replace("file_path", "/?[^/]*$", "")
+    rows = spread(lines).select(F.substring_index(parent, "/", depth).alias("folder"), "line")
+    folder = scratch_path(lines.sparkSession, "restored")
+    rows.write.partitionBy("folder").text(folder)
+    return folder

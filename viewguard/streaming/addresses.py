@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewguard.functions.clock import EARLIEST_TICK, MICROS_PER_SECOND, MINUTE
+from viewguard.functions.clock import MICROS_PER_SECOND, floor_to
+from viewguard.functions.predicates import present
+from viewguard.operators.joins import lookup_join
 from viewguard.operators.sessions import as_spans, session_cells, with_session
-from viewguard.operators.timelines import running_totals
+from viewguard.operators.timelines import MICROS_BLOCK
 from viewguard.plans.blocklist.store import Blocklist
 from viewguard.plans.detection.rate_rule import (
     MAX_RATE,
-    TOTAL_MERGERS,
+    accumulated_totals,
     merged_totals,
     span,
     too_fast,
@@ -22,7 +22,7 @@ from viewguard.plans.detection.rate_rule import (
 from viewguard.schemas import ARRIVED_VIEW
 from viewguard.storage.scratch import materialize
 from viewguard.streaming.filtering import not_yet_blocked
-from viewguard.streaming.job import ArrivalOrderedJob, Step
+from viewguard.streaming.job import ArrivalOrderedJob, Outcome, Step
 
 
 class LiveDetector(ArrivalOrderedJob):
@@ -59,7 +59,7 @@ class LiveDetector(ArrivalOrderedJob):
             "passed_views BIGINT",
         )
 
-    def advance(self, rows: DataFrame, step: Step) -> Mapping[str, DataFrame]:
+    def advance(self, rows: DataFrame, step: Step) -> Outcome:
         arrivals = rows.unionByName(step.memory["unsettled"])
         is_settled = step.settles(F.unix_micros("arrived_at"))
         views, totals = arrivals.where(is_settled), step.memory["totals"]
@@ -70,8 +70,7 @@ class LiveDetector(ArrivalOrderedJob):
         )
         if self.blocks.has(step.batch_id):
             self._blocklist.put(new_blocks.select(F.col("user_ip").alias("suspicious_ip")))
-        all_blocks = totals.select(new_blocks.columns).dropna().union(new_blocks)
-        self.forwarded.append(step.batch_id, not_yet_blocked(views, all_blocks))
+        old_blocks = totals.where(present("blocked_from")).select(new_blocks.columns)
 
         merged = (
             totals.unionByName(totals_per_address(views), allowMissingColumns=True)
@@ -79,7 +78,10 @@ class LiveDetector(ArrivalOrderedJob):
             .groupBy("user_ip")
             .agg(*merged_totals(), F.min("blocked_from").alias("blocked_from"))
         )
-        return {"unsettled": arrivals.where(~is_settled), "totals": merged}
+        return Outcome(
+            {self.forwarded: not_yet_blocked(views, old_blocks.union(new_blocks))},
+            {"unsettled": arrivals.where(~is_settled), "totals": merged},
+        )
 
     def report(self) -> DataFrame:
         """Each blocked address with its figures at that instant and its ``dropped_views`` since."""
@@ -92,22 +94,41 @@ class LiveDetector(ArrivalOrderedJob):
         )
 
     def _first_failures(self, views: DataFrame, totals: DataFrame) -> DataFrame:
-        """For each address not yet blocked, the first of these arrivals at which it is too fast."""
-        instants = totals_per_address(views, F.unix_micros("arrived_at").alias("tick"))
-        timeline = instants.unionByName(
-            totals.withColumn("tick", F.lit(EARLIEST_TICK)), allowMissingColumns=True
+        """For each address not yet blocked, the first of these arrivals at which it is too fast.
+
+        Totals are accumulated per block of time first. A span never shrinks, so the rule can fail
+        only in a block that ends with more events than the span at its start allows. Only those
+        blocks are then walked arrival by arrival.
+        """
+        tick = F.unix_micros("arrived_at")
+        views = views.select("user_ip", "item_id", "ts", tick.alias("tick"))
+        views = views.withColumn("block", floor_to(F.col("tick"), MICROS_BLOCK))
+
+        blocks = totals_per_address(views, F.col("block")).unionByName(
+            totals, allowMissingColumns=True
         )
-        mergers = {**TOTAL_MERGERS, "blocked_from": F.min}
-        so_far = running_totals(
-            timeline,
-            ["user_ip"],
-            {name: (merge, F.col(name)) for name, merge in mergers.items()},
-            block=10 * MINUTE * MICROS_PER_SECOND,
+        by_block = Window.partitionBy("user_ip").orderBy(F.asc_nulls_first("block"))
+        before_block = by_block.rowsBetween(Window.unboundedPreceding, -1)
+        may_fail = F.col("events_at_end") / F.greatest(span(), F.lit(1)) > self._max_rate
+        openings = materialize(
+            blocks.withColumns(
+                {
+                    "events_at_end": F.sum("number_of_events").over(by_block),
+                    "blocked_from": F.min("blocked_from").over(by_block),
+                    **accumulated_totals(before_block),
+                }
+            ).where(present("block") & ~present("blocked_from") & may_fail),
+            "suspect-blocks",
         )
+
+        suspects = lookup_join(views, openings, ["user_ip", "block"], "left_semi")
+        by_arrival = Window.partitionBy("user_ip", "block").orderBy(F.asc_nulls_first("tick"))
         # Totals only grow, so their minima over the failing instants are those of the first one.
         return (
-            so_far.where(F.col("tick") > EARLIEST_TICK)
-            .where(F.col("blocked_from").isNull() & too_fast(self._max_rate))
+            totals_per_address(suspects, F.col("block"), F.col("tick"))
+            .unionByName(openings, allowMissingColumns=True)
+            .withColumns(accumulated_totals(by_arrival))
+            .where(present("tick") & too_fast(self._max_rate))
             .groupBy("user_ip")
             .agg(
                 F.timestamp_micros(F.min("tick")).alias("blocked_at"),
@@ -147,9 +168,9 @@ class BurstReporter(ArrivalOrderedJob):
             "distinct_items BIGINT",
         )
 
-    def advance(self, rows: DataFrame, step: Step) -> Mapping[str, DataFrame]:
+    def advance(self, rows: DataFrame, step: Step) -> Outcome:
         spans = (
-            as_spans(rows.dropna(subset="user_ip"), F.unix_micros("arrived_at"))
+            as_spans(rows.where(present("user_ip")), F.unix_micros("arrived_at"))
             .drop("arrived_at")
             .withColumn("views", F.lit(1))
             .unionByName(step.memory["open"])
@@ -168,20 +189,19 @@ class BurstReporter(ArrivalOrderedJob):
         )
 
         ended = with_session(spans, cells.where("NOT is_open"), ["user_ip"], self._gap)
-        self.bursts.append(
-            step.batch_id,
-            ended.groupBy("user_ip", F.timestamp_micros("session_start").alias("started_at")).agg(
-                F.timestamp_micros(F.max("last_tick")).alias("ended_at"),
-                views,
-                F.count_distinct("item_id").alias("distinct_items"),
-            ),
+        started_at = F.timestamp_micros("session_start").alias("started_at")
+        bursts = ended.groupBy("user_ip", started_at).agg(
+            F.timestamp_micros(F.max("last_tick")).alias("ended_at"),
+            views,
+            F.count_distinct("item_id").alias("distinct_items"),
         )
 
         # Cells in which further views may still land stay apart; settled ones are merged.
         unsettled_cell = F.when(F.col("last_tick") >= step.settled, F.col("cell"))
         still_open = (
             with_session(spans, cells.where("is_open"), ["user_ip"], self._gap)
-            .groupBy("user_ip", "item_id", F.col("session_start").alias("first_tick"), unsettled_cell)
+            .groupBy("user_ip", "item_id", "session_start", unsettled_cell)
             .agg(F.max("last_tick").alias("last_tick"), views)
+            .withColumnRenamed("session_start", "first_tick")
         )
-        return {"open": still_open}
+        return Outcome({self.bursts: bursts}, {"open": still_open})

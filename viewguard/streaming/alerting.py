@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewguard.functions.clock import MICROS_PER_SECOND, MINUTE
+from viewguard.functions.predicates import present
 from viewguard.operators.joins import lookup_join
+from viewguard.operators.partitions import spread
 from viewguard.operators.throttle import throttle
 from viewguard.plans.blocklist.filters import without_listed
 from viewguard.plans.blocklist.store import BlocklistReader
@@ -21,10 +22,10 @@ from viewguard.plans.items.counts import (
     with_trailing_count,
 )
 from viewguard.sources.envelopes import decode_count_records, decode_view_records
-from viewguard.storage.scratch import materialize
+from viewguard.storage.scratch import cached, materialize
 from viewguard.streaming.counting import advance_arrival_counts
 from viewguard.streaming.filtering import REJECTED_RECORD
-from viewguard.streaming.job import ArrivalOrderedJob, Step, StreamJob, end_of_feed
+from viewguard.streaming.job import ArrivalOrderedJob, Outcome, Step, StreamJob, end_of_feed
 from viewguard.streaming.records import first_deliveries
 
 log = logging.getLogger(__name__)
@@ -38,8 +39,6 @@ class SurgeAlerter(StreamJob):
     Invalid records stop nothing: they are logged, kept in ``invalid`` and skipped.
     """
 
-    caches_batches = True
-
     def __init__(self, spark: SparkSession, path: str, threshold: int = ALERT_THRESHOLD) -> None:
         super().__init__(spark, path)
         self._threshold = threshold
@@ -47,14 +46,15 @@ class SurgeAlerter(StreamJob):
         self.outbox = self._output("outbox", f"{record}, item_id INT, items_count INT, {_ALERT_TEXT}")
         self.invalid = self._output("invalid", f"{record}, data STRING")
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        return decode_count_records(stream).drop("record_id", "retry_hint")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        valid = F.col("item_id").isNotNull() & F.col("items_count").isNotNull()
-        if skipped := self.invalid.append(batch_id, batch.where(~valid)):
+        valid = present("item_id", "items_count")
+        with cached(decode_count_records(spread(batch)).drop("record_id", "retry_hint")) as records:
+            alerts = with_alert_text(surging(records.where(valid), self._threshold))
+            _, skipped = self._append(
+                batch_id, {self.outbox: alerts, self.invalid: records.where(~valid)}
+            )
+        if skipped:
             log.warning("batch %d: skipped %d invalid count records", batch_id, skipped)
-        self.outbox.append(batch_id, with_alert_text(surging(batch.where(valid), self._threshold)))
 
 
 class ViewAlerter(ArrivalOrderedJob):
@@ -65,7 +65,7 @@ class ViewAlerter(ArrivalOrderedJob):
     """
 
     output_mode = "update"
-    caches_batches = True
+    uses_state_store = True
     input_schema = "sequence_number STRING, item_id STRING, user_ip STRING, arrived_at TIMESTAMP"
     memory_schemas = {"records": "sequence_number STRING, item_id INT, tick BIGINT"}
 
@@ -107,7 +107,7 @@ class ViewAlerter(ArrivalOrderedJob):
         self.quarantine.append(batch_id, batch.where("status != 'ok'"))
         super().process(batch.where("status = 'ok'"), batch_id)
 
-    def advance(self, rows: DataFrame, step: Step) -> Mapping[str, DataFrame]:
+    def advance(self, rows: DataFrame, step: Step) -> Outcome:
         views = counted_views(rows).select(
             "sequence_number", "item_id", F.unix_micros("arrived_at").alias("tick"), "user_ip"
         )
@@ -118,8 +118,10 @@ class ViewAlerter(ArrivalOrderedJob):
         alerts = lookup_join(
             records.where(step.settles(F.col("tick"))), surges, ["item_id", "tick"]
         ).withColumn("arrived_at", F.timestamp_micros("tick"))
-        self.outbox.append(step.batch_id, with_alert_text(alerts))
-        return {"records": records.where(F.col("tick") >= step.settled - REACH_MICROS)}
+        return Outcome(
+            {self.outbox: with_alert_text(alerts)},
+            {"records": records.where(F.col("tick") >= step.settled - REACH_MICROS)},
+        )
 
 
 class CooldownAlerter(ArrivalOrderedJob):
@@ -147,7 +149,7 @@ class CooldownAlerter(ArrivalOrderedJob):
         self.outbox = self._output("outbox", f"{alert}, {_ALERT_TEXT}")
         self.waits = self._output("waits", f"{alert}, held_back BIGINT")
 
-    def advance(self, rows: DataFrame, step: Step) -> Mapping[str, DataFrame]:
+    def advance(self, rows: DataFrame, step: Step) -> Outcome:
         counts, instants = advance_arrival_counts(rows, step)
         # A running wait comes back as its item's first alert, so it passes again and goes on.
         alerts = surging(counts, self._threshold).unionByName(step.memory["waiting"])
@@ -156,6 +158,8 @@ class CooldownAlerter(ArrivalOrderedJob):
             {"sent_at": F.timestamp_micros("tick"), "held_back": F.col("views") - 1}
         )
         is_over = F.col("tick") + self._wait <= step.settled
-        self.outbox.append(step.batch_id, with_alert_text(sent.where(step.settles(F.col("tick")))))
-        self.waits.append(step.batch_id, sent.where(is_over))
-        return {"instants": instants, "waiting": sent.where(~is_over)}
+        new_alerts = with_alert_text(sent.where(step.settles(F.col("tick"))))
+        return Outcome(
+            {self.outbox: new_alerts, self.waits: sent.where(is_over)},
+            {"instants": instants, "waiting": sent.where(~is_over)},
+        )

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewguard.functions.clock import MICROS_PER_SECOND, MINUTE
+from viewguard.functions.clock import MICROS_PER_SECOND, MINUTE, floor_to
 from viewguard.functions.fields import digits_as_int
+from viewguard.functions.predicates import present
 from viewguard.operators.ordering import top_per_group
 from viewguard.plans.blocklist.filters import without_listed
 from viewguard.plans.blocklist.store import BlocklistReader
@@ -22,7 +21,7 @@ from viewguard.plans.items.counts import (
     with_trailing_count,
 )
 from viewguard.schemas import ARRIVED_VIEW
-from viewguard.streaming.job import ArrivalOrderedJob, Step, StreamJob, end_of_feed
+from viewguard.streaming.job import ArrivalOrderedJob, Outcome, Step, StreamJob, end_of_feed
 
 
 def advance_arrival_counts(views: DataFrame, step: Step) -> tuple[DataFrame, DataFrame]:
@@ -45,10 +44,9 @@ class ArrivalCounter(ArrivalOrderedJob):
         super().__init__(spark, path, max_disorder_seconds)
         self.counts = self._output("counts", "item_id INT, arrived_at TIMESTAMP, items_count BIGINT")
 
-    def advance(self, rows: DataFrame, step: Step) -> Mapping[str, DataFrame]:
+    def advance(self, rows: DataFrame, step: Step) -> Outcome:
         counts, instants = advance_arrival_counts(rows, step)
-        self.counts.append(step.batch_id, per_view_in_order(counts))
-        return {"instants": instants}
+        return Outcome({self.counts: per_view_in_order(counts)}, {"instants": instants})
 
 
 class EventTimeCounter(ArrivalOrderedJob):
@@ -74,10 +72,8 @@ class EventTimeCounter(ArrivalOrderedJob):
         self.counts = self._output("counts", "item_id INT, ts TIMESTAMP, items_count BIGINT")
         self.late = self._output("late", ARRIVED_VIEW)
 
-    def advance(self, rows: DataFrame, step: Step) -> Mapping[str, DataFrame]:
+    def advance(self, rows: DataFrame, step: Step) -> Outcome:
         is_late = F.unix_micros("arrived_at") - F.unix_micros("ts") > self._lateness
-        self.late.append(step.batch_id, rows.where(is_late))
-
         was_open, still_open = (
             (settled - self._lateness) // MICROS_PER_SECOND
             for settled in (step.was_settled, step.settled)
@@ -87,14 +83,16 @@ class EventTimeCounter(ArrivalOrderedJob):
         )
         closed = seconds.where(F.col("tick") < still_open)
         final = with_trailing_count(closed, REACH_SECONDS).where(F.col("tick") >= was_open)
-        self.counts.append(step.batch_id, per_view_by_second(final))
-        return {"seconds": seconds.where(F.col("tick") >= still_open - REACH_SECONDS)}
+        return Outcome(
+            {self.counts: per_view_by_second(final), self.late: rows.where(is_late)},
+            {"seconds": seconds.where(F.col("tick") >= still_open - REACH_SECONDS)},
+        )
 
 
 class TumblingCounter(StreamJob):
     """Appends to ``counts`` each item's views per fixed arrival interval, once that is over."""
 
-    caches_batches = True
+    uses_state_store = True
 
     def __init__(
         self,
@@ -112,8 +110,10 @@ class TumblingCounter(StreamJob):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         views = stream.select(digits_as_int("item_id").alias("item_id"), "arrived_at")
+        # The row that ends a feed names no item, yet has to reach the watermark.
         return (
-            _complete_rows(views, self._max_disorder_seconds)
+            views.where(present("item_id") | (F.col("arrived_at") == end_of_feed()))
+            .withWatermark("arrived_at", f"{self._max_disorder_seconds} seconds")
             .groupBy(self._interval, "item_id")
             .agg(F.count("*").alias("items_count"))
             .select("item_id", F.col("window.start").alias("window_start"), "items_count")
@@ -123,14 +123,15 @@ class TumblingCounter(StreamJob):
         self.counts.append(batch_id, batch)
 
 
-class TrendingItems(StreamJob):
+class TrendingItems(ArrivalOrderedJob):
     """Appends to ``rankings`` each sliding interval's top items by distinct unlisted addresses.
 
-    State is kept per interval, item and address, so no state row grows with an item's audience.
-    The blocklist is applied when an interval ends, as it is stored at that moment.
+    An interval lasts ``slides_per_interval`` slides and is ranked when it is over. What is
+    remembered has a row per slide, item and address, so no row grows with an item's audience.
     """
 
-    caches_batches = True
+    input_schema = "item_id STRING, user_ip STRING, arrived_at TIMESTAMP"
+    memory_schemas = {"slides": "item_id STRING, user_ip STRING, slide BIGINT, views BIGINT"}
 
     def __init__(
         self,
@@ -138,44 +139,40 @@ class TrendingItems(StreamJob):
         path: str,
         blocklist: BlocklistReader,
         size: int = 5,
-        interval_seconds: int = 15 * MINUTE,
         slide_seconds: int = 5 * MINUTE,
+        slides_per_interval: int = 3,
         max_disorder_seconds: int = 0,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, max_disorder_seconds)
         self._blocklist = blocklist
         self._size = size
-        self._interval = F.window(
-            "arrived_at", f"{interval_seconds} seconds", f"{slide_seconds} seconds"
-        )
-        self._max_disorder_seconds = max_disorder_seconds
+        self._slide = slide_seconds * MICROS_PER_SECOND
+        self._length = slides_per_interval * self._slide
         self.rankings = self._output(
             "rankings",
             "window_start TIMESTAMP, place INT, item_id STRING, addresses BIGINT, views BIGINT",
         )
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        views = stream.select("item_id", "user_ip", "arrived_at")
-        return (
-            _complete_rows(views, self._max_disorder_seconds)
-            .groupBy(self._interval, "item_id", "user_ip")
-            .count()
-            .select(F.col("window.start").alias("window_start"), "item_id", "user_ip", "count")
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def advance(self, rows: DataFrame, step: Step) -> Outcome:
+        usable = without_listed(rows.where(present("item_id", "user_ip")), self._blocklist())
+        arrivals = usable.select(
+            "item_id",
+            "user_ip",
+            floor_to(F.unix_micros("arrived_at"), self._slide).alias("slide"),
+            F.lit(1).alias("views"),
+        ).unionByName(step.memory["slides"])
+
+        slide, views = F.col("slide"), F.sum("views").alias("views")
+        starts = F.array(*(slide - back for back in range(0, self._length, self._slide)))
         items = (
-            without_listed(batch, self._blocklist())
-            .groupBy("window_start", "item_id")
-            .agg(F.count("*").alias("addresses"), F.sum("count").alias("views"))
+            arrivals.withColumn("start", F.explode(starts))
+            .where(step.settles(F.col("start") + (self._length - 1)))
+            .groupBy(F.timestamp_micros("start").alias("window_start"), "item_id")
+            .agg(F.count_distinct("user_ip").alias("addresses"), views)
         )
         order = [F.desc("addresses"), F.desc("views"), "item_id"]
-        self.rankings.append(batch_id, top_per_group(items, ["window_start"], order, self._size))
-
-
-def _complete_rows(views: DataFrame, max_disorder_seconds: int) -> DataFrame:
-    """The rows without nulls, under an arrival watermark that the end of the feed also reaches."""
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in views.columns))
-    return views.where(complete | (F.col("arrived_at") == end_of_feed())).withWatermark(
-        "arrived_at", f"{max_disorder_seconds} seconds"
-    )
+        in_open_interval = arrivals.where(slide + self._length > step.settled)
+        return Outcome(
+            {self.rankings: top_per_group(items, ["window_start"], order, self._size)},
+            {"slides": in_open_interval.groupBy("item_id", "user_ip", "slide").agg(views)},
+        )

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewguard.functions.clock import EARLIEST_TICK
+from viewguard.functions.predicates import present
 from viewguard.operators.joins import lookup_join
+from viewguard.operators.partitions import spread
 from viewguard.plans.blocklist.filters import without_listed
 from viewguard.plans.blocklist.store import Blocklist, BlocklistReader
 from viewguard.plans.detection.detector import detect_and_block
@@ -17,6 +19,7 @@ from viewguard.plans.detection.rate_rule import MAX_RATE
 from viewguard.plans.traffic.reports import device_report
 from viewguard.schemas import ARRIVED_VIEW
 from viewguard.sources.envelopes import decode_view_records
+from viewguard.storage.scratch import cached
 from viewguard.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -32,8 +35,6 @@ class EnvelopeFilter(StreamJob):
     address go to ``quarantine``. The blocklist is read anew for every micro-batch.
     """
 
-    caches_batches = True
-
     def __init__(self, spark: SparkSession, path: str, blocklist: BlocklistReader) -> None:
         super().__init__(spark, path)
         self._blocklist = blocklist
@@ -43,10 +44,10 @@ class EnvelopeFilter(StreamJob):
         )
         self.quarantine = self._output("quarantine", REJECTED_RECORD)
 
-    def plan(self, stream: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         usable = F.col("status") == "ok"
         line = F.replace(F.replace("payload", F.lit("\r")), F.lit("\n"))
-        return decode_view_records(stream).select(
+        decoded = decode_view_records(spread(batch)).select(
             "batch_id",
             "record_no",
             "status",
@@ -54,13 +55,13 @@ class EnvelopeFilter(StreamJob):
             F.when(usable, line).alias("line"),
             F.when(~usable, F.col("data")).alias("data"),
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        rejected = self.quarantine.append(batch_id, batch.where("status != 'ok'"))
-        kept = without_listed(batch.where("status = 'ok'"), self._blocklist())
-        self.forwarded.append(batch_id, kept)
+        with cached(decoded) as records:
+            kept = without_listed(records.where(usable), self._blocklist())
+            written, rejected = self._append(
+                batch_id, {self.forwarded: kept, self.quarantine: records.where(~usable)}
+            )
         # Copying the stored rows keeps both outputs equal if the list changes before a retry.
-        written = self.lines.append(batch_id, self.forwarded.read(batch_id))
+        self.lines.append(batch_id, self.forwarded.read(batch_id))
         log.info("batch %d: forwarded %d records and rejected %d", batch_id, written, rejected)
 
 
@@ -113,8 +114,9 @@ class LiveBlocklistFilter(StreamJob):
             .groupBy(F.col("suspicious_ip").alias("user_ip"))
             .agg(F.min("tick").alias("blocked_from"))
         )
-        self.quarantine.append(batch_id, batch.where(F.col("user_ip").isNull()))
-        self.forwarded.append(batch_id, not_yet_blocked(batch.dropna(subset="user_ip"), blocks))
+        kept = not_yet_blocked(batch.where(present("user_ip")), blocks)
+        rejected = batch.where(~present("user_ip"))
+        self._append(batch_id, {self.forwarded: kept, self.quarantine: rejected})
 
 
 def not_yet_blocked(views: DataFrame, blocks: DataFrame) -> DataFrame:

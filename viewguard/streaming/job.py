@@ -6,14 +6,17 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from viewguard.concurrency import run_together
 from viewguard.functions.clock import EARLIEST_TICK, LAST_SECOND, LATEST_TICK, MICROS_PER_SECOND
 from viewguard.storage.folders import Folder
+from viewguard.storage.scratch import cached
 from viewguard.storage.tables import (
     AppendLog,
     column_names,
@@ -42,8 +45,7 @@ class StreamJob(ABC):
     """
 
     output_mode: ClassVar[str] = "append"
-    # Set this if ``plan`` uses Spark's state store or is costly to compute more than once.
-    caches_batches: ClassVar[bool] = False
+    uses_state_store: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -63,7 +65,7 @@ class StreamJob(ABC):
             self.plan(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(self._process_cached if self.caches_batches else self.process)
+            .foreachBatch(self._process_stateful if self.uses_state_store else self.process)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -74,15 +76,15 @@ class StreamJob(ABC):
     def _output(self, name: str, schema: str, file_format: str = "parquet") -> AppendLog:
         return AppendLog(self.spark, f"{self.path}/{name}", schema, file_format)
 
-    def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # State is committed only for partitions that are read, so read them all even when the
-            # batch's outputs exist already.
-            batch.count()
-            self.process(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def _append(self, batch_id: int, outputs: Mapping[AppendLog, DataFrame]) -> list[int]:
+        """Append to several outputs side by side; return the number of rows added to each."""
+        appends = (partial(output.append, batch_id, rows) for output, rows in outputs.items())
+        return run_together(self.spark, *appends)
+
+    def _process_stateful(self, batch: DataFrame, batch_id: int) -> None:
+        # State is committed as partitions are read: read each once, even if the outputs exist.
+        with cached(batch) as rows:
+            self.process(rows, batch_id)
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,14 @@ class Step:
         return (tick >= self.was_settled) & (tick < self.settled)
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """The rows that a step appends to each output, and the tables that it remembers."""
+
+    outputs: Mapping[AppendLog, DataFrame]
+    memory: Mapping[str, DataFrame]
+
+
 class ArrivalOrderedJob(StreamJob):
     """A job on a stream in ``arrived_at`` order that remembers small tables between micro-batches.
 
@@ -126,8 +136,8 @@ class ArrivalOrderedJob(StreamJob):
         return stream.select(column_names(self.input_schema))
 
     @abstractmethod
-    def advance(self, rows: DataFrame, step: Step) -> Mapping[str, DataFrame]:
-        """Write what the step settles, and return the tables to remember."""
+    def advance(self, rows: DataFrame, step: Step) -> Outcome:
+        """Work out what the step settles, and what later steps will need."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         previous = max(stored_versions(self._memory), default=None)
@@ -145,13 +155,17 @@ class ArrivalOrderedJob(StreamJob):
         closing = latest == LAST_SECOND * MICROS_PER_SECOND
         settled = LATEST_TICK if closing else max(was_settled, latest - self._max_disorder)
         rows = batch.where((tick >= was_settled) & (F.col("arrived_at") != end_of_feed()))
-        kept = self.advance(rows, Step(batch_id, was_settled, settled, memory))
+        outcome = self.advance(rows, Step(batch_id, was_settled, settled, memory))
 
         def write(path: str) -> None:
+            actions = [partial(self._append, batch_id, outcome.outputs)]
             for name, schema in self.memory_schemas.items():
-                kept[name].select(column_names(schema)).write.parquet(f"{path}/{name}")
+                table = outcome.memory[name].select(column_names(schema))
+                actions.append(partial(table.write.parquet, f"{path}/{name}"))
+            run_together(self.spark, *actions)
             Folder(self.spark, path).write_text("settled", str(settled))
 
+        # The memory appears last, so a step that fails anywhere is redone from the previous one.
         self._memory.publish(version_name(batch_id), write)
         if previous is not None:
             self._memory.discard_own(version_name(previous))

@@ -16,7 +16,7 @@ from viewguard.plans.blocklist.store import Blocklist, BlocklistReader
 from viewguard.plans.items.alerts import ALERT_THRESHOLD
 from viewguard.plans.loads.run_log import RunLog
 from viewguard.sources.tables import load_table, stream_table
-from viewguard.sources.text_files import restore_files
+from viewguard.sources.text_files import restore_folders
 from viewguard.storage.scratch import scratch_path
 from viewguard.streaming.addresses import BurstReporter, LiveDetector
 from viewguard.streaming.alerting import CooldownAlerter, SurgeAlerter, ViewAlerter
@@ -42,7 +42,7 @@ def stream_filter_blocked_views(spark: SparkSession, data_dir: str) -> DataFrame
 
 def detect_then_stream_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per device type that remain after detecting on raw files and filtering the stream."""
-    root, path = posixpath.split(restore_files(load_table(spark, data_dir, "view_lines")))
+    root, path = posixpath.split(restore_folders(load_table(spark, data_dir, "view_lines")))
     blocklist = Blocklist.working_copy(load_table(spark, data_dir, "ip_blocklist"))
     envelopes = stream_table(spark, data_dir, "view_batches")
     return run_abuse_path(root, path, envelopes, blocklist, scratch_path(spark, "abuse-path"))

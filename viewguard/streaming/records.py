@@ -42,7 +42,7 @@ class RecordDeduplicator(StreamJob):
     """
 
     output_mode = "update"
-    caches_batches = True
+    uses_state_store = True
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
@@ -58,5 +58,4 @@ class RecordDeduplicator(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         unnumbered = F.col("sequence_number").isNull()
         rejected = batch.where(unnumbered).withColumn("status", F.lit("no_sequence_number"))
-        self.quarantine.append(batch_id, rejected)
-        self.records.append(batch_id, batch.where(~unnumbered))
+        self._append(batch_id, {self.records: batch.where(~unnumbered), self.quarantine: rejected})

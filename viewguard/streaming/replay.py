@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewguard.functions.clock import LAST_SECOND
+from viewguard.functions.predicates import present
 from viewguard.operators.joins import lookup_join
+from viewguard.operators.partitions import spread
 from viewguard.sources.envelopes import view_records
 from viewguard.storage.folders import Folder
 from viewguard.storage.scratch import scratch_path
@@ -70,12 +72,12 @@ def envelope_replay(envelopes: DataFrame, deliveries: int = DELIVERIES) -> tuple
     closing = envelopes.sparkSession.range(1, numPartitions=1).select(
         F.array(F.struct(F.struct(arrival).alias("kinesis"))).alias("records")
     )
-    replay = Replay(envelopes, F.col("batch_id"), closing, deliveries)
+    replay = Replay(spread(envelopes), F.col("batch_id"), closing, deliveries)
 
     second = F.unix_seconds("arrived_at")
     ranges = (
         view_records(replay.rows.withColumn("batch_id", F.col("delivery")))
-        .dropna(subset="arrived_at")
+        .where(present("arrived_at"))
         .groupBy("batch_id")
         .agg(F.min(second), F.max(second) + 1)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewguard.functions.clock import utc_day
+from viewguard.functions.predicates import present
 from viewguard.plans.blocklist.filters import without_listed
 from viewguard.plans.blocklist.store import BlocklistReader
 from viewguard.storage.tables import SnapshotTable
@@ -29,7 +30,7 @@ class DeviceTotals(StreamJob):
         )
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset="user_ip").select(
+        return stream.where(present("user_ip")).select(
             "user_ip",
             utc_day("ts").alias("view_day"),
             "device_type",
