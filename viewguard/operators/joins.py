@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from viewguard.session import shuffle_partitions
 
 MAX_HOT_KEYS = 1000
+# Lanes are hashed onto partitions, so it takes several per partition to load those evenly.
+LANES_PER_PARTITION = 4
+MIN_LANES = 256
 
 
 class HotKeys:
@@ -62,7 +65,7 @@ def lookup_join(
     if hot.harmless or fits_broadcast(table):
         return rows.join(table, hot.keys, how)
 
-    lanes = shuffle_partitions(rows.sparkSession)
+    lanes = max(MIN_LANES, LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     # A recomputed task must deal its rows exactly as before, so the lane is a hash, not a random
     # number. The partition id in it spreads rows that are exact copies of each other.
     dealt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(lanes))

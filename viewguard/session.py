@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Timelines shuffle a dozen bytes per row, so even a small partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Streams and graph passes repeat their plans; keep the compiled code of all their stages.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the INT96 default, this type has row-group statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression doubles the time to build a plan.
