@@ -99,7 +99,8 @@ def awkward_views():
     rng = random.Random(1)
     views = []
     for _ in range(1500):
-        arrival = rng.choice([0, DAY - 900, 2 * DAY + 3000]) + rng.choice([5, 10, 60]) * rng.randrange(60)
+        arrival = rng.choice([0, DAY - 900, 2 * DAY + 3000])
+        arrival += rng.choice([5, 10, 60]) * rng.randrange(60)
         views += rng.choice([1, 1, 1, 3]) * [
             view(
                 arrival + rng.choice([0, 0, 0, 0.000001, 0.999]),
@@ -116,6 +117,7 @@ def awkward_views():
     views += [view(hour * 3600 + n / 2, "hourly") for hour in (1, 5) for n in range(9)]
     views += [view(100 + n / 2, "flagged", kind=KINDS[n % 3]) for n in range(130)]
     views += [view(5, "before 1970", delay=1_741_392_005.5), view(6, "year ahead", delay=-3e7)]
+    views += [view(n / 2, "forged clock", delay=0 if n else 1e8) for n in range(9)]
     views += [view(7, "untimed", delay=None), (None, None, None, None, None, at(8))]
     views += [view(second, "pauses") for second in (0, 1800, 3601)]
     views += [view(10 * n, "burst", str(n % 4)) for n in range(20)]
@@ -138,9 +140,10 @@ def awkward_tables():
     payloads += ODD_PAYLOADS
     files = ["a.json", "2025/03/08/00/b.json", "2025/03/08/00/retry/c d+%", "2025/03/09/é"]
 
+    streamed = [*payloads[3:], view_json(1).replace(",", ",\r\n"), b'{"a":"\xff"}']
     records = [
         view_record(encoded(text), str(n), rng.choice([0, 60, 60.0004, 60.0006, 120, 500]))
-        for n, text in enumerate([*payloads[3:], view_json(1).replace(",", ",\r\n"), b'{"a":"\xff"}'])
+        for n, text in enumerate(streamed)
     ]
     records += [None, (None, "views"), view_record(None, "n"), view_record("%%%", "p", key=None)]
     records += [view_record(encoded(view_json(0)), *rest) for rest in [(None, 1), ("t", None)]]
@@ -160,15 +163,25 @@ def awkward_tables():
     too_long = (4, logged, "x" * 51)
     requests = [*entries, too_long, (None, logged, "a"), (5, None, "a"), (6, logged, None)]
 
+    descriptions = [("7", "b"), ("7", "B"), ("7", None), ("1", None), ("2", ""), ("9", "x")]
+    descriptions += [(None, "no id"), (" 3", " é " * 20_000)] + 2 * [("007", '27" screen')]
+
     return {
         "item_views": awkward_views(),
-        "view_lines": [(files[n % 4], n, text) for n, text in enumerate(payloads + payloads[5::4], 1)],
+        "view_lines": [
+            (files[n % 4], n, text) for n, text in enumerate(payloads + payloads[5::4], 1)
+        ],
         "view_batches": [(90, None), (91, [])] + [(n * 7 % 9, records[n::9]) for n in range(9)],
         "count_batches": [
             (invocation, "counter", batch)
             for invocation, batch in zip("xybB", [None, [], counts[::2], counts[1::2]])
         ],
-        "ip_blocklist": [(ADDRESSES[1], "note"), (ADDRESSES[2], None), ("chain 0", ""), ("gone", "x")],
+        "ip_blocklist": [
+            (ADDRESSES[1], "note"),
+            (ADDRESSES[2], None),
+            ("chain 0", ""),
+            ("gone", "x"),
+        ],
         "blocklist_puts": [
             (
                 n * 37 % 101,
@@ -180,13 +193,16 @@ def awkward_tables():
         ],
         "ip_labels": [("flagged", True, False), ("fast", True, True), ("no views", True, True)]
         + [(ip, False, n % 2 == 0) for n, ip in enumerate(ADDRESSES)],
-        "item_descriptions": [("7", "b"), ("7", "B"), ("7", None), ("1", None), ("2", ""), ("9", "x")]
-        + [(None, "no id"), (" 3", " é " * 20_000), ("007", '27" screen'), ("007", '27" screen')],
+        "item_descriptions": descriptions,
         "item_desc_lines": [("d/1.csv", n, line) for n, line in enumerate(DESCRIPTION_LINES, 1)]
         + [("d/2.csv", n, line) for n, line in enumerate(["id\ttext", "7\tNew", "1\t"], 1)],
         "crash_csv_records": [("c/1.csv", n, raw) for n, raw in enumerate(CRASH_RECORDS, 1)]
         + [("c-2.csv", n, raw) for n, raw in enumerate(CRASH_RECORDS[:3], 1)],
         "run_log": [*entries, too_long],
-        "run_requests": [("z", n, at(50 * n), *entry) for n, entry in enumerate(requests, 1)]
-        + [("b", 1, at(60), *too_long), ("a", 1, at(60), *entries[0]), ("c", 1, at(99), *entries[0])],
+        "run_requests": [
+            *(("z", n, at(50 * n), *entry) for n, entry in enumerate(requests, 1)),
+            ("b", 1, at(60), *too_long),
+            ("a", 1, at(60), *entries[0]),
+            ("c", 1, at(99), *entries[0]),
+        ],
     }

@@ -34,7 +34,8 @@ def test_classifier_ranks_held_out_bots_first_without_seeing_them(spark, sample_
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([("a", False, False)], 0.0)])
 def test_classifier_scores_everyone_even_with_too_few_labels(spark, tmp_path, labels, score):
     views = frame(spark, [view(0, "a"), view(0, "b", None, None, None)], ARRIVED_VIEW)
-    scores = classify_addresses(views, frame(spark, labels, TABLES["ip_labels"]), f"{tmp_path}/model")
+    labels = frame(spark, labels, TABLES["ip_labels"])
+    scores = classify_addresses(views, labels, f"{tmp_path}/model")
     assert dict(rows_of(scores.select("user_ip", "bot_score"))) == {"a": score, "b": score}
 
 

@@ -107,7 +107,7 @@ def test_ascending_runs(spark, min_length):
 def test_exact_percentiles(spark, timeline):
     percents = {"low": 1, "median": 50, "high": 99, "top": 100}
     histogram = frame(spark, timeline, TIMELINE)
-    found = exact_percentiles(histogram, ["key"], "tick", "weight", percents, bucket_width=16)
+    found = exact_percentiles(histogram, ["key"], "tick", "weight", percents, bucket_widths=(64, 8))
     expected = []
     for key, rows in groupby(timeline, lambda row: row[0]):
         values = [tick for _, tick, weight in rows for _ in range(weight)]
@@ -225,9 +225,8 @@ def test_nearest_sources(spark, links):
     for source in sources:
         for node, hops in distances_from(source, neighbours).items():
             offers[node].append((hops, source))
-    found = graphs.nearest_sources(
-        frame(spark, links, "node INT, via INT"), "node", "via", frame(spark, zip(sources), "node INT")
-    )
+    starts = frame(spark, zip(sources), "node INT")
+    found = graphs.nearest_sources(frame(spark, links, "node INT, via INT"), "node", "via", starts)
     assert sorted(rows_of(found.select("node", "hops", "source"))) == sorted(
         (node, *min(offered)) for node, offered in offers.items()
     )

@@ -2,18 +2,30 @@
 
 import csv
 import io
+import json
 import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, frame, rows_of, session_setting, view_json, write_file
+from tests.support import at, bag, encoded, frame, rows_of, session_setting, view_json, write_file
 from viewguard.functions.clock import from_fractional_seconds, parse_instant
 from viewguard.functions.fields import digits_as_int
 from viewguard.sources import csv_files
 from viewguard.sources.database import Split, embedded_database
-from viewguard.sources.text_files import read_lines, read_numbered_lines, restore_files
+from viewguard.sources.envelopes import (
+    decode_count_records,
+    decode_view_records,
+    parse_count_events,
+    parse_view_events,
+)
+from viewguard.sources.text_files import (
+    original_name,
+    read_lines,
+    read_numbered_lines,
+    restore_files,
+)
 from viewguard.sources.views import parse_views, read_view_files
 
 
@@ -54,6 +66,28 @@ def test_of_a_repeated_key_the_last_counts(spark):
     assert rows_of(views.select("user_ip", "item_id")) == [("b", None)]
 
 
+def test_handler_events_decode_like_archived_envelopes(spark):
+    kinesis = {
+        "partitionKey": "p",
+        "sequenceNumber": "9" * 56,
+        "data": encoded(view_json(0, "a")),
+        "approximateArrivalTimestamp": at(1.5).timestamp(),
+    }
+    events = [json.dumps({"Records": [{"kinesis": kinesis}]}), "{}"]
+    views = decode_view_records(parse_view_events(frame(spark, zip(events), "value STRING")))
+    found = views.select("partition_key", "sequence_number", "arrived_at", "user_ip")
+    assert rows_of(found) == [("p", "9" * 56, at(1.5), "a")]
+
+    record = {
+        "recordId": "r",
+        "lambdaDeliveryRecordMetadata": {"retryHint": 1},
+        "data": encoded('{"item_id":7,"items_count":2}'),
+    }
+    events = [json.dumps({"invocationId": "i", "records": [record]}), "{}"]
+    counts = decode_count_records(parse_count_events(frame(spark, zip(events), "value STRING")))
+    assert rows_of(counts.drop("data")) == [("i", 1, "r", 1, 7, 2)]
+
+
 def test_view_files_are_read_from_all_nested_folders(spark, tmp_path):
     write_file(tmp_path / "top.json", view_json(0, "a") + "\r\n\r\n  \n" + view_json(0, "a"))
     write_file(tmp_path / "2025/03/retry/no-extension", view_json(1, "b") + '\n{"user_ip": "c\n')
@@ -79,15 +113,15 @@ def test_restored_files_keep_their_names_and_repeat_the_header(spark):
     records = frame(spark, archived, "file_path STRING, line_no BIGINT, line STRING")
     folder = restore_files(records, header="line 1", records_per_part=3)
     expected = {(name, line): 3 if n == 1 else 1 for name, n, line in archived}
-    assert bag(read_lines(spark, folder)) == expected
+    assert bag(read_lines(spark, folder).select(original_name("file_path"), "line")) == expected
 
 
 def test_csv_fields_survive_reading_and_rewriting(spark, tmp_path):
     rng = random.Random(7)
     pieces = ["a", "NA", " ", "\t", ",", '"', "\\", "\n", "\r\n", "\r", "€", "é", "#", "x" * 300]
     records = [
-        ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(rng.choice([2, 3, 3, 4, 6]))]
-        for _ in range(20_000)
+        ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(width)]
+        for width in rng.choices([2, 3, 3, 4, 6], k=20_000)
     ]
 
     def as_bytes(record):
@@ -99,7 +133,7 @@ def test_csv_fields_survive_reading_and_rewriting(spark, tmp_path):
     write_file(tmp_path / "in/big.csv", b"\n".join([b"A,B,C", *raw, b""]))
     columns = ["a", "b", "c"]
     expected = Counter(
-        tuple(field or None for field in [*record, ""][:3]) for record in records if len(record) <= 3
+        tuple(field or None for field in [*record, ""][:3]) for record in records if len(record) < 4
     )
 
     from_table = csv_files.parse_windows_1252(frame(spark, zip(raw), "raw BINARY"), "raw", columns)
@@ -130,6 +164,7 @@ def test_database_creates_appends_counts_and_reports_errors(spark):
         database.append(spark.range(10, 30), "numbers")
         assert database.count_rows(spark, "numbers") == 30
 
-        answer = database.query(spark, 'SELECT * FROM numbers WHERE "id" > 2', Split("id", 5, 20, 3))
+        split = Split("id", lower=5, upper=20, parts=3)
+        answer = database.query(spark, 'SELECT * FROM numbers WHERE "id" > 2', split)
         assert answer.select(F.spark_partition_id()).distinct().count() == 3
         assert sorted(rows_of(answer)) == list(zip(range(3, 30)))

@@ -4,12 +4,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import bag, write_file
 from viewguard.storage.folders import Folder
 from viewguard.storage.scratch import scratch_path
-from viewguard.storage.tables import AppendLog, SnapshotTable
+from viewguard.storage.tables import AppendLog, SnapshotTable, stored_versions
 
 
 def failing_halfway(spark):
@@ -55,8 +56,26 @@ def test_log_takes_each_load_once(spark, tmp_path):
     assert (log.read().count(), log.read("a/../b c").count(), log.read(9).count()) == (6, 2, 0)
 
 
+def test_log_keeps_to_its_declared_types(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), "id BIGINT")
+    log.append(0, spark.range(1).selectExpr("'unused' AS note", "int(id) AS id"))
+    assert spark.read.parquet(*log.read().inputFiles()).dtypes == [("id", "bigint")]
+    with pytest.raises(AnalysisException):
+        log.append(1, spark.range(1).selectExpr("'text' AS id"))
+
+
+def test_snapshot_writer_prunes_only_its_own_old_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("viewguard.storage.tables.KEPT_VERSIONS", 2)
+    SnapshotTable(spark, str(tmp_path), "id BIGINT").replace(spark.range(1))
+    table = SnapshotTable(spark, str(tmp_path), "id BIGINT")
+    for _ in range(3):
+        table.replace(table.read())
+    assert stored_versions(table.folder) == [0, 2, 3]
+
+
 def test_empty_load_leaves_no_file(spark, tmp_path):
-    assert AppendLog(spark, str(tmp_path), "id BIGINT").append(0, spark.range(9).where("id > 9")) == 0
+    log = AppendLog(spark, str(tmp_path), "id BIGINT")
+    assert log.append(0, spark.range(9).where("id > 9")) == 0
     assert not [path for path in tmp_path.rglob("*") if path.is_file()]
 
 

@@ -1,4 +1,4 @@
-"""Streams give the same result however they are cut, stopped or repeated, and forget what they can."""
+"""Streams give the same result however they are cut, stopped or repeated."""
 
 import random
 from functools import partial
@@ -198,7 +198,8 @@ def test_running_filter_sees_new_entries_and_writes_no_empty_file(spark, tmp_pat
     job = EnvelopeFilter(spark, f"{tmp_path}/job", blocklist.read)
     line = view_json(0, "a", campaign={"id": 1})
     # Made-up damage: no base64, no JSON, no address.
-    records = [view_record(data) for data in (encoded(line + "\r\n"), "%", encoded("?"), encoded("{}"))]
+    damaged = ["%", encoded("?"), encoded("{}")]
+    records = [view_record(data) for data in (encoded(line + "\r\n"), *damaged)]
 
     feed.send([(1, records)])
     query = job.start(feed.stream)

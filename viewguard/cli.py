@@ -23,6 +23,7 @@ from viewguard.plans.traffic.archive import HourlyArchive, ViewCompactor, purge_
 from viewguard.plans.traffic.reports import device_report
 from viewguard.schemas import ARRIVED_VIEW, COUNT_ENVELOPE, VIEW_ENVELOPE
 from viewguard.session import build_session
+from viewguard.sources.envelopes import parse_count_events, parse_view_events
 from viewguard.streaming.alerting import SurgeAlerter
 from viewguard.streaming.counting import ArrivalCounter
 from viewguard.streaming.filtering import EnvelopeFilter, run_abuse_path
@@ -45,6 +46,7 @@ _OPTIONS = {
     "--threshold": {"type": int, "default": ALERT_THRESHOLD, "help": "highest quiet count"},
     "--max-disorder": {"type": int, "default": 0, "help": "seconds that arrivals may run behind"},
     "--format": {"default": "json", "help": "format of the arriving files"},
+    "--handler-events": {"action": "store_true", "help": "the files hold raw handler events"},
     "--every": {"help": "keep running at this interval, e.g. '10 seconds'; else catch up and stop"},
 }
 
@@ -74,7 +76,7 @@ def detect_daily(spark: SparkSession, args: Arguments) -> None:
 
 def abuse_path(spark: SparkSession, args: Arguments) -> None:
     """Detect on raw files, filter the view envelopes, and report on what got through."""
-    envelopes = _watch(spark, args, VIEW_ENVELOPE)
+    envelopes = _view_envelopes(spark, args)
     blocklist = Blocklist(spark, args.blocklist)
     _print(run_abuse_path(args.root, args.path, envelopes, blocklist, args.target, args.max_rate))
 
@@ -108,7 +110,7 @@ def count_crashes(spark: SparkSession, args: Arguments) -> None:
 def filter_views(spark: SparkSession, args: Arguments) -> None:
     """Stream view envelopes through the blocklist into JSON-lines files."""
     job = EnvelopeFilter(spark, args.target, Blocklist(spark, args.blocklist).read)
-    _serve(job, _watch(spark, args, VIEW_ENVELOPE), args)
+    _serve(job, _view_envelopes(spark, args), args)
 
 
 def count_views(spark: SparkSession, args: Arguments) -> None:
@@ -120,7 +122,7 @@ def count_views(spark: SparkSession, args: Arguments) -> None:
 def alert(spark: SparkSession, args: Arguments) -> None:
     """Stream item-count envelopes into an outbox of alerts."""
     job = SurgeAlerter(spark, args.target, args.threshold)
-    _serve(job, _watch(spark, args, COUNT_ENVELOPE), args)
+    _serve(job, _count_envelopes(spark, args), args)
 
 
 def load_requests(spark: SparkSession, args: Arguments) -> None:
@@ -129,21 +131,22 @@ def load_requests(spark: SparkSession, args: Arguments) -> None:
     _serve(job, watch_requests(spark, args.source, args.format), args)
 
 
-_STREAM = ("source", "target", "--format", "--every")
+_STREAM = ("source", "target", "--format")
+_ENVELOPES = (*_STREAM, "--handler-events")
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
     run: ("name", "data_dir", "--output"),
     detect: ("root", "path", "blocklist", "--max-rate"),
     detect_daily: ("source", "target", "--max-rate"),
-    abuse_path: ("root", "path", "source", "target", "blocklist", "--format", "--max-rate"),
+    abuse_path: ("root", "path", *_ENVELOPES, "blocklist", "--max-rate"),
     report_devices: ("source",),
     compact: ("source", "target"),
     purge: ("target", "blocklist"),
     load_descriptions: ("source", "target"),
     count_crashes: ("source", "target"),
-    filter_views: (*_STREAM, "blocklist"),
-    count_views: (*_STREAM, "--max-disorder"),
-    alert: (*_STREAM, "--threshold"),
-    load_requests: (*_STREAM, "run_log"),
+    filter_views: (*_ENVELOPES, "blocklist", "--every"),
+    count_views: (*_STREAM, "--max-disorder", "--every"),
+    alert: (*_ENVELOPES, "--threshold", "--every"),
+    load_requests: (*_STREAM, "run_log", "--every"),
 }
 
 
@@ -175,6 +178,22 @@ def _watch(spark: SparkSession, args: Arguments, schema: str) -> DataFrame:
     return reader.load(args.source, args.format)
 
 
+def _watch_lines(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.readStream.text(args.source, recursiveFileLookup=True)
+
+
+def _view_envelopes(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.handler_events:
+        return parse_view_events(_watch_lines(spark, args))
+    return _watch(spark, args, VIEW_ENVELOPE)
+
+
+def _count_envelopes(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.handler_events:
+        return parse_count_events(_watch_lines(spark, args))
+    return _watch(spark, args, COUNT_ENVELOPE)
+
+
 def _serve(job: StreamJob, stream: DataFrame, args: Arguments) -> None:
     if args.every:
         job.start(stream, processingTime=args.every).awaitTermination()

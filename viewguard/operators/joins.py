@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewguard.operators.partitions import fits_broadcast
 from viewguard.session import shuffle_partitions
 
 MAX_HOT_KEYS = 1000
@@ -37,18 +38,14 @@ class HotKeys:
     @cached_property
     def is_hot(self) -> Column:
         """A predicate on the key columns."""
-        support = max(1 / MAX_HOT_KEYS, 0.25 / shuffle_partitions(self._rows.sparkSession))
-        hashes = self._rows.selectExpr(f"{self._hash} AS key").stat.freqItems(["key"], support)
-        listed = ", ".join(f"{value}L" for value in hashes.first()[0])
+        partitions = shuffle_partitions(self._rows.sparkSession)
+        # One task merges a summary per partition, so a huge scan must not bring all of its own.
+        hashes = self._rows.selectExpr(f"{self._hash} AS key").coalesce(partitions)
+        frequent = hashes.stat.freqItems(["key"], max(1 / MAX_HOT_KEYS, 0.25 / partitions))
+        listed = ", ".join(f"{value}L" for value in frequent.first()[0])
         return F.expr(f"{self._hash} IN ({listed})") if listed else F.lit(False)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str] | HotKeys, how: str = "inner"
 ) -> DataFrame:

@@ -1,17 +1,31 @@
-"""Keeping all cores busy on inputs that are small on disk but costly to decode."""
+"""Decisions that rest on how large Spark takes some rows to be."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Parquet's usual row group, the smallest piece of a file that a task can read.
+ROW_GROUP_BYTES = 128 * 2**20
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal scanned rows over the cores if the scan has fewer partitions than there are cores.
 
-    Raw JSON shrinks tenfold in Parquet, so Spark plans too few tasks for a modest table or
-    micro-batch of it. A large input has partitions enough and is not shuffled; nor is a stream.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate. Asking for it runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal rows that are costly to decode over all cores, if their scan might leave cores idle.
+
+    Raw JSON shrinks tenfold in Parquet, so a modest table or micro-batch of it is read by one or
+    two tasks. An input with a file or row group per core is not shuffled; nor is a stream.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or estimated_bytes(rows) >= cores * ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(cores)
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *unique_key)

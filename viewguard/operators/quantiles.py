@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +12,6 @@ from pyspark.sql import functions as F
 
 from viewguard.functions.clock import floor_to
 
-BUCKET_WIDTH = 4096
-
 
 def exact_percentiles(
     histogram: DataFrame,
@@ -20,43 +19,44 @@ def exact_percentiles(
     value: str,
     weight: str,
     percents: Mapping[str, int],
-    bucket_width: int = BUCKET_WIDTH,
+    bucket_widths: Sequence[int] = (2**32, 2**16),
 ) -> DataFrame:
     """Per group, for each named percent p, the value at rank ceil(p * n / 100) of its n values.
 
     ``histogram`` has one row per non-null key and value, with that value's frequency as
     ``weight``. Spark's own exact percentile holds all of a group's distinct values in one task's
-    memory. Here the totals of coarse buckets tell which buckets hold the wanted ranks, and only
-    those buckets, of at most ``bucket_width`` rows each, are sorted.
+    memory. Here the totals of ever narrower buckets tell which of them hold the wanted ranks, and
+    only those are looked into. With the default widths and values of 48 bits, no window has more
+    than 65,536 rows. Each width must be a multiple of the next.
     """
-    rows = histogram.withColumn("_bucket", floor_to(F.col(value), bucket_width))
 
     def reaches(count: Column, percent: int) -> Column:
         return count * 100 >= F.col("_total") * percent
 
-    group = Window.partitionBy(*keys)
-    before, through = F.col("_before"), F.col("_before") + F.col("_size")
-    wanted_buckets = (
-        rows.groupBy(*keys, "_bucket")
-        .agg(F.sum(weight).alias("_size"))
-        .withColumns(
-            {
-                "_before": F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size"),
-                "_total": F.sum("_size").over(group),
-            }
-        )
-        .where(reduce(or_, (reaches(through, p) & ~reaches(before, p) for p in percents.values())))
+    size, before = F.col("_size"), F.col("_before")
+    holds_rank = reduce(
+        or_, (reaches(before + size, p) & ~reaches(before, p) for p in percents.values())
     )
-
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(value)
-    return (
-        rows.join(wanted_buckets, [*keys, "_bucket"])
-        .withColumn("_rank", before + F.sum(weight).over(in_bucket))
-        .groupBy(*keys)
-        .agg(
-            *(
-                F.min(F.when(reaches(F.col("_rank"), percent), F.col(value))).alias(name)
-                for name, percent in percents.items()
-            )
+    wanted = None
+    for outer, width in pairwise([None, *bucket_widths, 1]):
+        buckets = histogram.groupBy(*keys, floor_to(F.col(value), width).alias("_bucket")).agg(
+            F.sum(weight).alias("_size")
+        )
+        if wanted is None:
+            siblings = Window.partitionBy(*keys)
+            total = F.sum(size).over(siblings)
+            buckets = buckets.withColumns({"_before": F.lit(0), "_total": total})
+        else:
+            siblings = Window.partitionBy(*keys, "_outer")
+            parents = wanted.select(*keys, F.col("_bucket").alias("_outer"), "_before", "_total")
+            buckets = buckets.withColumn("_outer", floor_to(F.col("_bucket"), outer))
+            buckets = buckets.join(parents, [*keys, "_outer"])
+        through = before + F.sum(size).over(siblings.orderBy("_bucket"))
+        wanted = buckets.withColumn("_before", through - size).where(holds_rank)
+
+    return wanted.groupBy(*keys).agg(
+        *(
+            F.min(F.when(reaches(before + size, percent), F.col("_bucket"))).alias(name)
+            for name, percent in percents.items()
         )
     )

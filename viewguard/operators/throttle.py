@@ -75,7 +75,8 @@ def _enter_blocks(ends: DataFrame, key: str, wait: int) -> DataFrame:
         current_key, not_before = None, EARLIEST_TICK
         for batch in batches:
             limits = []
-            for row_key, entry, last in zip(*(batch[c].to_pylist() for c in (key, "entry", "exit"))):
+            columns = (batch[name].to_pylist() for name in (key, "entry", "exit"))
+            for row_key, entry, last in zip(*columns):
                 if row_key != current_key:
                     current_key, not_before = row_key, EARLIEST_TICK
                 if entry >= not_before:
@@ -83,7 +84,8 @@ def _enter_blocks(ends: DataFrame, key: str, wait: int) -> DataFrame:
                     not_before = last + wait
                 else:
                     limits.append(None)
-            yield batch.select([key, "block"]).append_column("not_before", pa.array(limits, "int64"))
+            blocks = batch.select([key, "block"])
+            yield blocks.append_column("not_before", pa.array(limits, pa.int64()))
 
     key_type = ends.schema[key].dataType.simpleString()
     return (

@@ -23,10 +23,17 @@ def only_listed(rows: DataFrame, blocklist: DataFrame) -> DataFrame:
     return lookup_join(rows, _addresses(blocklist), "user_ip", "left_semi").select(rows.columns)
 
 
-def mark_listed(rows: DataFrame, blocklist: DataFrame) -> DataFrame:
-    """All rows, with the never-null column ``listed``."""
+def mark_listed(rows: DataFrame, blocklist: DataFrame, balanced: bool = False) -> DataFrame:
+    """All rows, with the never-null column ``listed``.
+
+    Say ``balanced`` if no address can have many rows, as after aggregating by address. That spares
+    the pass which looks for hot addresses.
+    """
     marks = _addresses(blocklist).withColumn("listed", F.lit(True))
-    joined = lookup_join(rows, marks, "user_ip", "left")
+    if balanced:
+        joined = rows.join(marks, "user_ip", "left")
+    else:
+        joined = lookup_join(rows, marks, "user_ip", "left")
     return joined.select(*rows.columns, F.col("listed").isNotNull().alias("listed"))
 
 

@@ -71,7 +71,7 @@ def traffic_per_network(
         for bits in prefix_lengths
     ]
     return (
-        mark_listed(addresses, blocklist)
+        mark_listed(addresses, blocklist, balanced=True)
         .select(F.inline(F.array(*networks)), "views", "listed")
         .groupBy("prefix_length", "network")
         .agg(

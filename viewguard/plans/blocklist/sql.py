@@ -66,7 +66,8 @@ GROUP BY suspicious_ip, blocked_at
 
 SUBNET_ABUSE_ROLLUP = rf"""
 WITH views AS (
-    SELECT user_ip, string_split(user_ip, '.') AS octets, {LISTED} AS listed, unnest([1, 2, 3]) AS kept
+    SELECT user_ip, string_split(user_ip, '.') AS octets, {LISTED} AS listed,
+           unnest([1, 2, 3]) AS kept
     FROM item_views
     WHERE regexp_full_match(user_ip, '(0|[1-9]\d?\d?)(\.(0|[1-9]\d?\d?)){{3}}')
       AND list_max(TRY_CAST(string_split(user_ip, '.') AS INTEGER[])) <= 255
@@ -97,6 +98,7 @@ evasions AS (
 )
 SELECT e.*, b.user_ip AS blocked_ip, b.arrived_at AS blocked_seen_at
 FROM evasions e
-ASOF JOIN (SELECT device_id, arrived_at, min(user_ip) AS user_ip FROM views WHERE listed GROUP BY ALL) b
-    ON b.device_id = e.device_id AND b.arrived_at < e.first_evasion_at
+ASOF JOIN (
+    SELECT device_id, arrived_at, min(user_ip) AS user_ip FROM views WHERE listed GROUP BY ALL
+) b ON b.device_id = e.device_id AND b.arrived_at < e.first_evasion_at
 """

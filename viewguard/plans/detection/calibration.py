@@ -25,7 +25,8 @@ from viewguard.storage.scratch import materialize
 
 SWEPT_RATES = (0.015625, 0.0625, 0.25, 0.5, 1.0, 2.0, 4.0)
 RATE_QUANTILES = (0.5, 0.9, 0.95, 0.99)
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 4000
+_SKETCH_MERGERS = 256
 
 
 def filter_effect(views: DataFrame, blocklist: DataFrame, max_rate: float = MAX_RATE) -> DataFrame:
@@ -35,7 +36,7 @@ def filter_effect(views: DataFrame, blocklist: DataFrame, max_rate: float = MAX_
     )
     addresses = parts.where(present("user_ip")).groupBy("user_ip").agg(*merged_totals())
     fate = F.when(F.col("listed"), "listed").when(too_fast(max_rate), "flagged")
-    fates = mark_listed(addresses, blocklist).select("user_ip", fate.alias("fate"))
+    fates = mark_listed(addresses, blocklist, balanced=True).select("user_ip", fate.alias("fate"))
     stopped = fates.where(present("fate"))
     return (
         lookup_join(parts.select("user_ip", "device_type", "views"), stopped, "user_ip", "left")
@@ -56,7 +57,7 @@ def flagged_hours(views: DataFrame, blocklist: DataFrame, max_rate: float = MAX_
     """
     hours = totals_per_address(views, start_of("arrived_at", HOUR).alias("hour_start"))
     first_hour = F.min("hour_start").over(Window.partitionBy("user_ip"))
-    return mark_listed(hours.where(too_fast(max_rate)), blocklist).select(
+    return mark_listed(hours.where(too_fast(max_rate)), blocklist, balanced=True).select(
         "hour_start",
         "user_ip",
         "number_of_events",
@@ -65,6 +66,26 @@ def flagged_hours(views: DataFrame, blocklist: DataFrame, max_rate: float = MAX_
     )
 
 
+def hidden_by_clock(
+    views: DataFrame, blocklist: DataFrame, max_rate: float = MAX_RATE
+) -> DataFrame:
+    """Addresses that break the rule by their arrival times but not by the times that they report.
+
+    The rule trusts ``ts``, so one view dated years back, or a clock that stands still, hides any
+    rate. ``ts_diff`` is the span that the rule sees and ``arrival_diff`` the one that the stream
+    saw.
+    """
+    second = F.unix_seconds("arrived_at")
+    hidden = (
+        views.where(present("user_ip"))
+        .groupBy("user_ip")
+        .agg(*activity_totals(), (F.max(second) - F.min(second)).alias("arrival_diff"))
+        .where(~too_fast(max_rate) & (F.try_divide("number_of_events", "arrival_diff") > max_rate))
+        .select("user_ip", "number_of_events", span().alias("ts_diff"), "arrival_diff")
+    )
+    return mark_listed(hidden, blocklist, balanced=True)
+
+
 def sweep_thresholds(
     views: DataFrame, labels: DataFrame, thresholds: Sequence[float] = SWEPT_RATES
 ) -> DataFrame:
@@ -86,8 +107,10 @@ def sweep_thresholds(
     return addresses.agg(F.array(*map(outcome, thresholds)).alias("all")).select(F.inline("all"))
 
 
-def daily_rate_quantiles(views: DataFrame, quantiles: Sequence[float] = RATE_QUANTILES) -> DataFrame:
-    """Per arrival day, quantiles of the addresses' rates, within 0.01% of their true rank."""
+def daily_rate_quantiles(
+    views: DataFrame, quantiles: Sequence[float] = RATE_QUANTILES
+) -> DataFrame:
+    """Per arrival day, quantiles of the addresses' rates, within 0.025% of their true rank."""
     wanted = F.lit(list(quantiles))
     return (
         totals_per_address(views, utc_day("arrived_at").alias("arrival_day"))
@@ -105,18 +128,23 @@ def daily_rate_quantiles(views: DataFrame, quantiles: Sequence[float] = RATE_QUA
 def daily_heavy_addresses(views: DataFrame, share: float = 0.002) -> DataFrame:
     """Per arrival day, every address with ``share`` of the views, and none with under half that.
 
-    One pass fills a frequent-items sketch of fixed size per day. It tracks ``20 / share`` addresses,
-    which keeps its error below a fifth of the share; cutting at three quarters of the share
-    therefore meets both promises.
+    One pass fills frequent-items sketches of fixed size, which are merged in two steps. They track
+    ``20 / share`` addresses, which keeps the error below a fifth of the share; cutting at three
+    quarters of the share therefore meets both promises.
     """
     tracked, reported = int(20 / share), int(2 / share)
+    heaviest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
     return (
         views.where(present("user_ip"))
-        .groupBy(utc_day("arrived_at").alias("arrival_day"))
+        .select("user_ip", utc_day("arrived_at").alias("arrival_day"))
+        .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
+        .groupBy("arrival_day", "merger")
         .agg(
-            F.count("*").alias("day_views"),
-            F.expr(f"approx_top_k(user_ip, {reported}, {tracked})").alias("heaviest"),
+            F.count("*").alias("views"),
+            F.expr(f"approx_top_k_accumulate(user_ip, {tracked})").alias("sketch"),
         )
-        .select("arrival_day", F.inline("heaviest").alias("user_ip", "estimated_views"), "day_views")
+        .groupBy("arrival_day")
+        .agg(F.sum("views").alias("day_views"), F.expr(heaviest).alias("heaviest"))
+        .selectExpr("arrival_day", "inline(heaviest) AS (user_ip, estimated_views)", "day_views")
         .where(F.col("estimated_views") >= 0.75 * share * F.col("day_views"))
     )

@@ -15,7 +15,9 @@ from viewguard.sources.text_files import restore_folders
 from viewguard.storage.scratch import scratch_path
 
 
-def detect_and_block_ips(spark: SparkSession, data_dir: str, max_rate: float = MAX_RATE) -> DataFrame:
+def detect_and_block_ips(
+    spark: SparkSession, data_dir: str, max_rate: float = MAX_RATE
+) -> DataFrame:
     """The stored blocklist after adding the addresses that are too fast in the raw view files."""
     root, path = posixpath.split(restore_folders(load_table(spark, data_dir, "view_lines")))
     blocklist = Blocklist.working_copy(load_table(spark, data_dir, "ip_blocklist"))
@@ -50,6 +52,11 @@ def hourly_ip_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.flagged_hours(*load_tables(spark, data_dir, "item_views", "ip_blocklist"))
 
 
+def clock_evading_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fast addresses that the rate rule misses only because of the times they report."""
+    return calibration.hidden_by_clock(*load_tables(spark, data_dir, "item_views", "ip_blocklist"))
+
+
 def rate_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """For several rate thresholds, the bots caught and missed and the people blocked."""
     return calibration.sweep_thresholds(*load_tables(spark, data_dir, "item_views", "ip_labels"))

@@ -73,12 +73,24 @@ FROM (
 )
 """
 
+CLOCK_EVADING_IPS = f"""
+SELECT user_ip, count(item_id) AS number_of_events, {SPAN} AS ts_diff,
+       {whole_seconds("max(arrived_at)")} - {whole_seconds("min(arrived_at)")} AS arrival_diff,
+       {LISTED} AS listed
+FROM item_views
+WHERE user_ip IS NOT NULL
+GROUP BY user_ip
+HAVING arrival_diff > 0 AND number_of_events > arrival_diff AND NOT {TOO_FAST}
+"""
+
 RATE_THRESHOLD_SWEEP = f"""
 WITH rates AS (
     SELECT user_ip, count(*) AS views, count(item_id) / nullif({SPAN}, 0) AS rate
     FROM item_views WHERE user_ip IS NOT NULL GROUP BY user_ip
 ),
-addresses AS (SELECT views, coalesce(rate, 0) AS rate, is_bot FROM rates FULL JOIN ip_labels USING (user_ip))
+addresses AS (
+    SELECT views, coalesce(rate, 0) AS rate, is_bot FROM rates FULL JOIN ip_labels USING (user_ip)
+)
 SELECT threshold,
        count(*) FILTER (rate > threshold) AS flagged_ips,
        CAST(coalesce(sum(views) FILTER (rate > threshold), 0) AS BIGINT) AS flagged_views,
@@ -91,7 +103,8 @@ GROUP BY threshold
 """
 
 IP_PEAK_RATES = f"""
-SELECT user_ip, views, recent AS peak_views, to_timestamp(second) AS peak_end, recent > 60 AS bursting
+SELECT user_ip, views, recent AS peak_views, to_timestamp(second) AS peak_end,
+       recent > 60 AS bursting
 FROM (
     SELECT user_ip, {_SECOND} AS second, count(*) OVER (PARTITION BY user_ip) AS views,
            count(*) OVER (PARTITION BY user_ip ORDER BY {_SECOND} RANGE 59 PRECEDING) AS recent
@@ -122,8 +135,9 @@ WITH steps AS (
     WHERE user_ip IS NOT NULL AND ts IS NOT NULL AND item IS NOT NULL
 ),
 marked AS (
-    SELECT *, item - 1 IS DISTINCT FROM lag(item) OVER (PARTITION BY user_ip ORDER BY ts, item) AS starts
+    SELECT *, item - 1 IS DISTINCT FROM lag(item) OVER w AS starts
     FROM steps
+    WINDOW w AS (PARTITION BY user_ip ORDER BY ts, item)
 )
 SELECT user_ip, min(ts) AS start_ts, min(item) AS first_item, max(ts) AS end_ts,
        count(*) AS run_length
@@ -143,10 +157,12 @@ marked AS (
     FROM views
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY user_ip, device_id ORDER BY second) AS no
+    SELECT *, count(*) FILTER (gap > 1800) OVER w AS no
     FROM marked
+    WINDOW w AS (PARTITION BY user_ip, device_id ORDER BY second)
 )
-SELECT user_ip, device_id, to_timestamp(min(second)) AS start_ts, to_timestamp(max(second)) AS end_ts,
+SELECT user_ip, device_id,
+       to_timestamp(min(second)) AS start_ts, to_timestamp(max(second)) AS end_ts,
        count(*) AS views, count(DISTINCT item_id) AS distinct_items, {TOO_FAST} AS too_fast
 FROM numbered
 GROUP BY user_ip, device_id, no

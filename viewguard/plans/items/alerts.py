@@ -102,8 +102,9 @@ def calibrate_thresholds(views: DataFrame, path: str, percent: int = 99) -> Data
         .agg(sum_if(~is_test, "views").alias("history"), sum_if(is_test, "views").alias("test")),
         "count-histogram",
     )
+    history = histogram.where("history > 0")
     learned = exact_percentiles(
-        histogram.where("history > 0"), ["item_id"], "items_count", "history", {"threshold": percent}
+        history, ["item_id"], "items_count", "history", {"threshold": percent}, [2**16]
     )
     trials = (
         lookup_join(histogram, learned, "item_id", "left")

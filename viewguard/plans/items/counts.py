@@ -34,7 +34,8 @@ def view_instants(
 
     A stream passes the instants that it remembers as ``earlier``, and they are added in.
     """
-    rows = counted_views(views).withColumns({"tick": tick, "views": F.lit(1)}).where(present("tick"))
+    rows = counted_views(views).withColumns({"tick": tick, "views": F.lit(1)})
+    rows = rows.where(present("tick"))
     if earlier is not None:
         rows = rows.unionByName(earlier, allowMissingColumns=True)
     return rows.groupBy("item_id", "tick").agg(F.sum("views").alias("views"), *measures)

@@ -21,7 +21,9 @@ def item_counts_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.numbered_count_log(load_table(spark, data_dir, "item_views"))
 
 
-def alert_messages(spark: SparkSession, data_dir: str, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+def alert_messages(
+    spark: SparkSession, data_dir: str, threshold: int = ALERT_THRESHOLD
+) -> DataFrame:
     """The alerts that the stored views would have raised, to backfill an outbox after an outage."""
     return alerts.alerts_for_views(load_table(spark, data_dir, "item_views"), threshold)
 
@@ -37,7 +39,9 @@ def item_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.calibrate_thresholds(views, scratch_path(spark, "item-thresholds"))
 
 
-def surge_episodes(spark: SparkSession, data_dir: str, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+def surge_episodes(
+    spark: SparkSession, data_dir: str, threshold: int = ALERT_THRESHOLD
+) -> DataFrame:
     """Per-view alerts folded into incidents with a start, an end and a peak."""
     return surges.episodes(load_table(spark, data_dir, "item_views"), threshold)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from viewguard.functions.clock import utc_day
 from viewguard.functions.predicates import present
 
-# 2^14 HyperLogLog registers: at most 16 KiB per sketch, and a standard error of 0.8%.
-REGISTER_BITS = 14
+# 2^13 HyperLogLog registers: at most 8 KiB per sketch, and a standard error of 1.2%.
+REGISTER_BITS = 13
 
 SKETCH_SCHEMA = "item_id STRING, views BIGINT, addresses BINARY, arrival_day DATE"
 

@@ -54,7 +54,8 @@ GROUP BY traffic, threshold
 ITEM_ALERT_THRESHOLDS = f"""
 WITH {COUNTED_VIEWS},
 split AS (
-    SELECT *, {utc_day("arrived_at")} = (SELECT {utc_day("max(arrived_at)")} FROM item_views) AS test
+    SELECT *,
+           {utc_day("arrived_at")} = (SELECT {utc_day("max(arrived_at)")} FROM item_views) AS test
     FROM counts
 ),
 learned AS (
@@ -120,14 +121,15 @@ baselines AS (
         RANGE BETWEEN 3600 PRECEDING AND 60 PRECEDING
     )
 )
-SELECT item_id, minute_start, views, total / 60 AS baseline_mean, sqrt(spread) / 60 AS baseline_stddev
+SELECT item_id, minute_start, views,
+       total / 60 AS baseline_mean, sqrt(spread) / 60 AS baseline_stddev
 FROM baselines
 WHERE views >= 5 AND 60 * views > total AND (60 * views - total) * (60 * views - total) > 9 * spread
 """
 
 TOP_ITEMS_DESCRIBED = f"""
 SELECT hour_start,
-       CAST(row_number() OVER (PARTITION BY hour_start ORDER BY views DESC, item_id) AS INTEGER) AS place,
+       row_number() OVER (PARTITION BY hour_start ORDER BY views DESC, item_id)::INTEGER AS place,
        item_id, views, views / sum(views) OVER (PARTITION BY hour_start) AS share,
        (SELECT min(description) FROM item_descriptions d WHERE d.item_id = c.item_id) AS description
 FROM (

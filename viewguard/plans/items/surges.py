@@ -19,7 +19,7 @@ from viewguard.storage.scratch import materialize
 def episodes(
     views: DataFrame, threshold: int = ALERT_THRESHOLD, gap_seconds: int = MINUTE
 ) -> DataFrame:
-    """Each item's per-view alerts folded into incidents, which end after a pause of over the gap."""
+    """Each item's per-view alerts folded into incidents, which a pause of over the gap ends."""
     cells = session_cells(
         as_spans(surging(arrival_counts(views), threshold), F.col("tick")),
         ["item_id"],
@@ -37,7 +37,7 @@ def episodes(
 def attribute_peaks(
     views: DataFrame, blocklist: DataFrame, threshold: int = ALERT_THRESHOLD
 ) -> DataFrame:
-    """For each alerting item's busiest minute: how many sent it, who sent most, what was blocked."""
+    """Each alerting item's busiest minute: how many sent it, who sent most, what was blocked."""
     peak = F.max(F.struct("items_count", (-F.col("tick")).alias("earliness")))
     peaks = materialize(
         surging(arrival_counts(views), threshold)
@@ -53,6 +53,7 @@ def attribute_peaks(
         .agg(F.count("*").alias("views"))
     )
     known = F.col("user_ip").isNotNull()
+    standing = F.when(known, F.struct(-F.col("views"), "user_ip"))
     return (
         mark_listed(senders, blocklist)
         .groupBy("item_id", "peak_at")
@@ -60,7 +61,7 @@ def attribute_peaks(
             F.sum("views").alias("peak_count"),
             F.count("user_ip").alias("addresses"),
             sum_if(F.col("listed"), "views").alias("blocked_views"),
-            F.min_by("user_ip", F.when(known, F.struct(-F.col("views"), "user_ip"))).alias("top_ip"),
+            F.min_by("user_ip", standing).alias("top_ip"),
             F.max(F.when(known, F.col("views")).otherwise(0)).alias("top_ip_views"),
         )
     )

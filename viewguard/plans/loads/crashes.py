@@ -92,7 +92,7 @@ def as_year_map(counts: DataFrame) -> DataFrame:
 def convert_and_count(files: CrashFiles, source_folder: str) -> tuple[DataFrame, dict[int, int]]:
     """Convert the files, log a preview, and count the UTF-8 copy's records per year.
 
-    The counts are returned both as rows and as one map, which a scheduler can hand to its next task.
+    The counts come both as rows and as one map, which a scheduler can hand to its next task.
     """
     for record in first_records(files.convert(source_folder)).collect():
         log.info("crash record: %s", record.asDict())

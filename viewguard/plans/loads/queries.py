@@ -66,7 +66,7 @@ def run_log_stamp_and_append(
 
 
 def item_descriptions_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good lines of the tab-separated description files, as a table that SQL users can query."""
+    """The good lines of the tab-separated description files, as a table for SQL users."""
     table = descriptions.DescriptionTable(spark, scratch_path(spark, "descriptions"))
     lines = load_table(spark, data_dir, "item_desc_lines")
     table.load_files(restore_files(lines, descriptions.HEADER))

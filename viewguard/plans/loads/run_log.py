@@ -89,7 +89,7 @@ class RunLog:
         )
 
     def load(self, name: str, entries: DataFrame) -> LoadReport:
-        """Ensure the table, append the valid entries and count it. Each name is loaded only once."""
+        """Ensure the table, append the valid entries and count it. Each name is loaded once."""
         self.create_if_missing()
         if "file_path" not in entries.columns:
             entries = entries.withColumn("file_path", F.lit(None).cast("string"))

@@ -2,7 +2,9 @@
 
 from viewguard.sources.sql import CRASH_RECORDS, as_int
 
-VALID_ENTRY = "coalesce(custom_id IS NOT NULL AND logged_at IS NOT NULL AND length(user_id) <= 50, false)"
+VALID_ENTRY = """
+coalesce(custom_id IS NOT NULL AND logged_at IS NOT NULL AND length(user_id) <= 50, false)
+"""
 
 CRASH_COUNTS_BY_YEAR = f"""
 WITH {CRASH_RECORDS}
@@ -14,7 +16,8 @@ ORDER BY crash_year
 """
 
 CRASH_YEAR_MAP = f"""
-SELECT '{{' || coalesce(string_agg('"' || crash_year || '":' || crashes, ',' ORDER BY crash_year), '')
+SELECT '{{'
+       || coalesce(string_agg('"' || crash_year || '":' || crashes, ',' ORDER BY crash_year), '')
        || '}}' AS crashes_by_year
 FROM ({CRASH_COUNTS_BY_YEAR})
 """

@@ -21,9 +21,10 @@ BINS = 20
 def rank_anomalies(views: DataFrame, bins: int = BINS) -> DataFrame:
     """Every address with its ``anomaly_rank`` from 1, its score, and what is behind the score.
 
-    A feature's *surprise* is the logarithm of how much emptier the address's bin is than the fullest
-    bin. Timing, items and devices each score the mean surprise of their features, so that the many
-    related timing features do not drown the others. ``anomaly_score`` is the sum of the three.
+    A feature's *surprise* is the logarithm of how much emptier the address's bin is than the
+    fullest bin. Timing, items and devices each score the mean surprise of their features, so that
+    the many related timing features do not drown the others. ``anomaly_score`` is the sum of the
+    three.
     """
     features = materialize(behaviour_features(views), "address-features")
     surprises = features.select("user_ip", "views", *_surprises(features, bins))

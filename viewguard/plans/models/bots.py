@@ -30,7 +30,7 @@ class HoldoutQuality:
 
 
 def train(features: DataFrame, labels: DataFrame, model_path: str, seed: int = 0) -> bool:
-    """Fit a random forest to the labels that are not held out and store it; False if there are none."""
+    """Store a random forest fitted to the labels that are not held out; False without any."""
     examples = features.join(labels.where(~F.col("holdout")), "user_ip")
     # Bagging draws by partition and position, so both are pinned to make the model repeatable.
     examples = (

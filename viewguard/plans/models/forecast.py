@@ -63,7 +63,11 @@ def forecast_latest_day(views: DataFrame) -> DataFrame:
     by_slot = F.map_from_entries(F.collect_list(F.struct("slot", F.struct(*counts))))
     grid = (
         slots.groupBy("item_id")
-        .agg(F.sum("history").alias("level"), by_slot.alias("by_slot"), F.min("first_hour").alias("since"))
+        .agg(
+            F.sum("history").alias("level"),
+            F.min("first_hour").alias("since"),
+            by_slot.alias("by_slot"),
+        )
         .where("since < 0")
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1))))
         .withColumn("own", F.try_element_at("by_slot", "slot"))
@@ -83,8 +87,12 @@ def forecast_latest_day(views: DataFrame) -> DataFrame:
 
 def _shop_rhythm(slots: DataFrame) -> tuple[list[float], list[float]]:
     """Per hour of the day, its share of all earlier views and the weighted days that covered it."""
-    earlier = slots.where("first_hour < 0").groupBy("slot")
-    rows = earlier.agg(F.sum("history").alias("views"), F.min("first_hour").alias("since")).collect()
+    rows = (
+        slots.where("first_hour < 0")
+        .groupBy("slot")
+        .agg(F.sum("history").alias("views"), F.min("first_hour").alias("since"))
+        .collect()
+    )
     views = {row.slot: row.views for row in rows}
     total = sum(views.values()) or 1.0
     since = min((row.since for row in rows), default=-HOURS)

@@ -9,7 +9,7 @@ from viewguard.functions.fields import real_device
 from viewguard.functions.predicates import present
 from viewguard.operators.graphs import connected_components, nearest_sources, spread_scores
 from viewguard.operators.joins import lookup_join
-from viewguard.plans.blocklist.filters import mark_listed, only_listed
+from viewguard.plans.blocklist.filters import mark_listed
 from viewguard.storage.scratch import materialize
 
 
@@ -25,7 +25,7 @@ def address_clusters(links: DataFrame, blocklist: DataFrame) -> DataFrame:
     devices = links.groupBy("device_id").agg(F.min("user_ip").alias("user_ip"))
     members = materialize(
         connected_components(links, "user_ip", "device_id")
-        .join(mark_listed(_addresses(links), blocklist), "user_ip")
+        .join(_addresses(links, blocklist), "user_ip")
         .join(devices.groupBy("user_ip").count(), "user_ip", "left"),
         "cluster-members",
     )
@@ -42,9 +42,8 @@ def address_clusters(links: DataFrame, blocklist: DataFrame) -> DataFrame:
 
 def distance_to_blocklist(links: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Each address that shared devices connect to a listed one, with the nearest such address."""
-    reached = nearest_sources(
-        links, "user_ip", "device_id", only_listed(_addresses(links), blocklist)
-    )
+    sources = _addresses(links, blocklist).where("listed")
+    reached = nearest_sources(links, "user_ip", "device_id", sources)
     return reached.select("user_ip", "hops", F.col("source").alias("nearest_blocked_ip"))
 
 
@@ -55,7 +54,7 @@ def propagate_risk(
 
     Risk is averaged at each step, so a gateway with many innocent devices stays low.
     """
-    addresses = mark_listed(_addresses(links), blocklist)
+    addresses = _addresses(links, blocklist)
     seeds = addresses.where("listed").select("user_ip")
     scores = spread_scores(links, "user_ip", "device_id", seeds, damping, passes)
     return addresses.join(scores, "user_ip", "left").select(
@@ -63,5 +62,5 @@ def propagate_risk(
     )
 
 
-def _addresses(links: DataFrame) -> DataFrame:
-    return links.select("user_ip").distinct()
+def _addresses(links: DataFrame, blocklist: DataFrame) -> DataFrame:
+    return mark_listed(links.select("user_ip").distinct(), blocklist, balanced=True)

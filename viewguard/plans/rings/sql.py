@@ -16,7 +16,10 @@ labels(user_ip, cluster_id) USING KEY (user_ip) AS (
     SELECT DISTINCT user_ip, user_ip FROM links
     UNION ALL
     SELECT user_ip, min(offered)
-    FROM (SELECT device_id, min(cluster_id) AS offered FROM labels JOIN links USING (user_ip) GROUP BY ALL)
+    FROM (
+        SELECT device_id, min(cluster_id) AS offered
+        FROM labels JOIN links USING (user_ip) GROUP BY device_id
+    )
     JOIN links USING (device_id)
     JOIN recurring.labels known USING (user_ip)
     WHERE offered < known.cluster_id

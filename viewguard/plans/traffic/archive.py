@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewguard.functions.clock import HOUR, floor_to, utc_day
-from viewguard.operators.joins import fits_broadcast
+from viewguard.operators.partitions import fits_broadcast
 from viewguard.plans.blocklist.filters import mark_listed, without_listed
 from viewguard.schemas import ARRIVED_VIEW, VIEW
+from viewguard.sources.text_files import original_name
 from viewguard.sources.views import read_view_files
 from viewguard.storage.folders import Folder
 from viewguard.storage.scratch import materialize
@@ -33,14 +34,17 @@ class ViewCompactor:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self.table = SnapshotTable(spark, f"{path}/views", f"{VIEW}, view_day DATE", ["view_day"])
-        self.quarantine = SnapshotTable(spark, f"{path}/quarantine", "file_path STRING, line STRING")
+        self.quarantine = SnapshotTable(
+            spark, f"{path}/quarantine", "file_path STRING, line STRING"
+        )
 
     def compact(self, raw_folder: str) -> None:
         """Parse the files once and write both outputs from that."""
         views = read_view_files(self._spark, raw_folder)
         evidence = {name: F.when(~F.col("readable"), F.col(name)) for name in ("file_path", "line")}
         parsed = materialize(views.withColumns(evidence), "parsed-views")
-        self.quarantine.replace(parsed.where(~F.col("readable")))
+        malformed = parsed.where(~F.col("readable"))
+        self.quarantine.replace(malformed.withColumn("file_path", original_name("file_path")))
         typed = parsed.where("readable").withColumn("view_day", utc_day("ts"))
         self.table.replace(typed.hint("rebalance", "view_day"))
 
@@ -64,7 +68,8 @@ class HourlyArchive:
         versions = stored_versions(self._folder)
         if not versions:
             return {}
-        return dict(json.loads(self._folder.read_text(f"{version_name(versions[-1])}/{self._INDEX}")))
+        index = self._folder.read_text(f"{version_name(versions[-1])}/{self._INDEX}")
+        return dict(json.loads(index))
 
     def read(self, hours: Collection[int] | None = None) -> DataFrame:
         """The views of all or some hours, with their ``hour``."""
@@ -93,7 +98,8 @@ class HourlyArchive:
             rows.write.partitionBy("hour").parquet(path)
             staged = Folder(self._spark, path)
             index = {hour: place for hour, place in before.items() if hour not in also_emptied}
-            index |= {int(name.removeprefix("hour=")): f"{version}/{name}" for name in staged.names()}
+            for name in staged.names():
+                index[int(name.removeprefix("hour="))] = f"{version}/{name}"
             staged.write_text(self._INDEX, json.dumps(sorted(index.items())))
 
         self._folder.publish(version, write)
@@ -101,7 +107,7 @@ class HourlyArchive:
             self._folder.discard_own(*replaced.split("/"))
 
     def superseded(self) -> list[str]:
-        """Replaced hour folders that earlier runs wrote. Nothing reads them; retention may erase them."""
+        """Replaced hour folders of earlier runs. Nothing reads them; retention may erase them."""
         current = set(self.locations().values())
         stored = (
             f"{version}/{name}"

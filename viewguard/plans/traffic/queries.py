@@ -9,11 +9,18 @@ from viewguard.plans.traffic import publishing, quality, reports
 from viewguard.plans.traffic.archive import HourlyArchive, ViewCompactor, purge_listed
 from viewguard.schemas import VIEW_FIELDS
 from viewguard.sources.envelopes import decode_view_records
-from viewguard.sources.tables import load_table, load_tables
+from viewguard.sources.tables import load_table
 from viewguard.sources.text_files import restore_files, restore_folders
+from viewguard.sources.views import read_view_files
 from viewguard.storage.scratch import scratch_path
 
 
+def raw_file_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views in the raw files as the detector sees them; a malformed line is all nulls."""
+    folder = restore_folders(load_table(spark, data_dir, "view_lines"))
+    return read_view_files(spark, folder).select(*VIEW_FIELDS)
+
+
 def views_by_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per device type in the raw files, which stay available to SQL as ``views_view``."""
     return reports.device_report(spark, restore_folders(load_table(spark, data_dir, "view_lines")))
@@ -29,16 +36,21 @@ def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_delays(load_table(spark, data_dir, "item_views"))
 
 
+def partition_key_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the view stream each partition key carries, to find overloaded shards."""
+    return reports.load_per_partition_key(load_table(spark, data_dir, "view_batches"))
+
+
 def decode_view_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived view envelopes as typed views, each with its stream metadata and a status."""
     metadata = ("batch_id", "record_no", "partition_key", "sequence_number", "arrived_at", "status")
-    records = decode_view_records(spread(load_table(spark, data_dir, "view_batches")))
+    records = decode_view_records(load_table(spark, data_dir, "view_batches"))
     return records.select(*metadata, *VIEW_FIELDS)
 
 
 def decode_count_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived count envelopes as one typed item count per record, with retries folded in."""
-    return quality.collapse_count_retries(spread(load_table(spark, data_dir, "count_batches")))
+    return quality.collapse_count_retries(load_table(spark, data_dir, "count_batches"))
 
 
 def dedupe_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,18 +60,17 @@ def dedupe_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is blank, malformed, incomplete or repeated in each raw file."""
-    return quality.file_quality(spread(load_table(spark, data_dir, "view_lines")))
+    return quality.file_quality(_lines(spark, data_dir))
 
 
 def view_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and JSON type that producers send, to notice drift that a fixed schema hides."""
-    return quality.field_census(spread(load_table(spark, data_dir, "view_lines")))
+    return quality.field_census(_lines(spark, data_dir))
 
 
 def reconcile_stream_and_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views that the stream or the raw files lost or doubled."""
-    envelopes, lines = load_tables(spark, data_dir, "view_batches", "view_lines")
-    return quality.reconcile(spread(envelopes), spread(lines))
+    return quality.reconcile(load_table(spark, data_dir, "view_batches"), _lines(spark, data_dir))
 
 
 def publish_keyed_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +92,7 @@ def purge_blocked_views(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = HourlyArchive(spark, scratch_path(spark, "hourly-archive"))
     archive.replace_hours(load_table(spark, data_dir, "item_views"))
     return purge_listed(archive, load_table(spark, data_dir, "ip_blocklist"))
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load_table(spark, data_dir, "view_lines"), "file_path", "line_no")

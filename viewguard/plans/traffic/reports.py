@@ -11,6 +11,7 @@ from viewguard.functions.fields import real_device
 from viewguard.functions.predicates import present
 from viewguard.operators.quantiles import exact_percentiles
 from viewguard.schemas import VIEW_FIELDS
+from viewguard.sources.envelopes import view_records
 from viewguard.sources.views import read_view_files
 from viewguard.storage.scratch import materialize
 
@@ -63,7 +64,7 @@ def audience_rollup(views: DataFrame) -> DataFrame:
 
 
 def hourly_delays(views: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
-    """Per arrival hour, how far ``arrived_at`` lags ``ts``, with exact median and 99th percentile."""
+    """Per arrival hour, how far ``arrived_at`` lags ``ts``, with exact percentiles."""
     delay_ms = floor_div(F.unix_micros("arrived_at") - F.unix_micros("ts"), 1000)
     histogram = materialize(
         views.groupBy(
@@ -86,3 +87,29 @@ def hourly_delays(views: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataF
     return hours.join(percentiles, "hour_start", "left").select(
         *hours.columns[:-1], "median_ms", "p99_ms", "max_ms"
     )
+
+
+def load_per_partition_key(envelopes: DataFrame) -> DataFrame:
+    """Per partition key, its records and encoded bytes in all and in its busiest arrival second.
+
+    A stream puts all records of a key on one shard, so the peaks say which keys need splitting.
+    Redeliveries load the consumer, not the shard, and are counted apart.
+    """
+    records = (
+        view_records(envelopes)
+        .where(present("sequence_number", "arrived_at"))
+        .groupBy("partition_key", "sequence_number")
+        .agg(
+            F.min(F.unix_seconds("arrived_at")).alias("second"),
+            F.coalesce(F.max(F.octet_length("data")), F.lit(0)).alias("bytes"),
+            (F.count("*") - 1).alias("redeliveries"),
+        )
+    )
+    sums = [F.sum(name).alias(name) for name in ("bytes", "redeliveries")]
+    seconds = records.groupBy("partition_key", "second").agg(F.count("*").alias("records"), *sums)
+    return seconds.groupBy("partition_key").agg(
+        F.sum("records").alias("records"),
+        *sums,
+        F.max("records").alias("peak_records_per_second"),
+        F.max("bytes").alias("peak_bytes_per_second"),
+    )

@@ -13,6 +13,8 @@ from viewguard.sources.sql import (
 
 _FIELDS = "device_id, device_type, item_id, ts, user_ip"
 
+RAW_FILE_VIEWS = f"WITH {FILE_VIEWS} SELECT {_FIELDS} FROM file_views WHERE NOT blank"
+
 VIEWS_BY_DEVICE_TYPE = f"""
 WITH {FILE_VIEWS}
 SELECT device_type, count(*) AS views FROM file_views WHERE NOT blank GROUP BY device_type
@@ -42,10 +44,32 @@ FROM (
 GROUP BY hour_start
 """
 
+PARTITION_KEY_LOAD = f"""
+WITH {STREAM_VIEWS},
+records AS (
+    SELECT partition_key, {interval_start("min(arrived_at)", 1)} AS second,
+           coalesce(max(strlen(data)), 0) AS size, count(*) - 1 AS repeats
+    FROM stream_views
+    WHERE sequence_number IS NOT NULL AND arrived_at IS NOT NULL
+    GROUP BY partition_key, sequence_number
+)
+SELECT partition_key, count(*) AS records, CAST(sum(size) AS BIGINT) AS bytes,
+       CAST(sum(repeats) AS BIGINT) AS redeliveries, max(in_second) AS peak_records_per_second,
+       CAST(max(size_of_second) AS BIGINT) AS peak_bytes_per_second
+FROM (
+    SELECT *, count(*) OVER w AS in_second, sum(size) OVER w AS size_of_second
+    FROM records
+    WINDOW w AS (PARTITION BY partition_key, second)
+)
+GROUP BY partition_key
+"""
+
 DECODE_VIEW_BATCHES = f"""
 WITH {STREAM_VIEWS}
 SELECT batch_id, record_no, partition_key, sequence_number, arrived_at,
-       CASE WHEN doc IS NULL THEN 'unreadable' WHEN user_ip IS NULL THEN 'no_ip' ELSE 'ok' END AS status,
+       CASE WHEN doc IS NULL THEN 'unreadable'
+            WHEN user_ip IS NULL THEN 'no_ip'
+            ELSE 'ok' END AS status,
        {_FIELDS}
 FROM stream_views
 """
@@ -92,7 +116,9 @@ fields AS (
                 WHEN field.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
                 ELSE lower(field.type) END AS json_type
     FROM file_views, json_each(doc) AS field
-    QUALIFY row_number() OVER (PARTITION BY file_path, line_no, field.key ORDER BY field.id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY file_path, line_no, field.key ORDER BY field.id DESC
+    ) = 1
 )
 SELECT field_name, json_type, count(*) AS line_count, count(DISTINCT file_path) AS file_count,
        min(file_path) AS first_file,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewguard.functions.payloads import evaluated_once
-from viewguard.sources.text_files import source_file
+from viewguard.sources.text_files import original_name
 
 # Spark's defaults would treat backslashes as escapes and trim values on writing.
 _DIALECT = {
@@ -33,7 +33,7 @@ def read_windows_1252(spark: SparkSession, folder: str, columns: Sequence[str])
     """
     records = _scan(spark, folder, columns, "ISO-8859-1")
     position = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("place"))
-    located = [source_file().alias("file_path"), position.alias("position")]
+    located = [original_name("_metadata.file_path").alias("file_path"), position.alias("position")]
     return _decode(records, F.struct(*records.columns), columns, located)
 
 

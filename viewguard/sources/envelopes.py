@@ -12,15 +12,49 @@ from viewguard.functions.payloads import (
     json_int,
     parse_json_object,
 )
+from viewguard.operators.partitions import spread
+from viewguard.schemas import COUNT_ENVELOPE, VIEW_ENVELOPE
 from viewguard.sources.views import parse_views
 
+# Envelopes as a stream service hands them to a handler: the same fields, under these JSON names.
+_VIEW_EVENT = """
+    Records ARRAY<STRUCT<
+        kinesis: STRUCT<
+            kinesisSchemaVersion: STRING,
+            partitionKey: STRING,
+            sequenceNumber: STRING,
+            data: STRING,
+            approximateArrivalTimestamp: DOUBLE>,
+        eventSource: STRING>>
+"""
+_COUNT_EVENT = """
+    invocationId STRING,
+    applicationArn STRING,
+    records ARRAY<STRUCT<
+        recordId: STRING,
+        lambdaDeliveryRecordMetadata: STRUCT<retryHint: INT>,
+        data: STRING>>
+"""
+
+
+def parse_view_events(events: DataFrame, text: str = "value") -> DataFrame:
+    """View envelopes from handler events in JSON. They carry no id, so a hash serves as one."""
+    envelope = F.struct(F.xxhash64(text), F.from_json(text, _VIEW_EVENT)["Records"])
+    return events.select(F.inline(F.array(envelope.cast(f"STRUCT<{VIEW_ENVELOPE}>"))))
+
+
+def parse_count_events(events: DataFrame, text: str = "value") -> DataFrame:
+    """Count envelopes from handler events in JSON."""
+    envelope = F.from_json(text, _COUNT_EVENT)
+    return events.select(F.inline(F.array(envelope.cast(f"STRUCT<{COUNT_ENVELOPE}>"))))
+
 
 def view_records(envelopes: DataFrame) -> DataFrame:
     """One row per record of the view stream, with its metadata and still encoded ``data``."""
     record = F.col("record.kinesis")
-    return envelopes.select("batch_id", F.posexplode("records").alias("index", "record")).select(
+    return _unpack(envelopes, "batch_id").select(
         "batch_id",
-        (F.col("index") + 1).alias("record_no"),
+        "record_no",
         record["partition_key"].alias("partition_key"),
         record["sequence_number"].alias("sequence_number"),
         from_fractional_seconds(record["approximate_arrival_timestamp"]).alias("arrived_at"),
@@ -54,11 +88,11 @@ def decode_count_records(envelopes: DataFrame) -> DataFrame:
         decode_base64_text(record["data"]), "STRUCT<item_id: VARIANT, items_count: VARIANT>"
     )
     return (
-        envelopes.select("invocation_id", F.posexplode("records").alias("index", "record"))
+        _unpack(envelopes, "invocation_id")
         .withColumn("payload", evaluated_once(parsed))
         .select(
             "invocation_id",
-            (F.col("index") + 1).alias("record_no"),
+            "record_no",
             record["record_id"].alias("record_id"),
             record["delivery_metadata"]["retry_hint"].alias("retry_hint"),
             record["data"].alias("data"),
@@ -66,3 +100,9 @@ def decode_count_records(envelopes: DataFrame) -> DataFrame:
             json_int(payload["items_count"]).alias("items_count"),
         )
     )
+
+
+def _unpack(envelopes: DataFrame, envelope_id: str) -> DataFrame:
+    """Each ``record`` with its envelope and ``record_no`` from 1; none for a null or empty list."""
+    records = envelopes.select(envelope_id, F.posexplode("records").alias("index", "record"))
+    return spread(records, envelope_id, "index").withColumn("record_no", F.col("index") + 1)

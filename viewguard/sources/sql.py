@@ -92,7 +92,8 @@ _WINDOWS_1252_SIGNS = bytes(range(0x80, 0xA0)).decode("cp1252", "replace")
 CRASH_RECORDS = f"""
 crash_texts AS (
     SELECT file_path, record_no, array_to_string([
-        CASE WHEN code BETWEEN 128 AND 159 THEN '{_WINDOWS_1252_SIGNS}'[code - 127] ELSE chr(code) END
+        CASE WHEN code BETWEEN 128 AND 159 THEN '{_WINDOWS_1252_SIGNS}'[code - 127]
+             ELSE chr(code) END
         FOR code IN [CAST('0x' || h AS INTEGER) FOR h IN regexp_extract_all(hex(raw_bytes), '..')]
     ], '') AS text
     FROM crash_csv_records

@@ -14,9 +14,9 @@ from viewguard.storage.scratch import scratch_path
 RECORDS_PER_PART = 50_000
 
 
-def source_file() -> Column:
-    """The file that a row of a file scan comes from; for a restored file, its archived name."""
-    path = F.col("_metadata.file_path")
+def original_name(file_path: str) -> Column:
+    """A file's path; for a file from :func:`restore_files`, the name it was archived under."""
+    path = F.col(file_path)
     escaped = F.regexp_extract(path, r"/archived=([^/]*)@\d+/[^/]*\z", 1)
     # The name is escaped once as a folder name and once more as part of a URI.
     return F.when(escaped == "", path).otherwise(_unescape(_unescape(escaped)))
@@ -28,7 +28,7 @@ def _unescape(text: Column) -> Column:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` and ``line`` for every line of every file below ``folder``."""
-    return _scan(spark, folder).select(source_file().alias("file_path"), "line")
+    return _scan(spark, folder).select("_metadata.file_path", "line")
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_path").alias("stored_file"),
         F.col("_metadata.file_block_start").alias("tick"),
         F.monotonically_increasing_id().alias("place"),
-        source_file().alias("file_path"),
+        original_name("_metadata.file_path").alias("file_path"),
         "line",
     )
     numbered = running_totals(
@@ -88,8 +88,9 @@ def restore_folders(lines: DataFrame, depth: int = 3) -> str:
     For jobs that care neither about a line's file nor about its place. Unlike
     :func:`restore_files`, this does not sort the lines, and writes a few large files.
     """
-    parent = F.regexp_replace("file_path", "/?[^/]*$", "")
-    rows = spread(lines).select(F.substring_index(parent, "/", depth).alias("folder"), "line")
+    parent = F.regexp_extract("file_path", "^(.*)/", 1)
+    top_folders = F.substring_index(parent, "/", depth).alias("folder")
+    rows = spread(lines, "file_path", "line_no").select(top_folders, "line")
     folder = scratch_path(lines.sparkSession, "restored")
     rows.write.partitionBy("folder").text(folder)
     return folder

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Sequence
 from urllib.parse import quote
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from viewguard.storage.folders import Folder
 from viewguard.storage.scratch import counted
 
+KEPT_VERSIONS = 100
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
@@ -37,7 +40,8 @@ class SnapshotTable:
     """A Parquet table whose every state is a numbered version.
 
     A new version may be computed from the current one, and readers keep the version they started
-    with. Old versions stay until the storage's retention policy takes them.
+    with. A long-running writer removes its own versions once they are ``KEPT_VERSIONS`` behind;
+    those of earlier runs are left to the storage's retention policy.
     """
 
     def __init__(
@@ -46,8 +50,9 @@ class SnapshotTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
-        self._columns = column_names(schema)
+        self._struct = StructType.fromDDL(schema)
         self._partition_by = list(partition_by)
+        self._written: deque[str] = deque()
 
     def version(self) -> int | None:
         """The current version, or None before the first write."""
@@ -71,9 +76,12 @@ class SnapshotTable:
             version = 0 if current is None else current + 1
         elif current is not None and version <= current:
             return False
-        writer = rows.select(self._columns).write.partitionBy(self._partition_by)
+        writer = rows.to(self._struct).write.partitionBy(self._partition_by)
         if not self.folder.publish(version_name(version), writer.parquet):
             raise FileExistsError(f"another writer has added version {version}: {self.folder.path}")
+        self._written.append(version_name(version))
+        if len(self._written) > KEPT_VERSIONS:
+            self.folder.discard_own(self._written.popleft())
         return True
 
 
@@ -90,12 +98,12 @@ class AppendLog:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
-        self._columns = column_names(schema)
+        self._struct = StructType.fromDDL(schema)
         self._format = file_format
 
     def append(self, load: int | str, rows: DataFrame) -> int:
         """Store ``rows`` under the name ``load``; return how many rows this call added."""
-        observed, tally = counted(rows.select(self._columns))
+        observed, tally = counted(rows.to(self._struct))
 
         def write(path: str) -> bool:
             observed.write.format(self._format).save(path)

@@ -28,8 +28,8 @@ from viewguard.streaming.job import ArrivalOrderedJob, Outcome, Step
 class LiveDetector(ArrivalOrderedJob):
     """Blocks an address at the first arrival with which its totals break the rate rule.
 
-    The address is put on ``blocklist``, and ``blocks`` gets the figures of that instant. Views up to
-    and including that instant go to ``forwarded``; later ones are only counted.
+    The address is put on ``blocklist``, and ``blocks`` gets the figures of that instant. Views up
+    to and including that instant go to ``forwarded``; later ones are only counted.
     """
 
     input_schema = ARRIVED_VIEW

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from viewguard.functions.clock import MICROS_PER_SECOND, MINUTE
 from viewguard.functions.predicates import present
 from viewguard.operators.joins import lookup_join
-from viewguard.operators.partitions import spread
 from viewguard.operators.throttle import throttle
 from viewguard.plans.blocklist.filters import without_listed
 from viewguard.plans.blocklist.store import BlocklistReader
@@ -26,7 +25,7 @@ from viewguard.storage.scratch import cached, materialize
 from viewguard.streaming.counting import advance_arrival_counts
 from viewguard.streaming.filtering import REJECTED_RECORD
 from viewguard.streaming.job import ArrivalOrderedJob, Outcome, Step, StreamJob, end_of_feed
-from viewguard.streaming.records import first_deliveries
+from viewguard.streaming.records import STATE_ON_DISK, first_deliveries
 
 log = logging.getLogger(__name__)
 
@@ -43,12 +42,14 @@ class SurgeAlerter(StreamJob):
         super().__init__(spark, path)
         self._threshold = threshold
         record = "invocation_id STRING, record_no INT"
-        self.outbox = self._output("outbox", f"{record}, item_id INT, items_count INT, {_ALERT_TEXT}")
+        self.outbox = self._output(
+            "outbox", f"{record}, item_id INT, items_count INT, {_ALERT_TEXT}"
+        )
         self.invalid = self._output("invalid", f"{record}, data STRING")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         valid = present("item_id", "items_count")
-        with cached(decode_count_records(spread(batch)).drop("record_id", "retry_hint")) as records:
+        with cached(decode_count_records(batch).drop("record_id", "retry_hint")) as records:
             alerts = with_alert_text(surging(records.where(valid), self._threshold))
             _, skipped = self._append(
                 batch_id, {self.outbox: alerts, self.invalid: records.where(~valid)}
@@ -66,6 +67,7 @@ class ViewAlerter(ArrivalOrderedJob):
 
     output_mode = "update"
     uses_state_store = True
+    query_settings = STATE_ON_DISK
     input_schema = "sequence_number STRING, item_id STRING, user_ip STRING, arrived_at TIMESTAMP"
     memory_schemas = {"records": "sequence_number STRING, item_id INT, tick BIGINT"}
 
@@ -127,12 +129,15 @@ class ViewAlerter(ArrivalOrderedJob):
 class CooldownAlerter(ArrivalOrderedJob):
     """Alerts on trailing counts, but at most once per item within ``wait_seconds``.
 
-    An alert enters ``outbox`` at once. When its wait is over, ``waits`` gets it too, with the number
-    of the item's alerts that were ``held_back`` meanwhile. Those do not prolong the wait.
+    An alert enters ``outbox`` at once. When its wait is over, ``waits`` gets it too, with the
+    number of the item's alerts that were ``held_back`` meanwhile. Those do not prolong the wait.
     """
 
     input_schema = "item_id STRING, arrived_at TIMESTAMP"
-    memory_schemas = {"instants": INSTANT_SCHEMA, "waiting": f"{INSTANT_SCHEMA}, items_count BIGINT"}
+    memory_schemas = {
+        "instants": INSTANT_SCHEMA,
+        "waiting": f"{INSTANT_SCHEMA}, items_count BIGINT",
+    }
 
     def __init__(
         self,

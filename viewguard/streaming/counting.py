@@ -42,7 +42,9 @@ class ArrivalCounter(ArrivalOrderedJob):
 
     def __init__(self, spark: SparkSession, path: str, max_disorder_seconds: int = 0) -> None:
         super().__init__(spark, path, max_disorder_seconds)
-        self.counts = self._output("counts", "item_id INT, arrived_at TIMESTAMP, items_count BIGINT")
+        self.counts = self._output(
+            "counts", "item_id INT, arrived_at TIMESTAMP, items_count BIGINT"
+        )
 
     def advance(self, rows: DataFrame, step: Step) -> Outcome:
         counts, instants = advance_arrival_counts(rows, step)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from viewguard.functions.clock import EARLIEST_TICK
 from viewguard.functions.predicates import present
 from viewguard.operators.joins import lookup_join
-from viewguard.operators.partitions import spread
 from viewguard.plans.blocklist.filters import without_listed
 from viewguard.plans.blocklist.store import Blocklist, BlocklistReader
 from viewguard.plans.detection.detector import detect_and_block
@@ -47,7 +46,7 @@ class EnvelopeFilter(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         usable = F.col("status") == "ok"
         line = F.replace(F.replace("payload", F.lit("\r")), F.lit("\n"))
-        decoded = decode_view_records(spread(batch)).select(
+        decoded = decode_view_records(batch).select(
             "batch_id",
             "record_no",
             "status",

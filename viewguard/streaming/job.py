@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a folder, a checkpoint, and outputs that a replay cannot double."""
+"""What all streaming jobs share: a folder, a checkpoint, and outputs that no retry can double."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewguard.concurrency import run_together
 from viewguard.functions.clock import EARLIEST_TICK, LAST_SECOND, LATEST_TICK, MICROS_PER_SECOND
+from viewguard.session import unless_configured
 from viewguard.storage.folders import Folder
 from viewguard.storage.scratch import cached
 from viewguard.storage.tables import (
@@ -46,6 +47,8 @@ class StreamJob(ABC):
 
     output_mode: ClassVar[str] = "append"
     uses_state_store: ClassVar[bool] = False
+    # Defaults for this job's query, which keeps a copy of the settings that it starts with.
+    query_settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -67,7 +70,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self._process_stateful if self.uses_state_store else self.process)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with unless_configured(self.spark, self.query_settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""

@@ -79,7 +79,7 @@ def stream_item_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top five items of each quarter hour by distinct addresses, which one sender cannot fake."""
+    """Each quarter hour's top five items by distinct addresses, which one sender cannot fake."""
     job = TrendingItems(spark, scratch_path(spark, "trending"), _blocklist(spark, data_dir))
     replay_views(_views(spark, data_dir, "item_id", "user_ip"), job)
     return job.rankings.read()
@@ -111,7 +111,7 @@ def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_detect_and_block(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that the live rate rule blocks: when, why, and how much they sent afterwards."""
+    """The addresses that the live rate rule blocks: when, why, and how much they sent since."""
     blocklist = Blocklist(spark, scratch_path(spark, "blocklist"))
     job = LiveDetector(spark, scratch_path(spark, "live-detector"), blocklist)
     replay_views(load_table(spark, data_dir, "item_views"), job)

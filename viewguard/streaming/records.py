@@ -11,13 +11,21 @@ from viewguard.sources.envelopes import view_records
 from viewguard.streaming.filtering import REJECTED_RECORD
 from viewguard.streaming.job import StreamJob
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def first_deliveries(records: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Of a stream's records with equal ``identity``, only the first; needs the update output mode.
 
     Records without a sequence number have no identity, and all pass. Unlike ``dropDuplicates`` this
     aggregate merges copies before the shuffle, and picks the earliest by delivery and position. Its
-    state never expires, because a redelivery may come at any time; keep that state in RocksDB.
+    state never expires, because a redelivery may come at any time; use ``STATE_ON_DISK``.
     """
     position = F.struct("batch_id", "record_no")
     others = F.struct(*(name for name in records.columns if name not in identity))
@@ -43,6 +51,7 @@ class RecordDeduplicator(StreamJob):
 
     output_mode = "update"
     uses_state_store = True
+    query_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)

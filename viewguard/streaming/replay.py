@@ -2,51 +2,53 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewguard.functions.clock import LAST_SECOND
+from viewguard.functions.clock import LAST_SECOND, from_fractional_seconds
 from viewguard.functions.predicates import present
 from viewguard.operators.joins import lookup_join
 from viewguard.operators.partitions import spread
-from viewguard.sources.envelopes import view_records
 from viewguard.storage.folders import Folder
 from viewguard.storage.scratch import scratch_path
 from viewguard.streaming.job import StreamJob, end_of_feed
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
+ROWS_PER_CORE = 2_000_000
+MIN_ROWS_PER_FILE = 20_000
 
 
 class Replay:
-    """A table cut into deliveries of about equal size along a numeric ``order``.
+    """A table cut into deliveries that cover equal ranges of an integer ``order``.
 
+    There are as many deliveries as it takes to give a core about ``ROWS_PER_CORE`` rows of each.
     Cutting needs no shuffle, since rows within one micro-batch have no order anyway. The rows of
     ``closing`` travel with the last delivery.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        order: Column,
-        closing: DataFrame | None = None,
-        deliveries: int = DELIVERIES,
-    ) -> None:
+    def __init__(self, rows: DataFrame, order: Column, closing: DataFrame | None = None) -> None:
         self._spark = rows.sparkSession
         self._schema = rows.schema
-        shares = [index / deliveries for index in range(1, deliveries + 1)]
-        ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-        delivery = sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
-        self.rows = rows.withColumn("delivery", delivery)
-        self._feed = self.rows
+        cores = self._spark.sparkContext.defaultParallelism
+        size, first, last = rows.agg(F.count("*"), F.min(order), F.max(order)).fillna(0).first()
+        deliveries = max(MIN_DELIVERIES, math.ceil(size / (cores * ROWS_PER_CORE)))
+        self._rows_per_file = max(MIN_ROWS_PER_FILE, size // (deliveries * cores))
+
+        progress = (order.cast("double") - first) / float(last - first + 1)
+        delivery = F.least(F.floor(progress * deliveries), F.lit(deliveries - 1))
+        self.rows = self._feed = rows.withColumn("delivery", delivery)
         if closing is not None:
-            last = closing.withColumn("delivery", F.lit(deliveries - 1))
-            self._feed = self.rows.unionByName(last, allowMissingColumns=True)
+            closing = closing.withColumn("delivery", F.lit(deliveries - 1))
+            self._feed = self.rows.unionByName(closing, allowMissingColumns=True)
 
     def feed(self, job: StreamJob) -> None:
         """Let the deliveries appear in a watched folder one by one, and run the job after each."""
         path = scratch_path(self._spark, "replay")
         pending, watched = Folder(self._spark, f"{path}/pending"), Folder(self._spark, f"{path}/in")
-        self._feed.write.partitionBy("delivery").parquet(pending.path)
+        writer = self._feed.write.option("maxRecordsPerFile", self._rows_per_file)
+        writer.partitionBy("delivery").parquet(pending.path)
 
         watched.create()
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
@@ -56,13 +58,19 @@ class Replay:
             job.catch_up(stream)
 
 
-def replay_views(views: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:
-    """Feed views to a job in arrival order, and close the feed so that the job finishes them all."""
+def replay_views(views: DataFrame, job: StreamJob) -> None:
+    """Feed views to a job in arrival order, and close the feed so that the job finishes them."""
     closing = views.sparkSession.range(1, numPartitions=1).select(end_of_feed().alias("arrived_at"))
-    Replay(views, F.unix_micros("arrived_at"), closing, deliveries).feed(job)
+    Replay(views, F.unix_micros("arrived_at"), closing).feed(job)
+
+
+def replay_files(rows: DataFrame, job: StreamJob) -> None:
+    """Feed the rows of archived files to a job, each ``file_path`` whole, in order of arrival."""
+    files = rows.groupBy("file_path").agg(F.unix_micros(F.min("arrived_at")).alias("file_tick"))
+    Replay(lookup_join(rows, files, "file_path"), F.col("file_tick")).feed(job)
 
 
-def envelope_replay(envelopes: DataFrame, deliveries: int = DELIVERIES) -> tuple[Replay, int]:
+def envelope_replay(envelopes: DataFrame) -> tuple[Replay, int]:
     """A closed replay of view envelopes by ``batch_id``, and its disorder in seconds.
 
     The disorder is how far a record's arrival time lies, at most, before that of a record in an
@@ -72,22 +80,17 @@ def envelope_replay(envelopes: DataFrame, deliveries: int = DELIVERIES) -> tuple
     closing = envelopes.sparkSession.range(1, numPartitions=1).select(
         F.array(F.struct(F.struct(arrival).alias("kinesis"))).alias("records")
     )
-    replay = Replay(spread(envelopes), F.col("batch_id"), closing, deliveries)
+    replay = Replay(spread(envelopes, "batch_id"), F.col("batch_id"), closing)
 
-    second = F.unix_seconds("arrived_at")
+    arrivals = F.explode("records.kinesis.approximate_arrival_timestamp").alias("arrival")
+    second = F.unix_seconds(from_fractional_seconds(F.col("arrival")))
     ranges = (
-        view_records(replay.rows.withColumn("batch_id", F.col("delivery")))
-        .where(present("arrived_at"))
-        .groupBy("batch_id")
-        .agg(F.min(second), F.max(second) + 1)
+        replay.rows.select("delivery", arrivals)
+        .groupBy("delivery")
+        .agg(F.min(second).alias("first"), F.max(second) + 1)
+        .where(present("first"))
     )
     disorder, newest = 0, -LAST_SECOND
     for _, first, end in sorted(ranges.collect()):
         disorder, newest = max(disorder, newest - first), max(newest, end)
     return replay, disorder
-
-
-def replay_files(rows: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:
-    """Feed the rows of archived files to a job, each ``file_path`` whole, as its first row arrived."""
-    files = rows.groupBy("file_path").agg(F.unix_micros(F.min("arrived_at")).alias("file_tick"))
-    Replay(lookup_join(rows, files, "file_path"), F.col("file_tick"), None, deliveries).feed(job)

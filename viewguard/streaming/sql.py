@@ -33,7 +33,10 @@ FROM item_views ANTI JOIN blocklist_puts ON suspicious_ip = user_ip AND put_at <
 WHERE user_ip IS NOT NULL AND NOT {LISTED}
 """
 
-STREAM_ITEM_VIEW_COUNTS = f"WITH {COUNTED_VIEWS} SELECT item_id, arrived_at, items_count FROM counts"
+STREAM_ITEM_VIEW_COUNTS = f"""
+WITH {COUNTED_VIEWS}
+SELECT item_id, arrived_at, items_count FROM counts
+"""
 
 STREAM_ITEM_TRAILING_COUNT = f"""
 WITH {COUNTED_VIEWS} {EVENT_TIME_COUNTS}
@@ -56,7 +59,8 @@ SELECT window_start,
 FROM (
     SELECT window_start, item_id, count(DISTINCT user_ip) AS addresses, count(*) AS views
     FROM (
-        SELECT *, {interval_start("arrived_at", 300)} - to_minutes(unnest([0, 5, 10])) AS window_start
+        SELECT *, {interval_start("arrived_at", 300)}
+                  - to_minutes(unnest([0, 5, 10])) AS window_start
         FROM item_views
         WHERE item_id IS NOT NULL AND user_ip IS NOT NULL AND NOT {LISTED}
     )
@@ -91,7 +95,8 @@ WITH RECURSIVE {COUNTED_VIEWS},
 alerts AS MATERIALIZED (
     SELECT DISTINCT item_id, arrived_at, items_count,
            count(*) OVER (w RANGE BETWEEN CURRENT ROW AND 299999999 FOLLOWING) - 1 AS held_back,
-           min(arrived_at) OVER (w RANGE BETWEEN 300000000 FOLLOWING AND UNBOUNDED FOLLOWING) AS next
+           min(arrived_at) OVER (w RANGE BETWEEN 300000000 FOLLOWING AND UNBOUNDED FOLLOWING)
+               AS next
     FROM counts
     WHERE items_count > 1
     WINDOW w AS (PARTITION BY item_id ORDER BY epoch_us(arrived_at))
@@ -137,7 +142,8 @@ HAVING count(*) >= 20
 """
 
 STREAM_DEVICE_TYPE_TOTALS = f"""
-SELECT {utc_day("ts")} AS view_day, device_type, count(*) AS views, max(arrived_at) AS last_arrived_at
+SELECT {utc_day("ts")} AS view_day, device_type, count(*) AS views,
+       max(arrived_at) AS last_arrived_at
 FROM item_views
 WHERE user_ip IS NOT NULL AND NOT {LISTED}
 GROUP BY ALL
