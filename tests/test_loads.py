@@ -12,8 +12,15 @@ from tests.support import bag, frame, rows_of, write_file
 from viewguard.plans.loads import queries
 from viewguard.plans.loads.crashes import HEADER, CrashFiles, convert_and_count
 from viewguard.plans.loads.descriptions import DescriptionTable
-from viewguard.plans.loads.run_log import CUSTOM_ID_RANGE, LoadReport, RunLog, stamp
+from viewguard.plans.loads.run_log import (
+    CUSTOM_ID_RANGE,
+    LoadReport,
+    RunLog,
+    append_to_database,
+    stamp,
+)
 from viewguard.schemas import RUN_ENTRY
+from viewguard.sources.database import embedded_database
 from viewguard.sources.tables import load_table
 from viewguard.sources.text_files import read_numbered_lines
 
@@ -39,6 +46,16 @@ def test_another_table_is_not_mistaken_for_a_missing_run_log(spark, tmp_path):
         RunLog(spark, str(tmp_path)).create_if_missing()
 
 
+def test_run_log_in_a_database_is_created_with_its_constraints(spark):
+    entries = frame(spark, [(1, NOON, "a"), (None, NOON, "b"), (3, NOON, "x" * 51)], RUN_ENTRY)
+    with embedded_database(spark) as database:
+        assert [append_to_database(entries, database, "runs") for _ in range(2)] == [1, 2]
+        assert bag(database.query(spark, "SELECT * FROM runs").drop("logged_at")) == {(1, "a"): 2}
+        for invalid, complaint in [("custom_id IS NULL", "NULL"), ("custom_id = 3", "truncation")]:
+            with pytest.raises(Exception, match=complaint):
+                database.append(entries.where(invalid), "runs")
+
+
 def test_stamps_are_repeatable_and_evenly_spread(spark):
     requests = spark.range(16_000).selectExpr("string(id % 7) AS file_path", "id AS line_no")
     stamps = bag(stamp(requests, NOON))

@@ -15,6 +15,7 @@ from viewguard.operators import graphs
 from viewguard.operators.bloom import WORDS_PER_PAGE, build_filter, probe_filter
 from viewguard.operators.joins import lookup_join
 from viewguard.operators.ordering import number_rows, repeat_rows
+from viewguard.operators.partitions import gather_by
 from viewguard.operators.quantiles import exact_percentiles
 from viewguard.operators.runs import ascending_runs
 from viewguard.operators.sessions import as_spans, session_cells, with_session
@@ -148,6 +149,14 @@ def test_salted_lookup_spreads_a_key_with_a_third_of_the_rows(spark, no_broadcas
         assert largest_partition_share(lookup_join(rows, table, "key", "left")) < 0.2
 
 
+def test_gathering_splits_a_hot_key_and_keeps_the_others_together(spark):
+    rows = spark.range(60_000, numPartitions=40).selectExpr("IF(id % 3 = 0, 0, id % 100) AS key")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        gathered = gather_by(rows, "key")
+        assert largest_partition_share(gathered) < 0.2
+        assert gathered.select("key", F.spark_partition_id()).distinct().count() < 100 + 8
+
+
 def largest_partition_share(rows):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

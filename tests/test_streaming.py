@@ -36,6 +36,7 @@ from viewguard.streaming.counting import (
     TrendingItems,
     TumblingCounter,
 )
+from viewguard.streaming.delivery import AlertSender
 from viewguard.streaming.filtering import EnvelopeFilter, LiveBlocklistFilter
 from viewguard.streaming.loading import ArrivalLoader, watch_requests
 from viewguard.streaming.records import RecordDeduplicator
@@ -253,6 +254,25 @@ def test_view_alerter_knows_redeliveries_after_a_restart(spark, tmp_path):
     ]
 
 
+def test_sender_skips_failures_and_delivers_each_alert_once(spark, tmp_path):
+    outbox = AppendLog(spark, f"{tmp_path}/outbox", "subject STRING, message STRING")
+    outbox.append(0, frame(spark, [("Alarm", "refused"), ("Alarm", "fine")], outbox.schema))
+    inbox = tmp_path / "inbox"
+
+    def send(subject, message):
+        if message == "refused":
+            raise ConnectionError("busy")
+        with inbox.open("a") as file:
+            file.write(f"{subject}: {message}")
+
+    for _ in range(2):
+        job = AlertSender(spark, f"{tmp_path}/job", send)
+        job.catch_up(outbox.read_stream())
+    assert inbox.read_text() == "Alarm: fine"
+    receipts = dict(rows_of(job.receipts.read().drop("subject")))
+    assert receipts == {"refused": "ConnectionError('busy')", "fine": None}
+
+
 def test_arriving_files_are_loaded_exactly_once(spark, tmp_path):
     entry = '{"custom_id": 1, "logged_at": "2025-03-09T02:30:00", "user_id": "a"}\n'
     run_log = RunLog(spark, f"{tmp_path}/log")

@@ -74,6 +74,8 @@ def nearest_sources(links: DataFrame, node: str, via: str, sources: DataFrame) -
 
     One row per reached node: its ``hops`` and the smallest ``source`` at that distance.
     """
+    shared_vias = links.groupBy(via).count().where("count > 1")
+    links = materialize(lookup_join(links, shared_vias, via, "left_semi"), "shared-links")
     by_node, by_via = HotKeys(links, node), HotKeys(links, via)
     frontier, reached = materialize_counted(
         sources.select(node, F.col(node).alias("source"), F.lit(0).alias("hops")), "frontier"

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewguard.operators.partitions import fits_broadcast
+from viewguard.operators.partitions import fits_broadcast, row_salt
 from viewguard.session import shuffle_partitions
 
 MAX_HOT_KEYS = 1000
@@ -63,9 +63,7 @@ def lookup_join(
         return rows.join(table, hot.keys, how)
 
     lanes = max(MIN_LANES, LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    # A recomputed task must deal its rows exactly as before, so the lane is a hash, not a random
-    # number. The partition id in it spreads rows that are exact copies of each other.
-    dealt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(lanes))
+    dealt = F.pmod(row_salt(rows), F.lit(lanes))
     last_lane = F.when(hot.is_hot, lanes - 1).otherwise(0)
     salted = rows.withColumn("_lane", F.when(hot.is_hot, dealt).otherwise(0))
     copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))

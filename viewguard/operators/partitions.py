@@ -1,11 +1,13 @@
-"""Decisions that rest on how large Spark takes some rows to be."""
+"""Sizing rows up, and dealing them evenly over partitions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 # Parquet's usual row group, the smallest piece of a file that a task can read.
 ROW_GROUP_BYTES = 128 * 2**20
+MAX_ROWS_PER_FILE = 20_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,3 +31,22 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     if rows.isStreaming or estimated_bytes(rows) >= cores * ROW_GROUP_BYTES:
         return rows
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *unique_key)
+
+
+def row_salt(rows: DataFrame) -> Column:
+    """A number that tells apart rows of one key, so that a hot key can be split.
+
+    A recomputed task must deal its rows exactly as before, so it is a hash, not a random number.
+    The partition id in it also splits rows that are exact copies of each other.
+    """
+    return F.hash(*rows.columns, F.spark_partition_id())
+
+
+def gather_by(rows: DataFrame, key: str) -> DataFrame:
+    """Partitions of equal size that each hold few keys, for writing a few large files per key."""
+    return rows.withColumn("_salt", row_salt(rows)).repartitionByRange(key, "_salt").drop("_salt")
+
+
+def partitioned_writer(rows: DataFrame, *keys: str) -> DataFrameWriter:
+    """A writer with one folder per key that starts a new file before one gets unwieldy."""
+    return rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*keys)

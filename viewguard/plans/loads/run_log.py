@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewguard.schemas import RUN_ENTRY
+from viewguard.sources.database import Database
 from viewguard.storage.folders import Folder
 from viewguard.storage.tables import AppendLog
 
@@ -102,3 +103,18 @@ class RunLog:
     def read(self) -> DataFrame:
         """All entries."""
         return self._entries.read()
+
+
+def append_to_database(entries: DataFrame, database: Database, table: str) -> int:
+    """Append the valid entries to a run log in a relational database, and return its row count.
+
+    The table is created if it is missing. Unlike :class:`RunLog`, it cannot recognise a retry.
+    """
+    # The fallbacks never apply to a valid entry. They make Spark declare the columns NOT NULL.
+    required = entries.where(is_valid_entry()).selectExpr(
+        "coalesce(custom_id, 0) AS custom_id",
+        "coalesce(logged_at, TIMESTAMP_NTZ '1970-01-01') AS logged_at",
+        "coalesce(user_id, '') AS user_id",
+    )
+    database.append(required, table, f"user_id VARCHAR({MAX_USER_ID_LENGTH})")
+    return database.count_rows(entries.sparkSession, table)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewguard.functions.clock import HOUR, floor_to, utc_day
-from viewguard.operators.partitions import fits_broadcast
+from viewguard.operators.partitions import fits_broadcast, gather_by, partitioned_writer
 from viewguard.plans.blocklist.filters import mark_listed, without_listed
-from viewguard.schemas import ARRIVED_VIEW, VIEW
+from viewguard.schemas import ARRIVED_VIEW, VIEW, VIEW_FIELDS
 from viewguard.sources.text_files import original_name
 from viewguard.sources.views import read_view_files
 from viewguard.storage.folders import Folder
@@ -45,8 +45,8 @@ class ViewCompactor:
         parsed = materialize(views.withColumns(evidence), "parsed-views")
         malformed = parsed.where(~F.col("readable"))
         self.quarantine.replace(malformed.withColumn("file_path", original_name("file_path")))
-        typed = parsed.where("readable").withColumn("view_day", utc_day("ts"))
-        self.table.replace(typed.hint("rebalance", "view_day"))
+        typed = parsed.where("readable").select(*VIEW_FIELDS, utc_day("ts").alias("view_day"))
+        self.table.replace(gather_by(typed, "view_day"))
 
 
 class HourlyArchive:
@@ -94,8 +94,7 @@ class HourlyArchive:
 
         def write(path: str) -> None:
             rows = _with_hour(views.select(column_names(ARRIVED_VIEW)))
-            rows = rows.hint("rebalance", "hour") if regroup else rows
-            rows.write.partitionBy("hour").parquet(path)
+            partitioned_writer(gather_by(rows, "hour") if regroup else rows, "hour").parquet(path)
             staged = Folder(self._spark, path)
             index = {hour: place for hour, place in before.items() if hour not in also_emptied}
             for name in staged.names():

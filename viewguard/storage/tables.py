@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewguard.operators.partitions import partitioned_writer
 from viewguard.storage.folders import Folder
 from viewguard.storage.scratch import counted
 
@@ -76,7 +77,7 @@ class SnapshotTable:
             version = 0 if current is None else current + 1
         elif current is not None and version <= current:
             return False
-        writer = rows.to(self._struct).write.partitionBy(self._partition_by)
+        writer = partitioned_writer(rows.to(self._struct), *self._partition_by)
         if not self.folder.publish(version_name(version), writer.parquet):
             raise FileExistsError(f"another writer has added version {version}: {self.folder.path}")
         self._written.append(version_name(version))

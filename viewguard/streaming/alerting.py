@@ -1,4 +1,4 @@
-"""Streams that raise alerts. Each ends in an ``outbox`` table, from which a sender can deliver."""
+"""Streams that raise alerts. Each ends in an ``outbox``, which ``AlertSender`` can deliver."""
 
 from __future__ import annotations
 
