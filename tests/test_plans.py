@@ -12,7 +12,7 @@ BUDGETS = {
     "suspicious_ips": ({"item_id", "ts", "user_ip"}, 1),
     "blocklist_lookup": ({"user_ip"}, 1),
     "subnet_abuse_rollup": ({"user_ip"}, 2),
-    "approx_heavy_ips": ({"user_ip", "arrived_at"}, 1),
+    "approx_heavy_ips": ({"user_ip", "arrived_at"}, 2),
     "ip_peak_rates": ({"item_id", "ts", "user_ip"}, 3),
     "item_trailing_count": ({"item_id", "ts"}, 3),
     "item_surge_vs_baseline": ({"item_id", "arrived_at"}, 2),
@@ -45,6 +45,11 @@ def test_null_filters_reach_the_scan(plan_of):
     assert set(pushed.split(", ")) == {"IsNotNull(user_ip)", "IsNotNull(item_id)", "IsNotNull(ts)"}
 
 
+def test_heavy_addresses_are_shuffled_only_as_sketches(plan_of):
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan_of("approx_heavy_ips"))
+    assert shuffled and all("buf#" in columns and "user_ip" not in columns for columns in shuffled)
+
+
 def test_top_items_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_items_described"))
 
