@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, write_file
 from viewguard.storage.folders import Folder
-from viewguard.storage.scratch import scratch_path
+from viewguard.storage.scratch import materialize, scratch_path, temporary_scratch
 from viewguard.storage.tables import AppendLog, SnapshotTable, stored_versions
 
 
@@ -90,6 +90,15 @@ def test_folder_removes_only_what_it_published(spark, tmp_path):
     assert folder.read_text("theirs/data") == "keep"
 
 
+def test_temporary_scratch_clears_only_what_was_taken_inside(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with temporary_scratch(spark):
+        passing = Folder(spark, scratch_path(spark, "passing"))
+        passing.write_text("note", "text")
+    assert not passing.exists()
+    assert materialize(lasting, "later").count() == 3
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

@@ -130,6 +130,8 @@ def test_a_finished_step_is_not_applied_again(spark, open_job):
     for batch_id, rows in [(0, batch), (0, batch), (1, frame(spark, [END_OF_FEED], ARRIVED_VIEW))]:
         open_job(ArrivalCounter).process(rows, batch_id)
     assert sorted(rows_of(open_job(ArrivalCounter).counts.read())) == [(7, at(0), 1), (7, at(1), 2)]
+    with pytest.raises(RuntimeError, match="older than the job's memory"):
+        open_job(ArrivalCounter).process(batch, 0)
 
 
 def test_counter_orders_its_loads_forgets_and_sets_strays_aside(spark, views_feed, open_job):

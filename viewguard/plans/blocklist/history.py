@@ -9,7 +9,7 @@ from viewguard.functions.clock import EARLIEST_TICK
 from viewguard.functions.predicates import present
 from viewguard.operators.timelines import MICROS_BLOCK, running_totals
 from viewguard.operators.upsert import last_per_key
-from viewguard.storage.scratch import materialize
+from viewguard.storage.scratch import materialize, temporary_scratch
 from viewguard.storage.tables import SnapshotTable
 
 HISTORY_SCHEMA = (
@@ -52,5 +52,6 @@ def entry_versions(blocklist: DataFrame, puts: DataFrame) -> DataFrame:
 def write_history(blocklist: DataFrame, puts: DataFrame, path: str) -> DataFrame:
     """Replace the history table at ``path`` with :func:`entry_versions`, and return its rows."""
     table = SnapshotTable(blocklist.sparkSession, path, HISTORY_SCHEMA)
-    table.replace(entry_versions(blocklist, puts))
+    with temporary_scratch(blocklist.sparkSession):
+        table.replace(entry_versions(blocklist, puts))
     return table.read()

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewguard.concurrency import run_together
 from viewguard.functions.fields import digits_as_int
 from viewguard.functions.predicates import present
 from viewguard.sources.csv_files import read_utf8, read_windows_1252, write_utf8
@@ -46,11 +48,13 @@ class CrashFiles:
     def convert(self, source_folder: str) -> DataFrame:
         """Replace the copy with the files below ``source_folder``; return the accepted records."""
         records = materialize(read_windows_1252(self._spark, source_folder, COLUMNS), "crashes")
-        self.quarantine.replace(records.where(present("overlong_record")))
         kept = accepted(records)
         version = version_name(max(stored_versions(self._copies), default=-1) + 1)
-        self._copies.publish(
-            version, lambda path: write_utf8(kept.select(*COLUMNS).toDF(*HEADER), path)
+        write_copy = partial(write_utf8, kept.select(*COLUMNS).toDF(*HEADER))
+        run_together(
+            self._spark,
+            partial(self._copies.publish, version, write_copy),
+            partial(self.quarantine.replace, records.where(present("overlong_record"))),
         )
         return kept
 
@@ -77,10 +81,10 @@ def first_records(records: DataFrame, size: int = 10) -> DataFrame:
 
 
 def counts_by_year(records: DataFrame) -> DataFrame:
-    """Records per year, ascending. A record whose year is no plain number is not counted."""
+    """Records per year. A record whose year is no plain number is not counted."""
     years = records.select(digits_as_int("crash_year").alias("crash_year"))
     by_year = years.where(present("crash_year")).groupBy("crash_year")
-    return by_year.agg(F.count("*").alias("crashes")).orderBy("crash_year")
+    return by_year.agg(F.count("*").alias("crashes"))
 
 
 def as_year_map(counts: DataFrame) -> DataFrame:

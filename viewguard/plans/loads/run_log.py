@@ -6,10 +6,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewguard.concurrency import run_together
 from viewguard.schemas import RUN_ENTRY
 from viewguard.sources.database import Database
 from viewguard.storage.folders import Folder
@@ -94,8 +96,11 @@ class RunLog:
         self.create_if_missing()
         if "file_path" not in entries.columns:
             entries = entries.withColumn("file_path", F.lit(None).cast("string"))
-        self.refused.append(name, entries.where(~is_valid_entry()))
-        added = self._entries.append(name, entries.where(is_valid_entry()))
+        added, _ = run_together(
+            self._spark,
+            partial(self._entries.append, name, entries.where(is_valid_entry())),
+            partial(self.refused.append, name, entries.where(~is_valid_entry())),
+        )
         report = LoadReport(added or self._entries.read(name).count(), self.read().count())
         log.info("load %s added %d rows; the run log has %d", name, added, report.table_rows)
         return report

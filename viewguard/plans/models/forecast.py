@@ -40,7 +40,7 @@ def forecast_latest_day(views: DataFrame) -> DataFrame:
     """The 24 hours of the latest arrival day for each item that had views before it.
 
     ``expected_views`` is fitted to earlier days only. ``actual_views`` and ``views_day_before`` are
-    there to judge it by.
+    there to compare it with.
     """
     day_start = latest_day_start(views)
     hour = floor_div(F.unix_seconds("arrived_at") - day_start, HOUR)

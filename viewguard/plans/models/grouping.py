@@ -1,4 +1,4 @@
-"""Behaviour types found without labels, so that whole groups of addresses can be judged at once."""
+"""Behaviour types found without labels, so that whole groups of addresses can be vetted at once."""
 
 from __future__ import annotations
 

@@ -15,7 +15,7 @@ from viewguard.schemas import ARRIVED_VIEW, VIEW, VIEW_FIELDS
 from viewguard.sources.text_files import original_name
 from viewguard.sources.views import read_view_files
 from viewguard.storage.folders import Folder
-from viewguard.storage.scratch import materialize
+from viewguard.storage.scratch import materialize, temporary_scratch
 from viewguard.storage.tables import (
     SnapshotTable,
     column_names,
@@ -42,11 +42,14 @@ class ViewCompactor:
         """Parse the files once and write both outputs from that."""
         views = read_view_files(self._spark, raw_folder)
         evidence = {name: F.when(~F.col("readable"), F.col(name)) for name in ("file_path", "line")}
-        parsed = materialize(views.withColumns(evidence), "parsed-views")
-        malformed = parsed.where(~F.col("readable"))
-        self.quarantine.replace(malformed.withColumn("file_path", original_name("file_path")))
-        typed = parsed.where("readable").select(*VIEW_FIELDS, utc_day("ts").alias("view_day"))
-        self.table.replace(gather_by(typed, "view_day"))
+        with temporary_scratch(self._spark):
+            parsed = materialize(views.withColumns(evidence), "parsed-views")
+            typed = parsed.where("readable").select(*VIEW_FIELDS, utc_day("ts").alias("view_day"))
+            malformed = parsed.where("NOT readable").select(
+                original_name("file_path").alias("file_path"), "line"
+            )
+            self.quarantine.replace(malformed)
+            self.table.replace(gather_by(typed, "view_day"))
 
 
 class HourlyArchive:

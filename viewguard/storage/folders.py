@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,16 +54,22 @@ class Folder:
         """
         if self.exists(name):
             return False
-        staged = f"{_STAGING}/{uuid.uuid4().hex}"
-        try:
-            if write(self.child(staged)) is False:
+        with self.temporary(_STAGING) as staged:
+            if write(staged) is False:
                 return False
-            self.take_in(self.child(staged), name)
-        finally:
-            self._fs.delete(self._locate(staged), True)
+            self.take_in(staged, name)
         self._published.add(name)
         return True
 
+    @contextmanager
+    def temporary(self, within: str) -> Iterator[str]:
+        """A path with a new random name in a sub-folder. What is put there lasts for the block."""
+        name = f"{within}/{uuid.uuid4().hex}"
+        try:
+            yield self.child(name)
+        finally:
+            self._fs.delete(self._locate(name), True)
+
     def take_in(self, source: str, name: str) -> None:
         """Move a finished file or folder of the same file system here, in one step."""
         if self.exists(name):

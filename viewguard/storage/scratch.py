@@ -6,18 +6,37 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from viewguard.session import is_local
+from viewguard.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet and that every executor can reach."""
-    return f"{_scratch_root(spark).rstrip('/')}/viewguard/{label}-{uuid.uuid4().hex}"
+    root = _temporary_root.get() or f"{_checkpoint_folder(spark)}/viewguard"
+    return f"{root}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Scratch paths that this thread takes within the block are cleared when the block ends.
+
+    For work that has stored its results by then, such as a micro-batch.
+    """
+    with Folder(spark, _checkpoint_folder(spark)).temporary("viewguard") as path:
+        token = _temporary_root.set(path)
+        try:
+            yield
+        finally:
+            _temporary_root.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -54,11 +73,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
-        return root
+        return root.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="viewguard-"))

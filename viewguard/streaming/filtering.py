@@ -88,7 +88,7 @@ class LiveBlocklistFilter(StreamJob):
     """Forwards the views whose address was not yet blocked when they arrived.
 
     An address is blocked from the start if it is listed, and otherwise from its earliest put on.
-    List and puts are read anew for every micro-batch. Since each view is judged by its own arrival
+    List and puts are read anew for every micro-batch. Since each view is checked at its own arrival
     time, the outcome does not depend on when the job gets to it.
     """
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
@@ -12,12 +13,13 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from viewguard.concurrency import run_together
 from viewguard.functions.clock import EARLIEST_TICK, LAST_SECOND, LATEST_TICK, MICROS_PER_SECOND
 from viewguard.session import unless_configured
 from viewguard.storage.folders import Folder
-from viewguard.storage.scratch import cached
+from viewguard.storage.scratch import cached, temporary_scratch
 from viewguard.storage.tables import (
     AppendLog,
     column_names,
@@ -68,7 +70,7 @@ class StreamJob(ABC):
             self.plan(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(self._process_stateful if self.uses_state_store else self.process)
+            .foreachBatch(self._run_batch)
         )
         with unless_configured(self.spark, self.query_settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -85,9 +87,10 @@ class StreamJob(ABC):
         appends = (partial(output.append, batch_id, rows) for output, rows in outputs.items())
         return run_together(self.spark, *appends)
 
-    def _process_stateful(self, batch: DataFrame, batch_id: int) -> None:
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # State is committed as partitions are read: read each once, even if the outputs exist.
-        with cached(batch) as rows:
+        hold = cached if self.uses_state_store else nullcontext
+        with hold(batch) as rows, temporary_scratch(self.spark):
             self.process(rows, batch_id)
 
 
@@ -147,6 +150,8 @@ class ArrivalOrderedJob(StreamJob):
         previous = max(stored_versions(self._memory), default=None)
         if previous == batch_id:
             return
+        if previous is not None and previous > batch_id:
+            raise RuntimeError(f"the checkpoint in {self.path} is older than the job's memory")
         was_settled, memory = self.recall()
         tick = F.unix_micros("arrived_at")
         earliest, latest = batch.agg(F.min(tick), F.max(tick)).first()
@@ -164,7 +169,7 @@ class ArrivalOrderedJob(StreamJob):
         def write(path: str) -> None:
             actions = [partial(self._append, batch_id, outcome.outputs)]
             for name, schema in self.memory_schemas.items():
-                table = outcome.memory[name].select(column_names(schema))
+                table = outcome.memory[name].to(StructType.fromDDL(schema))
                 actions.append(partial(table.write.parquet, f"{path}/{name}"))
             run_together(self.spark, *actions)
             Folder(self.spark, path).write_text("settled", str(settled))

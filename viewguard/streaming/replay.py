@@ -12,7 +12,7 @@ from viewguard.functions.predicates import present
 from viewguard.operators.joins import lookup_join
 from viewguard.operators.partitions import spread
 from viewguard.storage.folders import Folder
-from viewguard.storage.scratch import scratch_path
+from viewguard.storage.scratch import scratch_path, temporary_scratch
 from viewguard.streaming.job import StreamJob, end_of_feed
 
 MIN_DELIVERIES = 3
@@ -38,16 +38,19 @@ class Replay:
 
         progress = (order.cast("double") - first) / float(last - first + 1)
         delivery = F.least(F.floor(progress * deliveries), F.lit(deliveries - 1))
-        self.rows = self._feed = rows.withColumn("delivery", delivery)
+        self.rows = self._sent = rows.withColumn("delivery", delivery)
         if closing is not None:
             closing = closing.withColumn("delivery", F.lit(deliveries - 1))
-            self._feed = self.rows.unionByName(closing, allowMissingColumns=True)
+            self._sent = self.rows.unionByName(closing, allowMissingColumns=True)
 
     def feed(self, job: StreamJob) -> None:
         """Let the deliveries appear in a watched folder one by one, and run the job after each."""
-        path = scratch_path(self._spark, "replay")
+        with temporary_scratch(self._spark):
+            self._feed_from(scratch_path(self._spark, "replay"), job)
+
+    def _feed_from(self, path: str, job: StreamJob) -> None:
         pending, watched = Folder(self._spark, f"{path}/pending"), Folder(self._spark, f"{path}/in")
-        writer = self._feed.write.option("maxRecordsPerFile", self._rows_per_file)
+        writer = self._sent.write.option("maxRecordsPerFile", self._rows_per_file)
         writer.partitionBy("delivery").parquet(pending.path)
 
         watched.create()
