@@ -69,8 +69,8 @@ def test_anomaly_scores_find_bots_without_labels(spark, sample_dir):
     addresses = load_table(spark, sample_dir, "item_views").agg(F.count_distinct("user_ip"))
     assert ranks == tuple(range(1, addresses.first()[0] + 1))
     assert list(scores) == sorted(scores, reverse=True)
-    labelled = ranked.join(load_table(spark, sample_dir, "ip_labels"), "user_ip")
-    assert area_under_roc(rows_of(labelled.select("anomaly_score", "is_bot"))) >= 0.8
+    labelled = ranked.join(load_table(spark, sample_dir, "ip_labels").where("holdout"), "user_ip")
+    assert area_under_roc(rows_of(labelled.select("anomaly_score", "is_bot"))) >= 0.85
 
 
 def test_forecast_beats_repeating_the_day_before(spark, sample_dir):

@@ -16,20 +16,22 @@ from viewguard.plans.models.features import FEATURE_NAMES, FEATURES, behaviour_f
 from viewguard.storage.scratch import materialize
 
 BINS = 20
+HALF_CONFIDENCE_VIEWS = 10
 
 
 def rank_anomalies(views: DataFrame, bins: int = BINS) -> DataFrame:
     """Every address with its ``anomaly_rank`` from 1, its score, and what is behind the score.
 
     A feature's *surprise* is the logarithm of how much emptier the address's bin is than the
-    fullest bin. Timing, items and devices each score the mean surprise of their features, so that
-    the many related timing features do not drown the others. ``anomaly_score`` is the sum of the
-    three.
+    fullest bin. Timing, items and devices each score the surprises of their features, and
+    ``anomaly_score`` is the sum of the three. A handful of views looks odd by chance, so all scores
+    are damped for addresses with few views.
     """
     features = materialize(behaviour_features(views), "address-features")
     surprises = features.select("user_ip", "views", *_surprises(features, bins))
+    confidence = F.col("views") / (F.col("views") + HALF_CONFIDENCE_VIEWS)
     aspects = {
-        f"{aspect}_score": sum(map(F.col, names)) / len(names) for aspect, names in FEATURES.items()
+        f"{aspect}_score": confidence * sum(map(F.col, names)) for aspect, names in FEATURES.items()
     }
     strongest = F.greatest(
         *(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in FEATURE_NAMES)

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewguard.functions.aggregates import sum_if
 from viewguard.functions.clock import MICROS_PER_SECOND, MINUTE, floor_div, start_of
-from viewguard.functions.fields import real_device
+from viewguard.functions.fields import digits_as_int, real_device
 from viewguard.functions.predicates import present
+from viewguard.operators.joins import lookup_join
 from viewguard.plans.detection.behaviour import timing_profile
+from viewguard.storage.scratch import materialize
 
 FIGURES = ("views", "distinct_items", "span_seconds", "peak_minute_views")
 
@@ -32,11 +33,13 @@ FEATURES = {
         "breadth": "ln(1 + distinct_items)",
         "repetition": "ln((1 + views) / (1 + distinct_items))",
         "focus": "(top_item_views - 1) / views",
+        "consecutive_items": "item_steps / (1 + distinct_items)",
     },
     "devices": {
         "device_count": "ln(1 + devices)",
         "device_churn": "greatest(devices - 1, 0) / views",
         "identified_share": "identified_views / views",
+        "device_sharing": "ln(most_addresses)",
     },
 }
 FEATURE_NAMES = tuple(name for aspect in FEATURES.values() for name in aspect)
@@ -68,22 +71,42 @@ def activity_figures(views: DataFrame) -> DataFrame:
 
 def behaviour_features(views: DataFrame) -> DataFrame:
     """Per non-null address its ``views`` and all ``FEATURE_NAMES``, none of them null."""
-    devices = (
-        views.where(present("user_ip"))
-        .groupBy("user_ip", real_device().alias("device"))
-        .count()
-        .groupBy("user_ip")
-        .agg(
-            F.count("device").alias("devices"),
-            sum_if(F.col("device").isNotNull(), "count").alias("identified_views"),
-        )
-    )
-    figures = activity_figures(views).join(devices, "user_ip")
+    figures = activity_figures(views)
+    for more in (timing_profile(views), _item_steps(views), _device_figures(views)):
+        figures = figures.join(more, "user_ip", "left")
     # Sums of doubles vary in their last bits from run to run, and a model must not.
     features = [
         F.expr(f"round(coalesce({formula}, 0), 6)").alias(name)
         for aspect in FEATURES.values()
         for name, formula in aspect.items()
     ]
-    with_gaps = figures.join(timing_profile(views), "user_ip", "left")
-    return with_gaps.select("user_ip", "views", *features)
+    return figures.select("user_ip", "views", *features)
+
+
+def _item_steps(views: DataFrame) -> DataFrame:
+    """How many of an address's items are followed by the next id, within ranges of 64 ids."""
+    return (
+        views.select("user_ip", digits_as_int("item_id").alias("item"))
+        .where(present("user_ip", "item"))
+        .groupBy("user_ip", F.shiftright("item", 6))
+        .agg(F.expr("bit_or(shiftleft(1L, item % 64))").alias("viewed"))
+        .groupBy("user_ip")
+        .agg(F.expr("sum(bit_count(viewed & shiftleft(viewed, 1)))").alias("item_steps"))
+    )
+
+
+def _device_figures(views: DataFrame) -> DataFrame:
+    """An address's real devices, their views, and the most addresses that one of them has used."""
+    sightings = views.select("user_ip", real_device().alias("device"))
+    links = sightings.where(present("user_ip", "device")).groupBy("user_ip", "device").count()
+    links = materialize(links, "device-links")
+    sharing = links.groupBy("device").agg(F.count("*").alias("addresses"))
+    return (
+        lookup_join(links, sharing, "device")
+        .groupBy("user_ip")
+        .agg(
+            F.count("*").alias("devices"),
+            F.sum("count").alias("identified_views"),
+            F.max("addresses").alias("most_addresses"),
+        )
+    )
