@@ -227,7 +227,15 @@ def test_connected_components_with_a_long_chain(spark, links):
         assert nodes == distances_from(component, neighbours).keys()
 
 
-def test_nearest_sources(spark, links):
+@pytest.fixture(params=["by passes", "split early"])
+def graph_limits(request, monkeypatch):
+    """The usual limits, or such low ones that some components go to tasks and others do not."""
+    if request.param == "split early":
+        monkeypatch.setattr(graphs, "PASSES_BEFORE_SPLIT", 2)
+        monkeypatch.setattr(graphs, "MAX_LINKS_PER_TASK", 20)
+
+
+def test_nearest_sources(spark, links, graph_limits):
     neighbours = neighbours_of(links)
     sources = sorted(neighbours)[::9]
     offers = defaultdict(list)
@@ -241,6 +249,15 @@ def test_nearest_sources(spark, links):
     )
 
 
+def test_search_meets_in_the_middle_of_a_long_chain(spark):
+    chain = [(node, node + end) for node in range(601) for end in (0, 1)]
+    ends = frame(spark, [(0,), (600,)], "node INT")
+    found = graphs.nearest_sources(frame(spark, chain, "node INT, via INT"), "node", "via", ends)
+    assert sorted(rows_of(found.select("node", "hops", "source"))) == [
+        (node, *min((node, 0), (600 - node, 600))) for node in range(601)
+    ]
+
+
 def test_spread_scores(spark, links):
     seeds = sorted({node for node, _ in links})[::9]
     scores = {node: float(node in seeds) for node, _ in links}
@@ -259,8 +276,12 @@ def test_spread_scores(spark, links):
     assert dict(rows_of(found)) == pytest.approx({n: s for n, s in scores.items() if s})
 
 
-def test_dense_core_follows_a_cascade(spark):
-    ring = [(n, (n + end) % 4) for n in range(4) for end in (0, 1)]
-    tail = [(n, n - end) for n in range(4, 9) for end in (0, 1)]
-    core = graphs.dense_core(frame(spark, ring + tail, "a INT, b INT"), {"a": 2, "b": 2})
-    assert bag(core.select("a", "b")) == Counter(ring)
+def test_dense_core_follows_cascades(spark, graph_limits):
+    rings, tails = [], []
+    for start, size in [(0, 4), (100, 30)]:
+        rings += [(start + n, start + (n + end) % size, "x") for n in range(size) for end in (0, 1)]
+        last = start + size - 1
+        tails += [(last + n + 1, last + n + end, "x") for n in range(5) for end in (0, 1)]
+    links = frame(spark, rings + tails, "a INT, b INT, note STRING")
+    core = graphs.dense_core(links, {"a": 2, "b": 2})
+    assert bag(core.select(links.columns)) == Counter(rings)

@@ -5,19 +5,26 @@ of neighbours are never listed: values travel from nodes to vias and back, with
 each end, so a via with a million nodes costs a million rows. Every pass is stored in the shared
 checkpoint folder, which keeps plans short and limits what a lost executor has to redo. Pass links
 that are already stored, because they are read many times.
+
+Searching and peeling take a pass per step along a chain. When they have gone on for long, they
+split what is left into components and finish those of a checked, small size in one task each.
 """
 
 from __future__ import annotations
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewguard.operators.joins import HotKeys, lookup_join
+from viewguard.operators.small_graphs import peel_components, search_components
 from viewguard.storage.scratch import materialize, materialize_counted
 
 PASSES_PER_CHECKPOINT = 3
+PASSES_BEFORE_SPLIT = 16
+MAX_LINKS_PER_TASK = 200_000
 
 
 def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
@@ -27,8 +34,9 @@ def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
     neighbour of lowest hash, which shrinks any graph by a constant factor in expectation. Even a
     long chain takes only a logarithmic number of passes, each smaller than the one before.
     """
-    anchors = links.groupBy(via).agg(F.min(node).alias("b"))
-    edges, remaining = _store_edges(lookup_join(links, anchors, via).withColumnRenamed(node, "a"))
+    members = links.select(node, via).toDF("a", "via")
+    anchors = members.groupBy("via").agg(F.min("a").alias("b"))
+    edges, remaining = _store_edges(lookup_join(members, anchors, "via"))
     merges = []
     while remaining:
         leaders = _choose_leaders(edges, seed=len(merges))
@@ -69,6 +77,17 @@ def _follow_leaders(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("final", "leader").alias("leader"))
 
 
+def _split_by_size(links: DataFrame, node: str, via: str) -> tuple[DataFrame, DataFrame]:
+    """The links of small components, each with its ``component``, and those of the large ones."""
+    components = connected_components(links, node, via)
+    labelled = materialize(lookup_join(links, components, node), "component-links")
+    sizes = labelled.groupBy("component").count()
+    too_large = sizes.where(F.col("count") > MAX_LINKS_PER_TASK).select("component")
+    hot = HotKeys(labelled, "component")
+    large = lookup_join(labelled, too_large, hot, "left_semi").select(links.columns)
+    return lookup_join(labelled, too_large, hot, "left_anti"), materialize(large, "large-links")
+
+
 def nearest_sources(links: DataFrame, node: str, via: str, sources: DataFrame) -> DataFrame:
     """Breadth-first search from all ``sources`` at once, until nothing new is reached.
 
@@ -80,9 +99,14 @@ def nearest_sources(links: DataFrame, node: str, via: str, sources: DataFrame) -
     frontier, reached = materialize_counted(
         sources.select(node, F.col(node).alias("source"), F.lit(0).alias("hops")), "frontier"
     )
-    levels = [frontier]
+    levels, finished = [frontier], []
     nearest = F.min("source").alias("source")
     while reached:
+        if len(levels) % PASSES_BEFORE_SPLIT == 0:
+            behind = reduce(DataFrame.unionByName, levels[:-1]).select(node)
+            ahead = materialize(lookup_join(links, behind, by_node, "left_anti"), "links-ahead")
+            small, links = _split_by_size(ahead, node, via)
+            finished.append(search_components(small, frontier, node, via))
         vias = lookup_join(links, frontier, by_node).groupBy(via).agg(nearest)
         neighbours = lookup_join(links, vias, by_via).select(
             node, "source", F.lit(len(levels)).alias("hops")
@@ -96,7 +120,7 @@ def nearest_sources(links: DataFrame, node: str, via: str, sources: DataFrame) -
         )
         frontier, reached = materialize_counted(fresh, "frontier")
         levels.append(frontier)
-    return reduce(DataFrame.unionByName, levels)
+    return reduce(DataFrame.unionByName, levels + finished)
 
 
 def spread_scores(
@@ -129,13 +153,18 @@ def spread_scores(
 
 
 def dense_core(links: DataFrame, min_links: dict[str, int]) -> DataFrame:
-    """The largest set of links in which each value of a named column keeps that many links.
+    """The largest set of links in which each value of the two named columns keeps that many links.
 
     Links of values that fall short are peeled off, side by side, until a pass removes nothing.
     """
     core, size = materialize_counted(links, "core")
     hot = {side: HotKeys(core, side) for side in min_links}
-    while True:
+    finished = []
+    for passes in itertools.count(1):
+        if passes % PASSES_BEFORE_SPLIT == 0:
+            small, core = _split_by_size(core, *min_links)
+            finished.append(peel_components(small, min_links))
+            size = core.count()
         peeled = core
         for side, minimum in min_links.items():
             short = peeled.groupBy(side).count().where(F.col("count") < minimum).select(side)
@@ -143,4 +172,4 @@ def dense_core(links: DataFrame, min_links: dict[str, int]) -> DataFrame:
         size_before = size
         core, size = materialize_counted(peeled, "core")
         if size in (0, size_before):
-            return core
+            return reduce(DataFrame.unionByName, finished, core)

@@ -1,0 +1,70 @@
+"""Finishing a search or a peeling inside components that are known to fit into one task.
+
+The links carry their ``component``. The functions that run in the tasks are nested, so that they
+travel with the job and executors need no copy of this package.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Mapping
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from viewguard.functions.predicates import present
+from viewguard.operators.joins import lookup_join
+
+
+def search_components(links: DataFrame, frontier: DataFrame, node: str, via: str) -> DataFrame:
+    """The nodes beyond a frontier of ``node``, ``source`` and ``hops``, with the same columns."""
+    columns = [node, "source", "hops"]
+
+    def search(component: pa.Table) -> pa.Table:
+        vias_of, nodes_at, known = defaultdict(list), defaultdict(list), {}
+        for link in component.to_pylist():
+            vias_of[link[node]].append(link[via])
+            nodes_at[link[via]].append(link[node])
+            if link["hops"] is not None:
+                known[link[node]] = (link["source"], link["hops"])
+        # Starting in source order keeps each level in that order, so the smallest source wins.
+        queue, found = sorted(known, key=known.get), []
+        for current in queue:
+            source, hops = known[current]
+            for other in (n for shared in vias_of[current] for n in nodes_at.pop(shared, ())):
+                if other not in known:
+                    known[other] = (source, hops + 1)
+                    queue.append(other)
+                    found.append({node: other, "source": source, "hops": hops + 1})
+        return pa.Table.from_pylist(found, component.select(columns).schema)
+
+    marked = links.join(frontier, node, "left")
+    entered = marked.where(present("hops")).select("component").distinct()
+    return (
+        lookup_join(marked, entered, "component", "left_semi")
+        .groupBy("component")
+        .applyInArrow(search, marked.select(columns).schema)
+    )
+
+
+def peel_components(links: DataFrame, min_links: Mapping[str, int]) -> DataFrame:
+    """The links that remain when values with too few links are removed until none is left."""
+
+    def peel(component: pa.Table) -> pa.Table:
+        ends_of = [list(link.items()) for link in component.select(list(min_links)).to_pylist()]
+        links_at = defaultdict(set)
+        for index, ends in enumerate(ends_of):
+            for end in ends:
+                links_at[end].add(index)
+        kept, to_check = [True] * len(ends_of), list(links_at)
+        while to_check:
+            side, value = to_check.pop()
+            if len(links_at[side, value]) < min_links[side]:
+                for index in links_at.pop((side, value)):
+                    kept[index] = False
+                    for end in ends_of[index]:
+                        links_at[end].discard(index)
+                        to_check.append(end)
+        return component.filter(kept)
+
+    return links.groupBy("component").applyInArrow(peel, links.schema).drop("component")
