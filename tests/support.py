@@ -76,10 +76,14 @@ def write_file(path, content):
     path.write_bytes(content.encode() if isinstance(content, str) else content)
 
 
+def as_arrow(result):
+    """A DataFrame's rows as an Arrow table; an Arrow table as it is."""
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def rows_of(result):
     """A DataFrame's or Arrow table's rows as tuples, in their order, with instants in UTC."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in as_arrow(result).columns)))
 
 
 def bag(result):
@@ -98,7 +102,7 @@ def run_sql(data_dir, sql):
 
 def assert_matches_sql(result, data_dir, sql):
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
-    found, expected = result.toArrow(), run_sql(data_dir, sql)
+    found, expected = as_arrow(result), run_sql(data_dir, sql)
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     exact_first = sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))

@@ -149,6 +149,14 @@ def test_salted_lookup_spreads_a_key_with_a_third_of_the_rows(spark, no_broadcas
         assert largest_partition_share(lookup_join(rows, table, "key", "left")) < 0.2
 
 
+def test_measuring_a_small_aggregate_spares_the_rows_their_shuffle(spark, capsys):
+    rows = spark.range(5_000_000).selectExpr("id % 10 AS key")
+    joined = lookup_join(rows, rows.groupBy("key").count(), "key", measure=True)
+    joined.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert joined.where("count = 500000").count() == 5_000_000
+
+
 def test_gathering_splits_a_hot_key_and_keeps_the_others_together(spark):
     rows = spark.range(60_000, numPartitions=40).selectExpr("IF(id % 3 = 0, 0, id % 100) AS key")
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):

@@ -1,5 +1,6 @@
 """Each job whose result can be stated in SQL gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -17,21 +18,46 @@ def stated_result(name):
 
 STATED = [name for name in QUERIES if stated_result(name)]
 
+# The awkward tables also send every join down the path that it takes when no side is small.
+SETTINGS = {"awkward_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"}}
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, stated_result(name))
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The pending result of each selected case.
+
+    On small tables a job mostly waits for planning, so several run at once, in separate sessions.
+    """
+
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, data_dir).toArrow()
+
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(
+            run,
+            case["name"],
+            request.getfixturevalue(case["tables"]),
+            SETTINGS.get(case["tables"], {}),
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, no_broadcast, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, stated_result(name))
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_result_matches_sql(request, results, tables, name):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(results[tables, name].result(), data_dir, stated_result(name))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, empty_dir, stated_result(name))
-    else:
-        assert result.count() == 0
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_other_jobs_accept_empty_tables(results, tables, name):
+    assert results[tables, name].result().num_rows == 0

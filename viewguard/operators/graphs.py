@@ -108,7 +108,7 @@ def nearest_sources(links: DataFrame, node: str, via: str, sources: DataFrame) -
             small, links = _split_by_size(ahead, node, via)
             finished.append(search_components(small, frontier, node, via))
         vias = lookup_join(links, frontier, by_node).groupBy(via).agg(nearest)
-        neighbours = lookup_join(links, vias, by_via).select(
+        neighbours = lookup_join(links, vias, by_via, measure=True).select(
             node, "source", F.lit(len(levels)).alias("hops")
         )
         # Links go both ways, so a neighbour that is not new is in one of the last two levels.
@@ -168,7 +168,7 @@ def dense_core(links: DataFrame, min_links: dict[str, int]) -> DataFrame:
         peeled = core
         for side, minimum in min_links.items():
             short = peeled.groupBy(side).count().where(F.col("count") < minimum).select(side)
-            peeled = lookup_join(peeled, short, hot[side], "left_anti")
+            peeled = lookup_join(peeled, short, hot[side], "left_anti", measure=True)
         size_before = size
         core, size = materialize_counted(peeled, "core")
         if size in (0, size_before):

@@ -8,8 +8,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewguard.operators.partitions import fits_broadcast, row_salt
+from viewguard.operators.partitions import broadcast_threshold, fits_broadcast, row_salt
 from viewguard.session import shuffle_partitions
+from viewguard.storage.scratch import materialize
 
 MAX_HOT_KEYS = 1000
 # Lanes are hashed onto partitions, so it takes several per partition to load those evenly.
@@ -47,7 +48,11 @@ class HotKeys:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str] | HotKeys, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str] | HotKeys,
+    how: str = "inner",
+    measure: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, such as a blocklist.
 
@@ -55,10 +60,16 @@ def lookup_join(
     keys, the null key included, are dealt over all partitions, and only those keys' table rows are
     copied to each of them. Pass :class:`HotKeys` as ``on`` to look for hot keys once for several
     joins. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; key types must be equal.
+
+    Spark takes an aggregate to be about as large as its input. If ``table`` is probably far
+    smaller, say ``measure``: it is then stored to learn its size, which may spare ``rows`` the
+    shuffle.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     hot = on if isinstance(on, HotKeys) else HotKeys(rows, on)
+    if measure and broadcast_threshold(rows.sparkSession) > 0 and not hot.harmless:
+        table = table if fits_broadcast(table) else materialize(table, "lookup-table")
     if hot.harmless or fits_broadcast(table):
         return rows.join(table, hot.keys, how)
 

@@ -50,10 +50,11 @@ def _summarise(members: DataFrame, min_size: int) -> DataFrame:
         for word, name in enumerate(SIGNATURE)
     ]
     digests = [F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in range(2)]
-    sets = (
+    sets = materialize(
         members.groupBy("owner")
         .agg(F.count("*").alias("size"), F.array(*digests).alias("digest"), *signature)
-        .where(F.col("size") >= min_size)
+        .where(F.col("size") >= min_size),
+        "set-summaries",
     )
     families = sets.groupBy("size", "digest").agg(F.min("owner").alias("family"))
     return lookup_join(sets, families, ["size", "digest"]).drop("digest")
@@ -69,7 +70,7 @@ def _prefixes(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
     classes = members.groupBy("element").agg(
         (rarity + F.pmod(F.xxhash64("element"), F.lit(CLASSES_PER_RARITY))).alias("class")
     )
-    classed = lookup_join(members, classes, "element")
+    classed = lookup_join(members, classes, "element", measure=True)
 
     owner = Window.partitionBy("owner")
     from_here_on = F.sum("count").over(owner.orderBy(F.desc("class")))
@@ -86,7 +87,7 @@ def _prefixes(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
         .join(sets, "owner")
     )
     return (
-        lookup_join(classed, cutoffs, HotKeys(members, "owner"))
+        lookup_join(classed, cutoffs, HotKeys(members, "owner"), measure=True)
         .where(F.col("class") <= F.col("last_class"))
         .select("element", "owner", "size", *SIGNATURE)
     )

@@ -48,7 +48,7 @@ def exposure_before_block(puts: DataFrame, blocklist: DataFrame, views: DataFram
     arrivals = views.select(F.col("user_ip").alias("suspicious_ip"), "arrived_at")
     lead = F.unix_micros("blocked_at") - F.unix_micros("arrived_at")
     traffic = (
-        lookup_join(arrivals, new_blocks, "suspicious_ip")
+        lookup_join(arrivals, new_blocks, "suspicious_ip", measure=True)
         .groupBy("suspicious_ip")
         .agg(
             F.count_if(lead > 0).alias("passed_views"),
@@ -100,7 +100,7 @@ def evading_devices(views: DataFrame, blocklist: DataFrame) -> DataFrame:
     )
     first_blocked = blocked.groupBy("device_id").agg(F.min("tick").alias("first_blocked"))
     returns = (
-        lookup_join(sightings, first_blocked, "device_id")
+        lookup_join(sightings, first_blocked, "device_id", measure=True)
         .where(F.col("tick") > F.col("first_blocked"))
         .groupBy("device_id", "user_ip")
         .agg(F.count("*").alias("evading_views"), F.min("tick").alias("tick"))

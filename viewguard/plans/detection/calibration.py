@@ -38,8 +38,9 @@ def filter_effect(views: DataFrame, blocklist: DataFrame, max_rate: float = MAX_
     fate = F.when(F.col("listed"), "listed").when(too_fast(max_rate), "flagged")
     fates = mark_listed(addresses, blocklist, balanced=True).select("user_ip", fate.alias("fate"))
     stopped = fates.where(present("fate"))
+    traffic = parts.select("user_ip", "device_type", "views")
     return (
-        lookup_join(parts.select("user_ip", "device_type", "views"), stopped, "user_ip", "left")
+        lookup_join(traffic, stopped, "user_ip", "left", measure=True)
         .groupBy("device_type")
         .agg(
             F.sum("views").alias("all_views"),

@@ -54,12 +54,12 @@ def rank_distortion(views: DataFrame, blocklist: DataFrame) -> DataFrame:
     ranks = running_totals(levels, ["kind"], {"through": (F.sum, F.col("count"))}, block=65_536)
 
     ranked = items
-    for kind, measure in (("raw", "all_views"), ("clean", "clean_views")):
+    for kind, views_column in (("raw", "all_views"), ("clean", "clean_views")):
         rank_of = ranks.where(F.col("kind") == kind).select(
-            (-F.col("tick")).alias(measure),
+            (-F.col("tick")).alias(views_column),
             (F.col("through") - F.col("count") + 1).alias(f"{kind}_rank"),
         )
-        ranked = lookup_join(ranked, rank_of, HotKeys(items, measure))
+        ranked = lookup_join(ranked, rank_of, HotKeys(items, views_column), measure=True)
     return ranked.select(
         *items.columns,
         ((F.col("all_views") - F.col("clean_views")) / F.col("all_views")).alias("blocked_share"),

@@ -122,7 +122,7 @@ def not_yet_blocked(views: DataFrame, blocks: DataFrame) -> DataFrame:
     """The views that arrived before their address's ``blocked_from``, in epoch microseconds."""
     blocked_from = F.col("blocked_from")
     return (
-        lookup_join(views, blocks, "user_ip", "left")
+        lookup_join(views, blocks, "user_ip", "left", measure=True)
         .where(blocked_from.isNull() | (F.unix_micros("arrived_at") < blocked_from))
         .select(views.columns)
     )

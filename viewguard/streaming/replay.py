@@ -70,7 +70,7 @@ def replay_views(views: DataFrame, job: StreamJob) -> None:
 def replay_files(rows: DataFrame, job: StreamJob) -> None:
     """Feed the rows of archived files to a job, each ``file_path`` whole, in order of arrival."""
     files = rows.groupBy("file_path").agg(F.unix_micros(F.min("arrived_at")).alias("file_tick"))
-    Replay(lookup_join(rows, files, "file_path"), F.col("file_tick")).feed(job)
+    Replay(lookup_join(rows, files, "file_path", measure=True), F.col("file_tick")).feed(job)
 
 
 def envelope_replay(envelopes: DataFrame) -> tuple[Replay, int]:
