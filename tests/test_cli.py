@@ -4,9 +4,10 @@ import json
 
 import pytest
 
-from tests.support import encoded, view_json, write_file
+from tests.support import encoded, rows_of, view_json, write_file
 from viewguard.catalog import QUERIES
 from viewguard.cli import main
+from viewguard.streaming.alerting import SurgeAlerter
 
 
 @pytest.fixture
@@ -36,3 +37,16 @@ def test_detect_filter_and_report_work_on_the_same_folders(run, tmp_path):
     assert json.loads(outcome) == {"views_read": 2, "addresses_flagged": 1}
     run("filter-views", tmp_path / "stream", tmp_path / "job", tmp_path / "list")
     assert run("report-devices", tmp_path / "job/lines") == ['{"device_type":"other","views":1}']
+
+
+def test_a_missing_blocklist_is_an_error(run, tmp_path):
+    with pytest.raises(SystemExit, match="no blocklist"):
+        run("filter-views", tmp_path, tmp_path / "job", tmp_path / "mistyped")
+
+
+def test_alerts_from_handler_events(spark, run, tmp_path):
+    records = [{"data": encoded(f'{{"item_id":7,"items_count":{count}}}')} for count in (1, 2)]
+    write_file(tmp_path / "events/1", json.dumps({"invocationId": "i", "records": records}))
+    run("alert", tmp_path / "events", tmp_path / "job", "--handler-events")
+    outbox = SurgeAlerter(spark, f"{tmp_path}/job").outbox.read()
+    assert rows_of(outbox) == [("i", 2, 7, 2, "Rate Alarm", "7 has too many views")]

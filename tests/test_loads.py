@@ -4,6 +4,7 @@ import logging
 import re
 from collections import Counter
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -98,6 +99,17 @@ def test_description_load_replaces_and_merge_is_idempotent(spark, tmp_path):
     assert sorted(rows_of(table.read())) == [(*row[:2], "unchanged") for row in merged]
 
 
+def test_descriptions_come_from_the_given_database_and_query(spark, awkward_dir):
+    ask = partial(queries.item_descriptions_from_database, spark, awkward_dir)
+    stored = load_table(spark, awkward_dir, "item_descriptions").count()
+    without_id = 'SELECT "description" FROM item_descriptions WHERE "item_id" IS NULL'
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            assert rows_of(ask(database, without_id)) == [("no id", stored)]
+        with pytest.raises(Exception, match="MISSPELLED"):
+            ask(database, "SELECT * FROM misspelled")
+
+
 def test_crash_files_are_converted_previewed_and_counted(spark, tmp_path, caplog):
     header = ",".join(HEADER).encode()
     records = [b"0,2004,,,\x80", b"1,NA", b"2,2003,,,,,,,,extra"] + [b"3,2003"] * 11

@@ -91,3 +91,13 @@ def test_forecast_ignores_the_test_day_and_allows_for_a_partial_first_day(spark)
         assert sorted(rows_of(hours.drop("actual_views"))) == [
             (7, at(hour * 3600), pytest.approx(3), 3) for hour in range(48, 72)
         ]
+
+
+def test_forecast_forgets_a_surge_but_follows_a_new_steady_item(spark):
+    views = [view(hour * 3600, item=item) for hour in range(49) for item in "78" for _ in range(5)]
+    views += 5000 * [view(9 * 3600, item="8")]
+    views += [view(hour * 3600, item="9") for hour in range(24, 48) for _ in range(100)]
+    hours = forecast.forecast_latest_day(frame(spark, views, ARRIVED_VIEW))
+    ranges = hours.groupBy("item_id").agg(F.min("expected_views"), F.max("expected_views"))
+    (_, _, steady), (_, _, surged), (_, launched, _) = sorted(rows_of(ranges))
+    assert steady < 8 and surged < 15 and launched > 50

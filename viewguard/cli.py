@@ -93,7 +93,7 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def purge(spark: SparkSession, args: Arguments) -> None:
     """Take the views of listed addresses out of an hourly archive."""
-    _print(purge_listed(HourlyArchive(spark, args.target), Blocklist(spark, args.blocklist).read()))
+    _print(purge_listed(HourlyArchive(spark, args.target), _stored_blocklist(spark, args).read()))
 
 
 def load_descriptions(spark: SparkSession, args: Arguments) -> None:
@@ -109,7 +109,7 @@ def count_crashes(spark: SparkSession, args: Arguments) -> None:
 
 def filter_views(spark: SparkSession, args: Arguments) -> None:
     """Stream view envelopes through the blocklist into JSON-lines files."""
-    job = EnvelopeFilter(spark, args.target, Blocklist(spark, args.blocklist).read)
+    job = EnvelopeFilter(spark, args.target, _stored_blocklist(spark, args).read)
     _serve(job, _view_envelopes(spark, args), args)
 
 
@@ -173,6 +173,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args.action(spark or build_session(), args)
 
 
+def _stored_blocklist(spark: SparkSession, args: Arguments) -> Blocklist:
+    """A mistyped path must not pass for an empty list, which would let everything through."""
+    blocklist = Blocklist(spark, args.blocklist)
+    if not blocklist.exists():
+        raise SystemExit(f"there is no blocklist at {args.blocklist}")
+    return blocklist
+
+
 def _watch(spark: SparkSession, args: Arguments, schema: str) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return reader.load(args.source, args.format)

@@ -30,8 +30,12 @@ class Blocklist:
         blocklist.put(entries)
         return blocklist
 
+    def exists(self) -> bool:
+        """Whether a list, even an empty one, has been stored at the path."""
+        return self._table.version() is not None
+
     def read(self) -> DataFrame:
-        """The current entries."""
+        """The current entries; none before the first put."""
         return self._table.read()
 
     def put(self, entries: DataFrame) -> None:

@@ -51,7 +51,7 @@ def detect_and_block(
         .select(F.col("user_ip").alias("suspicious_ip")),
         "flagged-addresses",
     )
-    if flagged_count:
+    if flagged_count or not blocklist.exists():
         blocklist.put(flagged)
     run = DetectionRun(seen.get["views"], flagged_count)
     log.info("read %d views and flagged %d addresses", run.views_read, run.addresses_flagged)

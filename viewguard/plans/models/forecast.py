@@ -2,15 +2,17 @@
 
 Most items have too few views to show a daily rhythm of their own. So an item is expected to follow
 the whole shop's rhythm at its own level, and departs from it in a given hour only as far as its own
-counts bear out (a gamma-Poisson estimate). Recent days weigh more than old ones.
+counts bear out (a gamma-Poisson estimate). Recent days weigh more than old ones, and past surges
+are cut down, so that the baseline does not expect them again.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewguard.functions.aggregates import sum_if
@@ -26,6 +28,15 @@ HOURS = 24
 DAILY_DECAY = 0.9
 # The number of views in an hour at which an item's own count weighs as much as the shop's rhythm.
 PRIOR_VIEWS = 20.0
+# An hour is a surge as far as it exceeds this many times the item's usual views, plus a margin.
+SURGE_FACTOR = 3
+SURGE_MARGIN = 10
+# A level that an item reaches in this many hours of the day is usual for it.
+SUSTAINED_HOURS = 6
+# Some item surges every day, so what was cut is given back to all, up to this factor.
+MAX_UPLIFT = 1.2
+# Weights of neighbouring hours that halve the variance of noise yet leave a smooth curve as it is.
+SMOOTHING = {-2: -1 / 16, -1: 4 / 16, 0: 10 / 16, 1: 4 / 16, 2: -1 / 16}
 
 
 @dataclass(frozen=True)
@@ -44,62 +55,86 @@ def forecast_latest_day(views: DataFrame) -> DataFrame:
     """
     day_start = latest_day_start(views)
     hour = floor_div(F.unix_seconds("arrived_at") - day_start, HOUR)
-    tick = F.col("tick")
-    weight = F.when(tick < 0, F.pow(F.lit(DAILY_DECAY), floor_div(-1 - tick, HOURS))).otherwise(0.0)
-    slots = materialize(
-        view_instants(views, hour)
-        .groupBy("item_id", F.pmod(tick, F.lit(HOURS)).cast("int").alias("slot"))
-        .agg(
-            F.sum(weight * F.col("views")).alias("history"),
-            sum_if(tick >= 0, "views").alias("actual_views"),
-            sum_if(tick.between(-HOURS, -1), "views").alias("views_day_before"),
-            F.min(tick).alias("first_hour"),
-        ),
-        "item-hours",
+    slots = materialize(_hours_of_day(view_instants(views, hour)), "item-hours")
+    shop_share, to_one_day = map(F.lit, _shop_rhythm(slots))
+
+    counts = F.struct("history", "actual_views", "views_day_before")
+    items = slots.groupBy("item_id").agg(
+        F.sum("history").alias("level"),
+        F.min("first_hour").alias("since"),
+        F.map_from_entries(F.collect_list(F.struct("slot", counts))).alias("by_slot"),
     )
-    shop_share, exposure = (F.lit(values)[F.col("slot")] for values in _shop_rhythm(slots))
 
-    counts = ("history", "actual_views", "views_day_before")
-    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", F.struct(*counts))))
-    grid = (
-        slots.groupBy("item_id")
-        .agg(
-            F.sum("history").alias("level"),
-            F.min("first_hour").alias("since"),
-            by_slot.alias("by_slot"),
+    def own(count: str, slot: Column) -> Column:
+        return F.coalesce(F.try_element_at("by_slot", slot)[count], F.lit(0))
+
+    def estimate(slot: Column) -> Column:
+        usual = F.col("level") * shop_share[slot]
+        departure = (PRIOR_VIEWS + own("history", slot)) / (PRIOR_VIEWS + usual)
+        return usual * departure * to_one_day[slot]
+
+    day, slot = F.sequence(F.lit(0), F.lit(HOURS - 1)), F.col("slot")
+    smoothed = sum(
+        weight * F.col("estimates")[(slot + HOURS + offset) % HOURS]
+        for offset, weight in SMOOTHING.items()
+    )
+    return (
+        items.where("since < 0")
+        .withColumn("estimates", F.transform(day, estimate))
+        .withColumn("slot", F.explode(day))
+        .select(
+            "item_id",
+            F.timestamp_seconds(slot.cast("long") * HOUR + day_start).alias("hour_start"),
+            own("actual_views", slot).alias("actual_views"),
+            F.round(F.greatest(smoothed, F.lit(0.0)), 9).alias("expected_views"),
+            own("views_day_before", slot).alias("views_day_before"),
         )
-        .where("since < 0")
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1))))
-        .withColumn("own", F.try_element_at("by_slot", "slot"))
-        .select("item_id", "level", "slot", "own.*")
-        .fillna(0, list(counts))
     )
-    usual = F.col("level") * shop_share
-    departure = (PRIOR_VIEWS + F.col("history")) / (PRIOR_VIEWS + usual)
-    return grid.select(
-        "item_id",
-        F.timestamp_seconds(F.col("slot").cast("long") * HOUR + day_start).alias("hour_start"),
-        "actual_views",
-        (usual * departure / exposure).alias("expected_views"),
-        "views_day_before",
+
+
+def _hours_of_day(hours: DataFrame) -> DataFrame:
+    """Per item and hour of the day (``slot``), its weighted ``history`` less the ``surge`` in it.
+
+    The ticks of ``hours`` count from the start of the test day, so history has negative ones.
+    """
+    tick, views, earlier = F.col("tick"), F.col("views"), F.col("tick") < 0
+    weight = F.when(earlier, F.pow(F.lit(DAILY_DECAY), floor_div(-1 - tick, HOURS))).otherwise(0.0)
+    past = F.when(earlier, views).otherwise(0)
+    slots = hours.groupBy("item_id", F.pmod(tick, F.lit(HOURS)).cast("int").alias("slot")).agg(
+        F.sum(weight * views).alias("history"),
+        F.max(F.struct(past.alias("views"), weight.alias("weight"))).alias("peak"),
+        F.try_divide(F.sum(past) - F.max(past), F.count_if(earlier) - 1).alias("on_other_days"),
+        sum_if(~earlier, "views").alias("actual_views"),
+        sum_if(tick.between(-HOURS, -1), "views").alias("views_day_before"),
+        F.min(tick).alias("first_hour"),
     )
+    peaks = F.sort_array(F.collect_list("peak.views").over(Window.partitionBy("item_id")), False)
+    usual = F.greatest("on_other_days", F.get(peaks, SUSTAINED_HOURS - 1), F.lit(0))
+    excess = F.greatest(F.col("peak.views") - SURGE_FACTOR * usual - SURGE_MARGIN, F.lit(0))
+    with_surge = slots.withColumn("surge", F.col("peak.weight") * excess)
+    return with_surge.withColumn("history", F.col("history") - F.col("surge")).drop("peak")
 
 
 def _shop_rhythm(slots: DataFrame) -> tuple[list[float], list[float]]:
-    """Per hour of the day, its share of all earlier views and the weighted days that covered it."""
+    """Per hour of the day, its share of all history, and the factor from history to one day."""
     rows = (
         slots.where("first_hour < 0")
         .groupBy("slot")
-        .agg(F.sum("history").alias("views"), F.min("first_hour").alias("since"))
+        .agg(
+            F.sum("history").alias("views"),
+            F.sum("surge").alias("surge"),
+            F.min("first_hour").alias("since"),
+        )
         .collect()
     )
     views = {row.slot: row.views for row in rows}
-    total = sum(views.values()) or 1.0
+    total = math.fsum(views.values()) or 1.0
+    uplift = min(MAX_UPLIFT, 1 + math.fsum(row.surge for row in rows) / total)
     since = min((row.since for row in rows), default=-HOURS)
     days = [max(1, (slot - since) // HOURS) for slot in range(HOURS)]
     return (
         [views.get(slot, 0.0) / total for slot in range(HOURS)],
-        [(1 - DAILY_DECAY**covered) / (1 - DAILY_DECAY) for covered in days],
+        [uplift * (1 - DAILY_DECAY) / (1 - DAILY_DECAY**covered) for covered in days],
     )
 
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewguard.functions.clock import HOUR, MICROS_PER_SECOND
-from viewguard.operators.timelines import running_totals
-from viewguard.plans.loads.run_log import RunLog, is_valid_entry
+from viewguard.functions.clock import HOUR, floor_to
+from viewguard.plans.loads.run_log import LoadReport, RunLog, is_valid_entry
 from viewguard.schemas import RUN_ENTRY
 from viewguard.storage.folders import Folder
 from viewguard.streaming.job import StreamJob
@@ -50,18 +49,22 @@ class ArrivalLoader(StreamJob):
             F.count_if(is_valid_entry()).alias("appended_rows"),
             F.count_if(~is_valid_entry()).alias("rejected_rows"),
         )
-        in_order = running_totals(
-            files.withColumn("tick", F.unix_micros("arrived_at")),
-            keys=[],
-            totals={"so_far": (F.sum, F.col("appended_rows"))},
-            block=HOUR * MICROS_PER_SECOND,
-            tie_break=["file_path"],
-        )
-        table_rows = F.col("so_far") + (report.table_rows - report.load_rows)
-        self.completions.append(batch_id, in_order.withColumn("table_rows", table_rows))
+        self.completions.append(batch_id, _with_table_rows(files, report))
 
     def catch_up(self, stream: DataFrame) -> None:
         """Load the files that are there, then leave a marker named by the time of this run."""
         started = datetime.now(UTC)
         super().catch_up(stream)
         self.markers.write_text(f"completed_{started:%Y%m%dT%H%M%S.%f}Z", "")
+
+
+def _with_table_rows(files: DataFrame, load: LoadReport) -> DataFrame:
+    """Add the log's size after each file: a sum within its hour, on top of one number per hour."""
+    files = files.withColumn("hour", floor_to(F.unix_seconds("arrived_at"), HOUR))
+    size, sizes_before = load.table_rows - load.load_rows, []
+    for hour, appended in sorted(files.groupBy("hour").sum("appended_rows").collect()):
+        sizes_before.append(f"{hour}L, {size}L")
+        size += appended
+    before_hour = F.expr(f"CAST(map({', '.join(sizes_before)}) AS MAP<BIGINT, BIGINT>)[hour]")
+    in_order = Window.partitionBy("hour").orderBy("arrived_at", "file_path")
+    return files.withColumn("table_rows", before_hour + F.sum("appended_rows").over(in_order))
