@@ -2,9 +2,9 @@
 
 Two nodes are neighbours if they link to the same *via*, as addresses do through a device. The pairs
 of neighbours are never listed: values travel from nodes to vias and back, with an aggregation at
-each end, so a via with a million nodes costs a million rows. Every pass is stored in the shared
-checkpoint folder, which keeps plans short and limits what a lost executor has to redo. Pass links
-that are already stored, because they are read many times.
+each end, so a via with a million nodes costs a million rows. Passes are stored in the shared
+checkpoint folder, which keeps plans short and limits what a lost executor has to redo. The links
+should be stored too, because they are read many times.
 
 Searching and peeling take a pass per step along a chain. When they have gone on for long, they
 split what is left into components and finish those of a checked, small size in one task each.

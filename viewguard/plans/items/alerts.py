@@ -73,6 +73,7 @@ def backtest_thresholds(
         for threshold in thresholds
     ]
     per_item = counts.groupBy("item_id").agg(F.array(*cases).alias("cases")).select("cases")
+    # One row of zeros, so that every case is reported even if there are no views at all.
     without_views = counts.limit(0).agg(F.array(*cases))
     return (
         per_item.union(without_views)
