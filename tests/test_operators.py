@@ -149,6 +149,18 @@ def test_salted_lookup_spreads_a_key_with_a_third_of_the_rows(spark, no_broadcas
         assert largest_partition_share(lookup_join(rows, table, "key", "left")) < 0.2
 
 
+def test_salted_lookup_survives_the_loss_of_shuffle_output(spark, no_broadcast):
+    rows = spark.range(6000).selectExpr("IF(id % 3 = 0, 0, id) AS key").repartition(5)
+    joined = lookup_join(rows, spark.range(3000).toDF("key"), "key")
+    placed = joined.select("key", F.spark_partition_id())
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        before = Counter(placed.collect())
+    spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(
+        spark.sparkContext.getConf().get("spark.executor.id")
+    )
+    assert Counter(placed.collect()) == before
+
+
 def test_measuring_a_small_aggregate_spares_the_rows_their_shuffle(spark, capsys):
     rows = spark.range(5_000_000).selectExpr("id % 10 AS key")
     joined = lookup_join(rows, rows.groupBy("key").count(), "key", measure=True)

@@ -56,27 +56,29 @@ def restore_files(
     """Unpack an archive table into a new scratch folder of files, and return that folder.
 
     The table's three columns are the file's name, the record's position from 1, and the record as
-    text or bytes, which is written unchanged. Each file gets a sub-folder. A long file is cut into
-    parts that different tasks write; if the format has a ``header`` as its first record, every part
-    starts with it.
+    text or bytes, which is written unchanged. Each file gets a sub-folder within one for its
+    original folder. A long file is cut into parts that different tasks write; if the format has a
+    ``header`` as its first record, every part starts with it.
     """
     name, position, content = (F.col(column) for column in records.columns)
     part = F.lpad(floor_div(F.abs(position), records_per_part).cast("string"), 15, "0")
+    place = ["folder", "archived"]
     rows = records.select(
+        _parent_folder(name).alias("folder"),
         F.concat(name, F.lit("@"), part).alias("archived"),
         position.alias("position"),
         content.cast("string").alias("content"),
     )
     if header is not None:
-        headers = rows.select("archived", F.lit(header).alias("content")).distinct()
+        headers = rows.select(*place, F.lit(header).alias("content")).distinct()
         rows = rows.where(F.col("position") != 1).unionByName(headers, allowMissingColumns=True)
 
     folder = scratch_path(records.sparkSession, "restored")
     (
         rows.repartition(shuffle_partitions(records.sparkSession), "archived")
-        .sortWithinPartitions("archived", F.asc_nulls_first("position"))
+        .sortWithinPartitions(*place, F.asc_nulls_first("position"))
         .drop("position")
-        .write.partitionBy("archived")
+        .write.partitionBy(place)
         .text(folder)
     )
     return folder
@@ -88,9 +90,12 @@ def restore_folders(lines: DataFrame, depth: int = 3) -> str:
     For jobs that care neither about a line's file nor about its place. Unlike
     :func:`restore_files`, this does not sort the lines, and writes a few large files.
     """
-    parent = F.regexp_extract("file_path", "^(.*)/", 1)
-    top_folders = F.substring_index(parent, "/", depth).alias("folder")
+    top_folders = F.substring_index(_parent_folder(F.col("file_path")), "/", depth).alias("folder")
     rows = spread(lines, "file_path", "line_no").select(top_folders, "line")
     folder = scratch_path(lines.sparkSession, "restored")
     rows.write.partitionBy("folder").text(folder)
     return folder
+
+
+def _parent_folder(file_path: Column) -> Column:
+    return F.regexp_extract(file_path, "^(.*)/", 1)
