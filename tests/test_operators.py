@@ -149,6 +149,24 @@ def test_salted_lookup_spreads_a_key_with_a_third_of_the_rows(spark, no_broadcas
         assert largest_partition_share(lookup_join(rows, table, "key", "left")) < 0.2
 
 
+def test_exact_copies_within_one_partition_are_split(spark, no_broadcast):
+    rows = spark.range(60_000, numPartitions=1).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    table = spark.range(60_000, numPartitions=8).toDF("key")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert largest_partition_share(lookup_join(rows, table, "key")) < 0.2
+        assert largest_partition_share(gather_by(rows, "key")) < 0.2
+
+
+def test_salted_lookup_deals_rows_alike_in_any_input_order(spark, no_broadcast):
+    def placed(ids):
+        rows = ids.selectExpr("id % 2 AS key", "id % 500 AS value")
+        joined = lookup_join(rows, spark.range(2).toDF("key"), "key")
+        return bag(joined.select("value", F.spark_partition_id()))
+
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert placed(spark.range(0, 2000, 1, 1)) == placed(spark.range(1999, -1, -1, 1))
+
+
 def test_salted_lookup_survives_the_loss_of_shuffle_output(spark, no_broadcast):
     rows = spark.range(6000).selectExpr("IF(id % 3 = 0, 0, id) AS key").repartition(5)
     joined = lookup_join(rows, spark.range(3000).toDF("key"), "key")

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewguard.operators.partitions import broadcast_threshold, fits_broadcast, row_salt
+from viewguard.operators.partitions import broadcast_threshold, fits_broadcast, with_salt
 from viewguard.session import shuffle_partitions
 from viewguard.storage.scratch import materialize
 
@@ -74,8 +74,8 @@ def lookup_join(
         return rows.join(table, hot.keys, how)
 
     lanes = max(MIN_LANES, LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    dealt = F.pmod(row_salt(rows), F.lit(lanes))
+    dealt = F.when(hot.is_hot, F.pmod("_lane", F.lit(lanes))).otherwise(0)
     last_lane = F.when(hot.is_hot, lanes - 1).otherwise(0)
-    salted = rows.withColumn("_lane", F.when(hot.is_hot, dealt).otherwise(0))
+    salted = with_salt(rows, "_lane").withColumn("_lane", dealt)
     copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
     return salted.join(copied, [*hot.keys, "_lane"], how).drop("_lane")

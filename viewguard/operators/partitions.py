@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 # Parquet's usual row group, the smallest piece of a file that a task can read.
@@ -37,18 +37,19 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *unique_key)
 
 
-def row_salt(rows: DataFrame) -> Column:
-    """A number that tells apart rows of one key, so that a hot key can be split.
+def with_salt(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that looks random and even tells exact copies apart, to split a hot key by.
 
-    A recomputed task must deal its rows exactly as before, so it is a hash, not a random number.
-    The partition id in it also splits rows that are exact copies of each other.
+    A recomputed task may get its rows in another order, yet must deal them exactly as before. So
+    the number is not drawn: it is the hash of a row's place after sorting its partition.
     """
-    return F.hash(*rows.columns, F.spark_partition_id())
+    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    return in_fixed_order.withColumn(name, F.hash(F.monotonically_increasing_id()))
 
 
 def gather_by(rows: DataFrame, key: str) -> DataFrame:
     """Partitions of equal size that each hold few keys, for writing a few large files per key."""
-    return rows.withColumn("_salt", row_salt(rows)).repartitionByRange(key, "_salt").drop("_salt")
+    return with_salt(rows, "_salt").repartitionByRange(key, "_salt").drop("_salt")
 
 
 def partitioned_writer(rows: DataFrame, *keys: str) -> DataFrameWriter:
