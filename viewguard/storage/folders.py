@@ -85,10 +85,14 @@ class Folder:
                 self._published.remove(name)
 
     def write_text(self, name: str, text: str) -> None:
+        """Write a small new text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file."""
         stream = self._fs.create(self._locate(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
