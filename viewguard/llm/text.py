@@ -20,6 +20,8 @@ SHINGLE_WORDS = 5
 
 # Unicode has no letters or digits beyond this code point.
 _LAST_CODE = 0x33480
+_HASH_BASE = 0x9E3779B97F4A7C15
+_USUAL_LENGTH = 2**18
 
 
 class Kind(IntEnum):
@@ -54,9 +56,6 @@ def odd_constants(label: str, count: int, dtype: str = "<u8") -> np.ndarray:
     return np.frombuffer(stream, dtype) | 1
 
 
-_PLACE_FACTORS = odd_constants("place in word", 2**12)
-
-
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All texts in a row, each ended by a line feed, and the offsets that delimit them."""
     joined = "\n".join([*texts, ""]).encode("utf-32-le")
@@ -74,15 +73,18 @@ def folded(codes: np.ndarray) -> np.ndarray:
 
 
 def find_words(codes: np.ndarray) -> Words:
-    """The words among the code points, in order."""
+    """The words among the code points, in order.
+
+    A word's hash is a polynomial in its letters, read off the running sum over all code points.
+    """
     letters = folded(codes)
     edges = np.flatnonzero(np.diff(letters != 0, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    origins = np.append(0, starts)
-    place = np.arange(len(codes)) - np.repeat(origins, np.diff(origins, append=len(codes)))
-    terms = _PLACE_FACTORS[place & (len(_PLACE_FACTORS) - 1)]
-    terms *= letters
-    return Words(starts, ends - starts, scramble(np.add.reduceat(terms, starts)))
+    powers, inverses = _usual_powers() if len(codes) <= _USUAL_LENGTH else _powers(len(codes))
+    running = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(letters * powers[: len(codes)], out=running[1:])
+    hashes = (running.take(ends) - running.take(starts)) * inverses.take(starts)
+    return Words(starts, ends - starts, scramble(hashes))
 
 
 def shingles(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +143,17 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _powers(count: int) -> list[np.ndarray]:
+    """Powers of the hash's base and of its inverse, modulo 2 ** 64."""
+    bases = (_HASH_BASE, pow(_HASH_BASE, -1, 2**64))
+    return [np.cumprod(np.full(count, base, np.uint64)) for base in bases]
+
+
+@cache
+def _usual_powers() -> list[np.ndarray]:
+    return _powers(_USUAL_LENGTH)
+
+
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     characters = list(map(chr, range(_LAST_CODE + 1)))
