@@ -5,11 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewguard.llm import language, urls
 from viewguard.llm.decontamination import find_contamination
+from viewguard.llm.html_text import extract_main_text, main_text
+from viewguard.llm.licenses import scan_licenses
 from viewguard.llm.mixing import DomainModel, fit_domain_model, plan_mixture
 from viewguard.llm.near_duplicates import similarity_classes
 from viewguard.llm.quality import QualityModel, fit_quality_model, score_quality
 from viewguard.llm.tables import load_corpus_table
+from viewguard.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from viewguard.llm.vector_search import quantize, top_k
+from viewguard.llm.warc.pages import read_pages, write_pages
+from viewguard.storage.scratch import scratch_path
+
+VECTOR_SCALE = 256
+QUERY_ID_STEP = 50
+NEIGHBOURS = 5
+
+URL_RULES = (
+    (ALLOW, "com/"),
+    (BLOCK, "example.com/en/"),
+    (ALLOW, "www.example.com/en/"),
+    (BLOCK, "net/es/"),
+    (BLOCK, "net/fr/"),
+)
 
 # The share of the training tokens that each domain is to have.
 MIXTURE_TARGETS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
@@ -32,6 +51,13 @@ def domain_model(docs: DataFrame) -> DomainModel:
     return fit_domain_model(labelled, MIXTURE_TARGETS)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others of highest inner product after quantising."""
+    embeddings = load_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", VECTOR_SCALE).alias("vector"))
+    return top_k(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors, NEIGHBOURS)
+
+
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to draw each document so that the domains get their target shares of the tokens."""
     docs = load_corpus_table(spark, data_dir, "documents")
@@ -44,6 +70,38 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(docs, load_corpus_table(spark, data_dir, "benchmark"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document carries, with the kind of terms of the best match."""
+    return scan_licenses(load_corpus_table(spark, data_dir, "documents"))
+
+
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document (``doc_id``) and of each page (``page_id``).
+
+    Pages bring their markup's language and their host, documents their source. The documents'
+    ``lang`` trains the text model, except where it is held out, and is no evidence for them here.
+    """
+    docs = load_corpus_table(spark, data_dir, "documents")
+    model = language.fit_language_model(docs.where(~is_held_out()))
+    from_pages = load_corpus_table(spark, data_dir, "pages").select(
+        "page_id",
+        main_text("html").alias("text"),
+        language.declared_language(F.col("html")).alias("declared"),
+        urls.site(F.col("url")).alias("host"),
+    )
+    from_docs = docs.select("doc_id", "text", F.col("source").alias("host"))
+    evidence = from_pages.unionByName(from_docs, allowMissingColumns=True)
+    keyed = evidence.withColumn("id", F.struct("doc_id", "page_id"))
+    return language.identify_languages(keyed, model).select(
+        "id.*", "language", "confidence", "text_language", language.is_accepted().alias("accepted")
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    return extract_main_text(load_corpus_table(spark, data_dir, "pages"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and predicted label, and whether its label was held out."""
     docs = load_corpus_table(spark, data_dir, "documents")
@@ -54,3 +112,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and the number of documents that it is similar to."""
     return similarity_classes(load_corpus_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the longest rule for its address or by those of aliases."""
+    return judge_urls(load_corpus_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to WARC files, and report each one's record and payload as read back."""
+    path = scratch_path(spark, "page-archive")
+    write_pages(load_corpus_table(spark, data_dir, "pages"), path)
+    size, digest = F.length("payload").cast("long"), F.sha2("payload", 256)
+    archived = read_pages(spark, path, payload_bytes=size, payload_digest=digest)
+    return archived.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

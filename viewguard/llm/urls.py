@@ -37,3 +37,42 @@ def registered_domain(name: Column) -> Column:
 def suffix(name: Column) -> Column:
     """A host name's top-level label; empty for numeric addresses and names without dots."""
     return F.regexp_extract(name, r"\.([a-z][^.]*+)\z", 1)
+
+
+def resource(url: Column) -> Column:
+    """Host, path and query: what stays the same whatever the scheme and fragment. Null if no host."""
+    rest = F.regexp_extract(url, r"://[^/?#]*/?([^#]*)", 1)
+    return F.when(site(url) != "", F.concat(site(url), F.lit("/"), rest))
+
+
+def resolve(reference: Column, base: Column) -> Column:
+    """The absolute address that a link on the page ``base`` points to."""
+
+    def after(pattern: str) -> Column:
+        return F.concat(F.regexp_extract(base, pattern, 0), reference)
+
+    origin = F.regexp_extract(base, r"^.*?://[^/?#]*", 0)
+    own_path = F.regexp_extract(reference, r"^[^?#]*", 0)
+    folder = F.when(own_path.startswith("/"), "").otherwise(
+        F.concat(F.regexp_replace(path(base), r"/[^/]*+\z", ""), F.lit("/"))
+    )
+    full_path = _without_dot_segments(F.concat(folder, own_path))
+    return (
+        F.when(reference.rlike(r"^[A-Za-z][\w+.-]*:"), reference)
+        .when(reference.startswith("//"), after(r"^[^:]*:"))
+        .when(reference.startswith("?"), after(r"^[^?#]*"))
+        .when(own_path == "", after(r"^[^#]*"))
+        .otherwise(F.concat(origin, full_path, F.regexp_extract(reference, r"[?#].*", 0)))
+    )
+
+
+def _without_dot_segments(absolute_path: Column) -> Column:
+    def step(so_far: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == "..", F.regexp_replace(so_far, r"/[^/]*+\z", ""))
+            .when(segment == ".", so_far)
+            .otherwise(F.concat(so_far, F.lit("/"), segment))
+        )
+
+    closed = F.regexp_replace(absolute_path, r"(/\.\.?)\z", "$1/")
+    return F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), step)
