@@ -7,7 +7,7 @@ best container is kept, with those siblings that score well or look like its con
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,8 @@ _ARTICLE_FACTOR = 3.0
 _TITLE_FACTOR = 2.0
 _CONTENT_FACTOR = 1.25
 _FULL_PARAGRAPH_CHARS = 25
+_MAX_SIGNATURE_CHARS = 60
+_SECTION_HEADINGS = frozenset(["h1", "h2", "h3"])
 _PROSE = HEADINGS | {"blockquote", "p", "pre"}
 _ITEMS = frozenset("caption dd dt figcaption li td th tr".split())
 # These arrange paragraphs within an article and are never the article themselves.
@@ -50,7 +52,7 @@ def main_text(html: Column | str) -> Column:
 def article_text(html: str) -> str:
     """The main text of one page."""
     elements, blocks = parse_page(html)
-    blocks = _without_furniture(elements, blocks)
+    blocks = _without_threads(elements, _without_furniture(elements, blocks))
     if not blocks:
         return ""
     chars = _subtree_sums(elements, ((block.element, len(block.text)) for block in blocks))
@@ -61,7 +63,9 @@ def article_text(html: str) -> str:
     if not scores[best]:
         return ""
 
-    kept = _with_siblings(best, scores, chars, density)
+    title_chars = _subtree_sums(elements, ((e, chars[e]) for e in density if e.tag == "h1"))
+    titles = {element for element in density if title_chars[element] == chars[element]}
+    kept = _with_siblings(best, scores, chars, density, set() if title_chars[best] else titles)
     for element, share in density.items():
         is_menu = share > MAX_LINK_DENSITY and element.tag not in _PROSE | _ITEMS
         if element.parent in kept and not is_menu:
@@ -87,16 +91,21 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
         elements,
         ((e, 1) for e in elements if e.tag == "main" or (e.tag == "article" and e in titles)),
     )
-    dropped, in_content, headings_only = set(), set(), set()
+    dropped, in_content, in_story, headings_only = set(), set(), set(), set()
     for element in elements[1:]:
         parent, purpose = element.parent, element.purpose
         is_titled_bulk = element in titles and 2 * chars[element] > chars[elements[0]]
         if purpose is Purpose.CONTENT or parent in in_content:
             in_content.add(element)
+        if parent in in_story or (parent.tag == "article" and parent in titles):
+            in_story.add(element)
         if parent in dropped:
             dropped.add(element)
         elif element in landmarks:
             continue
+        elif element.tag == "article" and element in in_story:
+            # An article within the article is a comment on it, or a teaser.
+            dropped.add(element)
         elif purpose is Purpose.FURNITURE and not is_titled_bulk:
             dropped.add(element)
         elif purpose is Purpose.HEADER or parent in headings_only:
@@ -106,6 +115,37 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     return [block for block in blocks if block.element not in dropped]
 
 
+def _without_threads(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """Drop comments that do not say so: alike entries, each under a name, apart from the article."""
+    first, last, paragraphs = {}, {}, set()
+    for place, (element, text, _) in enumerate(blocks):
+        first.setdefault(element, place)
+        last[element] = place
+        if element.tag == "p" and len(text) > _MAX_SIGNATURE_CHARS:
+            paragraphs.add(element.parent)
+    entries = defaultdict(list)
+    for element in (element for element in reversed(elements[1:]) if element in first):
+        parent, opening = element.parent, blocks[first[element]]
+        first[parent] = min(first[element], first.get(parent, len(blocks)))
+        last[parent] = max(last[element], last.get(parent, 0))
+        is_signed = len(opening.text) <= _MAX_SIGNATURE_CHARS and opening.text[-1] not in ".!?"
+        if is_signed and opening.element.tag not in _SECTION_HEADINGS and element.tag != "tr":
+            if last[element] > first[element] and paragraphs.isdisjoint([parent, parent.parent]):
+                entries[parent, element.tag, element.classes].append(element)
+
+    title = next((n for n, block in enumerate(blocks) if block.element.tag == "h1"), len(blocks))
+    threads = [
+        (first[thread], last[thread])
+        for (thread, _, _), alike in entries.items()
+        if len(alike) > 1 and first[thread] > title + 1 and thread.purpose is not Purpose.CONTENT
+    ]
+    kept, start = [], 0
+    for begin, end in sorted(threads):
+        kept += blocks[start:begin]
+        start = max(start, end + 1)
+    return kept + blocks[start:]
+
+
 def _container_scores(
     elements: list[Element], blocks: list[Block], density: dict[Element, float]
 ) -> Counter:
@@ -140,7 +180,11 @@ def _container_scores(
 
 
 def _with_siblings(
-    best: Element, scores: Counter, chars: Counter, density: dict[Element, float]
+    best: Element,
+    scores: Counter,
+    chars: Counter,
+    density: dict[Element, float],
+    titles: set[Element],
 ) -> set[Element]:
     """The best container, widened to its ``article`` element if any, and its fitting siblings."""
     needed = SIBLING_SHARE * scores[best]
@@ -152,9 +196,11 @@ def _with_siblings(
         best = best.parent
 
     def belongs(sibling: Element) -> bool:
+        if sibling in titles:
+            return True
         if article is not None or best.tag == "main":
-            # The author has marked where the article ends; only its title may lie outside.
-            return sibling.tag == "h1" or (sibling.tag == best.tag and scores[sibling] >= needed)
+            # The author has marked where the article ends.
+            return sibling.tag == best.tag and scores[sibling] >= needed
         is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
         return density[sibling] <= MAX_LINK_DENSITY and (
             scores[sibling] >= needed
