@@ -115,11 +115,12 @@ def fit_rates(
     ``weights`` divide ``token_budget``, by default the corpus's own size, among the domains. Rates
     start equal. Each step moves them against the gradient of the squared error and clips them to
     their range. Errors are whitened by the posteriors' Gram matrix, and distances between rates
-    weighted by tokens, which makes a step of length one safe however unequal the domains are.
+    weighted by tokens, which makes a step of length one safe however unequal the domains are. Where
+    clipping slows the descent, longer steps (Barzilai and Borwein, 1988) are kept if they help.
 
-    The descent ends when a step moves no domain by more than ``tolerance`` of the budget; targets
-    out of reach are approached as far as the range allows. Without any tokens or weights, all rates
-    are one.
+    The descent ends when every domain is within ``tolerance`` of the budget from its target, or
+    moves by less; targets out of reach are approached as far as the range allows. Without any tokens
+    or weights, all rates are one.
     """
     if min(weights) < 0:
         raise ValueError("weights must not be negative")
@@ -138,17 +139,25 @@ def fit_rates(
     targets = budget * np.array(weights) / sum(weights)
     whitening = np.linalg.inv(gram + _RIDGE * corpus_tokens * np.eye(len(shares)))
 
-    start = min(float(budget / corpus_tokens), max_rate)
-    rate, totals = F.lit(start), start * gram.sum(axis=0)
+    def squared(errors: np.ndarray) -> float:
+        return errors @ whitening @ errors
+
+    start = min(float(budget / corpus_tokens), float(max_rate))
+    rate, totals, length = F.lit(start), start * gram.sum(axis=0), 1.0
     for step in range(1, max_steps + 1):
-        errors = (whitening @ (totals - targets)).tolist()
-        gradient = reduce(add, (share * error for share, error in zip(shares, errors)))
-        rate = F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
         if step % _STEPS_PER_CHECKPOINT == 0:
             rows, rate = materialize(rows.withColumn("rate", rate), "rates"), F.col("rate")
-        before, totals = totals, token_sums(rate * share for share in shares)
-        if np.abs(totals - before).max() <= tolerance * budget:
+        pulls = (length * whitening @ (targets - totals)).tolist()
+        descent = reduce(add, (share * pull for share, pull in zip(shares, pulls)))
+        trial = F.least(F.greatest(rate + descent, F.lit(0.0)), F.lit(float(max_rate)))
+        *reached, distance = token_sums([*(trial * share for share in shares), (trial - rate) ** 2])
+        if length > 1 and squared(reached - targets) > squared(totals - targets):
+            length = 1.0
+            continue
+        rate, moved, totals = trial, reached - totals, np.array(reached)
+        if min(np.abs(moved).max(), np.abs(totals - targets).max()) <= tolerance * budget:
             break
+        length = distance / squared(moved)
     return rows.withColumn("rate", rate)
 
 
