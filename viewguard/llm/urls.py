@@ -29,9 +29,9 @@ def site(url: Column) -> Column:
 
 
 def registered_domain(name: Column) -> Column:
-    """The part of a host name that its owner registered; a name without dots stands for itself."""
+    """The part of a host name that its owner registered; a numeric address stands for itself."""
     pattern = rf"(?:^|\.)([^.]*+(?:\.(?:{_PUBLIC_LABELS})\.[a-z]{{2}}|\.[^.]*+)?)\z"
-    return F.regexp_extract(name, pattern, 1)
+    return F.when(suffix(name) == "", name).otherwise(F.regexp_extract(name, pattern, 1))
 
 
 def suffix(name: Column) -> Column:
