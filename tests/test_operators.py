@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, groupby
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, rows_of, session_setting
 from viewguard.operators import graphs
 from viewguard.operators.bloom import WORDS_PER_PAGE, build_filter, probe_filter
-from viewguard.operators.joins import lookup_join
+from viewguard.operators.joins import HotKeys, lookup_join
 from viewguard.operators.ordering import number_rows, repeat_rows
 from viewguard.operators.partitions import gather_by
 from viewguard.operators.quantiles import exact_percentiles
 from viewguard.operators.runs import ascending_runs
 from viewguard.operators.sessions import as_spans, session_cells, with_session
-from viewguard.operators.similarity import similar_sets
+from viewguard.operators.similarity import band_keys, similar_sets
 from viewguard.operators.throttle import throttle
 from viewguard.operators.timelines import running_totals, trailing_sums
 from viewguard.storage.scratch import materialize
@@ -71,15 +72,15 @@ def test_sessions(spark, timeline, gap):
 
 
 @pytest.mark.parametrize("wait", [1, 4, 11, 200])
-def test_throttle(spark, timeline, wait):
+@pytest.mark.parametrize("max_walk", [20, 600])
+def test_throttle(spark, timeline, wait, max_walk):
     passed = []
     for key, tick, weight in timeline:
         if passed and passed[-1][0] == key and tick < passed[-1][1] + wait:
             passed[-1][2] += weight
         else:
             passed.append([key, tick, weight])
-    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        found = rows_of(throttle(frame(spark, timeline, TIMELINE), "key", "weight", wait))
+    found = rows_of(throttle(frame(spark, timeline, TIMELINE), "key", "weight", wait, max_walk))
     assert sorted(found) == [tuple(row) for row in passed]
 
 
@@ -131,6 +132,28 @@ def test_copies_of_one_row_are_expanded_by_many_tasks(spark):
     assert largest_partition_share(repeated) < 0.25
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_split_lookup_equals_plain_join_and_sorts_nothing_before_its_shuffle(spark, capsys, how):
+    keys = "CASE id % 6 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END AS key"
+    rows = spark.range(6000).selectExpr(keys, "id % 5 AS n")
+    table = spark.range(3000).selectExpr("id AS key", "-id AS value")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "4k"):
+        joined = lookup_join(rows, table, "key", how)
+        joined.explain()
+        assert bag(joined) == bag(rows.join(table, "key", how))
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    assert len(re.findall(r"Sort \[", plan)) == len(re.findall(r"Sort \[.*\n.*Exchange", plan))
+
+
+def test_hot_keys_follow_the_number_of_partitions(spark):
+    rows = spark.range(40_000).selectExpr("IF(id < 39000, id DIV 30, id) AS key")
+    assert HotKeys(rows, "key").is_hot is None
+    with session_setting(spark, "spark.sql.shuffle.partitions", "400"):
+        is_hot = HotKeys(rows, "key").is_hot
+    assert rows.where(is_hot).count() == 39_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_plain_join(spark, no_broadcast, how):
     keys = ["hot"] * 300 + [None] * 200 + ["absent"] * 200 + [str(n) for n in range(300)]
@@ -226,6 +249,12 @@ def test_similar_sets(spark, threshold):
     ]
 
 
+def test_sets_from_a_small_catalog_hardly_ever_share_a_band(spark):
+    members = spark.range(8000 * 20).selectExpr("id DIV 20 AS owner", "hash(id) % 50 AS element")
+    sizes = band_keys(members, Fraction(3, 4), 0.9999).groupBy("key").count()
+    assert sizes.selectExpr("sum(count * (count - 1) / 2)").first()[0] < 100_000
+
+
 @pytest.fixture(scope="module")
 def links():
     """A sparse random graph beside a star around one via."""
@@ -265,15 +294,7 @@ def test_connected_components_with_a_long_chain(spark, links):
         assert nodes == distances_from(component, neighbours).keys()
 
 
-@pytest.fixture(params=["by passes", "split early"])
-def graph_limits(request, monkeypatch):
-    """The usual limits, or such low ones that some components go to tasks and others do not."""
-    if request.param == "split early":
-        monkeypatch.setattr(graphs, "PASSES_BEFORE_SPLIT", 2)
-        monkeypatch.setattr(graphs, "MAX_LINKS_PER_TASK", 20)
-
-
-def test_nearest_sources(spark, links, graph_limits):
+def test_nearest_sources(spark, links):
     neighbours = neighbours_of(links)
     sources = sorted(neighbours)[::9]
     offers = defaultdict(list)
@@ -296,6 +317,15 @@ def test_search_meets_in_the_middle_of_a_long_chain(spark):
     ]
 
 
+def test_search_follows_a_long_chain_into_a_large_component(spark):
+    chain = spark.range(3000).selectExpr("id AS node", "explode(array(id, id + 1)) AS via")
+    star = spark.range(3000, 213_000).selectExpr("id", "3000L")
+    ring = spark.range(-9, 0).selectExpr("id", "explode(array(id, -1 - pmod(-id, 9)))")
+    source = spark.range(1).toDF("node")
+    found = graphs.nearest_sources(chain.union(star).union(ring), "node", "via", source)
+    assert bag(found.select(F.col("hops") == F.least("node", F.lit(3000)))) == {(True,): 213_000}
+
+
 def test_spread_scores(spark, links):
     seeds = sorted({node for node, _ in links})[::9]
     scores = {node: float(node in seeds) for node, _ in links}
@@ -314,7 +344,7 @@ def test_spread_scores(spark, links):
     assert dict(rows_of(found)) == pytest.approx({n: s for n, s in scores.items() if s})
 
 
-def test_dense_core_follows_cascades(spark, graph_limits):
+def test_dense_core_follows_cascades(spark):
     rings, tails = [], []
     for start, size in [(0, 4), (100, 30)]:
         rings += [(start + n, start + (n + end) % size, "x") for n in range(size) for end in (0, 1)]
@@ -323,3 +353,10 @@ def test_dense_core_follows_cascades(spark, graph_limits):
     links = frame(spark, rings + tails, "a INT, b INT, note STRING")
     core = graphs.dense_core(links, {"a": 2, "b": 2})
     assert bag(core.select(links.columns)) == Counter(rings)
+
+
+def test_dense_core_sheds_a_long_tail_of_a_large_component(spark):
+    tail = spark.range(3000).selectExpr("id AS a", "explode(array(id, id + 1)) AS b")
+    block = spark.range(3000, 108_000).selectExpr("id", "explode(array(3000L, 3001L))")
+    core = graphs.dense_core(tail.union(block), {"a": 2, "b": 2})
+    assert rows_of(core.agg(F.count("*"), F.min("a"))) == [(210_000, 3000)]

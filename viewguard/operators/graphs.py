@@ -6,25 +6,23 @@ each end, so a via with a million nodes costs a million rows. Passes are stored
 checkpoint folder, which keeps plans short and limits what a lost executor has to redo. The links
 should be stored too, because they are read many times.
 
-Searching and peeling take a pass per step along a chain. When they have gone on for long, they
-split what is left into components and finish those of a checked, small size in one task each.
+A pass per step would make long chains slow. The search therefore adds shortcuts of doubling length
+along them, and the peeling removes at once whatever is bound to fall together.
 """
 
 from __future__ import annotations
 
 import itertools
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from viewguard.operators.joins import HotKeys, lookup_join
-from viewguard.operators.small_graphs import peel_components, search_components
-from viewguard.storage.scratch import materialize, materialize_counted
+from viewguard.storage.scratch import materialize, materialize_counted, materialize_outcome
 
 PASSES_PER_CHECKPOINT = 3
-PASSES_BEFORE_SPLIT = 16
-MAX_LINKS_PER_TASK = 200_000
+PASSES_PER_COLLAPSE = 8
 
 
 def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
@@ -77,50 +75,73 @@ def _follow_leaders(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("final", "leader").alias("leader"))
 
 
-def _split_by_size(links: DataFrame, node: str, via: str) -> tuple[DataFrame, DataFrame]:
-    """The links of small components, each with its ``component``, and those of the large ones."""
-    components = connected_components(links, node, via)
-    labelled = materialize(lookup_join(links, components, node), "component-links")
-    sizes = labelled.groupBy("component").count()
-    too_large = sizes.where(F.col("count") > MAX_LINKS_PER_TASK).select("component")
-    hot = HotKeys(labelled, "component")
-    large = lookup_join(labelled, too_large, hot, "left_semi").select(links.columns)
-    return lookup_join(labelled, too_large, hot, "left_anti"), materialize(large, "large-links")
-
-
 def nearest_sources(links: DataFrame, node: str, via: str, sources: DataFrame) -> DataFrame:
-    """Breadth-first search from all ``sources`` at once, until nothing new is reached.
+    """Shortest paths from all ``sources`` at once, improved until a pass changes nothing.
 
     One row per reached node: its ``hops`` and the smallest ``source`` at that distance.
     """
-    shared_vias = links.groupBy(via).count().where("count > 1")
-    links = materialize(lookup_join(links, shared_vias, via, "left_semi"), "shared-links")
-    by_node, by_via = HotKeys(links, node), HotKeys(links, via)
-    frontier, reached = materialize_counted(
-        sources.select(node, F.col(node).alias("source"), F.lit(0).alias("hops")), "frontier"
-    )
-    levels, finished = [frontier], []
-    nearest = F.min("source").alias("source")
-    while reached:
-        if len(levels) % PASSES_BEFORE_SPLIT == 0:
-            behind = reduce(DataFrame.unionByName, levels[:-1]).select(node)
-            ahead = materialize(lookup_join(links, behind, by_node, "left_anti"), "links-ahead")
-            small, links = _split_by_size(ahead, node, via)
-            finished.append(search_components(small, frontier, node, via))
-        vias = lookup_join(links, frontier, by_node).groupBy(via).agg(nearest)
-        neighbours = lookup_join(links, vias, by_via, measure=True).select(
-            node, "source", F.lit(len(levels)).alias("hops")
+    search = partial(_search, links.select(node, via).toDF("node", "via"), sources.select(node))
+    return materialize_outcome(links.sparkSession, search, "distances").toDF(node, "source", "hops")
+
+
+def _search(links: DataFrame, sources: DataFrame) -> DataFrame:
+    links = materialize(_shared_by(links, "via"), "shared-links")
+    by_node, by_via = HotKeys(links, "node"), HotKeys(links, "via")
+    longest, chained = materialize_counted(_chain_steps(links), "shortcuts")
+    shortcuts = [longest]
+    known = sources.toDF("node").selectExpr("node", "0 AS hops", "node AS source", "true AS fresh")
+    improved = True
+    while improved:
+        frontier = known.where("fresh").drop("fresh")
+        vias = lookup_join(links, frontier, by_node).groupBy("via")
+        vias = vias.agg(F.min(F.struct("hops", "source")).alias("best")).select("via", "best.*")
+        stepped = lookup_join(links, vias, by_via, measure=True)
+        jumped = reduce(DataFrame.union, shortcuts).join(frontier, "node")
+        # Of equal offers the known one wins, because false sorts before true.
+        best = (
+            known.withColumn("fresh", F.lit(False))
+            .union(stepped.selectExpr("node", "hops + 1", "source", "true"))
+            .union(jumped.selectExpr("target", "hops + length", "source", "true"))
+            .groupBy("node")
+            .agg(F.min(F.struct("hops", "source", "fresh")).alias("best"))
+            .select("node", "best.*")
         )
-        # Links go both ways, so a neighbour that is not new is in one of the last two levels.
-        fresh = (
-            reduce(DataFrame.unionByName, levels[-2:], neighbours)
-            .groupBy(node)
-            .agg(nearest, F.min("hops").alias("hops"))
-            .where(F.col("hops") == len(levels))
-        )
-        frontier, reached = materialize_counted(fresh, "frontier")
-        levels.append(frontier)
-    return reduce(DataFrame.unionByName, levels + finished)
+        news = Observation()
+        known = materialize(best.observe(news, F.count_if("fresh").alias("nodes")), "distances")
+        improved = news.get["nodes"] > 0
+        if chained and improved:
+            longest, chained = materialize_counted(_doubled(longest, chained), "shortcuts")
+            shortcuts.append(longest)
+    return known.select("node", "source", "hops")
+
+
+def _shared_by(links: DataFrame, side: str) -> DataFrame:
+    """The links whose value on that side has further links."""
+    return lookup_join(links, links.groupBy(side).count().where("count > 1"), side, "left_semi")
+
+
+def _chain_steps(links: DataFrame) -> DataFrame:
+    """Paths of ``length`` 1 from ``node`` over ``first`` to a ``target`` with one way ``onward``."""
+    ends = F.array(F.min("node"), F.max("node")).alias("ends")
+    bridges = _shared_by(links, "node").groupBy("via").agg(ends, F.count("*").alias("nodes"))
+    pairs = bridges.where("nodes = 2").select("ends").distinct()
+    steps = pairs.select(F.explode(F.array("ends", F.reverse("ends"))).alias("step"))
+    sides = F.array(F.min(F.col("step")[0]), F.max(F.col("step")[0])).alias("sides")
+    return (
+        steps.groupBy(F.col("step")[1].alias("target"))
+        .agg(sides, F.count("*").alias("neighbours"))
+        .where("neighbours = 2")
+        .select("target", F.explode(F.array("sides", F.reverse("sides"))).alias("way"))
+        .selectExpr("way[0] AS node", "target AS first", "target", "way[1] AS onward", "1 AS length")
+    )
+
+
+def _doubled(paths: DataFrame, count: int) -> DataFrame:
+    """Each path joined to its continuation. Only a ring has paths longer than their ``count``."""
+    second = paths.toDF("target", "onward", "next_target", "next_onward", "next_length")
+    joined = paths.where(F.col("length") < count).join(second, ["target", "onward"])
+    doubled = joined.select("node", "first", "next_target", "next_onward", 2 * F.col("length"))
+    return doubled.toDF(*paths.columns)
 
 
 def spread_scores(
@@ -157,19 +178,33 @@ def dense_core(links: DataFrame, min_links: dict[str, int]) -> DataFrame:
 
     Links of values that fall short are peeled off, side by side, until a pass removes nothing.
     """
+    return materialize_outcome(links.sparkSession, partial(_peel, links, min_links), "core")
+
+
+def _peel(links: DataFrame, min_links: dict[str, int]) -> DataFrame:
     core, size = materialize_counted(links, "core")
     hot = {side: HotKeys(core, side) for side in min_links}
-    finished = []
     for passes in itertools.count(1):
-        if passes % PASSES_BEFORE_SPLIT == 0:
-            small, core = _split_by_size(core, *min_links)
-            finished.append(peel_components(small, min_links))
-            size = core.count()
-        peeled = core
+        peeled = _collapse(core, min_links, hot) if passes % PASSES_PER_COLLAPSE == 0 else core
         for side, minimum in min_links.items():
             short = peeled.groupBy(side).count().where(F.col("count") < minimum).select(side)
             peeled = lookup_join(peeled, short, hot[side], "left_anti", measure=True)
         size_before = size
         core, size = materialize_counted(peeled, "core")
         if size in (0, size_before):
-            return reduce(DataFrame.unionByName, finished, core)
+            return core
+
+
+def _collapse(links: DataFrame, min_links: dict[str, int], hot: dict[str, HotKeys]) -> DataFrame:
+    """Remove whole cascades: values with no link to spare all fall if a connected one is short."""
+    tight = links
+    for side, minimum in min_links.items():
+        spare = links.groupBy(side).agg((F.count("*") - minimum).alias(f"spare_{side}"))
+        tight = lookup_join(tight, spare.where(f"spare_{side} <= 0"), hot[side], measure=True)
+    node, via = min_links
+    tight = materialize(tight, "tight-links")
+    components = materialize(connected_components(tight, node, via), "tight-components")
+    short = tight.where(f"spare_{node} < 0 OR spare_{via} < 0")
+    falling = components.join(short, node, "left_semi").select("component").distinct()
+    doomed = lookup_join(components, falling, "component", "left_semi").select(node)
+    return materialize(lookup_join(links, doomed, hot[node], "left_anti", measure=True), "core")

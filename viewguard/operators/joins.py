@@ -12,7 +12,6 @@ from viewguard.operators.partitions import broadcast_threshold, fits_broadcast,
 from viewguard.session import shuffle_partitions
 from viewguard.storage.scratch import materialize
 
-MAX_HOT_KEYS = 1000
 # Lanes are hashed onto partitions, so it takes several per partition to load those evenly.
 LANES_PER_PARTITION = 4
 MIN_LANES = 256
@@ -21,9 +20,8 @@ MIN_LANES = 256
 class HotKeys:
     """The join keys that would overload a shuffle partition, found on first use.
 
-    One frequent-items pass finds every key with over a quarter of a partition's fair share. It
-    keeps at most ``MAX_HOT_KEYS`` 64-bit hashes. A key wrongly taken as hot only costs a few copies
-    of its table row, so results never depend on this estimate.
+    A key is hot if it has over a quarter of a partition's fair share of the rows, so there are
+    fewer than four per partition. Only 64-bit hashes are counted and kept.
     """
 
     def __init__(self, rows: DataFrame, keys: str | Sequence[str]) -> None:
@@ -37,14 +35,13 @@ class HotKeys:
         return fits_broadcast(self._rows)
 
     @cached_property
-    def is_hot(self) -> Column:
-        """A predicate on the key columns."""
+    def is_hot(self) -> Column | None:
+        """A predicate on the key columns; None if no key is hot."""
         partitions = shuffle_partitions(self._rows.sparkSession)
-        # One task merges a summary per partition, so a huge scan must not bring all of its own.
-        hashes = self._rows.selectExpr(f"{self._hash} AS key").coalesce(partitions)
-        frequent = hashes.stat.freqItems(["key"], max(1 / MAX_HOT_KEYS, 0.25 / partitions))
-        listed = ", ".join(f"{value}L" for value in frequent.first()[0])
-        return F.expr(f"{self._hash} IN ({listed})") if listed else F.lit(False)
+        sizes = self._rows.groupBy(F.expr(self._hash).alias("key")).count()
+        hot = sizes.where(F.col("count") * (4 * partitions) > sizes.agg(F.sum("count")).scalar())
+        listed = ", ".join(f"{key}L" for key, _ in hot.collect())
+        return F.expr(f"{self._hash} IN ({listed})") if listed else None
 
 
 def lookup_join(
@@ -56,10 +53,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, such as a blocklist.
 
-    If a side is within the broadcast threshold, this is a plain join. Otherwise the rows of hot
-    keys, the null key included, are dealt over all partitions, and only those keys' table rows are
-    copied to each of them. Pass :class:`HotKeys` as ``on`` to look for hot keys once for several
-    joins. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; key types must be equal.
+    If a side is within the broadcast threshold, or no key is hot, this is a plain join. Otherwise
+    the table is split: the entries of hot keys, the null key included, are measured and broadcast,
+    so that those keys' rows are never shuffled. Only if even these entries are too large are hot
+    rows salted instead. Pass :class:`HotKeys` as ``on`` to look for hot keys once for several joins.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; key types must be equal.
 
     Spark takes an aggregate to be about as large as its input. If ``table`` is probably far
     smaller, say ``measure``: it is then stored to learn its size, which may spare ``rows`` the
@@ -68,11 +66,21 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     hot = on if isinstance(on, HotKeys) else HotKeys(rows, on)
-    if measure and broadcast_threshold(rows.sparkSession) > 0 and not hot.harmless:
+    may_broadcast = broadcast_threshold(rows.sparkSession) > 0
+    if measure and may_broadcast and not hot.harmless:
         table = table if fits_broadcast(table) else materialize(table, "lookup-table")
-    if hot.harmless or fits_broadcast(table):
+    if hot.harmless or fits_broadcast(table) or hot.is_hot is None:
         return rows.join(table, hot.keys, how)
+    if may_broadcast:
+        hot_entries = materialize(table.where(hot.is_hot).hint("rebalance"), "hot-entries")
+        if fits_broadcast(hot_entries):
+            in_place = rows.where(hot.is_hot).join(F.broadcast(hot_entries), hot.keys, how)
+            return rows.where(~hot.is_hot).join(table, hot.keys, how).union(in_place)
+    return _salted_join(rows, table, hot, how)
 
+
+def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+    """Deal the rows of hot keys over all partitions, and copy only those keys' entries to each."""
     lanes = max(MIN_LANES, LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     dealt = F.when(hot.is_hot, F.pmod("_lane", F.lit(lanes))).otherwise(0)
     last_lane = F.when(hot.is_hot, lanes - 1).otherwise(0)

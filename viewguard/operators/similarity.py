@@ -1,31 +1,36 @@
-"""An exact Jaccard similarity self-join that never holds a set in one row or task.
+"""A Jaccard similarity self-join that never holds a set in one row or task.
 
-Equal sets are folded into one. Candidates then come from prefix filtering (Chaudhuri, Ganti and
-Kaushik, 2006): two similar sets must share one of their rarest elements, so popular elements make
-no candidates. Sizes and bitmap signatures (Sandes, Teodoro and Melo, 2020) reject most of the rest
-inside the join. What remains is counted against the full sets.
+Equal sets are folded into one, so none of their pairs can be missed. Candidates among the others
+agree in a whole band of MinHash values, which sets that merely share popular elements hardly ever
+do. Sizes and bitmap signatures (Sandes, Teodoro and Melo, 2020) reject most false ones inside the
+join. What remains is counted against the full sets.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewguard.operators.joins import HotKeys, lookup_join
+from viewguard.operators.joins import lookup_join
 from viewguard.session import shuffle_partitions
 from viewguard.storage.scratch import materialize
 
 SIGNATURE = tuple(f"signature_{word}" for word in range(4))
-CLASSES_PER_RARITY = 256
+MAX_BANDS = 48
+MAX_BAND_WIDTH = 12
 
 
-def similar_sets(memberships: DataFrame, min_size: int, threshold: Fraction) -> DataFrame:
-    """All pairs of sets of at least ``min_size`` whose similarity reaches ``threshold``.
+def similar_sets(
+    memberships: DataFrame, min_size: int, threshold: Fraction, recall: float = 0.9999
+) -> DataFrame:
+    """The pairs of sets of at least ``min_size`` whose similarity reaches ``threshold``.
 
     ``memberships`` has the non-null columns ``owner`` and ``element``; repeats do not matter. The
-    result has ``owner_a`` < ``owner_b``, their ``shared`` elements and their ``similarity``.
+    result has ``owner_a`` < ``owner_b``, their ``shared`` elements and their ``similarity``, both
+    exact. A pair right at the threshold is found with the chance ``recall``, others more surely.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -33,8 +38,9 @@ def similar_sets(memberships: DataFrame, min_size: int, threshold: Fraction) ->
     sets = materialize(_summarise(members, min_size), "sets")
     distinct_sets = sets.where(F.col("owner") == F.col("family")).drop("family")
 
-    prefixes = materialize(_prefixes(members, distinct_sets, threshold), "set-prefixes")
-    candidates = materialize(_candidates(prefixes, threshold), "set-candidates")
+    members = materialize(lookup_join(members, distinct_sets, "owner", "left_semi"), "set-members")
+    banded = band_keys(members, threshold, recall).join(distinct_sets, "owner")
+    candidates = materialize(_candidates(materialize(banded, "bands"), threshold), "candidates")
     matches = _count_shared(candidates, members).where(
         F.col("shared") * threshold.denominator >= F.col("either") * threshold.numerator
     )
@@ -60,50 +66,37 @@ def _summarise(members: DataFrame, min_size: int) -> DataFrame:
     return lookup_join(sets, families, ["size", "digest"]).drop("digest")
 
 
-def _prefixes(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's rarest elements: so many that a similar set cannot miss them all.
+def band_keys(members: DataFrame, threshold: Fraction, recall: float) -> DataFrame:
+    """Each ``owner`` with one ``key`` per band; the widest bands of which few enough are needed."""
 
-    Elements fall into a few thousand classes, ordered by frequency and then by hash. A set counts
-    its elements per class and keeps whole classes, so its window stays small whatever its size.
-    """
-    rarity = F.floor(F.log2(F.count("*")) * 2) * CLASSES_PER_RARITY
-    classes = members.groupBy("element").agg(
-        (rarity + F.pmod(F.xxhash64("element"), F.lit(CLASSES_PER_RARITY))).alias("class")
-    )
-    classed = lookup_join(members, classes, "element", measure=True)
+    def bands_needed(width: int) -> int:
+        agreement = float(threshold) ** width
+        return math.ceil(math.log1p(-recall) / math.log1p(-agreement)) if agreement < 1 else 1
 
-    owner = Window.partitionBy("owner")
-    from_here_on = F.sum("count").over(owner.orderBy(F.desc("class")))
-    could_match_alone = (
-        from_here_on * threshold.denominator >= F.sum("count").over(owner) * threshold.numerator
-    )
-    cutoffs = (
-        classed.groupBy("owner", "class")
-        .count()
-        .withColumn("needed", could_match_alone)
-        .where("needed")
-        .groupBy("owner")
-        .agg(F.max("class").alias("last_class"))
-        .join(sets, "owner")
-    )
+    widths = range(MAX_BAND_WIDTH, 1, -1)
+    width = next((width for width in widths if bands_needed(width) <= MAX_BANDS), 1)
+    minima = [F.min(F.xxhash64(F.col("band") * width + place, "hash")) for place in range(width)]
     return (
-        lookup_join(classed, cutoffs, HotKeys(members, "owner"), measure=True)
-        .where(F.col("class") <= F.col("last_class"))
-        .select("element", "owner", "size", *SIGNATURE)
+        members.select("owner", F.xxhash64("element").alias("hash"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands_needed(width)))))
+        .groupBy("owner", "band")
+        .agg(F.xxhash64(*minima).alias("key"))
+        .drop("band")
     )
 
 
-def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that share a prefix element and that neither size nor signature rules out."""
+def _candidates(banded: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs that share a band's key and that neither size nor signature rules out."""
+    facts = ("owner", "size", *SIGNATURE)
     left, right = (
-        prefixes.toDF("element", *(f"{name}_{side}" for name in prefixes.columns[1:]))
+        banded.select("key", *(F.col(name).alias(f"{name}_{side}") for name in facts))
         for side in "ab"
     )
     num, den = threshold.numerator, threshold.denominator
     # Each bit in which two signatures differ stands for an element that only one set has.
     unshared = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in SIGNATURE)
     return (
-        lookup_join(left, right, "element")
+        lookup_join(left, right, "key")
         .where(f"least(size_a, size_b) * {den} >= greatest(size_a, size_b) * {num}")
         .where(f"({unshared}) * {den + num} <= (size_a + size_b) * {den - num}")
         .where("owner_a < owner_b")

@@ -2,95 +2,97 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewguard.functions.clock import EARLIEST_TICK
-from viewguard.operators.timelines import trailing_sums
-from viewguard.storage.scratch import materialize
+from viewguard.functions.clock import floor_to
+from viewguard.operators.joins import HotKeys, lookup_join
+from viewguard.storage.scratch import materialize, materialize_counted
 
+MAX_ROWS_PER_WALK = 50_000
 WAITS_PER_BLOCK = 8
 
 
-def throttle(timeline: DataFrame, key: str, weight: str, wait: int) -> DataFrame:
+def throttle(
+    timeline: DataFrame, key: str, weight: str, wait: int, max_walk: int = MAX_ROWS_PER_WALK
+) -> DataFrame:
     """Keep a key's first row, then each row that is at least ``wait`` ticks after the last kept.
 
     A kept row's ``weight`` becomes the sum over itself and the rows that it held back.
 
-    Which rows pass depends on all earlier ones, yet a busy key must not be walked by one task. So
-    each block of ticks works out, for every row at which it could be entered, the chain of rows
-    that would pass. A scan over just the ends of these chains then picks each block's true entry.
+    Which rows pass depends on all earlier ones. A key of up to ``max_walk`` rows is simply walked
+    in one expression. A busier one is never gathered: it gets the same result by pointer doubling.
     """
-    chains = materialize(_chains(timeline, key, weight, wait), "throttle-chains")
-    # Entries whose chains are equally long and end alike are neighbours; the last stands for all.
-    ends = chains.groupBy(key, "block", "exit", F.size("chain")).agg(F.max("entry").alias("entry"))
+    timeline, size = materialize_counted(timeline, "throttle-input")
+    if size <= max_walk:
+        return _walk(timeline, key, weight, wait)
+    sizes = timeline.groupBy(key).count()
+    busy, found = materialize_counted(sizes.where(F.col("count") > max_walk), "busy-keys")
+    if not found:
+        return _walk(timeline, key, weight, wait)
+    hot = HotKeys(timeline, key)
+    walked = _walk(lookup_join(timeline, busy, hot, "left_anti"), key, weight, wait)
+    return walked.union(_jump(lookup_join(timeline, busy, hot, "left_semi"), key, weight, wait))
+
+
+def _walk(timeline: DataFrame, key: str, weight: str, wait: int) -> DataFrame:
+    def state(done: Column, last: Column) -> Column:
+        return F.struct(done.alias("done"), last.alias("last"))
+
+    def passed(so_far: Column) -> Column:
+        return F.concat(so_far["done"], F.array(so_far["last"]))
+
+    def step(so_far: Column, row: Column) -> Column:
+        last = so_far["last"]
+        held_back = state(so_far["done"], last.withField(weight, last[weight] + row[weight]))
+        is_free = row["tick"] >= last["tick"] + wait
+        return F.when(is_free, state(passed(so_far), row)).otherwise(held_back)
+
+    row = F.struct("tick", *(name for name in timeline.columns if name not in (key, "tick")))
+    rows = F.col("rows")
+    start, rest = state(F.slice(rows, 1, 0), rows[0]), F.slice(rows, 2, F.size(rows))
     return (
-        chains.join(_enter_blocks(ends, key, wait), [key, "block"])
-        .where(F.col("entry") >= F.col("not_before"))
-        .groupBy(key, "block")
-        .agg(F.min_by("chain", "entry").alias("chain"))
-        .select(key, F.inline("chain"))
+        timeline.groupBy(key)
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        .select(key, F.inline(F.aggregate(rest, start, step, passed)))
+        .select(timeline.columns)
     )
 
 
-def _chains(timeline: DataFrame, key: str, weight: str, wait: int) -> DataFrame:
-    """For each possible ``entry`` of a block: the rows that then pass, and the last one's tick."""
-    # Time runs backwards here, because Spark's windows look back far more cheaply than ahead.
-    mirrored = timeline.withColumn("tick", -F.col("tick"))
-    block = WAITS_PER_BLOCK * wait
-    rows = trailing_sums(mirrored, [key], {weight: weight}, wait - 1, block)
-
-    payload = [name for name in timeline.columns if name not in (key, "tick")]
-    itself = F.array(F.struct((-F.col("tick")).alias("tick"), *payload))
-    in_block = Window.partitionBy(key, "block").orderBy("tick")
-    after_wait = in_block.rangeBetween(Window.unboundedPreceding, -wait)
-    longer = F.coalesce(F.concat(itself, F.last("chain").over(after_wait)), itself)
-    rows = rows.withColumn("chain", itself)
-    for _ in range(WAITS_PER_BLOCK - 1):
-        rows = rows.withColumn("chain", longer)
-
-    # A wait that began in an earlier block covers less than one wait's length of this one.
-    predecessor = F.lead("tick").over(in_block)
-    can_be_entry = predecessor.isNull() | (predecessor >= F.col("block") + (block - wait))
-    return (
-        rows.withColumn("_entry", can_be_entry)
-        .where("_entry")
-        .select(
-            key,
-            "block",
-            (-F.col("tick")).alias("entry"),
-            F.element_at("chain", -1)["tick"].alias("exit"),
-            "chain",
+def _jump(timeline: DataFrame, key: str, weight: str, wait: int) -> DataFrame:
+    """Rows after a pause surely pass. Each pass follows them twice as far as the one before."""
+    rows = materialize(_with_successors(timeline, key, weight, wait), "throttle-rows")
+    passed = rows.where("after_pause").select(key, "tick")
+    jumps, remaining = rows.where("successor IS NOT NULL").select(key, "tick", "successor"), True
+    while remaining:
+        reached = jumps.join(passed, [key, "tick"], "left_semi").select(key, "successor")
+        passed = materialize(passed.union(reached).distinct(), "throttle-passed")
+        doubled = jumps.toDF(key, "tick", "middle").join(
+            jumps.toDF(key, "middle", "successor"), [key, "middle"]
         )
-    )
+        jumps, remaining = materialize_counted(doubled.select(jumps.columns), "throttle-jumps")
+    return rows.join(passed, [key, "tick"], "left_semi").select(timeline.columns)
 
 
-def _enter_blocks(ends: DataFrame, key: str, wait: int) -> DataFrame:
-    """For each block in which a row passes, the tick before which none may."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key, not_before = None, EARLIEST_TICK
-        for batch in batches:
-            limits = []
-            columns = (batch[name].to_pylist() for name in (key, "entry", "exit"))
-            for row_key, entry, last in zip(*columns):
-                if row_key != current_key:
-                    current_key, not_before = row_key, EARLIEST_TICK
-                if entry >= not_before:
-                    limits.append(not_before)
-                    not_before = last + wait
-                else:
-                    limits.append(None)
-            blocks = batch.select([key, "block"])
-            yield blocks.append_column("not_before", pa.array(limits, pa.int64()))
-
-    key_type = ends.schema[key].dataType.simpleString()
+def _with_successors(timeline: DataFrame, key: str, weight: str, wait: int) -> DataFrame:
+    """Each row as if it passed: with its wait's total weight and the tick of the next to pass.
+
+    Windows run per block of time, with some rows of its neighbours as context. A successor beyond
+    that context comes after a pause, so it needs no pointer.
+    """
+    tick, block = F.col("tick"), WAITS_PER_BLOCK * wait
+    seen_from = [floor_to(tick - 2 * wait, block), floor_to(tick + wait, block)]
+    # Time runs backwards here, because Spark's windows look back far more cheaply than ahead.
+    backwards = Window.partitionBy(key, "block").orderBy(F.desc("tick"))
+    after_wait = backwards.rangeBetween(Window.unboundedPreceding, -wait)
+    beyond = F.coalesce(F.sum(weight).over(after_wait), F.lit(0))
+    facts = {
+        weight: F.sum(weight).over(backwards) - beyond,
+        "successor": F.min("tick").over(after_wait),
+        "after_pause": F.coalesce(tick - F.lead("tick").over(backwards) >= wait, F.lit(True)),
+    }
     return (
-        ends.repartition(key)
-        .sortWithinPartitions(key, "entry")
-        .mapInArrow(scan, f"{key} {key_type}, block BIGINT, not_before BIGINT")
-        .where(F.col("not_before").isNotNull())
+        timeline.withColumn("block", F.explode(F.sequence(*seen_from, F.lit(block))))
+        .withColumns(facts)
+        .where(F.col("block") == floor_to(tick, block))
     )

@@ -37,7 +37,7 @@ def inflation_core(
 def lookalike_pairs(
     views: DataFrame, min_items: int = 10, min_similarity: Fraction = Fraction(3, 4)
 ) -> DataFrame:
-    """Every pair of addresses whose sets of viewed items have this Jaccard similarity or more."""
+    """The pairs of addresses whose sets of viewed items have this Jaccard similarity or more."""
     viewed = views.where(present("user_ip", "item_id")).select("user_ip", "item_id")
     pairs = similar_sets(viewed.toDF("owner", "element"), min_items, min_similarity)
     return pairs.toDF("ip_a", "ip_b", "shared_items", "similarity")

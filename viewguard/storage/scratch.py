@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -56,6 +56,15 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return materialize(observed, label), tally.get["rows"]
 
 
+def materialize_outcome(spark: SparkSession, work: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``work`` returns, and clear the scratch tables that it made on the way."""
+    path = scratch_path(spark, label)
+    with temporary_scratch(spark):
+        rows = work()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """``rows``, and an observation whose ``rows`` metric counts them during their first action."""
     tally = Observation()
