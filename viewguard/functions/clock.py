@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ LAST_SECOND = 253_402_300_799
 EARLIEST_TICK = -(2**62)
 LATEST_TICK = 2**62
 
-ISO_INSTANT = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
+_TO_THE_MINUTE = r"\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def floor_to(value: Column, step: int) -> Column:
@@ -40,12 +43,22 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_seconds(instant), DAY).cast("int"))
 
 
+def on_utc_day(instant: str, day: date) -> Column:
+    """Comparisons on the bare column, which a scan can use to skip files and row groups."""
+    start = (day - date(1970, 1, 1)).days * DAY
+    first, beyond = (F.timestamp_seconds(F.lit(second)) for second in (start, start + DAY))
+    return (F.col(instant) >= first) & (F.col(instant) < beyond)
+
+
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 date and time with ``Z`` or an offset; null for anything else.
 
     A plain cast would also take bare years and local times, and guess a zone for them.
     """
-    return F.when(text.rlike(rf"\A{ISO_INSTANT}\z"), text.try_cast("timestamp"))
+    to_the_second = text.rlike(rf"\A{_TO_THE_MINUTE}:[0-5]\d(?:\.\d+)?{_OFFSET}\z")
+    to_the_minute = text.rlike(rf"\A{_TO_THE_MINUTE}{_OFFSET}\z")
+    with_seconds = F.regexp_replace(text, _TO_THE_MINUTE, "$0:00")
+    return F.when(to_the_second, text).when(to_the_minute, with_seconds).try_cast("timestamp")
 
 
 def from_fractional_seconds(seconds: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +11,14 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    # Long numbers are only ever copied or refused, never converted, so they need no limit.
+    "maxNumLen": str(2**31 - 1),
 }
 
+# Keys that no sender can know. Results do not depend on their values.
+_OPENING_KEY = secrets.token_hex(8)
+_CLOSING_KEY = secrets.token_hex(8)
+
 
 def evaluated_once(value: Column) -> Column:
     """``value`` as a column of its own that later filters read instead of recomputing.
@@ -30,21 +38,39 @@ def parse_json_object(text: Column | str, data_type: str) -> Column:
     """``text`` as a struct or map of ``data_type``; null unless it is exactly one JSON object.
 
     ``from_json`` stops after the first value and ignores what follows it, so a line with trailing
-    junk or two glued objects would pass. Parsing the text inside a wrapper exposes both.
+    junk or two glued objects would pass. The text is therefore parsed as the first value of a
+    wrapper with two secret keys. Whatever it adds, closes or opens again leaves a wrapper that has
+    not exactly these keys.
     """
+    opening, closing = f'{{"found":{{"{_OPENING_KEY}":', f',"{_CLOSING_KEY}":null}}}}'
     wrapped = F.from_json(
-        F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}')),
-        f"found ARRAY<{data_type}>, closed BOOLEAN, corrupt STRING",
+        F.concat(F.lit(opening), text, F.lit(closing)),
+        f"found MAP<STRING, {data_type}>, corrupt STRING",
         _STRICT_JSON,
     )
 
     def only_object(wrapper: Column) -> Column:
-        whole = wrapper["closed"] & wrapper["corrupt"].isNull() & (F.size(wrapper["found"]) == 1)
-        return F.when(whole, F.get(wrapper["found"], 0))
+        intact = F.map_keys(wrapper["found"]) == F.lit([_OPENING_KEY, _CLOSING_KEY])
+        return F.when(intact & wrapper["corrupt"].isNull(), F.map_values(wrapper["found"])[0])
 
     return F.get(F.transform(F.array(wrapped), only_object), 0)
 
 
-def json_int(value: Column) -> Column:
-    """A variant's number if it was written as a JSON integer that fits INT, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+def parse_json_ints(text: Column, *names: str) -> Column:
+    """A struct of the object's named fields, each null unless it is a JSON integer that fits INT."""
+
+    def as_struct(data_type: str) -> str:
+        return f"STRUCT<{', '.join(f'{name}: {data_type}' for name in names)}>"
+
+    def agreed(parsed: Column) -> Column:
+        numbers, texts = parsed["numbers"], parsed["texts"]
+        return F.struct(
+            *(F.when(numbers[n] == texts[n].try_cast("int"), numbers[n]).alias(n) for n in names)
+        )
+
+    # Reading as text checks the object whatever its values; reading as INT tells 7 from "7".
+    both = F.struct(
+        parse_json_object(text, as_struct("STRING")).alias("texts"),
+        F.from_json(text, as_struct("INT"), _STRICT_JSON).alias("numbers"),
+    )
+    return F.get(F.transform(F.array(both), agreed), 0)

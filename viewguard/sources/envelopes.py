@@ -1,21 +1,18 @@
-"""Unpacking the envelopes in which a stream delivers its records. Works on tables and streams."""
+"""The envelopes in which a stream delivers its records. Unpacking works on tables and streams."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewguard.functions.clock import from_fractional_seconds
-from viewguard.functions.payloads import (
-    decode_base64_text,
-    evaluated_once,
-    json_int,
-    parse_json_object,
-)
+from viewguard.functions.clock import floor_div, from_fractional_seconds
+from viewguard.functions.payloads import decode_base64_text, evaluated_once, parse_json_ints
 from viewguard.operators.partitions import spread
 from viewguard.schemas import COUNT_ENVELOPE, VIEW_ENVELOPE
 from viewguard.sources.views import parse_views
 
+RECORDS_PER_ENVELOPE = 512
+
 # Envelopes as a stream service hands them to a handler: the same fields, under these JSON names.
 _VIEW_EVENT = """
     Records ARRAY<STRUCT<
@@ -83,10 +80,8 @@ def decode_count_records(envelopes: DataFrame) -> DataFrame:
     ``item_id`` and ``items_count`` are each null unless the payload has them as JSON integers that
     fit INT; one bad field does not affect the other.
     """
-    record, payload = F.col("record"), F.col("payload")
-    parsed = parse_json_object(
-        decode_base64_text(record["data"]), "STRUCT<item_id: VARIANT, items_count: VARIANT>"
-    )
+    record = F.col("record")
+    parsed = parse_json_ints(decode_base64_text(record["data"]), "item_id", "items_count")
     return (
         _unpack(envelopes, "invocation_id")
         .withColumn("payload", evaluated_once(parsed))
@@ -96,12 +91,32 @@ def decode_count_records(envelopes: DataFrame) -> DataFrame:
             record["record_id"].alias("record_id"),
             record["delivery_metadata"]["retry_hint"].alias("retry_hint"),
             record["data"].alias("data"),
-            json_int(payload["item_id"]).alias("item_id"),
-            json_int(payload["items_count"]).alias("items_count"),
+            "payload.*",
         )
     )
 
 
+def count_envelopes(counts: DataFrame, id_prefix: str, application: str) -> DataFrame:
+    """Sorted rows of ``item_id`` and ``items_count`` as envelopes of consecutive records."""
+
+    def named(number: str) -> Column:
+        return F.format_string("%s-%019d", F.lit(id_prefix), number)
+
+    payload = F.to_json(F.struct("item_id", "items_count")).cast("binary")
+    record = F.struct(
+        named("place").alias("record_id"),
+        F.struct(F.lit(0).alias("retry_hint")).alias("delivery_metadata"),
+        F.base64(payload).alias("data"),
+    )
+    return (
+        counts.withColumn("place", F.monotonically_increasing_id())
+        .groupBy(floor_div(F.col("place"), RECORDS_PER_ENVELOPE).alias("envelope"))
+        .agg(F.sort_array(F.collect_list(record)).alias("records"))
+        .select(named("envelope"), F.lit(application), "records")
+        .toDF("invocation_id", "application_arn", "records")
+    )
+
+
 def _unpack(envelopes: DataFrame, envelope_id: str) -> DataFrame:
     """Each ``record`` with its envelope and ``record_no`` from 1; none for a null or empty list."""
     records = envelopes.select(envelope_id, F.posexplode("records").alias("index", "record"))
