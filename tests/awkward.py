@@ -36,6 +36,14 @@ ODD_PAYLOADS = [
     '{"user_ip": "a", "ts": "2025-03-08T10:00:00", "device_type": "other"}',
     '{"user_ip": "a", "ts": "2025-02-30T10:00:00Z", "device_type": "other"}',
     '{"user_ip": "a",\r"ts": "2025-03-08T23:30:00.250-05:30", "item_id": "0007"}',
+    '{"user_ip": "a", "ts": "2025-03-08T09:05Z"}',
+    '{"user_ip":"a","device_type":"x"}],"x":[1',
+    '{"user_ip":"a","device_type":"y"}],"closed":true} junk',
+    '{"user_ip":"bad"}],"found":[{"user_ip":"ok"}',
+    '{"user_ip":"a"},"b":{"user_ip":"b"}',
+    '{"user_ip":"a"}}} junk',
+    '{"user_ip":"bad"}},"found":{"b":{"user_ip":"ok"}',
+    '{"user_ip":"a"},"b":null},"x":{"y":1',
     '{"user_ip": "a", "ts": "1969-12-31T23:59:59.5Z", "item_id": null}',
 ]
 
@@ -53,6 +61,9 @@ ODD_COUNTS = [
     '{"item_id": 7, "items_count": 7',
     '{"item_id": 7, "items_count": 8} trailing',
     '[{"item_id": 7, "items_count": 9}]',
+    '{"item_id":7,"items_count":5}],"x":[1',
+    '{"items_count": {"a": 1, "a": 2}, "item_id": 7}',
+    '{"items_count": ' + "9" * 1200 + ', "item_id": 7}',
     "",
     b"\xff\xfe",
 ]
@@ -63,6 +74,7 @@ CRASH_RECORDS = [
     b'2,2003,1,2,\x81\x9d\xe9,NA, padded ,-3,"two\nlines"',
     b'3,0002003,1,2,a\\b,1,"back\\",4,"cr\r\nlf and\rcr"',
     b"",
+    b'13,2004,"unclosed',
     b"4,NA",
     b"5,,,,,,,,",
     b"6,2005,,,,,,,,",
@@ -76,6 +88,16 @@ CRASH_RECORDS = [
     b'12,9999,1,2,k,1,p,4,"long\nrecord",x,y',
 ]
 
+OTHER_HEADERS = [
+    b"Id,Month,Year",
+    b'Year,year,"a,\x80"',
+    b"a,Year,a",
+    b"a,Year,",
+    b"a, Year,c",
+    b'a,Year,"c',
+    b"",
+]
+
 DESCRIPTION_LINES = [
     "item_id\tdescription",
     "7\tKettle",
@@ -197,7 +219,13 @@ def awkward_tables():
         "item_desc_lines": [("d/1.csv", n, line) for n, line in enumerate(DESCRIPTION_LINES, 1)]
         + [("d/2.csv", n, line) for n, line in enumerate(["id\ttext", "7\tNew", "1\t"], 1)],
         "crash_csv_records": [("c/1.csv", n, raw) for n, raw in enumerate(CRASH_RECORDS, 1)]
-        + [("c-2.csv", n, raw) for n, raw in enumerate(CRASH_RECORDS[:3], 1)],
+        + [("c-2.csv", n, raw) for n, raw in enumerate(CRASH_RECORDS[:3], 1)]
+        + [
+            (f"layout {number}", n, raw)
+            for number, header in enumerate(OTHER_HEADERS)
+            for n, raw in enumerate([header, b"2001,7,2002", b"NA,2001", b"20,2,2002,4"], 1)
+        ]
+        + [("headless", 2, b"1,2001")],
         "run_log": [*entries, too_long],
         "run_requests": [
             *(("z", n, at(50 * n), *entry) for n, entry in enumerate(requests, 1)),

@@ -30,7 +30,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """Tables with about 40,000 views."""
+    """Tables with about 40,000 views and 1,000 documents."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

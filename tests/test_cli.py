@@ -4,9 +4,11 @@ import json
 
 import pytest
 
-from tests.support import encoded, rows_of, view_json, write_file
+from tests.support import bag, encoded, frame, rows_of, view, view_json, write_file
 from viewguard.catalog import QUERIES
 from viewguard.cli import main
+from viewguard.plans.blocklist.store import Blocklist
+from viewguard.schemas import ARRIVED_VIEW
 from viewguard.streaming.alerting import SurgeAlerter
 
 
@@ -50,3 +52,19 @@ def test_alerts_from_handler_events(spark, run, tmp_path):
     run("alert", tmp_path / "events", tmp_path / "job", "--handler-events")
     outbox = SurgeAlerter(spark, f"{tmp_path}/job").outbox.read()
     assert rows_of(outbox) == [("i", 2, 7, 2, "Rate Alarm", "7 has too many views")]
+
+
+def test_a_finished_count_stream_feeds_the_alerter(spark, run, tmp_path):
+    frame(spark, [view(0), view(1), view(2)], ARRIVED_VIEW).write.json(f"{tmp_path}/views")
+    run("count-views", tmp_path / "views", tmp_path / "counter", "--envelopes", "--finish")
+    run("alert", tmp_path / "counter/envelopes", tmp_path / "job", "--format", "parquet")
+    outbox = SurgeAlerter(spark, f"{tmp_path}/job").outbox.read()
+    assert bag(outbox.select("items_count")) == {(2,): 1, (3,): 1}
+
+
+def test_published_views_feed_the_filter(spark, run, tmp_path):
+    frame(spark, [view(0, "a"), view(0, "b")], ARRIVED_VIEW).write.parquet(f"{tmp_path}/views")
+    Blocklist(spark, f"{tmp_path}/list").put(frame(spark, [("a",)], "suspicious_ip STRING"))
+    run("publish", tmp_path / "views", tmp_path / "feed", "first")
+    run("filter-records", tmp_path / "feed", tmp_path / "job", tmp_path / "list")
+    assert run("report-devices", tmp_path / "job/lines") == ['{"device_type":"other","views":1}']

@@ -63,6 +63,38 @@ def test_daily_detection_resumes_and_never_loads_a_day_twice(spark, tmp_path):
     ]
 
 
+def test_two_runs_that_split_a_day_equal_one_run(spark, tmp_path):
+    early = [view(-5, "steady")] + [view(second, "calms down") for second in (0, 1, 2)]
+    late = [view(500, "calms down"), view(2, "steady")]
+    late += [view(9000 + n / 10, "late burst") for n in range(100)]
+    for rows in (early, early + late):
+        DailyDetector(spark, str(tmp_path)).catch_up(frame(spark, rows, ARRIVED_VIEW))
+    assert sorted(rows_of(DailyDetector(spark, str(tmp_path)).verdicts())) == [
+        ("calms down", 4, at(0), at(500), False, None),
+        ("late burst", 100, at(9000), at(9009), True, date(2025, 3, 8)),
+        ("steady", 2, at(-5), at(2), False, None),
+    ]
+
+
+def test_daily_versions_resume_after_an_unfinished_write(spark, tmp_path):
+    entries = frame(spark, [("a", "old")], TABLES["ip_blocklist"])
+    rows = [(2, at(0), "a", None), (1, at(0), "a", "lost"), (3, at(86_400), "b", "new")]
+    puts = frame(spark, [*rows, (4, at(200_000), None, "no address")], TABLES["blocklist_puts"])
+    stopped = Blocklist(spark, str(tmp_path))
+    assert stopped.publish_days(entries, puts.where("put_id < 3")) == [date(2025, 3, 8)]
+    stopped.stage_replacement(entries.limit(0))
+
+    resumed = Blocklist(spark, str(tmp_path))
+    assert resumed.publish_days(entries, puts) == [date(2025, 3, 9)]
+    assert resumed.publish_days(entries, puts) == []
+    assert set(rows_of(resumed.read_all_versions())) == {
+        (0, None, "a", "old", False),
+        (1, date(2025, 3, 8), "a", None, False),
+        (2, date(2025, 3, 9), "a", None, True),
+        (2, date(2025, 3, 9), "b", "new", True),
+    }
+
+
 def test_puts_are_idempotent_and_agree_with_the_history(spark, awkward_dir):
     entries, puts = load_tables(spark, awkward_dir, "ip_blocklist", "blocklist_puts")
     blocklist = Blocklist.working_copy(entries)

@@ -9,9 +9,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import bag, frame, rows_of, write_file
+from tests.support import bag, frame, rows_of, write_file, write_tables
 from viewguard.plans.loads import queries
-from viewguard.plans.loads.crashes import HEADER, CrashFiles, convert_and_count
+from viewguard.plans.loads.crashes import CrashFiles, convert_and_count, values_by_year
 from viewguard.plans.loads.descriptions import DescriptionTable
 from viewguard.plans.loads.run_log import (
     CUSTOM_ID_RANGE,
@@ -21,6 +21,7 @@ from viewguard.plans.loads.run_log import (
     stamp,
 )
 from viewguard.schemas import RUN_ENTRY
+from viewguard.sources.csv_files import read_records
 from viewguard.sources.database import embedded_database
 from viewguard.sources.tables import load_table
 from viewguard.sources.text_files import read_numbered_lines
@@ -111,20 +112,46 @@ def test_descriptions_come_from_the_given_database_and_query(spark, awkward_dir)
 
 
 def test_crash_files_are_converted_previewed_and_counted(spark, tmp_path, caplog):
-    header = ",".join(HEADER).encode()
+    header = b"Report,Year,Month,Hour,Kind,Injured,Place,Damage,Notes"
     records = [b"0,2004,,,\x80", b"1,NA", b"2,2003,,,,,,,,extra"] + [b"3,2003"] * 11
     write_file(tmp_path / "in/a.csv", b"\n".join([header, *records, b""]))
     files = CrashFiles(spark, f"{tmp_path}/out")
     with caplog.at_level(logging.INFO, "viewguard"):
-        counts, by_year = convert_and_count(files, f"{tmp_path}/in")
+        counts, by_year = convert_and_count(files, read_records(spark, f"{tmp_path}/in"))
 
     assert rows_of(counts) == list(by_year.items()) == [(2003, 11), (2004, 1)]
-    assert re.findall(r"'report': '(\d)'", caplog.text) == list("0133333333")
-    assert files.quarantine.read().first().overlong_record == records[2].decode()
-    [copy] = Path(files.location()).glob("*.csv")
+    assert re.findall(r"crash record: (\d)", caplog.text) == list("0133333333")
+    assert files.quarantine.read().first().text == records[2].decode()
+    [copy] = Path(files.location()).rglob("part-*")
     assert copy.read_bytes().splitlines()[:2] == [header, "0,2004,,,€,,,,".encode()]
 
 
+def test_crash_files_are_loaded_by_their_own_headers(spark, tmp_path):
+    write_file(tmp_path / "in/a.csv", "Id,Month,Year\n1,7,2004\n2,NA,2004\n")
+    write_file(tmp_path / "in/b.csv", "Year,Id\n2004\n2005,3\n")
+    write_file(tmp_path / "in/c.csv", "Id,year\n4,2004\n")
+    files = CrashFiles(spark, f"{tmp_path}/out")
+    assert convert_and_count(files, read_records(spark, f"{tmp_path}/in"))[1] == {2004: 3, 2005: 1}
+    assert sorted(rows_of(values_by_year(files.table.read()).where("crash_year = 2004"))) == [
+        (2004, "Id", 3, 2),
+        (2004, "Month", 2, 1),
+        (2004, "Year", 3, 3),
+    ]
+    assert rows_of(files.refused.read().select("reason")) == [("no Year",)]
+    assert {copy.read_text() for copy in Path(files.location()).rglob("part-*")} == {
+        "Id,Month,Year\n1,7,2004\n2,NA,2004\n",
+        'Year,Id\n"2004",\n2005,3\n',
+    }
+
+
+def test_an_unclosed_quote_costs_no_neighbour_on_either_route(spark, tmp_path):
+    records = [b"Report,Year", b'1,"2003', b"2,2004", b'3,"2005"']
+    archived = [("a.csv", number, record) for number, record in enumerate(records, 1)]
+    data_dir = write_tables(tmp_path, crash_csv_records=archived)
+    assert rows_of(queries.crash_counts_by_year(spark, data_dir)) == [(2004, 1), (2005, 1)]
+    assert rows_of(queries.crash_year_map(spark, data_dir)) == [('{"2004":1,"2005":1}',)]
+
+
 def test_crash_columns_get_the_type_that_fits_all_their_values(spark, awkward_dir):
     typed = queries.crash_records_typed(spark, awkward_dir)
     chosen = typed.where("report IN ('1', '2')").select("report", "injured", "damage")

@@ -1,5 +1,6 @@
 """Each job whose result can be stated in SQL gives exactly that result."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
@@ -46,6 +47,7 @@ def results(request, spark):
             SETTINGS.get(case["tables"], {}),
         )
         for case in cases
+        if case["tables"] != "sample_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 

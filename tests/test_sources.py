@@ -9,9 +9,21 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, encoded, frame, rows_of, session_setting, view_json, write_file
+from tests.awkward import ODD_PAYLOADS
+from tests.support import (
+    at,
+    bag,
+    count_record,
+    encoded,
+    frame,
+    rows_of,
+    session_setting,
+    view_json,
+    write_file,
+)
 from viewguard.functions.clock import from_fractional_seconds, parse_instant
 from viewguard.functions.fields import digits_as_int
+from viewguard.schemas import COUNT_ENVELOPE, FILE_LINE, TABLES
 from viewguard.sources import csv_files
 from viewguard.sources.database import Split, embedded_database
 from viewguard.sources.envelopes import (
@@ -45,6 +57,8 @@ def test_only_iso_instants_are_times(spark):
         "2025-03-08T00:00:01Z": at(1),
         "2025-03-08T02:00:01.25+02:00": at(1.25),
         "2025-03-07T18:30:01-0530": at(1),
+        "2025-03-08T00:05Z": at(300),
+        "2025-03-08T01:05+01:00": at(300),
     }
     expected |= dict.fromkeys(["2025", "2025-03-08T00:00:01", "2025-02-30T00:00:00Z", "now", ""])
     assert evaluate(spark, parse_instant(F.col("value")), expected) == expected
@@ -57,9 +71,17 @@ def test_arrival_times_outside_any_calendar_are_null(spark):
 
 def test_only_strict_json_objects_are_readable(spark):
     lines = ['{"user_ip": "a",}', '{"n": NaN}', '{"n": 01}', '{"user_ip": "a"}]}', '{"a": "\\q"}']
+    lines += [text for text in ODD_PAYLOADS if "}]," in text or "}}" in text]
     assert not parse_views(frame(spark, zip(lines), "line STRING")).where("readable").count()
 
 
+def test_a_bad_count_leaves_the_item_alone_and_a_bad_object_gives_nothing(spark):
+    counts = ['{"a":1,"a":2}', "9" * 1200, '"5"', "5.0", '5}],"x":[{"y":1']
+    records = [count_record(f'{{"item_id":7,"items_count":{count}}}') for count in counts]
+    decoded = decode_count_records(frame(spark, [("i", "a", records)], COUNT_ENVELOPE))
+    assert bag(decoded.select("item_id", "items_count")) == {(7, None): 4, (None, None): 1}
+
+
 def test_of_a_repeated_key_the_last_counts(spark):
     lines = [('{"user_ip": "a", "item_id": 1, "user_ip": "b", "item_id": null}',)]
     views = parse_views(frame(spark, lines, "line STRING"))
@@ -110,12 +132,18 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_restored_files_keep_their_names_and_repeat_the_header(spark):
     names = ["a/b c+d%41=é@1.csv", "_hidden", "*"]
     archived = [(name, n, f"line {n}") for name in names for n in range(1, 8)]
-    records = frame(spark, archived, "file_path STRING, line_no BIGINT, line STRING")
-    folder = restore_files(records, header="line 1", records_per_part=3)
+    records = frame(spark, archived, FILE_LINE).where("line_no > 1").select("*", F.lit("line 1"))
+    folder = restore_files(records, records_per_part=3)
     expected = {(name, line): 3 if n == 1 else 1 for name, n, line in archived}
     assert bag(read_lines(spark, folder).select(original_name("file_path"), "line")) == expected
 
 
+def test_restored_lines_keep_their_numbers_across_parts_and_gaps(spark):
+    archived = [("a.csv", n, f"line {n}") for n in (2, 3, 10, 50_000, 50_001, 50_008, 150_001)]
+    lines = read_numbered_lines(spark, restore_files(frame(spark, archived, FILE_LINE)))
+    assert sorted(rows_of(lines.where("line != ''"))) == archived
+
+
 def test_csv_fields_survive_reading_and_rewriting(spark, tmp_path):
     rng = random.Random(7)
     pieces = ["a", "NA", " ", "\t", ",", '"', "\\", "\n", "\r\n", "\r", "€", "é", "#", "x" * 300]
@@ -136,22 +164,23 @@ def test_csv_fields_survive_reading_and_rewriting(spark, tmp_path):
         tuple(field or None for field in [*record, ""][:3]) for record in records if len(record) < 4
     )
 
-    from_table = csv_files.parse_windows_1252(frame(spark, zip(raw), "raw BINARY"), "raw", columns)
-    from_file = csv_files.read_windows_1252(spark, f"{tmp_path}/in", columns)
-    for found in (from_table, from_file):
-        accepted = found.where("overlong_record IS NULL").select(columns)
-        assert bag(accepted) == expected
-    csv_files.write_utf8(accepted, f"{tmp_path}/out")
-    assert bag(csv_files.read_utf8(spark, f"{tmp_path}/out", columns)) == expected
+    numbered = [("big.csv", n, record) for n, record in enumerate([b"A,B,C", *raw], 1)]
+    from_table = csv_files.archived_records(frame(spark, numbered, TABLES["crash_csv_records"]))
+    for found in (from_table, csv_files.read_records(spark, f"{tmp_path}/in")):
+        accepted = csv_files.with_fields(found).where("fields IS NOT NULL")
+        assert Counter(tuple(fields) for (fields,) in rows_of(accepted.select("fields"))) == expected
+    copy = restore_files(accepted.select(found.columns))
+    assert bag(csv_files.read_utf8(spark, copy, columns)) == expected
 
 
 def test_csv_files_may_end_their_records_with_crlf(spark, tmp_path):
-    write_file(tmp_path / "a.csv", b'A,B\r\n1,"x"\r\n\r\n2,\x81\r\n3,4,5\r\n')
-    found = csv_files.read_windows_1252(spark, str(tmp_path), ["a", "b"])
-    assert rows_of(found.select("a", "b", "overlong_record")) == [
-        ("1", "x", None),
-        ("2", "�", None),
-        ("3", "4", "3,4,5"),
+    write_file(tmp_path / "a.csv", b'A,B\r\n1,"x"\r\n\r\n2,\x81\r\n6"\r\n3,4,5')
+    found = csv_files.with_fields(csv_files.read_records(spark, str(tmp_path)))
+    assert rows_of(found.where("text IS NOT NULL").select("header", "text", "fields")) == [
+        ("A,B", '1,"x"', ["1", "x"]),
+        ("A,B", "2,�", ["2", "�"]),
+        ("A,B", '"6""",', ['6"', None]),
+        ("A,B", "3,4,5", None),
     ]
 
 

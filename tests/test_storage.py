@@ -1,5 +1,6 @@
 """Stored tables stay whole through failures, retries and concurrent readers."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,10 +8,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import bag, write_file
+from tests.support import bag, rows_of, write_file
 from viewguard.storage.folders import Folder
 from viewguard.storage.scratch import materialize, scratch_path, temporary_scratch
-from viewguard.storage.tables import AppendLog, SnapshotTable, stored_versions
+from viewguard.storage.tables import AppendLog, BucketedLog, KeyedTable, SnapshotTable
 
 
 def failing_halfway(spark):
@@ -34,7 +35,7 @@ def test_snapshot_skips_numbered_work_that_it_has_passed(spark, tmp_path):
     assert table.replace(spark.range(1), version=5)
     assert not table.replace(spark.range(2), version=5)
     assert not table.replace(spark.range(3), version=4)
-    assert (table.version(), table.read().count()) == (5, 1)
+    assert (table.versions.latest(), table.read().count()) == (5, 1)
 
 
 def test_failed_writes_leave_no_trace(spark, tmp_path):
@@ -64,13 +65,49 @@ def test_log_keeps_to_its_declared_types(spark, tmp_path):
         log.append(1, spark.range(1).selectExpr("'text' AS id"))
 
 
-def test_snapshot_writer_prunes_only_its_own_old_versions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("viewguard.storage.tables.KEPT_VERSIONS", 2)
+@pytest.mark.parametrize(
+    ("retention", "kept"),
+    [(timedelta(0), [0, 3]), (timedelta(hours=1), [0, 1, 2, 3]), (None, [0, 1, 2, 3])],
+)
+def test_a_writer_removes_only_its_own_versions_and_only_by_age(spark, tmp_path, retention, kept):
     SnapshotTable(spark, str(tmp_path), "id BIGINT").replace(spark.range(1))
-    table = SnapshotTable(spark, str(tmp_path), "id BIGINT")
+    table = SnapshotTable(spark, str(tmp_path), "id BIGINT", retention=retention)
     for _ in range(3):
         table.replace(table.read())
-    assert stored_versions(table.folder) == [0, 2, 3]
+    assert table.versions.numbers() == kept
+    assert len(list((tmp_path / "data").glob("v*"))) == len(kept)
+
+
+def test_a_version_counts_only_once_its_marker_is_written(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "take_in")
+    writer, reader = (KeyedTable(spark, str(tmp_path), "id BIGINT", "id") for _ in range(2))
+    writer.upsert(spark.range(3))
+    abandoned, publish = (writer.stage_replacement(spark.range(size)) for size in (0, 5))
+    assert reader.read().count() == 3
+    publish()
+    assert (reader.read().count(), reader.read_at(0).count()) == (5, 3)
+    with pytest.raises(FileExistsError):
+        abandoned()
+
+
+def test_keyed_table_folds_small_layers_and_leaves_the_large_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, turn INT", "id", retention=timedelta(0))
+    expected = {}
+    for turn, (first, end) in enumerate([(0, 1000), (0, 4), (2, 6), (998, 1002), (0, 0), (3, 5)]):
+        table.upsert(spark.range(first, end).withColumn("turn", F.lit(turn)), version=turn)
+        expected |= dict.fromkeys(range(first, end), turn)
+    table.upsert(spark.range(9).withColumn("turn", F.lit(-1)), version=5)
+    assert sorted(rows_of(table.read())) == sorted(expected.items())
+    assert table.versions.numbers() == [0, 3, 5]
+
+
+def test_bucketed_log_opens_only_the_files_of_the_buckets_asked_for(spark, tmp_path):
+    log = BucketedLog(spark, str(tmp_path), "id BIGINT")
+    rows = spark.range(30).withColumn("bucket", F.col("id") % 3 - 1)
+    assert sorted(log.append(0, rows)) == sorted(log.append(0, rows.limit(1))) == [-1, 0, 1]
+    assert log.append(1, rows.where("bucket = 1")) == [1]
+    assert (log.read([1, 7]).count(), len(log.read([1, 7]).inputFiles())) == (20, 2)
+    assert log.read([]).count() == 0
 
 
 def test_empty_load_leaves_no_file(spark, tmp_path):

@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -30,6 +31,7 @@ from viewguard.storage.tables import AppendLog
 from viewguard.streaming import sql
 from viewguard.streaming.addresses import BurstReporter, LiveDetector
 from viewguard.streaming.alerting import CooldownAlerter, SurgeAlerter, ViewAlerter
+from viewguard.streaming.chains import count_then_alert, publish_then_filter
 from viewguard.streaming.counting import (
     ArrivalCounter,
     EventTimeCounter,
@@ -42,8 +44,6 @@ from viewguard.streaming.loading import ArrivalLoader, watch_requests
 from viewguard.streaming.records import RecordDeduplicator
 from viewguard.streaming.reporting import DeviceTotals
 
-END_OF_FEED = (None, None, None, None, None, at(LAST_SECOND - at(0).timestamp()))
-
 # Per job: its input table, the output that holds its result, and that result in SQL.
 JOBS = {
     ArrivalCounter: ("item_views", "counts", sql.STREAM_ITEM_VIEW_COUNTS),
@@ -52,11 +52,12 @@ JOBS = {
     TrendingItems: ("item_views", "rankings", sql.STREAM_TRENDING_ITEMS),
     CooldownAlerter: ("item_views", "waits", sql.STREAM_ALERT_COOLDOWN),
     BurstReporter: ("item_views", "bursts", sql.STREAM_IP_BURSTS),
-    LiveDetector: ("item_views", None, sql.STREAM_DETECT_AND_BLOCK),
+    LiveDetector: ("item_views", "report", sql.STREAM_DETECT_AND_BLOCK),
     LiveBlocklistFilter: ("item_views", "forwarded", sql.STREAM_LIVE_BLOCKLIST_FILTER),
     DeviceTotals: ("item_views", "report", sql.STREAM_DEVICE_TYPE_TOTALS),
     EnvelopeFilter: ("view_batches", "forwarded", sql.STREAM_FILTER_BLOCKED_VIEWS),
     RecordDeduplicator: ("view_batches", "records", sql.STREAM_DEDUPE_RECORDS),
+    ViewAlerter: ("view_batches", "alerts", sql.STREAM_VIEWS_TO_ALERTS),
     SurgeAlerter: ("count_batches", "outbox", sql.STREAM_SURGE_ALERTS),
 }
 NEED_ORDER = list(JOBS)[:7]
@@ -70,6 +71,7 @@ def open_job(spark, awkward_dir, tmp_path):
         TrendingItems: [table("ip_blocklist")],
         DeviceTotals: [table("ip_blocklist")],
         EnvelopeFilter: [table("ip_blocklist")],
+        ViewAlerter: [table("ip_blocklist")],
         LiveBlocklistFilter: [table("ip_blocklist"), table("blocklist_puts")],
         LiveDetector: [Blocklist(spark, f"{tmp_path}/blocklist")],
     }
@@ -83,7 +85,13 @@ def views_feed(spark, tmp_path):
 
 def assert_final_result(job, data_dir):
     _, output, statement = JOBS[type(job)]
-    assert_matches_sql(getattr(job, output).read() if output else job.report(), data_dir, statement)
+    result = getattr(job, output)
+    assert_matches_sql(result() if callable(result) else result.read(), data_dir, statement)
+
+
+def crash_after(folder, source, name, take_in=Folder.take_in):
+    take_in(folder, source, name)
+    raise OSError("power cut")
 
 
 @pytest.mark.parametrize("kind", JOBS)
@@ -92,15 +100,13 @@ def test_cut_within_ties_and_crashed_halfway(spark, awkward_dir, tmp_path, open_
     rows = awkward_tables()[table]
     cut = len(rows) * 3 // 4
     if table == "item_views":
-        rows = sorted(rows, key=lambda row: row[-1]) + [END_OF_FEED]
+        rows = sorted(rows, key=lambda row: row[-1])
         cut = [row[-1] for row in rows].index(at(120)) + 3
         assert rows[cut - 1][-1] == rows[cut][-1]
+    elif table == "view_batches":
+        rows, cut = sorted(rows, key=lambda row: row[0]), 5
     feed = Feed(spark, tmp_path / "feed", TABLES[table])
 
-    def crash_after(folder, source, name, take_in=Folder.take_in):
-        take_in(folder, source, name)
-        raise OSError("power cut")
-
     feed.send(rows[:cut])
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Folder, "take_in", crash_after)
@@ -108,13 +114,15 @@ def test_cut_within_ties_and_crashed_halfway(spark, awkward_dir, tmp_path, open_
     open_job(kind).catch_up(feed.stream)
     feed.send(rows[cut:])
     open_job(kind).catch_up(feed.stream)
+    for _ in range(2):
+        open_job(kind).finish()
     assert_final_result(open_job(kind), awkward_dir)
 
 
 @pytest.mark.parametrize("kind", NEED_ORDER)
 def test_disorder_within_the_allowance_changes_nothing(awkward_dir, views_feed, open_job, kind):
     rng = random.Random(8)
-    deliveries = [[], [], [], [END_OF_FEED]]
+    deliveries = [[], [], [], []]
     for row in awkward_tables()["item_views"]:
         delivered = (row[-1] - at(0)).total_seconds() + rng.uniform(0, 45)
         deliveries[sum(delivered > limit for limit in (70, 110, 150))].append(row)
@@ -122,12 +130,14 @@ def test_disorder_within_the_allowance_changes_nothing(awkward_dir, views_feed,
     for delivery in deliveries:
         views_feed.send(delivery)
         job.catch_up(views_feed.stream)
+    job.finish()
     assert_final_result(job, awkward_dir)
 
 
 def test_a_finished_step_is_not_applied_again(spark, open_job):
     batch = frame(spark, [view(0), view(1)], ARRIVED_VIEW)
-    for batch_id, rows in [(0, batch), (0, batch), (1, frame(spark, [END_OF_FEED], ARRIVED_VIEW))]:
+    later = frame(spark, [view(2, item=None)], ARRIVED_VIEW)
+    for batch_id, rows in [(0, batch), (0, batch), (1, later)]:
         open_job(ArrivalCounter).process(rows, batch_id)
     assert sorted(rows_of(open_job(ArrivalCounter).counts.read())) == [(7, at(0), 1), (7, at(1), 2)]
     with pytest.raises(RuntimeError, match="older than the job's memory"):
@@ -150,7 +160,7 @@ def test_counter_orders_its_loads_forgets_and_sets_strays_aside(spark, views_fee
     job.catch_up(views_feed.stream)
     assert rows_of(job.out_of_order.read()) == [("7", at(121))]
     assert job.recall()[1]["instants"].count() == 1
-    assert len(Folder(spark, f"{job.path}/memory").names()) == 1
+    assert len(Folder(spark, f"{job.path}/memory/data").names()) == 1
 
 
 def test_a_clock_that_runs_ahead_makes_nobody_late(views_feed, open_job):
@@ -195,6 +205,20 @@ def test_live_detector_blocks_while_the_stream_runs(spark, tmp_path, views_feed,
     assert sorted(rows_of(job.forwarded.read())) == [view(0, "a"), view(1, "a"), view(2, "b")]
 
 
+def test_a_small_batch_writes_only_its_own_addresses(spark, tmp_path, open_job):
+    job = open_job(LiveDetector)
+    crowd = frame(spark, [view(0)], ARRIVED_VIEW).withColumn(
+        "user_ip", F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>"))
+    )
+    job.process(crowd.union(frame(spark, [view(1, None)], ARRIVED_VIEW)), 0)
+    files = set(tmp_path.rglob("*.parquet"))
+    few = [view(9, str(number)) for number in range(1, 11)] + [view(10, None)]
+    job.process(frame(spark, few, ARRIVED_VIEW), 1)
+    written = set((tmp_path / "job/totals").rglob("*.parquet")) - files
+    assert spark.read.parquet(*map(str, written)).count() == 10
+    assert bag(job.totals.read().select("views")) == {(1,): 99_990, (2,): 10}
+
+
 def test_running_filter_sees_new_entries_and_writes_no_empty_file(spark, tmp_path):
     blocklist = Blocklist(spark, f"{tmp_path}/blocklist")
     feed = Feed(spark, tmp_path / "feed", VIEW_ENVELOPE)
@@ -256,6 +280,49 @@ def test_view_alerter_knows_redeliveries_after_a_restart(spark, tmp_path):
     ]
 
 
+def test_view_alerter_counts_delayed_records_and_no_arrival_time_closes_it(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", VIEW_ENVELOPE)
+    job = ViewAlerter(spark, f"{tmp_path}/job", Blocklist(spark, f"{tmp_path}/blocklist").read)
+    end_of_calendar = LAST_SECOND - at(0).timestamp()
+    for batch_id, arrivals in enumerate([(0, 10, 500, end_of_calendar), (9, 440), (-1,)]):
+        feed.send([(batch_id, [view_record(encoded(view_json(0)), str(n), n) for n in arrivals])])
+        job.catch_up(feed.stream)
+    columns = ["sequence_number", "items_count"]
+    sent = sorted(rows_of(job.outbox.read().select(columns)))
+    assert sent == [("0", 2), ("10", 2), ("500", 2), ("9", 2)]
+    assert dict(rows_of(job.alerts().select(columns))) == {"0": 2, "9": 3, "10": 4, "500": 2}
+
+
+def test_the_deduplicator_keeps_no_payload_in_its_state(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", VIEW_ENVELOPE)
+    feed.send([(1, [view_record(data) for data in ("payload", "payload", "", None)])])
+    job = RecordDeduplicator(spark, f"{tmp_path}/job")
+    job.catch_up(feed.stream)
+    assert bag(job.records.read().select("data")) == {("payload",): 1, ("",): 1, (None,): 1}
+    for operator in (0, 1):
+        state = spark.read.load(f"{job.path}/checkpoint", "statestore", operatorId=operator)
+        assert len(stored := state.collect()) >= 3 and "payload" not in repr(stored)
+
+
+def test_the_filter_consumes_the_published_feed_once_despite_a_crash(spark, tmp_path):
+    views = frame(spark, [view(0.5, ip) for ip in ("a", "a", "bad", None, "")], ARRIVED_VIEW)
+    blocklist = partial(frame, spark, [("bad", None), ("none", None)], TABLES["ip_blocklist"])
+    for _ in range(2):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+            patch.setattr(Folder, "take_in", crash_after)
+            publish_then_filter(views, "views", blocklist, str(tmp_path))
+    job = publish_then_filter(views, "views", blocklist, str(tmp_path))
+    assert bag(job.lines.read().selectExpr("parse_json(line):user_ip::string")) == {("a",): 2, ("",): 1}
+    assert job.quarantine.read().count() == 1
+
+
+def test_the_alerter_consumes_the_stored_counts_once_however_often_it_runs(spark, tmp_path):
+    views = frame(spark, [view(second) for second in (0, 60, 60, 200, 201)], ARRIVED_VIEW)
+    for _ in range(2):
+        outbox = count_then_alert(views, str(tmp_path)).outbox.read()
+        assert bag(outbox.select("item_id", "items_count")) == {(7, 3): 2, (7, 2): 1}
+
+
 def test_sender_skips_failures_and_delivers_each_alert_once(spark, tmp_path):
     outbox = AppendLog(spark, f"{tmp_path}/outbox", "subject STRING, message STRING")
     outbox.append(0, frame(spark, [("Alarm", "refused"), ("Alarm", "fine")], outbox.schema))

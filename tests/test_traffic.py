@@ -45,7 +45,7 @@ def test_stopped_purge_loses_nothing_and_a_rerun_finishes(spark, tmp_path, archi
         raise KeyboardInterrupt
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Folder, "take_in", stop)
+        patch.setattr(Folder, "write_text", stop)
         purge_listed(archive, blocklist)
     reopened = HourlyArchive(spark, str(tmp_path))
     assert reopened.read().count() == len(KEPT + BLOCKED)

@@ -20,16 +20,22 @@ from viewguard.plans.loads.crashes import CrashFiles, convert_and_count
 from viewguard.plans.loads.descriptions import DescriptionTable
 from viewguard.plans.loads.run_log import RunLog
 from viewguard.plans.traffic.archive import HourlyArchive, ViewCompactor, purge_listed
+from viewguard.plans.traffic.publishing import RECORD_SCHEMA, publish_views
 from viewguard.plans.traffic.reports import device_report
 from viewguard.schemas import ARRIVED_VIEW, COUNT_ENVELOPE, VIEW_ENVELOPE
 from viewguard.session import build_session
+from viewguard.sources.csv_files import read_records
 from viewguard.sources.envelopes import parse_count_events, parse_view_events
-from viewguard.streaming.alerting import SurgeAlerter
-from viewguard.streaming.counting import ArrivalCounter
-from viewguard.streaming.filtering import EnvelopeFilter, run_abuse_path
+from viewguard.storage.tables import AppendLog
+from viewguard.streaming import chains
+from viewguard.streaming.alerting import SurgeAlerter, ViewAlerter
+from viewguard.streaming.counting import ArrivalCounter, CountPublisher
+from viewguard.streaming.filtering import EnvelopeFilter, RecordFilter, run_abuse_path
 from viewguard.streaming.job import StreamJob
 from viewguard.streaming.loading import ArrivalLoader, watch_requests
 
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 
 _OPTIONS = {
@@ -41,12 +47,15 @@ _OPTIONS = {
     "target": {"help": "folder for the job's outputs and state"},
     "blocklist": {"help": "folder of the stored blocklist"},
     "run_log": {"help": "folder of the run log"},
+    "publication": {"help": "name of this publication; repeating it adds nothing"},
     "--output": {"help": "new folder for the result as Parquet; without it, rows are shown"},
     "--max-rate": {"type": float, "default": MAX_RATE, "help": "views per second still allowed"},
     "--threshold": {"type": int, "default": ALERT_THRESHOLD, "help": "highest quiet count"},
     "--max-disorder": {"type": int, "default": 0, "help": "seconds that arrivals may run behind"},
     "--format": {"default": "json", "help": "format of the arriving files"},
     "--handler-events": {"action": "store_true", "help": "the files hold raw handler events"},
+    "--envelopes": {"action": "store_true", "help": "write the Parquet envelopes that alert reads"},
+    "--finish": {"action": "store_true", "help": "the feed has ended: count its last views too"},
     "--every": {"help": "keep running at this interval, e.g. '10 seconds'; else catch up and stop"},
 }
 
@@ -68,8 +77,8 @@ def detect(spark: SparkSession, args: Arguments) -> None:
 
 
 def detect_daily(spark: SparkSession, args: Arguments) -> None:
-    """Merge the new days of a Parquet table of views into stored totals per address."""
-    views = spark.read.schema(ARRIVED_VIEW).parquet(args.source)
+    """Merge the new or grown days of a Parquet table of views into stored totals per address."""
+    views = _stored_views(spark, args)
     days = DailyDetector(spark, args.target, args.max_rate).catch_up(views)
     print(json.dumps([day.isoformat() for day in days]))
 
@@ -92,8 +101,12 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def purge(spark: SparkSession, args: Arguments) -> None:
-    """Take the views of listed addresses out of an hourly archive."""
-    _print(purge_listed(HourlyArchive(spark, args.target), _stored_blocklist(spark, args).read()))
+    """Take the views of listed addresses out of an hourly archive, and name the replaced folders."""
+    archive = HourlyArchive(spark, args.target)
+    _print(purge_listed(archive, _stored_blocklist(spark, args).read()))
+    if replaced := archive.superseded():
+        log.warning("purged views stay on disk until you erase the %d replaced folders", len(replaced))
+        print(json.dumps({"replaced_folders": replaced}))
 
 
 def load_descriptions(spark: SparkSession, args: Arguments) -> None:
@@ -102,11 +115,31 @@ def load_descriptions(spark: SparkSession, args: Arguments) -> None:
 
 
 def count_crashes(spark: SparkSession, args: Arguments) -> None:
-    """Convert windows-1252 crash files to UTF-8 and count their records per year."""
-    _, by_year = convert_and_count(CrashFiles(spark, args.target), args.source)
+    """Convert windows-1252 crash files to UTF-8 and count their records by the column Year."""
+    files = CrashFiles(spark, args.target)
+    _, by_year = convert_and_count(files, read_records(spark, args.source))
+    for file_path, reason in files.refused.read().toLocalIterator():
+        log.warning("refused %s: %s", file_path, reason)
     print(json.dumps(by_year))
 
 
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Add a Parquet table of views to a feed of keyed records."""
+    publish_views(_stored_views(spark, args), args.target, args.publication)
+
+
+def filter_records(spark: SparkSession, args: Arguments) -> None:
+    """Stream a feed of keyed records through the blocklist into JSON-lines files."""
+    job = RecordFilter(spark, args.target, _stored_blocklist(spark, args).read)
+    _serve(job, AppendLog(spark, args.source, RECORD_SCHEMA).read_stream(), args)
+
+
+def publish_then_filter(spark: SparkSession, args: Arguments) -> None:
+    """Publish a Parquet table of views, and run the filter on that feed."""
+    blocklist = _stored_blocklist(spark, args).read
+    chains.publish_then_filter(_stored_views(spark, args), args.publication, blocklist, args.target)
+
+
 def filter_views(spark: SparkSession, args: Arguments) -> None:
     """Stream view envelopes through the blocklist into JSON-lines files."""
     job = EnvelopeFilter(spark, args.target, _stored_blocklist(spark, args).read)
@@ -115,8 +148,22 @@ def filter_views(spark: SparkSession, args: Arguments) -> None:
 
 def count_views(spark: SparkSession, args: Arguments) -> None:
     """Stream views into their items' trailing counts."""
-    job = ArrivalCounter(spark, args.target, args.max_disorder)
+    counter = CountPublisher if args.envelopes else ArrivalCounter
+    job = counter(spark, args.target, args.max_disorder)
     _serve(job, _watch(spark, args, ARRIVED_VIEW), args)
+    if args.finish:
+        job.finish()
+
+
+def count_then_alert(spark: SparkSession, args: Arguments) -> None:
+    """Count a finite feed of views into a stored count stream, and raise that stream's alerts."""
+    chains.count_then_alert(_watch(spark, args, ARRIVED_VIEW), args.target, args.threshold)
+
+
+def alert_views(spark: SparkSession, args: Arguments) -> None:
+    """Stream view envelopes through the blocklist and the trailing count into an outbox."""
+    job = ViewAlerter(spark, args.target, _stored_blocklist(spark, args).read, args.threshold)
+    _serve(job, _view_envelopes(spark, args), args)
 
 
 def alert(spark: SparkSession, args: Arguments) -> None:
@@ -144,7 +191,12 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
     load_descriptions: ("source", "target"),
     count_crashes: ("source", "target"),
     filter_views: (*_ENVELOPES, "blocklist", "--every"),
-    count_views: (*_STREAM, "--max-disorder", "--every"),
+    publish: ("source", "target", "publication"),
+    filter_records: ("source", "target", "blocklist", "--every"),
+    publish_then_filter: ("source", "target", "blocklist", "publication"),
+    count_views: (*_STREAM, "--max-disorder", "--envelopes", "--finish", "--every"),
+    count_then_alert: (*_STREAM, "--threshold"),
+    alert_views: (*_ENVELOPES, "blocklist", "--threshold", "--every"),
     alert: (*_ENVELOPES, "--threshold", "--every"),
     load_requests: (*_STREAM, "run_log", "--every"),
 }
@@ -181,6 +233,10 @@ def _stored_blocklist(spark: SparkSession, args: Arguments) -> Blocklist:
     return blocklist
 
 
+def _stored_views(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(ARRIVED_VIEW).parquet(args.source)
+
+
 def _watch(spark: SparkSession, args: Arguments, schema: str) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return reader.load(args.source, args.format)

@@ -18,6 +18,16 @@ def blocklist_apply_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocklist.read()
 
 
+def blocklist_publish_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocklist's daily versions, as a new reader finds them after an abandoned reset."""
+    entries, puts = load_tables(spark, data_dir, "ip_blocklist", "blocklist_puts")
+    path = scratch_path(spark, "blocklist-versions")
+    blocklist = Blocklist(spark, path, retention=None)
+    blocklist.publish_days(entries, puts)
+    blocklist.stage_replacement(entries.limit(0))
+    return Blocklist(spark, path).read_all_versions()
+
+
 def blocklist_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address in the traffic with its blocklist entry, if it has one."""
     return filters.look_up(*load_tables(spark, data_dir, "item_views", "ip_blocklist"))

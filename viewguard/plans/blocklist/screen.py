@@ -22,8 +22,8 @@ class BlocklistScreen:
 
     def screen(self, views: DataFrame) -> DataFrame:
         """Per address its ``views`` and ``maybe_blocked``, which is true for every listed one."""
-        if self.table.version() is None:
-            raise FileNotFoundError(f"no summary has been stored at {self.table.folder.path}")
+        if self.table.versions.latest() is None:
+            raise FileNotFoundError(f"no summary has been stored at {self.table.versions.path}")
         addresses = views.where(present("user_ip")).groupBy("user_ip")
         traffic = addresses.agg(F.count("*").alias("views"))
         return probe_filter(traffic, "user_ip", self.table.read(), "maybe_blocked")

@@ -102,3 +102,21 @@ ASOF JOIN (
     SELECT device_id, arrived_at, min(user_ip) AS user_ip FROM views WHERE listed GROUP BY ALL
 ) b ON b.device_id = e.device_id AND b.arrived_at < e.first_evasion_at
 """
+
+BLOCKLIST_PUBLISH_VERSIONS = f"""
+WITH writes AS (
+    SELECT *, 0 AS version_no FROM ip_blocklist
+    UNION ALL BY NAME
+    SELECT *, {utc_day("put_at")} AS put_day,
+           CAST(dense_rank() OVER (ORDER BY put_day) AS INTEGER) AS version_no
+    FROM blocklist_puts
+    WHERE suspicious_ip IS NOT NULL
+),
+versions AS (SELECT DISTINCT version_no, put_day FROM writes)
+SELECT versions.version_no, versions.put_day, suspicious_ip, name,
+       versions.version_no = (SELECT max(version_no) FROM versions) AS is_current
+FROM versions JOIN writes ON writes.version_no <= versions.version_no
+QUALIFY row_number() OVER (
+    PARTITION BY versions.version_no, suspicious_ip ORDER BY put_at DESC NULLS LAST, put_id DESC
+) = 1
+"""

@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewguard.operators.upsert import last_per_key, upsert
+from viewguard.functions.clock import on_utc_day, utc_day
+from viewguard.functions.predicates import present
+from viewguard.operators.upsert import last_per_key
 from viewguard.storage.scratch import scratch_path
-from viewguard.storage.tables import SnapshotTable
+from viewguard.storage.tables import RETENTION, KeyedTable, empty_table
 
 # Gives the entries as they are stored at the moment of the call, as ``Blocklist.read`` does.
 BlocklistReader = Callable[[], DataFrame]
 
 
 class Blocklist:
-    """A blocklist at a path. Entries never expire, and readers never see half of an update."""
+    """A blocklist at a path. Entries never expire, and readers never see half of an update.
+
+    Each update is a numbered version. A replaced one stays for ``retention``; None keeps all.
+    """
 
     SCHEMA = "suspicious_ip STRING, name STRING, last_put_id BIGINT"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = SnapshotTable(spark, path, self.SCHEMA)
+    def __init__(
+        self, spark: SparkSession, path: str, retention: timedelta | None = RETENTION
+    ) -> None:
+        self._table = KeyedTable(spark, path, self.SCHEMA, "suspicious_ip", retention)
 
     @classmethod
     def working_copy(cls, entries: DataFrame) -> Blocklist:
@@ -32,18 +41,59 @@ class Blocklist:
 
     def exists(self) -> bool:
         """Whether a list, even an empty one, has been stored at the path."""
-        return self._table.version() is not None
+        return self._table.versions.latest() is not None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current entries, none before the first put; or those of a kept ``version``."""
+        return self._table.read() if version is None else self._table.read_at(version)
 
-    def read(self) -> DataFrame:
-        """The current entries; none before the first put."""
-        return self._table.read()
+    def read_all_versions(self) -> DataFrame:
+        """The entries of every kept version, with its number, its day and whether it is current."""
+        days = self._put_days()
+        versions = (
+            self.read(version).select(
+                F.lit(version), F.lit(day), "suspicious_ip", "name", F.lit(version == max(days))
+            )
+            for version, day in days.items()
+        )
+        schema = "version_no INT, put_day DATE, suspicious_ip STRING, name STRING, is_current BOOLEAN"
+        return reduce(DataFrame.union, versions, empty_table(self._table.spark, schema))
 
     def put(self, entries: DataFrame) -> None:
         """Add or replace entries, given once per ``suspicious_ip``. Null addresses are ignored."""
-        keyed = entries.where(F.col("suspicious_ip").isNotNull())
-        self._table.replace(upsert(self.read(), keyed, "suspicious_ip"))
+        self._table.upsert(entries.where(present("suspicious_ip")))
 
     def apply_puts(self, puts: DataFrame) -> None:
         """Apply a log of writes in the order of ``put_at``, then ``put_id``."""
-        winners = last_per_key(puts, ["suspicious_ip"], ["put_at", "put_id"])
-        self.put(winners.select("suspicious_ip", "name", F.col("put_id").alias("last_put_id")))
+        self._table.upsert(_last_puts(puts))
+
+    def publish_days(self, first_entries: DataFrame, puts: DataFrame) -> list[date]:
+        """Start a missing list with ``first_entries``, then add a version per UTC day of ``puts``.
+
+        Days up to the last published one are skipped, so pass only days that are over. Returns the
+        days that this call published.
+        """
+        if not self.exists():
+            self.put(first_entries)
+        last = max(filter(None, self._put_days().values()), default=None)
+        found = puts.where(present("suspicious_ip")).select(utc_day("put_at")).distinct().collect()
+        days = sorted(day for (day,) in found if last is None or day > last)
+        for day in days:
+            of_day = puts.where(on_utc_day("put_at", day))
+            self._table.upsert(_last_puts(of_day), put_day=day.isoformat())
+        return days
+
+    def stage_replacement(self, entries: DataFrame) -> Callable[[], None]:
+        """Store a whole new list. It takes effect only if the returned function is called."""
+        return self._table.stage_replacement(entries.where(present("suspicious_ip")))
+
+    def _put_days(self) -> dict[int, date | None]:
+        versions = self._table.versions
+        noted = {version: versions.notes(version).get("put_day") for version in versions.numbers()}
+        return {version: day and date.fromisoformat(day) for version, day in noted.items()}
+
+
+def _last_puts(puts: DataFrame) -> DataFrame:
+    keyed = puts.where(present("suspicious_ip"))
+    winners = last_per_key(keyed, ["suspicious_ip"], ["put_at", "put_id"])
+    return winners.select("suspicious_ip", "name", F.col("put_id").alias("last_put_id"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 import posixpath
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from viewguard.functions.clock import utc_day
+from viewguard.functions.clock import on_utc_day, utc_day
 from viewguard.plans.blocklist.store import Blocklist
 from viewguard.plans.detection.rate_rule import (
     MAX_RATE,
@@ -25,6 +25,8 @@ from viewguard.storage.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
+_VERSIONS_PER_DAY = 100_000
+
 
 @dataclass(frozen=True)
 class DetectionRun:
@@ -61,8 +63,9 @@ def detect_and_block(
 class DailyDetector:
     """The rate rule over all history, kept up by merging one UTC arrival day into stored totals.
 
-    The table's version is the number of the last day loaded, so a day is merged entirely or not at
-    all, and never twice. Load a day only when it is over.
+    A day is merged entirely or not at all. The last one may still be growing: if it has more views
+    than when it was loaded, it is merged anew into the totals of the day before. The input must
+    therefore hold all views of each day that it has any of.
     """
 
     SCHEMA = """
@@ -71,36 +74,29 @@ class DailyDetector:
     """
 
     def __init__(self, spark: SparkSession, path: str, max_rate: float = MAX_RATE) -> None:
-        self._totals = SnapshotTable(spark, path, self.SCHEMA)
+        self._totals = SnapshotTable(spark, path, self.SCHEMA, retention=None)
         self._max_rate = max_rate
 
     def last_day(self) -> date | None:
         """The last day that was loaded."""
-        version = self._totals.version()
-        return None if version is None else date.fromordinal(version)
+        version = self._totals.versions.latest()
+        return None if version is None else date.fromordinal(version // _VERSIONS_PER_DAY)
 
     def load_day(self, views: DataFrame, day: date) -> bool:
-        """Merge the views that arrived on ``day``; False if that or a later day is in already."""
-        of_day = views.where(_arrived_from(day) & ~_arrived_from(day + timedelta(days=1)))
-        newly_blocked = F.when(too_fast(self._max_rate), F.lit(day))
-        merged = (
-            self._totals.read()
-            .unionByName(totals_per_address(of_day), allowMissingColumns=True)
-            .groupBy("user_ip")
-            .agg(*merged_totals(), F.min("blocked_on").alias("blocked_on"))
-            .withColumn("blocked_on", F.coalesce("blocked_on", newly_blocked))
-        )
-        return self._totals.replace(merged, version=day.toordinal())
+        """Merge the views that arrived on ``day``; False if they or a later day are in already."""
+        return bool(self.catch_up(views.where(on_utc_day("arrived_at", day))))
 
     def catch_up(self, views: DataFrame) -> list[date]:
-        """Load, in order, every day of ``views`` after the last one loaded; return those days."""
-        last_day = self.last_day()
+        """Load, in order, the days of ``views`` that are new or have grown; return those days."""
+        last_day, versions, loaded = self.last_day(), self._totals.versions, {}
         if last_day is not None:
-            views = views.where(_arrived_from(last_day + timedelta(days=1)))
-        days = sorted(day for (day,) in views.select(utc_day("arrived_at")).distinct().collect())
+            views = views.where(F.col("arrived_at") >= datetime.combine(last_day, time.min, UTC))
+            loaded[last_day] = versions.notes(versions.latest())["views"]
+        sizes = dict(views.groupBy(utc_day("arrived_at")).count().collect())
+        days = sorted(day for day, size in sizes.items() if size > loaded.get(day, 0))
         for day in days:
-            self.load_day(views, day)
-            log.info("merged the views of %s", day)
+            self._merge(views.where(on_utc_day("arrived_at", day)), day, sizes[day])
+            log.info("merged the %d views of %s", sizes[day], day)
         return days
 
     def verdicts(self) -> DataFrame:
@@ -114,7 +110,15 @@ class DailyDetector:
             "blocked_on",
         )
 
-
-def _arrived_from(day: date) -> Column:
-    """A comparison on the bare column, which the scan can use to skip files and row groups."""
-    return F.col("arrived_at") >= F.lit(datetime.combine(day, time.min, UTC))
+    def _merge(self, views: DataFrame, day: date, size: int) -> None:
+        first_version = day.toordinal() * _VERSIONS_PER_DAY
+        newly_blocked = F.when(too_fast(self._max_rate), F.lit(day))
+        merged = (
+            self._totals.read(before=first_version)
+            .unionByName(totals_per_address(views), allowMissingColumns=True)
+            .groupBy("user_ip")
+            .agg(*merged_totals(), F.min("blocked_on").alias("blocked_on"))
+            .withColumn("blocked_on", F.coalesce("blocked_on", newly_blocked))
+        )
+        version = max(first_version, self._totals.versions.following())
+        self._totals.replace(merged, version, {"views": size})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewguard.plans.items import alerts, counts, popularity, reach, surges
+from viewguard.plans.items import alerts, counts, popularity, reach, related, surges
 from viewguard.plans.items.alerts import ALERT_THRESHOLD
 from viewguard.sources.tables import load_table, load_tables
 from viewguard.storage.scratch import scratch_path
@@ -73,3 +73,8 @@ def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = SnapshotTable(spark, path, reach.SKETCH_SCHEMA, partition_by=["arrival_day"])
     sketches.replace(reach.daily_sketches(load_table(spark, data_dir, "item_views")))
     return reach.estimate_reach(sketches.read())
+
+
+def also_viewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item, the ten whose audience in unblocked traffic overlaps most with its own."""
+    return related.also_viewed(*load_tables(spark, data_dir, "item_views", "ip_blocklist"))

@@ -1,5 +1,6 @@
 """The results of the item jobs in DuckDB SQL, which the tests compare them with."""
 
+from viewguard.plans.blocklist.sql import REAL_DEVICE
 from viewguard.plans.detection.sql import LISTED
 from viewguard.sources.sql import as_int, interval_start, utc_day, whole_seconds
 
@@ -151,3 +152,28 @@ FROM (
     FROM item_views WHERE item_id IS NOT NULL GROUP BY item_id
 )
 """
+
+ALSO_VIEWED_ITEMS = f"""
+WITH audiences AS (
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS audience
+    FROM (
+        SELECT DISTINCT item_id, device_id
+        FROM item_views
+        WHERE item_id IS NOT NULL AND user_ip IS NOT NULL AND NOT {LISTED} AND {REAL_DEVICE}
+    )
+),
+pairs AS (
+    SELECT a.item_id, b.item_id AS other_item_id, count(*) AS shared_devices,
+           count(*) / (max(a.audience + b.audience) - count(*)) AS similarity
+    FROM audiences a JOIN audiences b ON a.device_id = b.device_id AND a.item_id <> b.item_id
+    GROUP BY ALL
+    HAVING count(*) >= 2
+)
+SELECT item_id,
+       CAST(row_number() OVER (
+           PARTITION BY item_id ORDER BY similarity DESC, shared_devices DESC, other_item_id
+       ) AS INTEGER) AS place,
+       other_item_id, shared_devices, similarity
+FROM pairs
+QUALIFY place <= 10
+"""

@@ -1,8 +1,12 @@
-"""Road-crash CSV files: conversion from windows-1252 to UTF-8, yearly counts and column types."""
+"""Road-crash CSV files: conversion to UTF-8, loading by header, yearly counts and column types.
+
+The jobs take *records* as :mod:`viewguard.sources.csv_files` reads them from files or an archive.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +15,16 @@ from pyspark.sql import functions as F
 from viewguard.concurrency import run_together
 from viewguard.functions.fields import digits_as_int
 from viewguard.functions.predicates import present
-from viewguard.sources.csv_files import read_utf8, read_windows_1252, write_utf8
-from viewguard.storage.folders import Folder
+from viewguard.sources.csv_files import read_utf8, with_fields
+from viewguard.sources.text_files import write_files
 from viewguard.storage.scratch import materialize
-from viewguard.storage.tables import SnapshotTable, stored_versions, version_name
+from viewguard.storage.tables import SnapshotTable
+from viewguard.storage.versions import Versions
 
 log = logging.getLogger(__name__)
 
-HEADER = ("Report", "Year", "Month", "Hour", "Kind", "Injured", "Place", "Damage", "Notes")
+YEAR = "Year"
+# The fields of the standard layout, by position.
 COLUMNS = (
     "report",
     "crash_year",
@@ -36,48 +42,93 @@ DECIMAL_NUMBER = rf"{WHOLE_NUMBER}\.[0-9]+"
 
 
 class CrashFiles:
-    """A UTF-8 copy of crash files. Records with too many fields go to ``quarantine`` instead."""
+    """A UTF-8 copy of crash files, each under its own header. A run replaces what is stored.
+
+    Records with an unclosed quote or too many fields go to ``quarantine`` instead.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._copies = Folder(spark, f"{path}/utf8")
-        self.quarantine = SnapshotTable(
-            spark, f"{path}/quarantine", "file_path STRING, overlong_record STRING"
-        )
-
-    def convert(self, source_folder: str) -> DataFrame:
-        """Replace the copy with the files below ``source_folder``; return the accepted records."""
-        records = materialize(read_windows_1252(self._spark, source_folder, COLUMNS), "crashes")
-        kept = accepted(records)
-        version = version_name(max(stored_versions(self._copies), default=-1) + 1)
-        write_copy = partial(write_utf8, kept.select(*COLUMNS).toDF(*HEADER))
+        self._copies = Versions(spark, f"{path}/utf8")
+        record = "file_path STRING, position BIGINT"
+        self.table = SnapshotTable(spark, f"{path}/table", f"{record}, fields MAP<STRING, STRING>")
+        self.quarantine = SnapshotTable(spark, f"{path}/quarantine", f"{record}, text STRING")
+        self.refused = SnapshotTable(spark, f"{path}/refused", "file_path STRING, reason STRING")
+
+    def convert(self, records: DataFrame) -> DataFrame:
+        """Copy files that have the standard layout, and return the accepted records."""
+        checked = materialize(with_fields(records, F.lit(len(COLUMNS))), "crashes")
+        run_together(self._spark, *self._copying(checked))
+        return checked.where(present("fields"))
+
+    def load_by_header(self, records: DataFrame) -> DataFrame:
+        """Copy files of any layout, and return the accepted records.
+
+        ``table`` gets them with their fields under the names in their file's header. A file whose
+        header is missing or unreadable, lacks ``Year``, or has an empty or repeated name is left
+        out and reported in ``refused``.
+        """
+        checked = materialize(with_fields(records).withColumn("reason", _refusal()), "crashes")
+        loadable = checked.where(~present("reason"))
+        kept = loadable.where(present("fields"))
+        refusals = checked.where(present("reason")).select("file_path", "reason").distinct()
         run_together(
             self._spark,
-            partial(self._copies.publish, version, write_copy),
-            partial(self.quarantine.replace, records.where(present("overlong_record"))),
+            *self._copying(loadable),
+            partial(self.table.replace, kept.withColumn("fields", F.map_from_arrays("names", "fields"))),
+            partial(self.refused.replace, refusals),
         )
         return kept
 
     def location(self) -> str:
         """The folder that holds the current UTF-8 files."""
-        versions = stored_versions(self._copies)
-        if not versions:
+        version = self._copies.latest()
+        if version is None:
             raise FileNotFoundError(f"nothing has been converted into {self._copies.path}")
-        return self._copies.child(version_name(versions[-1]))
+        return self._copies.location(version)
 
     def read(self) -> DataFrame:
-        """The records of the UTF-8 files, each field as text and null if empty."""
+        """The records of UTF-8 files in the standard layout, each field as text and null if empty."""
         return read_utf8(self._spark, self.location(), COLUMNS)
 
+    def _copying(self, checked: DataFrame) -> list[Callable[[], object]]:
+        kept = checked.where(present("fields")).select("file_path", "position", "text", "header")
+        return [
+            partial(self._copies.publish, self._copies.following(), partial(write_files, kept)),
+            partial(self.quarantine.replace, checked.where(present("text") & ~present("fields"))),
+        ]
 
-def accepted(records: DataFrame) -> DataFrame:
-    """The records that have no more fields than the header."""
-    return records.where(F.col("overlong_record").isNull()).drop("overlong_record")
+
+def in_standard_layout(records: DataFrame) -> DataFrame:
+    """The acceptable records with their ``file_path``, ``position`` and nine named fields."""
+    kept = with_fields(records, F.lit(len(COLUMNS))).where(present("fields"))
+    named = (F.col("fields")[place].alias(name) for place, name in enumerate(COLUMNS))
+    return kept.select("file_path", "position", *named)
 
 
 def first_records(records: DataFrame, size: int = 10) -> DataFrame:
-    """A preview: the first records by ``file_path`` and ``position``."""
-    return records.orderBy("file_path", "position").limit(size).select(*COLUMNS)
+    """A preview: the first records by ``file_path`` and ``position``, without those two."""
+    return records.orderBy("file_path", "position").limit(size).drop("file_path", "position")
+
+
+def with_year(table: DataFrame) -> DataFrame:
+    """Rows of ``CrashFiles.table`` with the text of their ``Year`` as ``crash_year``."""
+    return table.withColumn("crash_year", F.col("fields")[YEAR])
+
+
+def values_by_year(table: DataFrame) -> DataFrame:
+    """Per year and header name, the records that have the column and those that fill it."""
+    return (
+        with_year(table)
+        .withColumn("crash_year", digits_as_int("crash_year"))
+        .where(present("crash_year"))
+        .select("crash_year", F.explode("fields").alias("column_name", "value"))
+        .groupBy("crash_year", "column_name")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(~_is_missing(F.col("value"))).alias("filled_values"),
+        )
+    )
 
 
 def counts_by_year(records: DataFrame) -> DataFrame:
@@ -93,14 +144,19 @@ def as_year_map(counts: DataFrame) -> DataFrame:
     return counts.agg(F.map_from_entries(entries).alias("crashes_by_year"))
 
 
-def convert_and_count(files: CrashFiles, source_folder: str) -> tuple[DataFrame, dict[int, int]]:
-    """Convert the files, log a preview, and count the UTF-8 copy's records per year.
+def convert_and_count(
+    files: CrashFiles, records: DataFrame, by_header: bool = True
+) -> tuple[DataFrame, dict[int, int]]:
+    """Convert the files, log a preview, and count the stored records per year.
 
-    The counts come both as rows and as one map, which a scheduler can hand to its next task.
+    The year is the column named ``Year``, or without ``by_header`` that of the standard layout. The
+    counts come both as rows and as one map, which a scheduler can hand to its next task.
     """
-    for record in first_records(files.convert(source_folder)).collect():
-        log.info("crash record: %s", record.asDict())
-    counts = materialize(counts_by_year(files.read()), "crash-counts").orderBy("crash_year")
+    kept = files.load_by_header(records) if by_header else files.convert(records)
+    for record in first_records(kept).collect():
+        log.info("crash record: %s", record.text)
+    stored = with_year(files.table.read()) if by_header else files.read()
+    counts = materialize(counts_by_year(stored), "crash-counts").orderBy("crash_year")
     by_year = dict(sorted(as_year_map(counts).first()[0].items()))
     log.info("crashes by year: %s", by_year)
     return counts, by_year
@@ -145,5 +201,17 @@ def with_inferred_types(records: DataFrame) -> DataFrame:
     )
 
 
+def _refusal() -> Column:
+    """Why the header ``names`` of a record's file will not do; null if they will."""
+    names = F.col("names")
+    return (
+        F.when(F.col("header").isNull(), "missing header")
+        .when(names.isNull(), "unreadable header")
+        .when(F.exists(names, lambda name: name.isNull()), "empty name")
+        .when(F.size(F.array_distinct(names)) < F.size(names), "repeated name")
+        .when(~F.array_contains(names, YEAR), f"no {YEAR}")
+    )
+
+
 def _is_missing(value: Column) -> Column:
     return value.isNull() | (value == MISSING_MARK)

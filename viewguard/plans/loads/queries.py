@@ -8,10 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewguard.operators.partitions import spread
 from viewguard.plans.loads import crashes, descriptions
 from viewguard.plans.loads.run_log import RunLog, stamp
-from viewguard.sources.csv_files import parse_windows_1252
+from viewguard.sources.csv_files import archived_records, restored_records
 from viewguard.sources.database import Database, embedded_database
 from viewguard.sources.tables import load_table
 from viewguard.sources.text_files import restore_files
@@ -23,17 +22,24 @@ DEFAULT_LOAD_TIME = datetime(2025, 3, 11)
 def crash_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes per year, counted from the UTF-8 copy of the windows-1252 files."""
     files = crashes.CrashFiles(spark, scratch_path(spark, "crash-files"))
-    counts, _ = crashes.convert_and_count(files, _crash_folder(spark, data_dir))
+    counts, _ = crashes.convert_and_count(files, _crash_files(spark, data_dir), by_header=False)
     return counts
 
 
 def crash_csv_to_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crash records as they read back after conversion to UTF-8."""
     files = crashes.CrashFiles(spark, scratch_path(spark, "crash-files"))
-    files.convert(_crash_folder(spark, data_dir))
+    files.convert(_crash_files(spark, data_dir))
     return files.read()
 
 
+def crash_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and filled values per year and column, after loading crash files of any layout."""
+    files = crashes.CrashFiles(spark, scratch_path(spark, "crash-files"))
+    files.load_by_header(archived_records(load_table(spark, data_dir, "crash_csv_records")))
+    return crashes.values_by_year(files.table.read())
+
+
 def crash_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crash column's type, inferred from all its values."""
     return crashes.profile_columns(_crash_records(spark, data_dir))
@@ -69,7 +75,7 @@ def item_descriptions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the tab-separated description files, as a table for SQL users."""
     table = descriptions.DescriptionTable(spark, scratch_path(spark, "descriptions"))
     lines = load_table(spark, data_dir, "item_desc_lines")
-    table.load_files(restore_files(lines, descriptions.HEADER))
+    table.load_files(restore_files(lines))
     return table.register()
 
 
@@ -94,11 +100,10 @@ def item_descriptions_from_database(
         return materialize(descriptions.read_from_database(spark, connected, sql=sql), "answer")
 
 
-def _crash_folder(spark: SparkSession, data_dir: str) -> str:
-    return restore_files(load_table(spark, data_dir, "crash_csv_records"), ",".join(crashes.HEADER))
+def _crash_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restored_records(load_table(spark, data_dir, "crash_csv_records"))
 
 
 def _crash_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    archived = load_table(spark, data_dir, "crash_csv_records").where("record_no != 1")
-    records = spread(archived).withColumnRenamed("record_no", "position")
-    return crashes.accepted(parse_windows_1252(records, "raw_bytes", crashes.COLUMNS))
+    archive = load_table(spark, data_dir, "crash_csv_records")
+    return crashes.in_standard_layout(archived_records(archive))

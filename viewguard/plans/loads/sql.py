@@ -30,6 +30,25 @@ SELECT fields[1] AS report, fields[2] AS crash_year, fields[3] AS crash_month,
 FROM crash_records
 """
 
+CRASH_LOAD_BY_HEADER = f"""
+WITH {CRASH_RECORDS},
+headers AS (
+    SELECT file_path, fields AS header
+    FROM crash_fields
+    WHERE record_no = 1 AND list_contains(fields, 'Year') AND list_unique(fields) = len(fields)
+),
+cells AS (
+    SELECT {as_int("fields[list_position(header, 'Year')]")} AS crash_year,
+           unnest(header) AS column_name, unnest(fields) AS value
+    FROM crash_fields JOIN headers USING (file_path)
+    WHERE record_no <> 1 AND len(fields) <= len(header)
+)
+SELECT crash_year, column_name, count(*) AS records, count(nullif(value, 'NA')) AS filled_values
+FROM cells
+WHERE crash_year IS NOT NULL
+GROUP BY ALL
+"""
+
 CRASH_PREVIEW = f"{CRASH_CSV_TO_UTF8} ORDER BY file_path, record_no LIMIT 10"
 
 CRASH_COLUMN_TYPES = rf"""

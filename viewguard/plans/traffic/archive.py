@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +15,8 @@ from viewguard.sources.text_files import original_name
 from viewguard.sources.views import read_view_files
 from viewguard.storage.folders import Folder
 from viewguard.storage.scratch import materialize, temporary_scratch
-from viewguard.storage.tables import (
-    SnapshotTable,
-    column_names,
-    empty_table,
-    stored_versions,
-    version_name,
-)
+from viewguard.storage.tables import SnapshotTable, column_names, empty_table
+from viewguard.storage.versions import Versions
 
 
 class ViewCompactor:
@@ -60,25 +54,16 @@ class HourlyArchive:
     """
 
     _SCHEMA = f"{ARRIVED_VIEW}, hour BIGINT"
-    _INDEX = "_hours.json"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._folder = Folder(spark, path)
-
-    def locations(self) -> dict[int, str]:
-        """The folder, relative to the archive, of each hour that has views."""
-        versions = stored_versions(self._folder)
-        if not versions:
-            return {}
-        index = self._folder.read_text(f"{version_name(versions[-1])}/{self._INDEX}")
-        return dict(json.loads(index))
+        self._versions = Versions(spark, path)
 
     def read(self, hours: Collection[int] | None = None) -> DataFrame:
         """The views of all or some hours, with their ``hour``."""
         paths = [
-            self._folder.child(location)
-            for hour, location in self.locations().items()
+            f"{self._versions.location(version)}/hour={hour}"
+            for hour, version in self._index().items()
             if hours is None or hour in hours
         ]
         if not paths:
@@ -92,31 +77,39 @@ class HourlyArchive:
 
         Turn ``regroup`` off to save a shuffle if each partition already holds only a few hours.
         """
-        before = self.locations()
-        version = version_name(max(stored_versions(self._folder), default=-1) + 1)
+        before, new_version = self._index(), self._versions.following()
 
-        def write(path: str) -> None:
+        def write(path: str) -> dict:
             rows = _with_hour(views.select(column_names(ARRIVED_VIEW)))
             partitioned_writer(gather_by(rows, "hour") if regroup else rows, "hour").parquet(path)
-            staged = Folder(self._spark, path)
-            index = {hour: place for hour, place in before.items() if hour not in also_emptied}
-            for name in staged.names():
-                index[int(name.removeprefix("hour="))] = f"{version}/{name}"
-            staged.write_text(self._INDEX, json.dumps(sorted(index.items())))
+            index = {hour: version for hour, version in before.items() if hour not in also_emptied}
+            index |= dict.fromkeys(self._hours_in(path), new_version)
+            return {"hours": sorted(index.items())}
 
-        self._folder.publish(version, write)
-        for replaced in set(before.values()) - set(self.locations().values()):
-            self._folder.discard_own(*replaced.split("/"))
+        self._versions.publish(new_version, write)
+        for hour, version in before.items() - self._index().items():
+            self._versions.discard_own_part(version, f"hour={hour}")
 
     def superseded(self) -> list[str]:
-        """Replaced hour folders of earlier runs. Nothing reads them; retention may erase them."""
-        current = set(self.locations().values())
-        stored = (
-            f"{version}/{name}"
-            for version in self._folder.names()
-            for name in Folder(self._spark, self._folder.child(version)).names()
-        )
-        return [self._folder.child(location) for location in stored if location not in current]
+        """The replaced hour folders that an earlier run wrote, and that are still on disk.
+
+        Nothing reads them, but they may hold purged views. Erasing them is up to the storage's owner.
+        """
+        index = self._index()
+        return [
+            f"{self._versions.location(version)}/hour={hour}"
+            for version in self._versions.numbers()
+            for hour in self._hours_in(self._versions.location(version))
+            if index.get(hour) != version
+        ]
+
+    def _index(self) -> dict[int, int]:
+        """The version that holds each hour with views."""
+        latest = self._versions.latest()
+        return {} if latest is None else dict(self._versions.notes(latest)["hours"])
+
+    def _hours_in(self, path: str) -> list[int]:
+        return [int(name.removeprefix("hour=")) for name in Folder(self._spark, path).names()]
 
 
 def purge_listed(archive: HourlyArchive, blocklist: DataFrame) -> DataFrame:

@@ -1,84 +1,133 @@
-"""CSV with a header and RFC 4180 quoting, read and written without changing any field."""
+"""Windows-1252 CSV with a header and RFC 4180 quoting, read without changing any field.
+
+Files and archive tables both give *records*: ``file_path``, an ascending ``position``, the decoded
+``text`` and the text of the file's ``header``. Headers and empty records have a null ``text``.
+:func:`with_fields` is the one rule that splits, pads and rejects them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewguard.functions.payloads import evaluated_once
-from viewguard.sources.text_files import original_name
+from viewguard.operators.joins import lookup_join
+from viewguard.operators.partitions import spread
+from viewguard.sources.text_files import original_name, records_before, restore_files
+
+# Spark's defaults would treat backslashes as escapes.
+_DIALECT = {"escape": '"', "multiLine": "true", "recursiveFileLookup": "true"}
 
-# Spark's defaults would treat backslashes as escapes and trim values on writing.
-_DIALECT = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "columnNameOfCorruptRecord": "irregular_record",
-}
-_QUOTED_FIELD = r'(?<![^,\r\n])"[^"]*+(?:""[^"]*+)*+(?:"|\z)'
+_QUOTED_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED_CONTENT}"|(?!"))[^,\n]*+'
+_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_EMPTY_NAME = b'""'
 
 # Windows-1252 differs from Latin-1 only in these bytes; the undefined ones become U+FFFD.
 _DIFFERING_BYTES = bytes(range(0x80, 0xA0))
 
 
-def read_windows_1252(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """The records of all windows-1252 CSV files below ``folder``, each field as text.
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all files below ``folder``.
 
-    Empty records are skipped, and empty or missing fields are null. ``overlong_record`` holds the
-    text of a record with too many fields and is otherwise null. ``file_path`` and then ``position``
-    sort the records into file order. Because fields may hold line breaks, Spark reads a file in one
-    task; parallelism comes from the number of files.
+    Because fields may hold line breaks, Spark reads a file in one task; parallelism comes from the
+    number of files. For the same reason an unclosed quote runs on into the records that follow it.
     """
-    records = _scan(spark, folder, columns, "ISO-8859-1")
-    position = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("place"))
-    located = [original_name("_metadata.file_path").alias("file_path"), position.alias("position")]
-    return _decode(records, F.struct(*records.columns), columns, located)
+    # Spark hands over the text of each record that does not fit this schema of one field.
+    rows = spark.read.schema("only STRING, text STRING").options(**_DIALECT).csv(
+        folder, encoding="ISO-8859-1", columnNameOfCorruptRecord="text"
+    )
+    located = rows.select(
+        F.col("_metadata.file_path").alias("stored_file"),
+        F.monotonically_increasing_id().alias("place"),
+        F.struct("only", "text").alias("record"),
+    )
+    only = F.replace(F.coalesce("record.only", F.lit("")), F.lit('"'), F.lit('""'))
+    text = F.coalesce(F.btrim("record.text", F.lit("\r\n")), F.format_string('"%s"', only))
+    in_file = Window.partitionBy("stored_file").orderBy("place")
+    number = F.row_number().over(in_file)
+    return located.withColumn("text", _as_windows_1252(text)).select(
+        original_name("stored_file").alias("file_path"),
+        (records_before("stored_file") + number).alias("position"),
+        F.when(number > 1, F.col("text")).alias("text"),
+        F.first("text").over(in_file).alias("header"),
+    )
+
+
+def archived_records(archive: DataFrame) -> DataFrame:
+    """The records of a table of ``file_path``, ``record_no`` from 1 and ``raw_bytes``."""
+    return _decoded(_with_headers(spread(archive, "file_path", "record_no"), archive))
+
 
+def restored_records(archive: DataFrame) -> DataFrame:
+    """Like :func:`archived_records`, by way of real files in scratch space.
+
+    A malformed record would swallow its neighbours in a file, so it is handed on directly instead.
+    """
+    sound, sound_header = (_latin_1(name).rlike(_WELL_FORMED) for name in ("raw_bytes", "header"))
+    rows = _with_headers(archive.where("record_no != 1"), archive)
+    header = F.when(sound_header & (F.length("header") > 0), F.col("header")).otherwise(_EMPTY_NAME)
+    files = rows.where(sound).select("file_path", "record_no", "raw_bytes", header.alias("header"))
+    restored = read_records(archive.sparkSession, restore_files(files))
+    return restored.union(_decoded(rows.where(~sound)))
 
-def parse_windows_1252(records: DataFrame, raw: str, columns: Sequence[str]) -> DataFrame:
-    """Like :func:`read_windows_1252`, for records that are the values of a binary column."""
-    fields = F.from_csv(F.decode(raw, "ISO-8859-1"), _schema(columns), _DIALECT)
-    others = [F.col(name) for name in records.columns if name != raw]
-    return _decode(records.where(F.length(raw) > 0), fields, columns, others)
 
+def with_fields(records: DataFrame, width: Column | None = None) -> DataFrame:
+    """Add each record's ``fields``, with quoting undone and empty ones null.
 
-def write_utf8(rows: DataFrame, path: str) -> None:
-    """Write UTF-8 CSV files that each start with the column names."""
-    rows.write.options(**_DIALECT).csv(path, header=True)
+    A short record is padded to ``width``, in ``text`` too. One that is longer, or has an unclosed
+    quote or a line break outside quotes, gets null. Without a ``width`` the header's is taken, and
+    its fields are added as ``names``.
+    """
+    if width is None:
+        records = records.withColumn("names", evaluated_once(_split("header")))
+        width = F.array_size("names")
+    lacking = width - F.array_size("fields")
+    padded = F.concat("fields", F.array_repeat(F.lit(None).cast("string"), lacking))
+    return records.withColumn("fields", evaluated_once(_split("text"))).withColumns(
+        {
+            "text": F.concat("text", F.repeat(F.lit(","), F.greatest(lacking, F.lit(0)))),
+            "fields": F.when(lacking >= 0, padded),
+        }
+    )
 
 
 def read_utf8(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Read what :func:`write_utf8` wrote, naming the fields by position."""
-    return _scan(spark, folder, columns, "UTF-8").select(*columns)
+    """The rows of the UTF-8 files below ``folder``, naming the fields by position."""
+    schema = ", ".join(f"`{name}` STRING" for name in columns)
+    return spark.read.schema(schema).options(**_DIALECT).csv(folder, header=True)
 
 
-def _schema(columns: Sequence[str]) -> str:
-    return ", ".join(f"`{name}` STRING" for name in (*columns, "irregular_record"))
+def _with_headers(rows: DataFrame, archive: DataFrame) -> DataFrame:
+    first_records = archive.where("record_no = 1").groupBy("file_path")
+    headers = first_records.agg(F.min("raw_bytes").alias("header"))
+    return lookup_join(rows, headers, "file_path", "left", measure=True)
 
 
-def _scan(spark: SparkSession, folder: str, columns: Sequence[str], encoding: str) -> DataFrame:
-    reader = spark.read.schema(_schema(columns)).options(**_DIALECT)
-    return reader.csv(
-        folder, header=True, multiLine=True, encoding=encoding, recursiveFileLookup=True
+def _decoded(rows: DataFrame) -> DataFrame:
+    has_data = (F.col("record_no") != 1) & (F.length("raw_bytes") > 0)
+    return rows.select(
+        "file_path",
+        F.col("record_no").alias("position"),
+        F.when(has_data, _as_windows_1252(_latin_1("raw_bytes"))).alias("text"),
+        _as_windows_1252(_latin_1("header")).alias("header"),
     )
 
 
-def _decode(
-    records: DataFrame, fields: Column, columns: Sequence[str], others: Sequence[Column]
-) -> DataFrame:
-    """Correct fields that were read as Latin-1, and tell long irregular records from short ones."""
-    rows = records.select(*others, fields.alias("_fields"))
-    # The parser counts fields only if it is asked for all of them, so none may be pruned away.
-    rows = rows.withColumn("_record", evaluated_once(F.col("_fields")))
-    irregular = F.col("_record.irregular_record")
-    separators = F.regexp_count(F.regexp_replace(irregular, _QUOTED_FIELD, ""), F.lit(","))
-    decoded = {name: _as_windows_1252(F.col("_record")[name]) for name in columns}
-    decoded["overlong_record"] = F.when(
-        separators >= len(columns), _as_windows_1252(F.btrim(irregular, F.lit("\r\n")))
-    )
-    return rows.withColumns(decoded).drop("_fields", "_record")
+def _split(record: str) -> Column:
+    def unquoted(field: Column) -> Column:
+        inner = F.regexp_replace(field, rf'\A"({_QUOTED_CONTENT})"', "$1")
+        plain = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
+        return F.when(~field.isin("", '""'), plain.otherwise(field))
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(F.col(record).rlike(_WELL_FORMED), F.transform(fields, unquoted))
+
+
+def _latin_1(raw: str) -> Column:
+    return F.decode(raw, "ISO-8859-1")
 
 
 def _as_windows_1252(latin_1: Column) -> Column:

@@ -37,8 +37,10 @@ _VIEW_FIELDS = r"""
     doc ->> 'item_id' AS item_id,
     CASE WHEN regexp_full_match(
         doc ->> 'ts',
-        '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)'
-    ) THEN TRY_CAST(doc ->> 'ts' AS TIMESTAMPTZ) END AS ts,
+        '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)'
+    ) THEN TRY_CAST(
+        regexp_replace(doc ->> 'ts', '(T..:..)([Z+-])', '\1:00\2') AS TIMESTAMPTZ
+    ) END AS ts,
     doc ->> 'user_ip' AS user_ip
 """
 
@@ -97,13 +99,14 @@ crash_texts AS (
         FOR code IN [CAST('0x' || h AS INTEGER) FOR h IN regexp_extract_all(hex(raw_bytes), '..')]
     ], '') AS text
     FROM crash_csv_records
-    WHERE record_no <> 1 AND octet_length(raw_bytes) > 0
+    WHERE octet_length(raw_bytes) > 0
 ),
-crash_records AS (
+crash_fields AS (
     SELECT file_path, record_no, [
         nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
         FOR f IN regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
     ] AS fields
     FROM crash_texts
-    WHERE len(fields) <= 9
-)"""
+    WHERE regexp_full_match(text || ',', '(("([^"]|"")*")?([^",\\n][^,\\n]*)?,)*')
+),
+crash_records AS (FROM crash_fields WHERE record_no <> 1 AND len(fields) <= 9)"""

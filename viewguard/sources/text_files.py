@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewguard.functions.clock import floor_div
+from viewguard.functions.clock import floor_to
 from viewguard.operators.partitions import spread
 from viewguard.operators.timelines import running_totals
 from viewguard.session import shuffle_partitions
@@ -13,15 +13,23 @@ from viewguard.storage.scratch import scratch_path
 
 RECORDS_PER_PART = 50_000
 
+# A written part's folder holds the file's name and the number of its records in earlier parts.
+_PART_FOLDER = r"/archived=([^/]*)@(-?\d+)/[^/]*\z"
+
 
 def original_name(file_path: str) -> Column:
-    """A file's path; for a file from :func:`restore_files`, the name it was archived under."""
+    """A file's path; for a file from :func:`write_files`, the name it was archived under."""
     path = F.col(file_path)
-    escaped = F.regexp_extract(path, r"/archived=([^/]*)@\d+/[^/]*\z", 1)
+    escaped = F.regexp_extract(path, _PART_FOLDER, 1)
     # The name is escaped once as a folder name and once more as part of a URI.
     return F.when(escaped == "", path).otherwise(_unescape(_unescape(escaped)))
 
 
+def records_before(file_path: str) -> Column:
+    """For a part from :func:`write_files`, how many records of its file precede it; else 0."""
+    return F.coalesce(F.regexp_extract(file_path, _PART_FOLDER, 2).try_cast("long"), F.lit(0))
+
+
 def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
@@ -43,44 +51,47 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     numbered = running_totals(
         splits, ["stored_file"], {"line_no": (F.sum, F.lit(1))}, block=1, tie_break=["place"]
     )
-    return numbered.select("file_path", "line_no", "line")
+    line_no = records_before("stored_file") + F.col("line_no")
+    return numbered.select("file_path", line_no.alias("line_no"), "line")
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("line STRING").text(folder, lineSep="\n", recursiveFileLookup=True)
 
 
-def restore_files(
-    records: DataFrame, header: str | None = None, records_per_part: int = RECORDS_PER_PART
-) -> str:
-    """Unpack an archive table into a new scratch folder of files, and return that folder.
+def write_files(records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART) -> None:
+    """Write a table as the files that its rows came from, below the new ``folder``.
 
-    The table's three columns are the file's name, the record's position from 1, and the record as
+    The first three columns are the file's name, the record's position from 1, and the record as
     text or bytes, which is written unchanged. Each file gets a sub-folder within one for its
-    original folder. A long file is cut into parts that different tasks write; if the format has a
-    ``header`` as its first record, every part starts with it.
+    original folder. A long file is cut into parts that different tasks write. If there is a fourth
+    column, it is the file's header, with which each part starts. Otherwise missing positions become
+    empty lines, so that every line keeps its number.
     """
-    name, position, content = (F.col(column) for column in records.columns)
-    part = F.lpad(floor_div(F.abs(position), records_per_part).cast("string"), 15, "0")
-    place = ["folder", "archived"]
-    rows = records.select(
-        _parent_folder(name).alias("folder"),
-        F.concat(name, F.lit("@"), part).alias("archived"),
-        position.alias("position"),
-        content.cast("string").alias("content"),
-    )
-    if header is not None:
-        headers = rows.select(*place, F.lit(header).alias("content")).distinct()
-        rows = rows.where(F.col("position") != 1).unionByName(headers, allowMissingColumns=True)
-
-    folder = scratch_path(records.sparkSession, "restored")
+    name, position, content, *header = (F.col(column) for column in records.columns)
+    offset = floor_to(position - 1, records_per_part)
+    previous = F.lag(position).over(Window.partitionBy("folder", "archived").orderBy(position))
+    if header:
+        opening = F.concat(header[0].cast("string"), F.lit("\n"))
+        lead_in = F.when(previous.isNull(), opening).otherwise("")
+    else:
+        lead_in = F.repeat(F.lit("\n"), (position - F.coalesce(previous, offset) - 1).cast("int"))
+    place = {"folder": _parent_folder(name), "archived": F.concat_ws("@", name, offset)}
     (
-        rows.repartition(shuffle_partitions(records.sparkSession), "archived")
-        .sortWithinPartitions(*place, F.asc_nulls_first("position"))
-        .drop("position")
-        .write.partitionBy(place)
+        records.withColumns(place)
+        .repartition(shuffle_partitions(records.sparkSession), *place)
+        .select(*place, position, F.concat(lead_in, content.cast("string")).alias("value"))
+        .sortWithinPartitions(*place, position)
+        .drop(position)
+        .write.partitionBy(*place)
         .text(folder)
     )
+
+
+def restore_files(records: DataFrame, records_per_part: int = RECORDS_PER_PART) -> str:
+    """Unpack an archive table with :func:`write_files` into a new scratch folder, and return that."""
+    folder = scratch_path(records.sparkSession, "restored")
+    write_files(records, folder, records_per_part)
     return folder
 
 

@@ -1,4 +1,4 @@
-"""Folders on any Hadoop file system whose entries appear whole or not at all."""
+"""Folders on any Hadoop file system."""
 
 from __future__ import annotations
 
@@ -15,9 +15,7 @@ _STAGING = "_staging"
 class Folder:
     """A folder with one writer and any number of readers.
 
-    An entry is written under a hidden name and renamed into place, so the file system must rename
-    directories atomically, as HDFS, POSIX mounts and hierarchical object stores do. Nothing is
-    overwritten, and only what this object wrote itself can be removed again.
+    Nothing is overwritten, and only what this object wrote itself can be removed again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -25,7 +23,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._published: set[str] = set()
+        self._own: set[str] = set()
 
     def child(self, name: str) -> str:
         """The full path of an entry."""
@@ -46,11 +44,19 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._locate("")))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def claim(self, name: str) -> str:
+        """The path for a new entry that the caller is about to write, and may later discard."""
+        if self.exists(name):
+            raise FileExistsError(f"another writer has created {self.child(name)}")
+        self._own.add(name)
+        return self.child(name)
+
     def publish(self, name: str, write: Callable[[str], bool | None]) -> bool:
         """Add the entry that ``write`` produces at the path it is given.
 
-        Nothing is added if the entry exists already, which makes a retry harmless, or if ``write``
-        returns False. The result tells whether the entry was added.
+        It is written under a hidden name and renamed into place, which is one step on HDFS, POSIX
+        mounts and hierarchical object stores. Nothing is added if the entry exists already, which
+        makes a retry harmless, or if ``write`` returns False. The result tells whether it was added.
         """
         if self.exists(name):
             return False
@@ -58,7 +64,7 @@ class Folder:
             if write(staged) is False:
                 return False
             self.take_in(staged, name)
-        self._published.add(name)
+        self._own.add(name)
         return True
 
     @contextmanager
@@ -78,11 +84,11 @@ class Folder:
             raise OSError(f"cannot rename {source} to {self.child(name)}")
 
     def discard_own(self, name: str, part: str = "") -> None:
-        """Remove an entry, or one part of it, if this object published it; else leave it."""
-        if name in self._published:
+        """Remove an entry, or one part of it, if this object wrote it; else leave it."""
+        if name in self._own:
             self._fs.delete(self._locate(f"{name}/{part}"), True)
             if not part:
-                self._published.remove(name)
+                self._own.remove(name)
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small new text file."""

@@ -1,9 +1,10 @@
-"""Two kinds of stored table: one that is replaced as a whole, and one that only grows."""
+"""Stored tables: replaced as a whole, updated by key, or only growing."""
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import timedelta
+from functools import partial, reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewguard.operators.partitions import partitioned_writer
+from viewguard.operators.upsert import upsert
 from viewguard.storage.folders import Folder
 from viewguard.storage.scratch import counted
+from viewguard.storage.versions import Versions
 
-KEPT_VERSIONS = 100
+# How long a replaced version stays readable; longer than any job that may have started on it.
+RETENTION = timedelta(days=7)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -27,65 +31,123 @@ def column_names(schema: str) -> list[str]:
     return StructType.fromDDL(schema).names
 
 
-def version_name(version: int) -> str:
-    """A folder name that sorts like its number."""
-    return f"v{version:012d}"
-
-
-def stored_versions(folder: Folder) -> list[int]:
-    """The numbers of a folder's versions, ascending."""
-    return [int(name[1:]) for name in folder.names() if name[0] == "v" and name[1:].isdigit()]
-
-
 class SnapshotTable:
-    """A Parquet table whose every state is a numbered version.
+    """A Parquet table whose every state is one of its numbered ``versions``.
 
     A new version may be computed from the current one, and readers keep the version they started
-    with. A long-running writer removes its own versions once they are ``KEPT_VERSIONS`` behind;
-    those of earlier runs are left to the storage's retention policy.
+    with for at least ``retention``. None keeps all versions.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        retention: timedelta | None = RETENTION,
     ) -> None:
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.versions = Versions(spark, path, retention)
         self.schema = schema
         self._struct = StructType.fromDDL(schema)
         self._partition_by = list(partition_by)
-        self._written: deque[str] = deque()
-
-    def version(self) -> int | None:
-        """The current version, or None before the first write."""
-        return max(stored_versions(self.folder), default=None)
 
-    def read(self) -> DataFrame:
-        """The rows of the current version; none before the first write."""
-        version = self.version()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of the current version, or of the last one ``before`` a number; else none."""
+        version = self.versions.latest(before)
         if version is None:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder.child(version_name(version)))
+        return self.spark.read.schema(self.schema).parquet(self.versions.location(version))
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> bool:
+    def replace(
+        self, rows: DataFrame, version: int | None = None, notes: dict | None = None
+    ) -> bool:
         """Make ``rows`` the table's content, and tell whether that changed the version.
 
         A caller whose work is numbered (a day, a micro-batch) passes that number as ``version``.
         Work that the table has already passed is then skipped, so it is never applied twice.
         """
-        current = self.version()
+        current = self.versions.latest()
         if version is None:
             version = 0 if current is None else current + 1
         elif current is not None and version <= current:
             return False
-        writer = partitioned_writer(rows.to(self._struct), *self._partition_by)
-        if not self.folder.publish(version_name(version), writer.parquet):
-            raise FileExistsError(f"another writer has added version {version}: {self.folder.path}")
-        self._written.append(version_name(version))
-        if len(self._written) > KEPT_VERSIONS:
-            self.folder.discard_own(self._written.popleft())
+
+        def write(path: str) -> dict | None:
+            partitioned_writer(rows.to(self._struct), *self._partition_by).parquet(path)
+            return notes
+
+        self.versions.publish(version, write)
+        self.versions.retire([] if current is None else [current])
         return True
 
 
+class KeyedTable:
+    """A versioned Parquet table with one row per key, where an update writes only what changes.
+
+    A version is a stack of layers in which later rows replace earlier ones. Once a layer is no
+    larger than those above it, they are all folded into the next write. So the stack's height and
+    the number of times that a row is rewritten are both logarithmic in the table's size.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        retention: timedelta | None = RETENTION,
+    ) -> None:
+        self.spark = spark
+        self.versions = Versions(spark, path, retention)
+        self.schema = schema
+        self._struct = StructType.fromDDL(schema)
+        self._overlay = partial(upsert, key=key)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of the current version, or of the last one ``before`` a number; else none."""
+        version = self.versions.latest(before)
+        return empty_table(self.spark, self.schema) if version is None else self.read_at(version)
+
+    def read_at(self, version: int) -> DataFrame:
+        """The rows of a kept version."""
+        layers = self.versions.notes(version)["layers"]
+        return reduce(self._overlay, (self._layer(number) for number, _ in layers))
+
+    def upsert(self, changes: DataFrame, version: int | None = None, **notes: object) -> None:
+        """Add or replace rows, given once per key; skipped if the table has reached ``version``."""
+        current = self.versions.latest()
+        if current is not None and version is not None and version <= current:
+            return
+        layers = [] if current is None else self.versions.notes(current)["layers"]
+        sizes = [size for _, size in layers]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        height = next(outgrown, len(layers))
+        folded = [number for number, _ in layers[height:]]
+        rows = reduce(self._overlay, [*map(self._layer, folded), changes.to(self._struct)])
+        self._stage(rows, layers[:height], version, notes)()
+        self.versions.retire(folded)
+
+    def stage_replacement(self, rows: DataFrame) -> Callable[[], None]:
+        """Store ``rows`` as the whole next version, and return the function that publishes it."""
+        return self._stage(rows, [], None, {})
+
+    def _stage(
+        self, rows: DataFrame, below: list, version: int | None, notes: dict
+    ) -> Callable[[], None]:
+        number = self.versions.following() if version is None else version
+
+        def write(path: str) -> dict:
+            observed, tally = counted(rows.to(self._struct))
+            observed.write.parquet(path)
+            return {**notes, "layers": [*below, (number, tally.get["rows"])]}
+
+        return self.versions.stage(number, write)
+
+    def _layer(self, number: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.versions.location(number))
+
+
 class AppendLog:
     """A table that grows by named loads. Repeating a load adds nothing.
 
@@ -125,11 +187,51 @@ class AppendLog:
         return reader.format(self._format).load(self.folder.child(entry))
 
     def read_stream(self) -> DataFrame:
-        """The log as a stream of its loads, past and future."""
+        """The log as a stream of its loads, past and future, four files per core at a time."""
         self.folder.create()
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self.schema).options(
+            recursiveFileLookup=True,
+            maxFilesPerTrigger=4 * self.spark.sparkContext.defaultParallelism,
+        )
         return reader.format(self._format).load(self.folder.path)
 
     @staticmethod
     def _entry(load: int | str) -> str:
         return f"load-{load:012d}" if isinstance(load, int) else f"load-{quote(load, safe='')}"
+
+
+class BucketedLog:
+    """A Parquet table that grows by numbered loads, and is read a few buckets at a time.
+
+    Rows carry an integer ``bucket``, such as their hour. An index tells which loads have rows in a
+    bucket, so reading one costs nothing for the rest of the table. Repeating a load adds nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark = spark
+        self._schema = schema
+        self._loads = Folder(spark, f"{path}/loads")
+        self._index = Folder(spark, f"{path}/index")
+
+    def append(self, load: int, rows: DataFrame) -> list[int]:
+        """Store ``rows`` under the number ``load``; return the buckets that this load has."""
+        typed = rows.to(StructType.fromDDL(f"{self._schema}, bucket BIGINT"))
+        writer = partitioned_writer(typed.hint("rebalance", "bucket"), "bucket")
+        self._loads.publish(str(load), writer.parquet)
+        stored = Folder(self._spark, self._loads.child(str(load))).names()
+        buckets = [int(name.removeprefix("bucket=")) for name in stored]
+        for entry in (f"{bucket}/{load}" for bucket in buckets):
+            if not self._index.exists(entry):
+                self._index.write_text(entry, "")
+        return buckets
+
+    def read(self, buckets: Iterable[int]) -> DataFrame:
+        """The rows of these buckets."""
+        paths = [
+            self._loads.child(f"{load}/bucket={bucket}")
+            for bucket in set(buckets)
+            for load in Folder(self._spark, self._index.child(str(bucket))).names()
+        ]
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)

@@ -21,25 +21,26 @@ from viewguard.plans.detection.rate_rule import (
 )
 from viewguard.schemas import ARRIVED_VIEW
 from viewguard.storage.scratch import materialize
+from viewguard.storage.tables import KeyedTable
 from viewguard.streaming.filtering import not_yet_blocked
 from viewguard.streaming.job import ArrivalOrderedJob, Outcome, Step
 
+_TOTALS = """
+    user_ip STRING, views BIGINT, number_of_events BIGINT,
+    first_second BIGINT, last_second BIGINT, blocked_from BIGINT
+"""
+
 
 class LiveDetector(ArrivalOrderedJob):
     """Blocks an address at the first arrival with which its totals break the rate rule.
 
     The address is put on ``blocklist``, and ``blocks`` gets the figures of that instant. Views up
-    to and including that instant go to ``forwarded``; later ones are only counted.
+    to and including that instant go to ``forwarded``; later ones are only counted. A micro-batch
+    shuffles and rewrites the ``totals`` of its own addresses only.
     """
 
     input_schema = ARRIVED_VIEW
-    memory_schemas = {
-        "unsettled": ARRIVED_VIEW,
-        "totals": """
-            user_ip STRING, views BIGINT, number_of_events BIGINT,
-            first_second BIGINT, last_second BIGINT, blocked_from BIGINT
-        """,
-    }
+    memory_schemas = {"unsettled": ARRIVED_VIEW}
 
     def __init__(
         self,
@@ -52,6 +53,7 @@ class LiveDetector(ArrivalOrderedJob):
         super().__init__(spark, path, max_disorder_seconds)
         self._blocklist = blocklist
         self._max_rate = max_rate
+        self.totals = KeyedTable(spark, f"{path}/totals", _TOTALS, "user_ip")
         self.forwarded = self._output("forwarded", ARRIVED_VIEW)
         self.blocks = self._output(
             "blocks",
@@ -62,7 +64,10 @@ class LiveDetector(ArrivalOrderedJob):
     def advance(self, rows: DataFrame, step: Step) -> Outcome:
         arrivals = rows.unionByName(step.memory["unsettled"])
         is_settled = step.settles(F.unix_micros("arrived_at"))
-        views, totals = arrivals.where(is_settled), step.memory["totals"]
+        views = arrivals.where(is_settled)
+        senders = views.select("user_ip").distinct()
+        totals = self.totals.read(before=step.batch_id).join(senders, "user_ip", "left_semi")
+        totals = materialize(totals, "sender-totals")
 
         self.blocks.append(step.batch_id, self._first_failures(views, totals))
         new_blocks = self.blocks.read(step.batch_id).select(
@@ -78,17 +83,17 @@ class LiveDetector(ArrivalOrderedJob):
             .groupBy("user_ip")
             .agg(*merged_totals(), F.min("blocked_from").alias("blocked_from"))
         )
+        self.totals.upsert(merged, version=step.batch_id)
         return Outcome(
             {self.forwarded: not_yet_blocked(views, old_blocks.union(new_blocks))},
-            {"unsettled": arrivals.where(~is_settled), "totals": merged},
+            {"unsettled": arrivals.where(~is_settled)},
         )
 
     def report(self) -> DataFrame:
         """Each blocked address with its figures at that instant and its ``dropped_views`` since."""
-        _, memory = self.recall()
         return (
             self.blocks.read()
-            .join(memory["totals"].select("user_ip", "views"), "user_ip")
+            .join(self.totals.read().select("user_ip", "views"), "user_ip")
             .withColumn("dropped_views", F.col("views") - F.col("passed_views"))
             .drop("views", "passed_views")
         )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewguard.functions.clock import MICROS_PER_SECOND, MINUTE
+from viewguard.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, floor_div
 from viewguard.functions.predicates import present
 from viewguard.operators.joins import lookup_join
 from viewguard.operators.throttle import throttle
+from viewguard.operators.timelines import trailing_sums
 from viewguard.plans.blocklist.filters import without_listed
 from viewguard.plans.blocklist.store import BlocklistReader
 from viewguard.plans.items.alerts import ALERT_THRESHOLD, surging, with_alert_text
@@ -22,9 +23,10 @@ from viewguard.plans.items.counts import (
 )
 from viewguard.sources.envelopes import decode_count_records, decode_view_records
 from viewguard.storage.scratch import cached, materialize
+from viewguard.storage.tables import BucketedLog
 from viewguard.streaming.counting import advance_arrival_counts
 from viewguard.streaming.filtering import REJECTED_RECORD
-from viewguard.streaming.job import ArrivalOrderedJob, Outcome, Step, StreamJob, end_of_feed
+from viewguard.streaming.job import ArrivalOrderedJob, Outcome, Step, StreamJob
 from viewguard.streaming.records import STATE_ON_DISK, first_deliveries
 
 log = logging.getLogger(__name__)
@@ -58,18 +60,21 @@ class SurgeAlerter(StreamJob):
             log.warning("batch %d: skipped %d invalid count records", batch_id, skipped)
 
 
-class ViewAlerter(ArrivalOrderedJob):
+class ViewAlerter(StreamJob):
     """The whole live path on view envelopes: deduplicate, decode, filter, count and alert.
 
     Only the first record of each sequence number is used. Records that lack a sequence number, an
     arrival time, a readable payload or an address go to ``quarantine``.
+
+    No record is too late, and none waits for others. A record enters ``outbox`` once, as soon as its
+    count is above the threshold. If delayed records raise that count further, ``corrections`` gets
+    the new figure; :meth:`alerts` puts the two together. Counted records are kept in buckets of
+    ``bucket_seconds`` of arrival time, and a micro-batch reads only the buckets around its own.
     """
 
     output_mode = "update"
     uses_state_store = True
     query_settings = STATE_ON_DISK
-    input_schema = "sequence_number STRING, item_id STRING, user_ip STRING, arrived_at TIMESTAMP"
-    memory_schemas = {"records": "sequence_number STRING, item_id INT, tick BIGINT"}
 
     def __init__(
         self,
@@ -77,19 +82,29 @@ class ViewAlerter(ArrivalOrderedJob):
         path: str,
         blocklist: BlocklistReader,
         threshold: int = ALERT_THRESHOLD,
-        max_disorder_seconds: int = 0,
+        bucket_seconds: int = HOUR,
     ) -> None:
-        super().__init__(spark, path, max_disorder_seconds)
+        super().__init__(spark, path)
         self._blocklist = blocklist
         self._threshold = threshold
-        alert = "sequence_number STRING, item_id INT, arrived_at TIMESTAMP, items_count BIGINT"
+        self._bucket = max(bucket_seconds * MICROS_PER_SECOND, REACH_MICROS)
+        record = "sequence_number STRING, item_id INT"
+        self._counted = BucketedLog(spark, f"{path}/counted", f"{record}, tick BIGINT, load BIGINT")
+        alert = f"{record}, arrived_at TIMESTAMP, items_count BIGINT"
         self.outbox = self._output("outbox", f"{alert}, {_ALERT_TEXT}")
+        self.corrections = self._output("corrections", "sequence_number STRING, items_count BIGINT")
         self.quarantine = self._output("quarantine", REJECTED_RECORD)
 
+    def alerts(self) -> DataFrame:
+        """The outbox, with each count as it stands after all records so far."""
+        latest = self.corrections.read().groupBy("sequence_number")
+        latest = latest.agg(F.max("items_count").alias("corrected"))
+        joined = self.outbox.read().join(latest, "sequence_number", "left")
+        return joined.withColumn("items_count", F.coalesce("corrected", "items_count")).drop("corrected")
+
     def plan(self, stream: DataFrame) -> DataFrame:
         status = (
-            F.when(F.col("arrived_at") == end_of_feed(), "ok")
-            .when(F.col("sequence_number").isNull(), "no_sequence_number")
+            F.when(F.col("sequence_number").isNull(), "no_sequence_number")
             .when(F.col("arrived_at").isNull(), "no_arrival_time")
             .otherwise(F.col("status"))
         )
@@ -107,22 +122,29 @@ class ViewAlerter(ArrivalOrderedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(batch_id, batch.where("status != 'ok'"))
-        super().process(batch.where("status = 'ok'"), batch_id)
-
-    def advance(self, rows: DataFrame, step: Step) -> Outcome:
-        views = counted_views(rows).select(
-            "sequence_number", "item_id", F.unix_micros("arrived_at").alias("tick"), "user_ip"
+        tick = F.unix_micros("arrived_at")
+        views = without_listed(counted_views(batch.where("status = 'ok'")), self._blocklist())
+        placed = {"tick": tick, "bucket": floor_div(tick, self._bucket), "load": F.lit(batch_id)}
+        buckets = self._counted.append(batch_id, views.withColumns(placed))
+        nearby = self._counted.read(bucket + step for bucket in buckets for step in (-1, 0, 1))
+        changed = materialize(self._recount(nearby, F.col("load") == batch_id), "recounted")
+        first_time = with_alert_text(changed.where("NOT alerted"))
+        self._append(batch_id, {self.outbox: first_time, self.corrections: changed.where("alerted")})
+
+    def _recount(self, records: DataFrame, is_new: Column) -> DataFrame:
+        """The records above the threshold whose minute holds a new one, and if they had ``alerted``."""
+        items = records.where(is_new).select("item_id").distinct()
+        instants = records.groupBy("item_id", "tick").agg(
+            F.count("*").alias("views"), F.count_if(~is_new).alias("old_views")
         )
-        unlisted = without_listed(views, self._blocklist()).drop("user_ip")
-        records = unlisted.unionByName(step.memory["records"])
-        instants = records.groupBy("item_id", "tick").agg(F.count("*").alias("views"))
-        surges = surging(with_trailing_count(instants), self._threshold)
-        alerts = lookup_join(
-            records.where(step.settles(F.col("tick"))), surges, ["item_id", "tick"]
-        ).withColumn("arrived_at", F.timestamp_micros("tick"))
-        return Outcome(
-            {self.outbox: with_alert_text(alerts)},
-            {"records": records.where(F.col("tick") >= step.settled - REACH_MICROS)},
+        sums = {"items_count": "views", "old_count": "old_views"}
+        counts = trailing_sums(
+            instants.join(items, "item_id", "left_semi"), ["item_id"], sums, REACH_MICROS
+        )
+        raised = surging(counts, self._threshold).where("items_count > old_count")
+        alerted = ~is_new & (F.col("old_count") > self._threshold)
+        return lookup_join(records, raised, ["item_id", "tick"], measure=True).withColumns(
+            {"arrived_at": F.timestamp_micros("tick"), "alerted": alerted}
         )
 
 

@@ -20,8 +20,10 @@ from viewguard.plans.items.counts import (
     view_instants,
     with_trailing_count,
 )
-from viewguard.schemas import ARRIVED_VIEW
-from viewguard.streaming.job import ArrivalOrderedJob, Outcome, Step, StreamJob, end_of_feed
+from viewguard.schemas import ARRIVED_VIEW, COUNT_ENVELOPE
+from viewguard.sources.envelopes import count_envelopes
+from viewguard.storage.folders import Folder
+from viewguard.streaming.job import FINAL_BATCH, ArrivalOrderedJob, Outcome, Step, StreamJob
 
 
 def advance_arrival_counts(views: DataFrame, step: Step) -> tuple[DataFrame, DataFrame]:
@@ -51,6 +53,22 @@ class ArrivalCounter(ArrivalOrderedJob):
         return Outcome({self.counts: per_view_in_order(counts)}, {"instants": instants})
 
 
+class CountPublisher(ArrivalOrderedJob):
+    """Like :class:`ArrivalCounter`, but appends to ``envelopes``, the stream that alerters read."""
+
+    input_schema = ArrivalCounter.input_schema
+    memory_schemas = ArrivalCounter.memory_schemas
+
+    def __init__(self, spark: SparkSession, path: str, max_disorder_seconds: int = 0) -> None:
+        super().__init__(spark, path, max_disorder_seconds)
+        self.envelopes = self._output("envelopes", COUNT_ENVELOPE)
+
+    def advance(self, rows: DataFrame, step: Step) -> Outcome:
+        counts, instants = advance_arrival_counts(rows, step)
+        envelopes = count_envelopes(per_view_in_order(counts), f"{step.batch_id:012d}", self.path)
+        return Outcome({self.envelopes: envelopes}, {"instants": instants})
+
+
 class EventTimeCounter(ArrivalOrderedJob):
     """Appends to ``counts`` each view's trailing count by the sender's clock, once it is final.
 
@@ -112,9 +130,8 @@ class TumblingCounter(StreamJob):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         views = stream.select(digits_as_int("item_id").alias("item_id"), "arrived_at")
-        # The row that ends a feed names no item, yet has to reach the watermark.
         return (
-            views.where(present("item_id") | (F.col("arrived_at") == end_of_feed()))
+            views.where(present("item_id"))
             .withWatermark("arrived_at", f"{self._max_disorder_seconds} seconds")
             .groupBy(self._interval, "item_id")
             .agg(F.count("*").alias("items_count"))
@@ -122,7 +139,16 @@ class TumblingCounter(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.append(batch_id, batch)
+        if not self.counts.has(FINAL_BATCH):
+            self.counts.append(batch_id, batch)
+
+    def finish(self) -> None:
+        """Append the intervals that are still open, as Spark's state store holds them."""
+        checkpoint = f"{self.path}/checkpoint"
+        if Folder(self.spark, f"{checkpoint}/commits").names():
+            state = self.spark.read.format("statestore").load(checkpoint)
+            rows = state.select("key.item_id", "key.window.start", "value.count")
+            self.counts.append(FINAL_BATCH, rows.toDF("item_id", "window_start", "items_count"))
 
 
 class TrendingItems(ArrivalOrderedJob):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewguard.functions.clock import EARLIEST_TICK
@@ -15,9 +15,11 @@ from viewguard.plans.blocklist.filters import without_listed
 from viewguard.plans.blocklist.store import Blocklist, BlocklistReader
 from viewguard.plans.detection.detector import detect_and_block
 from viewguard.plans.detection.rate_rule import MAX_RATE
+from viewguard.plans.traffic.publishing import RECORD_SCHEMA
 from viewguard.plans.traffic.reports import device_report
 from viewguard.schemas import ARRIVED_VIEW
 from viewguard.sources.envelopes import decode_view_records
+from viewguard.sources.views import parse_views
 from viewguard.storage.scratch import cached
 from viewguard.streaming.job import StreamJob
 
@@ -45,13 +47,12 @@ class EnvelopeFilter(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         usable = F.col("status") == "ok"
-        line = F.replace(F.replace("payload", F.lit("\r")), F.lit("\n"))
         decoded = decode_view_records(batch).select(
             "batch_id",
             "record_no",
             "status",
             "user_ip",
-            F.when(usable, line).alias("line"),
+            F.when(usable, _on_one_line("payload")).alias("line"),
             F.when(~usable, F.col("data")).alias("data"),
         )
         with cached(decoded) as records:
@@ -64,6 +65,26 @@ class EnvelopeFilter(StreamJob):
         log.info("batch %d: forwarded %d records and rejected %d", batch_id, written, rejected)
 
 
+class RecordFilter(StreamJob):
+    """Like :class:`EnvelopeFilter`, for the feed of keyed records that ``publish_views`` writes.
+
+    The address in the payload decides; the partition key does not.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, blocklist: BlocklistReader) -> None:
+        super().__init__(spark, path)
+        self._blocklist = blocklist
+        self.lines = self._output("lines", "line STRING", "text")
+        self.quarantine = self._output("quarantine", RECORD_SCHEMA)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(parse_views(batch, "data").select(*batch.columns, "user_ip")) as records:
+            kept = without_listed(records.where(present("user_ip")), self._blocklist())
+            lines = kept.select(_on_one_line("data").alias("line"))
+            rejected = records.where(~present("user_ip"))
+            self._append(batch_id, {self.lines: lines, self.quarantine: rejected})
+
+
 def run_abuse_path(
     raw_root: str,
     raw_path: str,
@@ -110,7 +131,9 @@ class LiveBlocklistFilter(StreamJob):
             self._puts()
             .select("suspicious_ip", F.unix_micros("put_at").alias("tick"))
             .union(self._blocklist().select("suspicious_ip", F.lit(EARLIEST_TICK)))
-            .groupBy(F.col("suspicious_ip").alias("user_ip"))
+            .toDF("user_ip", "tick")
+            .join(batch.select("user_ip").distinct(), "user_ip", "left_semi")
+            .groupBy("user_ip")
             .agg(F.min("tick").alias("blocked_from"))
         )
         kept = not_yet_blocked(batch.where(present("user_ip")), blocks)
@@ -126,3 +149,7 @@ def not_yet_blocked(views: DataFrame, blocks: DataFrame) -> DataFrame:
         .where(blocked_from.isNull() | (F.unix_micros("arrived_at") < blocked_from))
         .select(views.columns)
     )
+
+
+def _on_one_line(payload: str) -> Column:
+    return F.replace(F.replace(payload, F.lit("\r")), F.lit("\n"))

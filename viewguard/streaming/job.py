@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 from typing import ClassVar
 
@@ -16,28 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from viewguard.concurrency import run_together
-from viewguard.functions.clock import EARLIEST_TICK, LAST_SECOND, LATEST_TICK, MICROS_PER_SECOND
+from viewguard.functions.clock import EARLIEST_TICK, LATEST_TICK, MICROS_PER_SECOND
 from viewguard.session import unless_configured
-from viewguard.storage.folders import Folder
 from viewguard.storage.scratch import cached, temporary_scratch
-from viewguard.storage.tables import (
-    AppendLog,
-    column_names,
-    empty_table,
-    stored_versions,
-    version_name,
-)
+from viewguard.storage.tables import AppendLog, column_names, empty_table
+from viewguard.storage.versions import Versions
 
 log = logging.getLogger(__name__)
 
-
-def end_of_feed() -> Column:
-    """The arrival time with which a finite feed says that nothing more will come.
-
-    Jobs learn from later arrivals that an instant, window or burst is complete. A last row with
-    this arrival time and no content completes whatever is still open, and is not counted itself.
-    """
-    return F.timestamp_seconds(F.lit(LAST_SECOND))
+# The number under which a job stores what it completes when its feed has ended.
+FINAL_BATCH = 10**12 - 1
 
 
 class StreamJob(ABC):
@@ -79,6 +68,12 @@ class StreamJob(ABC):
         """Process everything that has arrived so far, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    def finish(self) -> None:
+        """Say that the feed has ended for good, so that whatever waits for later rows is completed.
+
+        Call it while the job is stopped. Nothing in the data has this effect, and a repeat has none.
+        """
+
     def _output(self, name: str, schema: str, file_format: str = "parquet") -> AppendLog:
         return AppendLog(self.spark, f"{self.path}/{name}", schema, file_format)
 
@@ -127,7 +122,8 @@ class ArrivalOrderedJob(StreamJob):
     the memory as tables lets each step use the batch operators, which split such keys by time.
 
     An arrival time is settled once a row has arrived more than ``max_disorder_seconds`` after it,
-    so ties may span micro-batches. Rows that come for a settled time go to ``out_of_order``.
+    so ties may span micro-batches, or when the job is finished. Rows that come for a settled time
+    go to ``out_of_order``.
     """
 
     input_schema: ClassVar[str]
@@ -136,7 +132,7 @@ class ArrivalOrderedJob(StreamJob):
     def __init__(self, spark: SparkSession, path: str, max_disorder_seconds: int = 0) -> None:
         super().__init__(spark, path)
         self.out_of_order = self._output("out_of_order", self.input_schema)
-        self._memory = Folder(spark, f"{path}/memory")
+        self._memory = Versions(spark, f"{path}/memory", retention=timedelta(0))
         self._max_disorder = max_disorder_seconds * MICROS_PER_SECOND
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -147,10 +143,10 @@ class ArrivalOrderedJob(StreamJob):
         """Work out what the step settles, and what later steps will need."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        previous = max(stored_versions(self._memory), default=None)
+        previous = self._memory.latest()
         if previous == batch_id:
             return
-        if previous is not None and previous > batch_id:
+        if previous not in (None, FINAL_BATCH) and previous > batch_id:
             raise RuntimeError(f"the checkpoint in {self.path} is older than the job's memory")
         was_settled, memory = self.recall()
         tick = F.unix_micros("arrived_at")
@@ -160,34 +156,40 @@ class ArrivalOrderedJob(StreamJob):
         if earliest < was_settled:
             stray = self.out_of_order.append(batch_id, batch.where(tick < was_settled))
             log.warning("batch %d: set %d rows aside that came out of order", batch_id, stray)
+        if latest >= was_settled:
+            settled = max(was_settled, latest - self._max_disorder)
+            self._take(batch.where(tick >= was_settled), Step(batch_id, was_settled, settled, memory))
 
-        closing = latest == LAST_SECOND * MICROS_PER_SECOND
-        settled = LATEST_TICK if closing else max(was_settled, latest - self._max_disorder)
-        rows = batch.where((tick >= was_settled) & (F.col("arrived_at") != end_of_feed()))
-        outcome = self.advance(rows, Step(batch_id, was_settled, settled, memory))
-
-        def write(path: str) -> None:
-            actions = [partial(self._append, batch_id, outcome.outputs)]
-            for name, schema in self.memory_schemas.items():
-                table = outcome.memory[name].to(StructType.fromDDL(schema))
-                actions.append(partial(table.write.parquet, f"{path}/{name}"))
-            run_together(self.spark, *actions)
-            Folder(self.spark, path).write_text("settled", str(settled))
-
-        # The memory appears last, so a step that fails anywhere is redone from the previous one.
-        self._memory.publish(version_name(batch_id), write)
-        if previous is not None:
-            self._memory.discard_own(version_name(previous))
+    def finish(self) -> None:
+        was_settled, memory = self.recall()
+        if was_settled < LATEST_TICK:
+            with temporary_scratch(self.spark):
+                step = Step(FINAL_BATCH, was_settled, LATEST_TICK, memory)
+                self._take(empty_table(self.spark, self.input_schema), step)
 
     def recall(self) -> tuple[int, dict[str, DataFrame]]:
         """The settled time and the remembered tables after the last finished step."""
-        versions = stored_versions(self._memory)
+        last = self._memory.latest()
         schemas = self.memory_schemas.items()
-        if not versions:
+        if last is None:
             return EARLIEST_TICK, {name: empty_table(self.spark, ddl) for name, ddl in schemas}
-        last = version_name(versions[-1])
         tables = {
-            name: self.spark.read.schema(ddl).parquet(self._memory.child(f"{last}/{name}"))
+            name: self.spark.read.schema(ddl).parquet(f"{self._memory.location(last)}/{name}")
             for name, ddl in schemas
         }
-        return int(self._memory.read_text(f"{last}/settled")), tables
+        return self._memory.notes(last)["settled"], tables
+
+    def _take(self, rows: DataFrame, step: Step) -> None:
+        outcome, earlier = self.advance(rows, step), self._memory.numbers()
+
+        def write(path: str) -> dict:
+            actions = [partial(self._append, step.batch_id, outcome.outputs)]
+            for name, schema in self.memory_schemas.items():
+                table = outcome.memory[name].to(StructType.fromDDL(schema))
+                actions.append(partial(table.write.parquet, f"{path}/{name}"))
+            run_together(self.spark, *actions)
+            return {"settled": step.settled}
+
+        # The memory appears last, so a step that fails anywhere is redone from the previous one.
+        self._memory.publish(step.batch_id, write)
+        self._memory.retire(earlier)

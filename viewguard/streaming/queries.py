@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from viewguard.plans.blocklist.store import Blocklist, BlocklistReader
 from viewguard.plans.items.alerts import ALERT_THRESHOLD
 from viewguard.plans.loads.run_log import RunLog
+from viewguard.schemas import VIEW_FIELDS
 from viewguard.sources.tables import load_table, stream_table
 from viewguard.sources.text_files import restore_folders
+from viewguard.sources.views import parse_views
 from viewguard.storage.scratch import scratch_path
 from viewguard.streaming.addresses import BurstReporter, LiveDetector
 from viewguard.streaming.alerting import CooldownAlerter, SurgeAlerter, ViewAlerter
+from viewguard.streaming.chains import count_then_alert, publish_then_filter
 from viewguard.streaming.counting import (
     ArrivalCounter,
     EventTimeCounter,
@@ -29,7 +32,7 @@ from viewguard.streaming.counting import (
 from viewguard.streaming.filtering import EnvelopeFilter, LiveBlocklistFilter, run_abuse_path
 from viewguard.streaming.loading import ArrivalLoader
 from viewguard.streaming.records import RecordDeduplicator
-from viewguard.streaming.replay import Replay, envelope_replay, replay_files, replay_views
+from viewguard.streaming.replay import replay, replay_files, replay_views
 from viewguard.streaming.reporting import DeviceTotals
 
 
@@ -48,12 +51,21 @@ def detect_then_stream_and_report(spark: SparkSession, data_dir: str) -> DataFra
     return run_abuse_path(root, path, envelopes, blocklist, scratch_path(spark, "abuse-path"))
 
 
+def publish_then_filter_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored views that the filter forwarded or rejected when they were published to it."""
+    views, path = load_table(spark, data_dir, "item_views"), scratch_path(spark, "replayed-views")
+    job = publish_then_filter(views, "stored-views", _blocklist(spark, data_dir), path)
+    forwarded = job.lines.read().select(F.lit("forwarded").alias("outcome"), "line")
+    rejected = job.quarantine.read().select(F.lit("rejected"), "data")
+    return parse_views(forwarded.union(rejected)).select("outcome", *VIEW_FIELDS)
+
+
 def stream_live_blocklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views that got through while the blocklist kept growing."""
     puts = partial(load_table, spark, data_dir, "blocklist_puts")
     path = scratch_path(spark, "live-filter")
     job = LiveBlocklistFilter(spark, path, _blocklist(spark, data_dir), puts)
-    Replay(load_table(spark, data_dir, "item_views"), F.unix_micros("arrived_at")).feed(job)
+    replay(load_table(spark, data_dir, "item_views"), F.unix_micros("arrived_at"), job)
     return job.forwarded.read()
 
 
@@ -94,13 +106,20 @@ def stream_surge_alerts(
     return job.outbox.read()
 
 
+def stream_count_then_alert(
+    spark: SparkSession, data_dir: str, threshold: int = ALERT_THRESHOLD
+) -> DataFrame:
+    """The outbox of an alerter that follows the stored count stream of a separate counter."""
+    path = scratch_path(spark, "count-alerts")
+    alerter = count_then_alert(_views(spark, data_dir, "item_id"), path, threshold)
+    return alerter.outbox.read().drop("invocation_id", "record_no")
+
+
 def stream_views_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox of the job that goes from view envelopes to alerts in one query."""
-    replay, disorder = envelope_replay(load_table(spark, data_dir, "view_batches"))
-    path = scratch_path(spark, "view-alerts")
-    job = ViewAlerter(spark, path, _blocklist(spark, data_dir), max_disorder_seconds=disorder)
-    replay.feed(job)
-    return job.outbox.read()
+    job = ViewAlerter(spark, scratch_path(spark, "view-alerts"), _blocklist(spark, data_dir))
+    replay(load_table(spark, data_dir, "view_batches"), F.col("batch_id"), job)
+    return job.alerts()
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from viewguard.sources.envelopes import view_records
 from viewguard.streaming.filtering import REJECTED_RECORD
 from viewguard.streaming.job import StreamJob
 
+COPY_LANES = 4096
+
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,10 +48,9 @@ class RecordDeduplicator(StreamJob):
     """Appends each distinct record of the view envelopes to ``records`` once, without decoding it.
 
     Records are the same if sequence number, partition key and data are. Those without a sequence
-    number go to ``quarantine``.
+    number go to ``quarantine``. The state holds sequence numbers and digests, never payloads.
     """
 
-    output_mode = "update"
     uses_state_store = True
     query_settings = STATE_ON_DISK
 
@@ -61,8 +62,18 @@ class RecordDeduplicator(StreamJob):
         self.quarantine = self._output("quarantine", REJECTED_RECORD)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        records = view_records(stream).drop("arrived_at")
-        return first_deliveries(records, ["sequence_number", "partition_key", "data"])
+        digest = F.unhex(F.sha2(F.to_json(F.array("partition_key", "data")), 256))
+        place = F.struct("batch_id", "record_no")
+        records = view_records(stream).drop("arrived_at").withColumns(
+            {
+                "digest": digest,
+                "alone": F.when(F.col("sequence_number").isNull(), place),
+                "lane": F.pmod(F.hash(place), F.lit(COPY_LANES)),
+            }
+        )
+        identity = ["sequence_number", "digest", "alone"]
+        # Copies are thinned out per lane first, so that a flood of one record spreads over tasks.
+        return records.dropDuplicates([*identity, "lane"]).dropDuplicates(identity)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         unnumbered = F.col("sequence_number").isNull()

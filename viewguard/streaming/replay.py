@@ -7,93 +7,58 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewguard.functions.clock import LAST_SECOND, from_fractional_seconds
-from viewguard.functions.predicates import present
 from viewguard.operators.joins import lookup_join
-from viewguard.operators.partitions import spread
 from viewguard.storage.folders import Folder
 from viewguard.storage.scratch import scratch_path, temporary_scratch
-from viewguard.streaming.job import StreamJob, end_of_feed
+from viewguard.streaming.job import StreamJob
 
-MIN_DELIVERIES = 3
+MIN_DELIVERIES = 2
 ROWS_PER_CORE = 2_000_000
 MIN_ROWS_PER_FILE = 20_000
 
 
-class Replay:
-    """A table cut into deliveries that cover equal ranges of an integer ``order``.
+def replay(rows: DataFrame, order: Column, job: StreamJob) -> None:
+    """Let a table appear in a watched folder, delivery by delivery, and run the job after each.
 
-    There are as many deliveries as it takes to give a core about ``ROWS_PER_CORE`` rows of each.
-    Cutting needs no shuffle, since rows within one micro-batch have no order anyway. The rows of
-    ``closing`` travel with the last delivery.
+    Deliveries are cut at quantiles of the integer ``order``, so that they give a core about
+    ``ROWS_PER_CORE`` rows whatever outliers there are. Cutting needs no shuffle, since rows within
+    one micro-batch have no order anyway.
     """
-
-    def __init__(self, rows: DataFrame, order: Column, closing: DataFrame | None = None) -> None:
-        self._spark = rows.sparkSession
-        self._schema = rows.schema
-        cores = self._spark.sparkContext.defaultParallelism
-        size, first, last = rows.agg(F.count("*"), F.min(order), F.max(order)).fillna(0).first()
-        deliveries = max(MIN_DELIVERIES, math.ceil(size / (cores * ROWS_PER_CORE)))
-        self._rows_per_file = max(MIN_ROWS_PER_FILE, size // (deliveries * cores))
-
-        progress = (order.cast("double") - first) / float(last - first + 1)
-        delivery = F.least(F.floor(progress * deliveries), F.lit(deliveries - 1))
-        self.rows = self._sent = rows.withColumn("delivery", delivery)
-        if closing is not None:
-            closing = closing.withColumn("delivery", F.lit(deliveries - 1))
-            self._sent = self.rows.unionByName(closing, allowMissingColumns=True)
-
-    def feed(self, job: StreamJob) -> None:
-        """Let the deliveries appear in a watched folder one by one, and run the job after each."""
-        with temporary_scratch(self._spark):
-            self._feed_from(scratch_path(self._spark, "replay"), job)
-
-    def _feed_from(self, path: str, job: StreamJob) -> None:
-        pending, watched = Folder(self._spark, f"{path}/pending"), Folder(self._spark, f"{path}/in")
-        writer = self._sent.write.option("maxRecordsPerFile", self._rows_per_file)
-        writer.partitionBy("delivery").parquet(pending.path)
-
+    spark, size = rows.sparkSession, rows.count()
+    cores = spark.sparkContext.defaultParallelism
+    deliveries = max(MIN_DELIVERIES, math.ceil(size / (cores * ROWS_PER_CORE)))
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = rows.agg(F.percentile_approx(order, shares, 100 * deliveries)).first()[0] or []
+    writer = rows.withColumn("delivery", _cuts_below(order, cuts)).write.partitionBy("delivery")
+    writer.option("maxRecordsPerFile", max(MIN_ROWS_PER_FILE, size // (deliveries * cores)))
+
+    with temporary_scratch(spark):
+        path = scratch_path(spark, "replay")
+        pending, watched = Folder(spark, f"{path}/pending"), Folder(spark, f"{path}/in")
+        writer.parquet(pending.path)
         watched.create()
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
-        stream = reader.parquet(watched.path)
+        stream = spark.readStream.schema(rows.schema).parquet(watched.path, recursiveFileLookup=True)
         for number in sorted(int(name.removeprefix("delivery=")) for name in pending.names()):
             watched.take_in(pending.child(f"delivery={number}"), str(number))
             job.catch_up(stream)
 
 
 def replay_views(views: DataFrame, job: StreamJob) -> None:
-    """Feed views to a job in arrival order, and close the feed so that the job finishes them."""
-    closing = views.sparkSession.range(1, numPartitions=1).select(end_of_feed().alias("arrived_at"))
-    Replay(views, F.unix_micros("arrived_at"), closing).feed(job)
+    """Feed views to a job in arrival order, and finish it."""
+    replay(views, F.unix_micros("arrived_at"), job)
+    job.finish()
 
 
 def replay_files(rows: DataFrame, job: StreamJob) -> None:
     """Feed the rows of archived files to a job, each ``file_path`` whole, in order of arrival."""
     files = rows.groupBy("file_path").agg(F.unix_micros(F.min("arrived_at")).alias("file_tick"))
-    Replay(lookup_join(rows, files, "file_path", measure=True), F.col("file_tick")).feed(job)
-
+    replay(lookup_join(rows, files, "file_path", measure=True), F.col("file_tick"), job)
 
-def envelope_replay(envelopes: DataFrame) -> tuple[Replay, int]:
-    """A closed replay of view envelopes by ``batch_id``, and its disorder in seconds.
-
-    The disorder is how far a record's arrival time lies, at most, before that of a record in an
-    earlier delivery. A job that allows for it finds no record out of order.
-    """
-    arrival = F.lit(float(LAST_SECOND)).alias("approximate_arrival_timestamp")
-    closing = envelopes.sparkSession.range(1, numPartitions=1).select(
-        F.array(F.struct(F.struct(arrival).alias("kinesis"))).alias("records")
-    )
-    replay = Replay(spread(envelopes, "batch_id"), F.col("batch_id"), closing)
 
-    arrivals = F.explode("records.kinesis.approximate_arrival_timestamp").alias("arrival")
-    second = F.unix_seconds(from_fractional_seconds(F.col("arrival")))
-    ranges = (
-        replay.rows.select("delivery", arrivals)
-        .groupBy("delivery")
-        .agg(F.min(second).alias("first"), F.max(second) + 1)
-        .where(present("first"))
-    )
-    disorder, newest = 0, -LAST_SECOND
-    for _, first, end in sorted(ranges.collect()):
-        disorder, newest = max(disorder, newest - first), max(newest, end)
-    return replay, disorder
+def _cuts_below(value: Column, cuts: list[int], passed: int = 0) -> Column:
+    """How many of the ascending ``cuts`` are less than ``value``, by bisection."""
+    if not cuts:
+        return F.lit(passed)
+    middle = len(cuts) // 2
+    upper = _cuts_below(value, cuts[middle + 1 :], passed + middle + 1)
+    return F.when(value > cuts[middle], upper).otherwise(_cuts_below(value, cuts[:middle], passed))

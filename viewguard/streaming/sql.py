@@ -169,3 +169,17 @@ FROM (
     GROUP BY file_path
 )
 """
+
+PUBLISH_THEN_FILTER_VIEWS = f"""
+SELECT CASE WHEN user_ip IS NULL THEN 'rejected' ELSE 'forwarded' END AS outcome,
+       device_id, device_type, item_id, to_timestamp({whole_seconds("ts")}) AS ts, user_ip
+FROM item_views
+WHERE user_ip IS NULL OR NOT {LISTED}
+"""
+
+STREAM_COUNT_THEN_ALERT = f"""
+WITH {COUNTED_VIEWS}
+SELECT item_id, CAST(items_count AS INTEGER) AS items_count, {ALERT_TEXT}
+FROM counts
+WHERE items_count > 1
+"""
