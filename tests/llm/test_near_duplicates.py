@@ -8,8 +8,10 @@ import pytest
 
 from tests.llm.support import TEXTS, invented_words, prose, shingle_set, with_clashes
 from tests.support import bag, frame, rows_of
+from viewguard.llm import near_duplicates
 from viewguard.llm.forest import DEPTH, Forest
 from viewguard.llm.near_duplicates import drop_near_duplicates, similarity_classes
+from viewguard.llm.tiles import verify_tiles
 
 
 def brute_force(docs, threshold=0.8):
@@ -46,6 +48,20 @@ def test_classes_and_link_counts_equal_brute_force(spark, block_size):
     assert sorted(rows_of(similarity_classes(rows, block_size=block_size))) == brute_force(docs)
 
 
+def test_a_crowd_is_deduplicated_exactly_without_meeting_block_by_block(spark, monkeypatch):
+    crowd = [(1000 + n, f"{' '.join(invented_words(5, 150))} {n}") for n in range(600)]
+    docs, shipped = edited_corpus() + crowd, []
+
+    def counting(tiles, *settings):
+        shipped.append(tiles.count())
+        return verify_tiles(tiles, *settings)
+
+    monkeypatch.setattr(near_duplicates, "verify_tiles", counting)
+    kept = drop_near_duplicates(frame(spark, docs, TEXTS), block_size=12)
+    assert bag(kept.select("doc_id")) == {(first,): 1 for _, first, _ in brute_force(docs)}
+    assert len(shipped) == 2 and sum(shipped) < 10 * len(docs)
+
+
 def test_one_row_of_each_class_stays_and_whole_texts_count(spark):
     opening, ending, other = (" ".join(invented_words(seed, 60_000)) for seed in "abc")
     docs = [(1, f"{opening} {ending}"), (2, f"{opening} {other}"), (3, f"x {opening} {ending}")]

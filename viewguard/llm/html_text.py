@@ -133,7 +133,7 @@ def _without_threads(elements: list[Element], blocks: list[Block]) -> list[Block
             if last[element] > first[element] and paragraphs.isdisjoint([parent, parent.parent]):
                 entries[parent, element.tag, element.classes].append(element)
 
-    title = next((n for n, block in enumerate(blocks) if block.element.tag == "h1"), len(blocks))
+    title = min((first[element] for element in first if element.tag in HEADINGS), default=len(blocks))
     threads = [
         (first[thread], last[thread])
         for (thread, _, _), alike in entries.items()

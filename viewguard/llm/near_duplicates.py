@@ -8,31 +8,37 @@
 4. A task climbs the forest within a tile and verifies the candidates exactly. It reports a count
    and one spanning edge per set, never the pairs.
 5. Connected components of those edges are the classes.
+
+Counting the links of m distinct near copies takes tiles in proportion to m squared. Finding only
+their classes does not, because sets that are known to be connected need not meet.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewguard.llm.components import connected_components
 from viewguard.llm.forest import Forest
 from viewguard.llm.frames import summarize
-from viewguard.llm.tasks import map_texts, text_chunks
-from viewguard.llm.text import SHINGLE_WORDS, distinct, shared_count, shingle_sets
+from viewguard.llm.tasks import map_texts
+from viewguard.llm.text import SHINGLE_WORDS, shingle_sets
+from viewguard.llm.tiles import verify_tiles
 from viewguard.storage.scratch import materialize
 
 BLOCK_SIZE = 1024
 # A long text takes one place in its block for each this many shingles.
 SHINGLES_PER_PLACE = 2048
+# A subtree that spans more blocks than this is a crowd.
+CROWD_BLOCKS = 8
 
 _SKETCH = "fingerprint BINARY, shingles BIGINT, signature ARRAY<BIGINT>"
-_MATRIX_COLUMNS = 2048
-_FEW_PAIRS_PER_SET = 4
+
+# Given dealt sets, and rows of a ``node`` with ``blocks`` that it has to meet, verifies their tiles.
+_Comparer = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def similarity_classes(
@@ -50,6 +56,31 @@ def similarity_classes(
     Rows without an id take no part. Rows that share an id are one document; should their texts
     differ, that of lowest hash counts. Other columns are ignored, and no rows give no rows.
     """
+    return _classify(docs, forest, shingle_words, block_size, count_links=True)
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    forest: Forest = Forest(),
+    shingle_words: int = SHINGLE_WORDS,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Of each of the :func:`similarity_classes`, one row of its smallest id, with all its columns.
+
+    Rows without an id belong to no class and stay.
+    """
+    classes = _classify(docs, forest, shingle_words, block_size, count_links=False)
+    surplus = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+    packed = docs.where(F.col("doc_id").isNotNull()).select(
+        "doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row")
+    )
+    kept = _one_per_id(packed).join(surplus, "doc_id", "left_anti").select("row.*")
+    return kept.union(docs.where(F.col("doc_id").isNull()))
+
+
+def _classify(
+    docs: DataFrame, forest: Forest, shingle_words: int, block_size: int, count_links: bool
+) -> DataFrame:
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text"
     )
@@ -57,12 +88,16 @@ def similarity_classes(
     sets = sketches.groupBy("fingerprint").agg(
         F.min("doc_id").alias("node"),
         F.count("*").alias("copies"),
-        *(F.min_by(name, "doc_id").alias(name) for name in ("version", "shingles", "signature")),
+        *(F.min_by(name, "doc_id").alias(name) for name in ("shingles", "signature")),
     )
     sets = materialize(sets, "shingle-sets")
-    tiles = _fill_tiles(_deal_into_blocks(sets, forest, block_size), texts)
-    linked = _merge_tiles(materialize(_verify(tiles, forest, shingle_words), "tile-links"))
 
+    def compare(dealt: DataFrame, meetings: DataFrame) -> DataFrame:
+        tiles = _fill_tiles(dealt, meetings, texts)
+        return materialize(verify_tiles(tiles, forest, shingle_words), "tile-links")
+
+    dealt = _deal(_house(sets, forest), block_size)
+    linked = _count_links(dealt, compare) if count_links else _connect(dealt, compare, block_size)
     per_set = sets.join(linked, "node", "left").select(
         "fingerprint",
         F.coalesce("class_id", "node").alias("class_id"),
@@ -75,22 +110,6 @@ def similarity_classes(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, forest: Forest = Forest(), shingle_words: int = SHINGLE_WORDS
-) -> DataFrame:
-    """Of each of the :func:`similarity_classes`, one row of its smallest id, with all its columns.
-
-    Rows without an id belong to no class and stay.
-    """
-    classes = similarity_classes(docs, forest, shingle_words)
-    surplus = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    packed = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row")
-    )
-    kept = _one_per_id(packed).join(surplus, "doc_id", "left_anti").select("row.*")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
-
-
 def _one_per_id(rows: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("version"))
     return rows.withColumn("place", place).where("place = 1").drop("place")
@@ -111,11 +130,10 @@ def _sketch(texts: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
     return _one_per_id(sketched.select("doc_id", "version", "sketch.*"))
 
 
-def _deal_into_blocks(sets: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    """Each set that shares ``subtrees`` with others, with these and its ``block``.
+def _house(sets: DataFrame, forest: Forest) -> DataFrame:
+    """Each set that shares ``subtrees`` with others, with these and its ``home``.
 
-    A set joins the smallest node that it meets anywhere, which keeps a group of near copies
-    together. A crowded home is split into as many blocks as its members need.
+    That is the smallest node which it meets anywhere, so a group of near copies stays together.
     """
     subtrees = [
         F.xxhash64(F.lit(tree), F.shiftright(F.col("signature")[tree], bits))
@@ -125,105 +143,95 @@ def _deal_into_blocks(sets: DataFrame, forest: Forest, block_size: int) -> DataF
         "node", F.explode(F.array(*subtrees)).alias("subtree")
     )
     census = summarize(members, "subtree", F.min("node").alias("home"), F.count("*").alias("size"))
-    housed = (
+    return (
         members.join(census.where("size > 1"), "subtree")
         .groupBy("node")
         .agg(F.min("home").alias("home"), F.collect_list("subtree").alias("subtrees"))
-        .join(sets.select("node", "version", "copies", "shingles"), "node")
+        .join(sets.select("node", "copies", "shingles"), "node")
     )
+
+
+def _deal(housed: DataFrame, block_size: int) -> DataFrame:
+    """The sets with their ``block``: each home is split into as many as its members need."""
     housed = materialize(housed, "housed-sets")
     places = F.sum(F.ceil(F.col("shingles") / SHINGLES_PER_PLACE))
     homes = summarize(housed, "home", F.ceil(places / block_size).alias("parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    dealt = housed.join(homes, "home").select("node", "version", "copies", "subtrees", block)
-    return materialize(dealt, "blocks")
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
+    return materialize(housed.join(homes, "home").withColumn("block", block).drop("parts"), "blocks")
 
 
-def _fill_tiles(dealt: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each set's text once for every tile, named ``low`` and ``high``, where it has a partner."""
+def _spans(dealt: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A row per set and ``subtree``, and the sorted ``blocks`` of each subtree that has several."""
     members = dealt.select("node", "block", F.explode("subtrees").alias("subtree"))
-    spans = summarize(members, "subtree", F.collect_set("block").alias("blocks"))
-    neighbours = (
-        members.join(spans.where(F.size("blocks") > 1), "subtree")
-        .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
-    )
-    wanted = dealt.join(neighbours, "node", "left").withColumnRenamed("node", "doc_id")
+    spans = summarize(members, "subtree", F.sort_array(F.collect_set("block")).alias("blocks"))
+    return members, spans.where(F.size("blocks") > 1)
+
+
+def _count_links(dealt: DataFrame, compare: _Comparer) -> DataFrame:
+    """Let every set meet every block of its subtrees."""
+    members, spans = _spans(dealt)
+    return _merge_tiles(compare(dealt, members.join(spans, "subtree")))
+
+
+def _connect(dealt: DataFrame, compare: _Comparer, block_size: int) -> DataFrame:
+    """The same classes as :func:`_count_links` finds, from only some of the links.
+
+    A crowd first meets just its first block, which joins most of it into one class. Then only the
+    outsiders to that class meet everybody.
+    """
+    members, spans = _spans(dealt)
+    spans = materialize(spans, "spans")
+    is_crowd, first = F.size("blocks") > CROWD_BLOCKS, F.col("blocks")[0]
+    fewer = F.when(is_crowd & (F.col("block") != first), F.array(first, "block"))
+    meetings = members.join(spans, "subtree").withColumn("blocks", F.coalesce(fewer, "blocks"))
+    found = compare(dealt, meetings)
+    if not spans.where(is_crowd).isEmpty():
+        crowds = members.join(spans.where(is_crowd), "subtree", "left_semi")
+        marked = _mark_outsiders(crowds, _merge_tiles(found))
+        found = found.union(compare(*_outsider_meetings(dealt, marked, block_size)))
+    return _merge_tiles(found)
+
+
+def _mark_outsiders(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of subtrees with several classes; an ``outsider`` is not in the largest."""
+    class_id = F.coalesce("class_id", "node").alias("class_id")
+    members = members.join(classes, "node", "left").select("node", "subtree", class_id)
+    members = materialize(members, "crowds")
+    largest = F.max_by("class_id", F.struct("count", "class_id")).alias("largest")
+    sizes = members.groupBy("subtree", "class_id").count()
+    mixed = summarize(sizes, "subtree", largest, F.count("*").alias("classes")).where("classes > 1")
+    outsider = F.col("class_id") != F.col("largest")
+    return materialize(members.join(mixed, "subtree").withColumn("outsider", outsider), "crowds")
+
+
+def _outsider_meetings(
+    dealt: DataFrame, marked: DataFrame, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the largest classes into blocks of their own, so that outsiders fill only a few."""
+    own_home = F.max(F.when(~F.col("outsider"), F.xxhash64("class_id"))).alias("own_home")
+    rehoused = dealt.join(marked.groupBy("node").agg(own_home), "node")
+    dealt = _deal(rehoused.withColumn("home", F.coalesce("own_home", "home")), block_size)
+    members = marked.join(dealt.select("node", "block"), "node")
+    of_outsiders = F.collect_set(F.when(F.col("outsider"), F.col("block"))).alias("some")
+    spans = summarize(members, "subtree", of_outsiders, F.collect_set("block").alias("all"))
+    blocks = F.when(F.col("outsider"), F.col("all")).otherwise(F.col("some"))
+    return dealt, members.join(spans, "subtree").withColumn("blocks", blocks)
+
+
+def _fill_tiles(dealt: DataFrame, meetings: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each set's text once for every block that it meets, by default its own."""
+    blocks = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks")
+    wanted = dealt.join(meetings.groupBy("node").agg(blocks), "node", "left")
     other = F.explode(F.coalesce("blocks", F.array("block"))).alias("other")
     return (
         _one_per_id(texts)
-        .join(wanted.drop("version"), "doc_id")
-        .select(F.col("doc_id").alias("node"), "copies", "text", "block", other)
+        .join(wanted, F.col("doc_id") == F.col("node"))
+        .select("node", "copies", "text", "block", other)
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("other")
     )
 
 
-def _verify(tiles: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
-    """Per tile and linked set: the documents it links to, and the smallest node it reaches."""
-
-    def verify(tile: pa.Table) -> pa.Table:
-        nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        sets = [
-            members
-            for chunk in text_chunks(tile["text"].combine_chunks())
-            for members in shingle_sets(chunk, shingle_words)
-        ]
-        sizes = np.array([len(members) for members in sets])
-        side = nodes if tile["low"][0] == tile["high"][0] else blocks
-        large_enough = sizes[:, None] / sizes >= forest.threshold
-        eligible = (side[:, None] < side) & large_enough & large_enough.T
-        signatures = np.array([forest.signature(members) for members in sets])
-        left, right = np.nonzero(forest.candidates(signatures, eligible))
-
-        shared = _overlaps(sets, left, right)
-        similar = shared / (sizes[left] + sizes[right] - shared) >= forest.threshold
-        left, right = left[similar], right[similar]
-        links = np.zeros(len(sets), np.int64)
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        found = {"node": nodes, "leader": _smallest_reached(nodes, left, right), "links": links}
-        return pa.table({name: values[links > 0] for name, values in found.items()})
-
-    return tiles.groupBy("low", "high").applyInArrow(verify, "node LONG, leader LONG, links LONG")
-
-
-def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact number of shingles that each pair shares; for many pairs by matrix products."""
-    if len(left) <= _FEW_PAIRS_PER_SET * len(sets):
-        return np.array([shared_count(sets[a], sets[b]) for a, b in zip(left, right)], np.int64)
-    rows, columns = distinct(left), distinct(right)
-    owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(members) for members in sets])
-    values = np.concatenate(sets)
-    order = np.argsort(values)
-    values = values[order]
-    repeats = np.concatenate(([False], values[1:] == values[:-1], [False]))
-    in_several = repeats[:-1] | repeats[1:]
-    owners, shingle = owners[order[in_several]], np.cumsum(~repeats[:-1][in_several]) - 1
-
-    totals = np.zeros((len(rows), len(columns)))
-    cuts = np.flatnonzero(np.diff(shingle // _MATRIX_COLUMNS)) + 1
-    for owner, place in zip(np.split(owners, cuts), np.split(shingle % _MATRIX_COLUMNS, cuts)):
-        holds = np.zeros((len(sets), place.max(initial=0) + 1), np.float32)
-        holds[owner, place] = 1
-        totals += holds[rows] @ holds[columns].T
-    return totals[np.searchsorted(rows, left), np.searchsorted(columns, right)].astype(np.int64)
-
-
-def _smallest_reached(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each node of a tile, the smallest one that the links between these places lead to."""
-    names = np.sort(nodes)
-    rank = np.searchsorted(names, nodes)
-    root, a, b = np.arange(len(nodes)), rank[left], rank[right]
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    return names[root[rank]]
-
-
 def _merge_tiles(found: DataFrame) -> DataFrame:
     """Per linked ``node``: its ``links`` in all tiles, and its ``class_id``."""
     components = materialize(connected_components(found.select("node", "leader")), "components")
