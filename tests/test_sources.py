@@ -168,7 +168,7 @@ def test_csv_fields_survive_reading_and_rewriting(spark, tmp_path):
     from_table = csv_files.archived_records(frame(spark, numbered, TABLES["crash_csv_records"]))
     for found in (from_table, csv_files.read_records(spark, f"{tmp_path}/in")):
         accepted = csv_files.with_fields(found).where("fields IS NOT NULL")
-        assert Counter(tuple(fields) for (fields,) in rows_of(accepted.select("fields"))) == expected
+        assert Counter(tuple(row[0]) for row in rows_of(accepted.select("fields"))) == expected
     copy = restore_files(accepted.select(found.columns))
     assert bag(csv_files.read_utf8(spark, copy, columns)) == expected
 

@@ -312,7 +312,8 @@ def test_the_filter_consumes_the_published_feed_once_despite_a_crash(spark, tmp_
             patch.setattr(Folder, "take_in", crash_after)
             publish_then_filter(views, "views", blocklist, str(tmp_path))
     job = publish_then_filter(views, "views", blocklist, str(tmp_path))
-    assert bag(job.lines.read().selectExpr("parse_json(line):user_ip::string")) == {("a",): 2, ("",): 1}
+    forwarded = job.lines.read().select(F.get_json_object("line", "$.user_ip"))
+    assert bag(forwarded) == {("a",): 2, ("",): 1}
     assert job.quarantine.read().count() == 1
 
 

@@ -27,7 +27,7 @@ EXAMPLES = {
         {
             "ip_blocklist": LISTED,
             "view_lines": lines(
-                "f", view_json(0, "fast"), view_json(1, "fast"), view_json(0, "a"), view_json(2, "a")
+                "f", *(view_json(*sent) for sent in [(0, "fast"), (1, "fast"), (0, "a"), (2, "a")])
             ),
             "view_batches": envelopes(
                 *(view_json(5, ip) for ip in ("fast", "bad", None, "a", "a")),
@@ -117,13 +117,13 @@ EXAMPLES = {
     "reconcile_stream_and_files": (
         {
             "view_lines": lines(
-                "f", '{"item_id": 7, "ts": "2025-03-08T01:00:00+01:00"}', '{"user_ip": "lost"}', "{}"
+                "f", '{"item_id": 7, "ts": "2025-03-08T01:00:00+01:00"}', '{"user_ip": "a"}', "{}"
             ),
             "view_batches": envelopes(
                 '{"ts":"2025-03-08T00:00:00Z","item_id":"7","x":1}', "{}", '{"ts":"?"}', "junk"
             ),
         },
-        [(None, None, None, None, "lost", 0, 1), (None, None, None, None, None, 2, 1)],
+        [(None, None, None, None, "a", 0, 1), (None, None, None, None, None, 2, 1)],
     ),
     "clock_evading_ips": (
         {

@@ -101,11 +101,11 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def purge(spark: SparkSession, args: Arguments) -> None:
-    """Take the views of listed addresses out of an hourly archive, and name the replaced folders."""
+    """Take the views of listed addresses out of an hourly archive; name the replaced folders."""
     archive = HourlyArchive(spark, args.target)
     _print(purge_listed(archive, _stored_blocklist(spark, args).read()))
     if replaced := archive.superseded():
-        log.warning("purged views stay on disk until you erase the %d replaced folders", len(replaced))
+        log.warning("purged views stay on disk until you erase %d old folders", len(replaced))
         print(json.dumps({"replaced_folders": replaced}))
 
 

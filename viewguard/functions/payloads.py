@@ -57,7 +57,7 @@ def parse_json_object(text: Column | str, data_type: str) -> Column:
 
 
 def parse_json_ints(text: Column, *names: str) -> Column:
-    """A struct of the object's named fields, each null unless it is a JSON integer that fits INT."""
+    """A struct of the named fields, each null unless it is a JSON integer that fits INT."""
 
     def as_struct(data_type: str) -> str:
         return f"STRUCT<{', '.join(f'{name}: {data_type}' for name in names)}>"

@@ -121,7 +121,7 @@ def _shared_by(links: DataFrame, side: str) -> DataFrame:
 
 
 def _chain_steps(links: DataFrame) -> DataFrame:
-    """Paths of ``length`` 1 from ``node`` over ``first`` to a ``target`` with one way ``onward``."""
+    """Single steps from ``node`` over ``first`` to a ``target`` with one way ``onward``."""
     ends = F.array(F.min("node"), F.max("node")).alias("ends")
     bridges = _shared_by(links, "node").groupBy("via").agg(ends, F.count("*").alias("nodes"))
     pairs = bridges.where("nodes = 2").select("ends").distinct()
@@ -132,7 +132,8 @@ def _chain_steps(links: DataFrame) -> DataFrame:
         .agg(sides, F.count("*").alias("neighbours"))
         .where("neighbours = 2")
         .select("target", F.explode(F.array("sides", F.reverse("sides"))).alias("way"))
-        .selectExpr("way[0] AS node", "target AS first", "target", "way[1] AS onward", "1 AS length")
+        .selectExpr("way[0] AS node", "target AS first", "target", "way[1] AS onward")
+        .withColumn("length", F.lit(1))
     )
 
 

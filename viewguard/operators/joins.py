@@ -56,8 +56,8 @@ def lookup_join(
     If a side is within the broadcast threshold, or no key is hot, this is a plain join. Otherwise
     the table is split: the entries of hot keys, the null key included, are measured and broadcast,
     so that those keys' rows are never shuffled. Only if even these entries are too large are hot
-    rows salted instead. Pass :class:`HotKeys` as ``on`` to look for hot keys once for several joins.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; key types must be equal.
+    rows salted instead. Pass :class:`HotKeys` as ``on`` to look for hot keys once for several
+    joins. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; key types must be equal.
 
     Spark takes an aggregate to be about as large as its input. If ``table`` is probably far
     smaller, say ``measure``: it is then stored to learn its size, which may spare ``rows`` the

@@ -20,6 +20,11 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def file_partition_bytes(spark: SparkSession) -> int:
+    """How many bytes of files the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's broadcast threshold."""
     return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)

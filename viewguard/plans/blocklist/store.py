@@ -18,6 +18,8 @@ from viewguard.storage.tables import RETENTION, KeyedTable, empty_table
 # Gives the entries as they are stored at the moment of the call, as ``Blocklist.read`` does.
 BlocklistReader = Callable[[], DataFrame]
 
+_VERSIONED = "version_no INT, put_day DATE, suspicious_ip STRING, name STRING, is_current BOOLEAN"
+
 
 class Blocklist:
     """A blocklist at a path. Entries never expire, and readers never see half of an update.
@@ -56,8 +58,7 @@ class Blocklist:
             )
             for version, day in days.items()
         )
-        schema = "version_no INT, put_day DATE, suspicious_ip STRING, name STRING, is_current BOOLEAN"
-        return reduce(DataFrame.union, versions, empty_table(self._table.spark, schema))
+        return reduce(DataFrame.union, versions, empty_table(self._table.spark, _VERSIONED))
 
     def put(self, entries: DataFrame) -> None:
         """Add or replace entries, given once per ``suspicious_ip``. Null addresses are ignored."""

@@ -71,11 +71,12 @@ class CrashFiles:
         checked = materialize(with_fields(records).withColumn("reason", _refusal()), "crashes")
         loadable = checked.where(~present("reason"))
         kept = loadable.where(present("fields"))
+        by_name = kept.withColumn("fields", F.map_from_arrays("names", "fields"))
         refusals = checked.where(present("reason")).select("file_path", "reason").distinct()
         run_together(
             self._spark,
             *self._copying(loadable),
-            partial(self.table.replace, kept.withColumn("fields", F.map_from_arrays("names", "fields"))),
+            partial(self.table.replace, by_name),
             partial(self.refused.replace, refusals),
         )
         return kept
@@ -88,7 +89,7 @@ class CrashFiles:
         return self._copies.location(version)
 
     def read(self) -> DataFrame:
-        """The records of UTF-8 files in the standard layout, each field as text and null if empty."""
+        """The copy of files in the standard layout, each field as text and null if empty."""
         return read_utf8(self._spark, self.location(), COLUMNS)
 
     def _copying(self, checked: DataFrame) -> list[Callable[[], object]]:

@@ -93,7 +93,7 @@ class HourlyArchive:
     def superseded(self) -> list[str]:
         """The replaced hour folders that an earlier run wrote, and that are still on disk.
 
-        Nothing reads them, but they may hold purged views. Erasing them is up to the storage's owner.
+        Nothing reads them, but they may hold purged views. It is up to their owner to erase them.
         """
         index = self._index()
         return [

@@ -89,7 +89,7 @@ def write_files(records: DataFrame, folder: str, records_per_part: int = RECORDS
 
 
 def restore_files(records: DataFrame, records_per_part: int = RECORDS_PER_PART) -> str:
-    """Unpack an archive table with :func:`write_files` into a new scratch folder, and return that."""
+    """Unpack an archive table with :func:`write_files` into a new scratch folder; return it."""
     folder = scratch_path(records.sparkSession, "restored")
     write_files(records, folder, records_per_part)
     return folder

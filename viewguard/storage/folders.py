@@ -56,7 +56,7 @@ class Folder:
 
         It is written under a hidden name and renamed into place, which is one step on HDFS, POSIX
         mounts and hierarchical object stores. Nothing is added if the entry exists already, which
-        makes a retry harmless, or if ``write`` returns False. The result tells whether it was added.
+        makes a retry harmless, or if ``write`` returns False. Tells whether it was added.
         """
         if self.exists(name):
             return False

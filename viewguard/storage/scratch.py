@@ -56,7 +56,9 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return materialize(observed, label), tally.get["rows"]
 
 
-def materialize_outcome(spark: SparkSession, work: Callable[[], DataFrame], label: str) -> DataFrame:
+def materialize_outcome(
+    spark: SparkSession, work: Callable[[], DataFrame], label: str
+) -> DataFrame:
     """Store what ``work`` returns, and clear the scratch tables that it made on the way."""
     path = scratch_path(spark, label)
     with temporary_scratch(spark):

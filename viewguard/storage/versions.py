@@ -44,7 +44,7 @@ class Versions:
         return sorted(self._names)
 
     def latest(self, before: int | None = None) -> int | None:
-        """The last published version, or the last one ``before`` a number; None if there is none."""
+        """The last published version, or the last one ``before`` a number; else None."""
         return max((n for n in self.numbers() if before is None or n < before), default=None)
 
     def following(self) -> int:

@@ -66,9 +66,9 @@ class ViewAlerter(StreamJob):
     Only the first record of each sequence number is used. Records that lack a sequence number, an
     arrival time, a readable payload or an address go to ``quarantine``.
 
-    No record is too late, and none waits for others. A record enters ``outbox`` once, as soon as its
-    count is above the threshold. If delayed records raise that count further, ``corrections`` gets
-    the new figure; :meth:`alerts` puts the two together. Counted records are kept in buckets of
+    No record is too late, and none waits for others. A record enters ``outbox`` once, as soon as
+    its count is above the threshold. If delayed records raise that count, ``corrections`` gets the
+    new figure; :meth:`alerts` puts the two together. Counted records are kept in buckets of
     ``bucket_seconds`` of arrival time, and a micro-batch reads only the buckets around its own.
     """
 
@@ -100,7 +100,8 @@ class ViewAlerter(StreamJob):
         latest = self.corrections.read().groupBy("sequence_number")
         latest = latest.agg(F.max("items_count").alias("corrected"))
         joined = self.outbox.read().join(latest, "sequence_number", "left")
-        return joined.withColumn("items_count", F.coalesce("corrected", "items_count")).drop("corrected")
+        current = F.coalesce("corrected", "items_count")
+        return joined.withColumn("items_count", current).drop("corrected")
 
     def plan(self, stream: DataFrame) -> DataFrame:
         status = (
@@ -128,11 +129,11 @@ class ViewAlerter(StreamJob):
         buckets = self._counted.append(batch_id, views.withColumns(placed))
         nearby = self._counted.read(bucket + step for bucket in buckets for step in (-1, 0, 1))
         changed = materialize(self._recount(nearby, F.col("load") == batch_id), "recounted")
-        first_time = with_alert_text(changed.where("NOT alerted"))
-        self._append(batch_id, {self.outbox: first_time, self.corrections: changed.where("alerted")})
+        alerts = with_alert_text(changed.where("NOT alerted"))
+        self._append(batch_id, {self.outbox: alerts, self.corrections: changed.where("alerted")})
 
     def _recount(self, records: DataFrame, is_new: Column) -> DataFrame:
-        """The records above the threshold whose minute holds a new one, and if they had ``alerted``."""
+        """The surging records whose minute holds a new one, and whether they had ``alerted``."""
         items = records.where(is_new).select("item_id").distinct()
         instants = records.groupBy("item_id", "tick").agg(
             F.count("*").alias("views"), F.count_if(~is_new).alias("old_views")

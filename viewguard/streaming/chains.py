@@ -28,7 +28,7 @@ def publish_then_filter(
 
 
 def count_then_alert(views: DataFrame, path: str, threshold: int = ALERT_THRESHOLD) -> SurgeAlerter:
-    """Count a table or finite stream of views to its end, and let the alerter catch up with that."""
+    """Count a table or finite stream of views to its end, and let the alerter catch up."""
     counter = CountPublisher(views.sparkSession, f"{path}/counter")
     if views.isStreaming:
         counter.catch_up(views)

@@ -71,7 +71,7 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Say that the feed has ended for good, so that whatever waits for later rows is completed.
 
-        Call it while the job is stopped. Nothing in the data has this effect, and a repeat has none.
+        Call it while the job is stopped. No data value has this effect, and a repeat has none.
         """
 
     def _output(self, name: str, schema: str, file_format: str = "parquet") -> AppendLog:
@@ -158,7 +158,8 @@ class ArrivalOrderedJob(StreamJob):
             log.warning("batch %d: set %d rows aside that came out of order", batch_id, stray)
         if latest >= was_settled:
             settled = max(was_settled, latest - self._max_disorder)
-            self._take(batch.where(tick >= was_settled), Step(batch_id, was_settled, settled, memory))
+            step = Step(batch_id, was_settled, settled, memory)
+            self._take(batch.where(tick >= was_settled), step)
 
     def finish(self) -> None:
         was_settled, memory = self.recall()

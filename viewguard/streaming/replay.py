@@ -37,7 +37,8 @@ def replay(rows: DataFrame, order: Column, job: StreamJob) -> None:
         pending, watched = Folder(spark, f"{path}/pending"), Folder(spark, f"{path}/in")
         writer.parquet(pending.path)
         watched.create()
-        stream = spark.readStream.schema(rows.schema).parquet(watched.path, recursiveFileLookup=True)
+        reader = spark.readStream.schema(rows.schema)
+        stream = reader.parquet(watched.path, recursiveFileLookup=True)
         for number in sorted(int(name.removeprefix("delivery=")) for name in pending.names()):
             watched.take_in(pending.child(f"delivery={number}"), str(number))
             job.catch_up(stream)
