@@ -43,7 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw each document as often as the target weights ask, with ``domain``, ``rate``, ``copy``."""
+    """Draw each document as often as the targets ask, adding ``domain``, ``rate``, ``copy``."""
     return mix(docs, domain_model(docs), MIXTURE_TARGETS)
 
 

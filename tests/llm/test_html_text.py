@@ -22,8 +22,10 @@ CHATTER = 12 * f"<div><b>A reader</b><p>{NOISE}</p></div>"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><p>{NOISE}</p></header><nav><ul>{LINKS}</ul></nav>
-        <main><article>{ARTICLE}</article></main><aside><p>{NOISE}</aside><footer>{NOISE}</footer>""",
-    "class names": f"""<div id=topMenu>{NOISE}</div><div class="page has-sidebar"><div>{ARTICLE}</div>
+        <main><article>{ARTICLE}</article></main><aside><p>{NOISE}</aside>
+        <footer>{NOISE}</footer>""",
+    "class names": f"""<div id=topMenu>{NOISE}</div><div class="page has-sidebar">
+        <div>{ARTICLE}</div>
         <div class=side-bar><p>{NOISE}</div></div><div class=cookie_notice><p>{NOISE}</div>""",
     "no names": f"""<div><ul>{LINKS}</ul></div><div><div>{ARTICLE}</div><div><ul>{LINKS}</ul></div>
         </div><div>{NOISE}</div>""",
@@ -33,8 +35,10 @@ LAYOUTS = {
         <article><p>{NOISE}</p></article></section></article>""",
     "unnamed sidebar": f"<div>{ARTICLE}</div><div><h3>About</h3><p>{NOISE}</p></div>",
     "furniture inside": f"""<article><header><h1>{TITLE}</h1><p>By somebody</p></header><p>{A}
-        <div class=ad>{NOISE}</div><p>{B}<script>"</p>"</script><style>p {{}}</style><!-- {NOISE} -->
-        <ul>{LINKS}</ul><form><p>{NOISE}<input></form><p hidden>{NOISE}<p>{C}<button>Like</button>""",
+        <div class=ad>{NOISE}</div>
+        <p>{B}<script>"</p>"</script><style>p {{}}</style><!-- {NOISE} -->
+        <ul>{LINKS}</ul><form><p>{NOISE}<input></form>
+        <p hidden>{NOISE}<p>{C}<button>Like</button>""",
     "sections": f"""<div><h1>{TITLE}</h1><section><p>{A}</p><p>{B}</p></section>
         <div class=promo>{NOISE}</div><section><p>{C}</p></section></div><div>{NOISE}</div>""",
     "wrapped paragraphs": f"""<div><div><h1>{TITLE}</h1></div><div><div><p>{A}</p></div></div>
@@ -53,7 +57,8 @@ def test_layout(layout):
 
 
 def test_text_is_decoded_and_folded_but_otherwise_kept():
-    page = """<article><p> a&amp;b &lt;i&gt; &#x1F600;\n\t<i>un</i>broken<br>line </p><p>x</p><p>x</p>
+    page = """<article><p> a&amp;b &lt;i&gt; &#x1F600;\n\t<i>un</i>broken<br>line </p>
+        <p>x</p><p>x</p>
         <p><a href=/>only a link</a></p><ul><li>one<li>two</ul><pre>a\n  b</pre></article>"""
     expected = ["a&b <i> 😀 unbroken line", "x", "x", "only a link", "one", "two", "a b"]
     assert article_text(page).split("\n\n") == expected

@@ -17,7 +17,7 @@ def test_notices_are_found_wherever_they_stand(spark):
         (f"{prose(3)} LICENSED under the Apache Licence,\nversion 2.0. {prose(4)}", ["Apache-2.0"]),
         (f"{prose(5, 4000)}\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
         (f"MIT License\n\nCopyright (c) 2020 Made Up\n\n{FULL_MIT.replace('merge', 'x')}", ["MIT"]),
-        ("Copyright 2020 Made Up. All rights reserved.\nLicensed under CC BY 4.0", ["CC-BY-4.0", RESERVED]),
+        ("© Made Up. All rights reserved.\nLicensed under CC BY 4.0", ["CC-BY-4.0", RESERVED]),
         ("This work is licensed under the Made Up License.", []),
         ("Not all rights reserved for guests apply to the MIT campus.", []),
         ("", []),

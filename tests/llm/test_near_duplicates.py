@@ -75,7 +75,7 @@ def test_prefixes_shorten_just_until_the_target_recall():
     for threshold, target in [(0.9, 0.99), (0.8, 0.9999), (0.5, 0.99)]:
         forest = Forest(threshold, target)
         assert forest.ascent[0] == (0, DEPTH)
-        reached, before = (list(dict(steps).values()) for steps in (forest.ascent, forest.ascent[:-1]))
+        reached, before = (list(dict(forest.ascent[:end]).values()) for end in (None, -1))
         assert forest.recall(before) < target <= forest.recall(reached)
     with pytest.raises(ValueError, match="cannot reach"):
         Forest(0.1, 0.9999, trees=4)

@@ -25,7 +25,8 @@ def test_planted_documents_leave_at_their_own_stage(spark, tmp_path):
 
     docs = with_clashes(load_corpus_table(spark, data_dir, "documents"), "score", "id", "rate")
     *filters, (_, mix) = corpus_pipeline.STAGES
-    for (name, stage), planted in zip(filters, [(300, 301, 302), range(200, 230), (2, 400, 401), [500]]):
+    leaving = [(300, 301, 302), range(200, 230), (2, 400, 401), [500]]
+    for (name, stage), planted in zip(filters, leaving):
         kept = materialize(stage(spark, docs, data_dir), name)
         assert kept.columns == docs.columns and not bag(kept) - bag(docs)
         assert sorted(row[0] for row in (bag(docs) - bag(kept)).elements()) == list(planted)

@@ -18,7 +18,8 @@ from viewguard.llm.text import shingle_sets
 def test_hashed_shingles_overlap_like_plain_ones(texts, width):
     hashed = [set(members.tolist()) for members in shingle_sets(texts, width)]
     plain = [shingle_set(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    expected = [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == expected
 
 
 def test_chunks_keep_every_text_whole_and_in_order():

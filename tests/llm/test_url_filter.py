@@ -26,9 +26,10 @@ def plain_verdict(url):
 
 
 def test_the_longest_fitting_rule_decides(spark, tmp_path):
-    hosts = ["com", "xcom", "WWW.Example.COM", "a.www.example.com", "myexample.com", "É.example.com"]
+    hosts = ["com", "xcom", "WWW.Example.COM", "a.www.example.com", "myexample.com"]
+    hosts += ["É.example.com", "a.net", ""]
     paths = ["", "/", "/en", "/en/x?to=http://a.net/fr/", "/EN/", "/fr/#top", "?/en/", "/es/\n"]
-    addresses = [f"https://{host}{path}" for host, path in product([*hosts, "a.net", ""], paths)]
+    addresses = [f"https://{host}{path}" for host, path in product(hosts, paths)]
     addresses += [None, "", "example.com/en/", "http://b.net:80/fr/", f"x://{'a.' * 50_000}net/es/"]
     data_dir = write_corpus(tmp_path, pages=[(n, url, None) for n, url in enumerate(addresses)])
     judged = queries.url_verdicts(spark, data_dir)
@@ -47,7 +48,7 @@ def test_blocks_reach_all_aliases_except_allowed_ones(spark):
         (2, "https://a.org/dir/2", "<META http-equiv=refresh content='0; URL=../1#top'>"),
         (3, "http://good.org/", canonical(blocked)),
         (4, "http://hop0.org", None),
-        (5, "http://a.org/5", f"<!-- {canonical(blocked)} --><script>{canonical(blocked)}</script>"),
+        (5, "http://a.org/5", f"<!-- {canonical(blocked)} --><script>{canonical(blocked)}"),
         (6, "http://m.a.org/1?utm_source=feed", ""),
         (7, "http://a.org/1?page=2", f'<link rel=stylesheet href="{blocked}">'),
         (8, "http://tie.org/", None),

@@ -74,7 +74,7 @@ def test_huge_scores_are_exact_until_they_saturate(spark):
 
 
 def test_odd_embeddings_match_sql(spark, tmp_path):
-    vectors = [[0.5, -0.001], [math.nan, 1], [math.inf], [None, 1], None, [], [0.5, 0.0], [0.5, 0.0]]
+    vectors = [[0.5, -0.001], [math.nan, 1], [math.inf], [None, 1], None, []] + 2 * [[0.5, 0.0]]
     data_dir = write_corpus(tmp_path, embeddings=[(25 * n, v) for n, v in enumerate(vectors)])
     found = bag(queries.nearest_vectors(spark, data_dir))
     assert found == bag(run_corpus_sql(data_dir, sql.NEAREST_VECTORS))

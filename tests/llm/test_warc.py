@@ -3,6 +3,7 @@
 import gzip
 import io
 from collections import Counter
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -24,11 +25,13 @@ FOREIGN = [
 
 
 def reader_for(path, schema=source.SCHEMA, **options):
-    return source.WarcReader(StructType.fromDDL(schema), {"path": str(path), **options})
+    options |= {"path": str(path), "push_filters": "true"}
+    return source.WarcReader(StructType.fromDDL(schema), options)
 
 
 def read_all(reader):
-    return [row for part in reader.partitions() for rows in reader.read(part) for row in rows.to_pylist()]
+    batches = (batch for partition in reader.partitions() for batch in reader.read(partition))
+    return [row for batch in batches for row in batch.to_pylist()]
 
 
 def test_pages_come_back_exactly_with_repeats_stored_once(spark, tmp_path):
@@ -48,7 +51,8 @@ def test_pages_come_back_exactly_with_repeats_stored_once(spark, tmp_path):
 
 def test_the_inventory_matches_sql(spark, tmp_path):
     payloads = 3 * ["x" * 99, "x" * 100, None, prose(1)]
-    data_dir = write_corpus(tmp_path, pages=[(-n, "a\r\nb", html) for n, html in enumerate(payloads)])
+    pages = [(-n, "a\r\nb", html) for n, html in enumerate(payloads)]
+    data_dir = write_corpus(tmp_path, pages=pages)
     expected = run_corpus_sql(data_dir, sql.ARCHIVED_PAGES)
     assert bag(queries.archived_pages(spark, data_dir)) == bag(expected)
 
@@ -58,13 +62,20 @@ def test_foreign_files_of_each_compression_are_read_with_filters_pushed_down(spa
     write_file(tmp_path / "a/whole.warc.gz", gzip.compress(b"".join(FOREIGN)))
     write_file(tmp_path / "a/members.warc.gz", b"".join(map(gzip.compress, FOREIGN)))
     write_file(tmp_path / "empty.warc", b"")
-    source.register(spark)
-    found = spark.read.load(str(tmp_path), "warc").where("record_type = 'response'")
-    found = found.select("http_head", "payload", found["headers"]["x-note"])
+    responses = source.read_warc(spark, str(tmp_path), "record_type = 'response'")
+    found = responses.select("http_head", "payload", responses["headers"]["x-note"])
     assert rows_of(found) == 3 * [("HTTP/1.0 200 OK", b"WARC/1.0\r\n\r\n", "one two")]
     assert "Filter " not in plan_text(found)
 
 
+def test_one_load_serves_queries_with_different_filters(spark, tmp_path):
+    write_file(tmp_path / "a.warc", FOREIGN[0] + 2 * FOREIGN[1])
+    pushed = source.read_warc(spark, str(tmp_path), "content_length > 0")
+    for rows in (pushed, spark.read.load(str(tmp_path), "warc")):
+        both = rows.where("record_type = 'request'").union(rows.where("record_type = 'response'"))
+        assert both.count() == 3
+
+
 @pytest.mark.parametrize(
     ("condition", "expected"),
     [
@@ -96,7 +107,7 @@ def test_unwanted_payloads_are_not_even_inflated(spark, tmp_path):
         read_all(reader_for(tmp_path))
 
 
-@pytest.mark.parametrize("pack", [bytes, gzip.compress, lambda one: records.compress_record(one, 1)])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, partial(records.compress_record, level=1)])
 def test_a_cut_off_file_fails_unless_damage_is_skipped(spark, tmp_path, pack):
     write_file(tmp_path / "a.warc", b"".join(map(pack, FOREIGN))[:-20])
     with pytest.raises(records.DamagedArchive):

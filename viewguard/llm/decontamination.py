@@ -21,7 +21,6 @@ from viewguard.llm.frames import row_key, without
 from viewguard.llm.tasks import map_texts, text_chunks
 from viewguard.llm.text import (
     SHINGLE_WORDS,
-    distinct,
     odd_constants,
     ranges,
     shared_count,
@@ -40,7 +39,7 @@ _BYTES_PER_CHARACTER = 2
 
 
 class _SizePartition:
-    """Hash tables over the items that have more than ``window / 2`` and at most ``window`` shingles.
+    """Hash tables over the items with more than ``window / 2`` and at most ``window`` shingles.
 
     A shared shingle causes a collision if it is the smallest in both its item and its window. That
     has a chance of at least ``1 / (size + window - 1)`` and holds for one shingle at most, so the
@@ -159,8 +158,8 @@ def find_contamination(
         index.destroy()
         return found
 
-    containment = F.col("shared_shingles") / F.col("item_shingles")
-    return reduce(DataFrame.union, map(search, range(shards))).withColumn("containment", containment)
+    matches = reduce(DataFrame.union, map(search, range(shards)))
+    return matches.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
 def drop_contaminated(

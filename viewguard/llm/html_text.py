@@ -116,7 +116,7 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
 
 
 def _without_threads(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop comments that do not say so: alike entries, each under a name, apart from the article."""
+    """Drop unmarked comments: alike entries, each under a name, apart from the article."""
     first, last, paragraphs = {}, {}, set()
     for place, (element, text, _) in enumerate(blocks):
         first.setdefault(element, place)
@@ -133,7 +133,8 @@ def _without_threads(elements: list[Element], blocks: list[Block]) -> list[Block
             if last[element] > first[element] and paragraphs.isdisjoint([parent, parent.parent]):
                 entries[parent, element.tag, element.classes].append(element)
 
-    title = min((first[element] for element in first if element.tag in HEADINGS), default=len(blocks))
+    headings = (place for element, place in first.items() if element.tag in HEADINGS)
+    title = min(headings, default=len(blocks))
     threads = [
         (first[thread], last[thread])
         for (thread, _, _), alike in entries.items()
@@ -161,8 +162,8 @@ def _container_scores(
     for element, text, _ in blocks:
         points = min(1, len(text) / _FULL_PARAGRAPH_CHARS) + min(3, len(text) / 100)
         points += sum(map(text.count, ",，、،"))
-        is_paragraph = runs[element] == 1 and element.purpose is not Purpose.CONTENT
-        container = (above[element] or element) if is_paragraph or element.tag in _PROSE else element
+        is_bare = runs[element] == 1 and element.purpose is not Purpose.CONTENT
+        container = (above[element] or element) if is_bare or element.tag in _PROSE else element
         if element.tag == "h1":
             titled.add(container)
         for share in ANCESTOR_SHARES:

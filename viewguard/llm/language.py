@@ -66,7 +66,7 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     def likelihoods(self, texts: list[str]) -> list[np.ndarray | None]:
-        """Per text, each language's likelihood, scaled to a sum of one; None if it has no letter."""
+        """Per text, each language's likelihood, scaled to a sum of one; None without letters."""
         buckets, offsets = _trigrams(texts)
         lettered = np.diff(offsets) > 0
         starts = offsets[:-1][lettered]
@@ -96,8 +96,8 @@ def declared_language(html: Column) -> Column:
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Count the trigrams of all rows with a ``text`` and a language tag ``lang``.
 
-    The model's size depends only on the number of languages, of which ``MAX_LANGUAGES`` are allowed.
-    Without any labelled letters it knows only ``und``.
+    The model's size depends only on the number of languages, of which ``MAX_LANGUAGES`` are
+    allowed. Without any labelled letters it knows only ``und``.
     """
     rows = labelled.select(language_code(F.col("lang")).alias("lang"), "text").dropna(subset="lang")
     if rows.select("lang").distinct().count() > MAX_LANGUAGES:

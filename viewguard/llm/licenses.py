@@ -1,8 +1,8 @@
 """Licence detection by the Dice coefficient over word bigrams, as one shuffle-free projection.
 
 Dice is ``2 |A & B| / (|A| + |B|)``. To reach a threshold t, each set and their overlap must have at
-least ``t / (2 - t)`` times the size of either. This prunes twice: a template is a candidate only for
-documents that hold enough of its bigrams, and then only for passages of about its size.
+least ``t / (2 - t)`` times the size of either. This prunes twice: a template is a candidate only
+for documents that hold enough of its bigrams, and then only for passages of about its size.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def scan_licenses(
     def matches(text: Column) -> Column:
         def compare(candidates: Column) -> Column:
             parts = F.concat(F.array(text), *(F.split(text, gap) for gap in _PASSAGE_BREAKS))
-            passages = F.transform(F.array_distinct(parts), lambda part: _bigram_set(part))
+            passages = F.transform(F.array_distinct(parts), _bigram_set)
             best = F.transform(passages, lambda passage: _closest(passage, candidates, ratio))
             return F.when(F.size(candidates) > 0, F.filter(best, lambda hit: hit.dice >= min_dice))
 
@@ -66,10 +66,11 @@ def scan_licenses(
     scanned = docs.select("doc_id", _let(_normalised(F.col("text")), matches).alias("matches"))
     best = F.array_max("matches")
     names = F.array_sort(F.array_distinct(F.col("matches")["license"]))
+    kinds = _constant(dict(terms), "MAP<STRING, STRING>")
     return scanned.select(
         "doc_id",
         best["license"].alias("license"),
-        F.try_element_at(_constant(dict(terms), "MAP<STRING, STRING>"), best["license"]).alias("terms"),
+        F.try_element_at(kinds, best["license"]).alias("terms"),
         best["dice"].alias("dice"),
         F.coalesce(names, F.array()).alias("licenses"),
     )

@@ -119,8 +119,8 @@ def fit_rates(
     clipping slows the descent, longer steps (Barzilai and Borwein, 1988) are kept if they help.
 
     The descent ends when every domain is within ``tolerance`` of the budget from its target, or
-    moves by less; targets out of reach are approached as far as the range allows. Without any tokens
-    or weights, all rates are one.
+    moves by less; targets out of reach are approached as far as the range allows. Without any
+    tokens or weights, all rates are one.
     """
     if min(weights) < 0:
         raise ValueError("weights must not be negative")
@@ -201,13 +201,13 @@ def mix(
     key = row_key("doc_id", "text")
     keyed = docs.select(key.alias("doc_id"), "text")
     plan = plan_mixture(keyed, model, targets, token_budget, max_rate, seed)
-    rows = docs.drop("domain", "rate", "copy").select(key.alias("doc_id"), F.struct("*").alias("row"))
+    rows = docs.drop("domain", "rate", "copy").select(key, F.struct("*")).toDF("doc_id", "row")
     copy = F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
     return rows.join(plan.where("copies > 0"), "doc_id").select("row.*", "domain", "rate", copy)
 
 
 def _word_buckets(rows: DataFrame) -> DataFrame:
-    """In place of ``text``, a row for each word with its ``bucket``; one null if there is no word."""
+    """In place of ``text``, a row for each word with its ``bucket``; one null if there is none."""
     words = rows.withColumn("text", F.explode_outer(word_list(F.lower("text"))))
     bucket = F.when(F.col("text").isNotNull(), F.pmod(F.hash("text"), F.lit(WORD_BUCKETS)))
     return words.withColumn("bucket", bucket).drop("text")

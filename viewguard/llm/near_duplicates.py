@@ -37,7 +37,7 @@ CROWD_BLOCKS = 8
 
 _SKETCH = "fingerprint BINARY, shingles BIGINT, signature ARRAY<BIGINT>"
 
-# Given dealt sets, and rows of a ``node`` with ``blocks`` that it has to meet, verifies their tiles.
+# Given dealt sets, and rows of a ``node`` with the ``blocks`` it must meet, verifies their tiles.
 _Comparer = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -157,7 +157,8 @@ def _deal(housed: DataFrame, block_size: int) -> DataFrame:
     places = F.sum(F.ceil(F.col("shingles") / SHINGLES_PER_PLACE))
     homes = summarize(housed, "home", F.ceil(places / block_size).alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
-    return materialize(housed.join(homes, "home").withColumn("block", block).drop("parts"), "blocks")
+    dealt = housed.join(homes, "home").withColumn("block", block)
+    return materialize(dealt.drop("parts"), "blocks")
 
 
 def _spans(dealt: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -28,7 +28,7 @@ _SHORT_WORD = 3
 
 
 class _Lines(NamedTuple):
-    """The lines of some texts that are not blank: whose they are, where, and what they look like."""
+    """The non-blank lines of some texts: whose they are, where, and what they look like."""
 
     owners: np.ndarray
     numbers: np.ndarray

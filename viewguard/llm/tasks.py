@@ -37,9 +37,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        folder = Folder(spark, scratch_path(spark, "code"))
-        folder.write_bytes("viewguard-tasks.zip", content.getvalue())
-        spark.sparkContext.addPyFile(folder.child("viewguard-tasks.zip"))
+        folder, _, name = f"{scratch_path(spark, 'code')}.zip".rpartition("/")
+        Folder(spark, folder).write_bytes(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder}/{name}")
     _shipped_to.add(spark.sparkContext)
 
 

@@ -15,7 +15,7 @@ _FEW_PAIRS_PER_SET = 4
 
 
 def verify_tiles(tiles: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
-    """Per tile and linked ``node``: the documents it ``links`` to, and the smallest node it reaches.
+    """Per tile and linked ``node``: the documents it ``links`` to, and the least node it reaches.
 
     A row is a set's ``node``, ``copies``, ``text`` and ``block`` in the tile of the blocks ``low``
     and ``high``. If those differ, only pairs with one set from each are compared.

@@ -32,7 +32,7 @@ _TRACKING_PARAMETER = r"(?<=[?&])(?:utm_\w+|fbclid|gclid|ref)=[^&]*&?"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
-    """Pairs such as ``("block", "example.com/en/")`` as rows of ``action``, ``host`` and ``path``."""
+    """Pairs such as ``("block", "example.com/en/")`` as ``action``, ``host`` and ``path``."""
     rows = []
     for action, rule in rules:
         host, slash, rest = rule.partition("/")

@@ -40,7 +40,7 @@ def suffix(name: Column) -> Column:
 
 
 def resource(url: Column) -> Column:
-    """Host, path and query: what stays the same whatever the scheme and fragment. Null if no host."""
+    """Host, path and query, whatever the scheme and fragment; null if there is no host."""
     rest = F.regexp_extract(url, r"://[^/?#]*/?([^#]*)", 1)
     return F.when(site(url) != "", F.concat(site(url), F.lit("/"), rest))
 

@@ -3,8 +3,8 @@
 Cut two vectors into segments of length n. Their squared distance is at least the sum over the
 segments of ``n * ((mean_x - mean_q) ** 2 + (deviation_x - deviation_q) ** 2)`` (Hwang, Han and Ahn,
 2012), and the shorter the segments, the tighter the bound. A candidate is dropped at the first
-resolution that puts it too far away to beat the query's k-th best so far; only survivors are scored.
-The bound serves inner products too, since ``2 x.q = |x|^2 + |q|^2 - |x - q|^2``.
+resolution that puts it too far away to beat the query's k-th best so far; only survivors are
+scored. The bound serves inner products too, since ``2 x.q = |x|^2 + |q|^2 - |x - q|^2``.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def top_k(
     share an id share one list. Other columns are ignored; an empty table gives no rows.
     """
     if metric not in (INNER_PRODUCT, SQUARED_DISTANCE) or k < 1:
-        raise ValueError(f"k must be positive, and the metric {INNER_PRODUCT} or {SQUARED_DISTANCE}")
+        raise ValueError(f"k must be positive, and metric {INNER_PRODUCT} or {SQUARED_DISTANCE}")
     spark = rows.sparkSession
     ship_package(spark)
     queries, rows = _usable(queries).distinct(), _usable(rows)
@@ -154,7 +154,8 @@ def _search(queries: _Block, rows: _Block, k: int, metric: str, skip_own_id: boo
         start += len(portion.ids)
         query, row = _survivors(queries, portion, to_beat, metric, skip_own_id)
         cost = _exact_costs(queries, portion, query, row, metric)
-        best = np.hstack([best, np.array([portion.ids[row], cost, query])[:, cost <= to_beat[query]]])
+        entering = np.array([portion.ids[row], cost, query])[:, cost <= to_beat[query]]
+        best = np.hstack([best, entering])
         best = best[:, np.lexsort(best)]
         place = np.arange(best.shape[1]) - np.searchsorted(best[2], best[2])
         to_beat[best[2, place == k - 1]] = best[1, place == k - 1]

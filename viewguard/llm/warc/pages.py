@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewguard.llm.warc.source import register
+from viewguard.llm.warc.source import read_warc, register
 from viewguard.storage.scratch import materialize
 
 MIN_REVISIT_BYTES = 100
@@ -60,13 +60,10 @@ def read_pages(spark: SparkSession, path: str, **derived: Column) -> DataFrame:
     null if the response is missing. Name expressions over ``payload`` as ``derived`` to get those
     in its place, which keeps payloads out of the shuffle.
     """
-    register(spark)
     derived = derived or {"payload": F.col("payload")}
-    partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
     def read(record_type: str, schema: str) -> DataFrame:
-        loaded = spark.read.load(path, "warc", schema, partition_bytes=partition_bytes)
-        wanted = loaded.where(F.col("record_type") == record_type)
+        wanted = read_warc(spark, path, F.col("record_type") == record_type, schema)
         return wanted.withColumnRenamed("target_uri", "url")
 
     shared = ["page_id", "url", "record_type"]

@@ -1,11 +1,10 @@
 """The Spark data source ``warc``, for any file system that PyArrow can open.
 
-    register(spark)
-    spark.read.format("warc").load(folder).where("record_type = 'response'")
+    read_warc(spark, folder, where="record_type = 'response' AND content_length < 1000000")
 
 A column stands for the header of its name: ``target_uri`` for ``WARC-Target-URI``, ``ip_address``
 for ``WARC-IP-Address``, and so on. A schema of your own may therefore name any header, as text or
-as an integer, and filters on such columns are evaluated before a record's block is touched. Four
+as an integer, and conditions on such columns are checked before a record's block is touched. Four
 columns are special: ``headers`` (all of them), ``file``, ``http_head`` and ``payload``. If the
 schema has neither of the last two, no block is decoded at all.
 
@@ -30,13 +29,15 @@ from functools import lru_cache
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
 from viewguard.llm.tasks import ship_package
 from viewguard.llm.warc import records
+from viewguard.operators.partitions import file_partition_bytes
 
 SCHEMA = """
     record_type STRING, record_id STRING, target_uri STRING, date STRING, content_type STRING,
@@ -73,6 +74,21 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", schema: str = SCHEMA, **options
+) -> DataFrame:
+    """The records that meet ``where``, with its conditions on headers pushed down into the reader.
+
+    Spark 4.1 keeps one reader per load, so a filter pushed for one query would also apply to other
+    queries on the same DataFrame. The format therefore takes filters only when it is loaded here,
+    and the result is sealed so that later filters stay in Spark.
+    """
+    register(spark)
+    options.setdefault("partition_bytes", file_partition_bytes(spark))
+    matching = spark.read.load(path, "warc", schema, push_filters=True, **options).where(where)
+    return matching.select(F.inline(F.array(F.struct("*"))))
+
+
 @lru_cache
 def header_name(column: str) -> str:
     """The header that a column stands for."""
@@ -109,6 +125,7 @@ class WarcReader(ds.DataSourceReader):
         self._path = options["path"]
         self._partition_bytes = int(options.get("partition_bytes", PARTITION_BYTES))
         self._skips_damage = options.get("on_damage", "fail") == "skip"
+        self._takes_filters = options.get("push_filters") == "true"
         self._filters: list[ds.Filter] = []
         self._header_columns = {
             field.name: (header_name(field.name).lower(), isinstance(field.dataType, IntegralType))
@@ -123,7 +140,7 @@ class WarcReader(ds.DataSourceReader):
             plain = condition.child if isinstance(condition, ds.Not) else condition
             is_known = type(plain) in (*_COMPARISONS, ds.IsNull, ds.IsNotNull)
             on_header = is_known and plain.attribute[0] in self._header_columns
-            (self._filters if on_header else left_over).append(condition)
+            (self._filters if on_header and self._takes_filters else left_over).append(condition)
         return left_over
 
     def partitions(self) -> list[ds.InputPartition]:
@@ -248,7 +265,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
         fields = {"record_type": "resource", "date": self._date} | given
         if "record_id" not in fields:
             fields["record_id"] = f"<urn:uuid:{uuid.uuid4()}>"
-        headers = {header_name(name): fields[name] for name in fields if name not in _SPECIAL_COLUMNS}
+        headers = {header_name(key): fields[key] for key in fields if key not in _SPECIAL_COLUMNS}
         block = records.join_http(row.get("http_head"), row.get("payload"))
         record = records.encode_record(headers, block)
         return records.compress_record(record, self._level) if self._level else record
