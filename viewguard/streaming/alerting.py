@@ -15,12 +15,7 @@ from viewguard.operators.timelines import trailing_sums
 from viewguard.plans.blocklist.filters import without_listed
 from viewguard.plans.blocklist.store import BlocklistReader
 from viewguard.plans.items.alerts import ALERT_THRESHOLD, surging, with_alert_text
-from viewguard.plans.items.counts import (
-    INSTANT_SCHEMA,
-    REACH_MICROS,
-    counted_views,
-    with_trailing_count,
-)
+from viewguard.plans.items.counts import INSTANT_SCHEMA, REACH_MICROS, counted_views
 from viewguard.sources.envelopes import decode_count_records, decode_view_records
 from viewguard.storage.scratch import cached, materialize
 from viewguard.storage.tables import BucketedLog
