@@ -43,6 +43,8 @@ LAYOUTS = {
         <div class=promo>{NOISE}</div><section><p>{C}</p></section></div><div>{NOISE}</div>""",
     "wrapped paragraphs": f"""<div><div><h1>{TITLE}</h1></div><div><div><p>{A}</p></div></div>
         <div><div><p>{B}</p></div></div><div><div><p>{C}</p></div></div></div><ul>{LINKS}</ul>""",
+    "code sample": f"""<div><h3>Menu</h3><ul>{LINKS}</ul></div><div><h1>{TITLE}</h1>
+        <div><p>{A}</p></div><div><p>{B}</p><pre><i class=comment>{C}</i></pre></div></div>""",
     "title apart": f"<div><div><h1>{TITLE}</h1></div><div class=entry>{BODY}</div></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td>Small print</table>",
     "line breaks": f"<ul>{LINKS}</ul><div><h1>{TITLE}</h1>{A}<br><br>{B}<br> <br/>{C}</div>",

@@ -20,6 +20,7 @@ from viewguard.llm.tasks import map_texts
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
 MAX_LINK_DENSITY = 0.5
+MAX_SIBLING_LINK_DENSITY = 0.25
 
 _ARTICLE_FACTOR = 3.0
 _TITLE_FACTOR = 2.0
@@ -133,8 +134,9 @@ def _without_threads(elements: list[Element], blocks: list[Block]) -> list[Block
             if last[element] > first[element] and paragraphs.isdisjoint([parent, parent.parent]):
                 entries[parent, element.tag, element.classes].append(element)
 
-    headings = (place for element, place in first.items() if element.tag in HEADINGS)
-    title = min(headings, default=len(blocks))
+    headings = {place: element.tag for element, place in first.items() if element.tag in HEADINGS}
+    main_headings = (place for place, tag in headings.items() if tag == "h1")
+    title = max(main_headings, default=min(headings, default=len(blocks)))
     threads = [
         (first[thread], last[thread])
         for (thread, _, _), alike in entries.items()
@@ -203,10 +205,12 @@ def _with_siblings(
             # The author has marked where the article ends.
             return sibling.tag == best.tag and scores[sibling] >= needed
         is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
-        return density[sibling] <= MAX_LINK_DENSITY and (
+        return density[sibling] <= MAX_SIBLING_LINK_DENSITY and (
             scores[sibling] >= needed
             or sibling.tag in _PROSE | _ARRANGEMENTS
             or (is_alike and (best.tag == "section" or best.classes != ""))
+            or (is_alike and sibling.parent.purpose is Purpose.CONTENT)
         )
 
-    return {best, *(other for other in density if other.parent is best.parent and belongs(other))}
+    siblings = (other for other in density if other.parent is best.parent and other is not best)
+    return {best, *filter(belongs, siblings)}

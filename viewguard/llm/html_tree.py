@@ -134,7 +134,8 @@ class _TreeBuilder(HTMLParser):
             block_depth = len(self._stack)
             self.elements.append(element)
         else:
-            muted = muted or purpose is Purpose.FURNITURE
+            # In highlighted source code, a "comment" is part of the text.
+            muted = muted or (purpose is Purpose.FURNITURE and not self._innermost(("code", "pre")))
             in_link = in_link or (tag == "a" and "href" in values)
         self._depths[tag].append(len(self._stack))
         self._stack.append(_OpenTag(tag, element, block_depth, muted, in_link))
