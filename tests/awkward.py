@@ -225,7 +225,7 @@ def awkward_tables():
             for number, header in enumerate(OTHER_HEADERS)
             for n, raw in enumerate([header, b"2001,7,2002", b"NA,2001", b"20,2,2002,4"], 1)
         ]
-        + [("headless", 2, b"1,2001")],
+        + [("headless", 2, b"21,2001")],
         "run_log": [*entries, too_long],
         "run_requests": [
             *(("z", n, at(50 * n), *entry) for n, entry in enumerate(requests, 1)),

@@ -1,6 +1,7 @@
 """Streams give the same result however they are cut, stopped or repeated."""
 
 import random
+from contextlib import contextmanager
 from functools import partial
 
 import pytest
@@ -28,6 +29,7 @@ from viewguard.schemas import ARRIVED_VIEW, TABLES, VIEW_ENVELOPE
 from viewguard.sources.tables import load_table
 from viewguard.storage.folders import Folder
 from viewguard.storage.tables import AppendLog
+from viewguard.storage.versions import Versions
 from viewguard.streaming import sql
 from viewguard.streaming.addresses import BurstReporter, LiveDetector
 from viewguard.streaming.alerting import CooldownAlerter, SurgeAlerter, ViewAlerter
@@ -89,9 +91,21 @@ def assert_final_result(job, data_dir):
     assert_matches_sql(result() if callable(result) else result.read(), data_dir, statement)
 
 
-def crash_after(folder, source, name, take_in=Folder.take_in):
-    take_in(folder, source, name)
-    raise OSError("power cut")
+@contextmanager
+def crashing_after_a_write(error):
+    """Expect the block to fail as soon as a load or a version has become visible."""
+
+    def then_crash(write):
+        def crash(*arguments):
+            write(*arguments)
+            raise OSError("power cut")
+
+        return crash
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(error, match="power cut"):
+        patch.setattr(Folder, "take_in", then_crash(Folder.take_in))
+        patch.setattr(Versions, "publish", then_crash(Versions.publish))
+        yield
 
 
 @pytest.mark.parametrize("kind", JOBS)
@@ -108,8 +122,7 @@ def test_cut_within_ties_and_crashed_halfway(spark, awkward_dir, tmp_path, open_
     feed = Feed(spark, tmp_path / "feed", TABLES[table])
 
     feed.send(rows[:cut])
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Folder, "take_in", crash_after)
+    with crashing_after_a_write(StreamingQueryException):
         open_job(kind).catch_up(feed.stream)
     open_job(kind).catch_up(feed.stream)
     feed.send(rows[cut:])
@@ -307,9 +320,8 @@ def test_the_deduplicator_keeps_no_payload_in_its_state(spark, tmp_path):
 def test_the_filter_consumes_the_published_feed_once_despite_a_crash(spark, tmp_path):
     views = frame(spark, [view(0.5, ip) for ip in ("a", "a", "bad", None, "")], ARRIVED_VIEW)
     blocklist = partial(frame, spark, [("bad", None), ("none", None)], TABLES["ip_blocklist"])
-    for _ in range(2):
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
-            patch.setattr(Folder, "take_in", crash_after)
+    for error in (OSError, StreamingQueryException):
+        with crashing_after_a_write(error):
             publish_then_filter(views, "views", blocklist, str(tmp_path))
     job = publish_then_filter(views, "views", blocklist, str(tmp_path))
     forwarded = job.lines.read().select(F.get_json_object("line", "$.user_ip"))
