@@ -57,6 +57,22 @@ def test_log_takes_each_load_once(spark, tmp_path):
     assert (log.read().count(), log.read("a/../b c").count(), log.read(9).count()) == (6, 2, 0)
 
 
+def test_a_load_that_was_moved_only_in_part_is_completed_by_the_retry(spark, tmp_path):
+    def move_one_file(folder, source, name):
+        first = min(Path(source).glob("part-*"))
+        Path(folder.child(name)).mkdir()
+        first.rename(Path(folder.child(name)) / first.name)
+        raise OSError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "take_in", move_one_file)
+        AppendLog(spark, str(tmp_path), "id BIGINT").append(0, spark.range(9, numPartitions=3))
+    log = AppendLog(spark, str(tmp_path), "id BIGINT")
+    for _ in range(2):
+        log.append(0, spark.range(9, numPartitions=2))
+        assert sorted(rows_of(log.read())) == list(zip(range(9)))
+
+
 def test_log_keeps_to_its_declared_types(spark, tmp_path):
     log = AppendLog(spark, str(tmp_path), "id BIGINT")
     log.append(0, spark.range(1).selectExpr("'unused' AS note", "int(id) AS id"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
 # Spark's readers skip names that start with an underscore.
 _STAGING = "_staging"
+_MOVING = "_moving"
 
 
 class Folder:
@@ -54,16 +55,31 @@ class Folder:
     def publish(self, name: str, write: Callable[[str], bool | None]) -> bool:
         """Add the entry that ``write`` produces at the path it is given.
 
-        It is written under a hidden name and renamed into place, which is one step on HDFS, POSIX
-        mounts and hierarchical object stores. Nothing is added if the entry exists already, which
-        makes a retry harmless, or if ``write`` returns False. Tells whether it was added.
+        Nothing is added if the entry exists already, which makes a retry harmless, or if ``write``
+        returns False. The result tells whether this call wrote the entry.
+
+        It is written under a hidden name and then moved into place. An object store moves a folder
+        file by file, so a marker stands meanwhile, and a retry that finds one moves the rest.
         """
+        markers = f"{_MOVING}/{name}"
+        if self.exists(markers):
+            for attempt in Folder(self.spark, self.child(markers)).names():
+                self._move_rest(f"{_STAGING}/{attempt}", name)
         if self.exists(name):
             return False
-        with self.temporary(_STAGING) as staged:
-            if write(staged) is False:
+        attempt = uuid.uuid4().hex
+        staged = f"{_STAGING}/{attempt}"
+        with ExitStack() as unless_complete:
+            unless_complete.callback(self.discard_own, staged)
+            if write(self.claim(staged)) is False:
                 return False
-            self.take_in(staged, name)
+            unless_complete.pop_all()
+        if not self.exists(markers):
+            self.claim(markers)
+        self.write_text(f"{markers}/{attempt}", "")
+        self.take_in(self.child(staged), name)
+        self.discard_own(markers)
+        self._own.remove(staged)
         self._own.add(name)
         return True
 
@@ -110,5 +126,14 @@ class Folder:
         finally:
             stream.close()
 
+    def _move_rest(self, source: str, target: str) -> None:
+        if not self.exists(source):
+            return
+        if not self.exists(target):
+            self.take_in(self.child(source), target)
+        elif self._fs.getFileStatus(self._locate(source)).isDirectory():
+            for name in Folder(self.spark, self.child(source)).names():
+                self._move_rest(f"{source}/{name}", f"{target}/{name}")
+
     def _locate(self, name: str):
         return self._hadoop_path(self.child(name))
