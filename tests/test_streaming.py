@@ -331,6 +331,9 @@ def test_the_filter_consumes_the_published_feed_once_despite_a_crash(spark, tmp_
 
 def test_the_alerter_consumes_the_stored_counts_once_however_often_it_runs(spark, tmp_path):
     views = frame(spark, [view(second) for second in (0, 60, 60, 200, 201)], ARRIVED_VIEW)
+    for _ in range(5):
+        with crashing_after_a_write((OSError, StreamingQueryException)):
+            count_then_alert(views, str(tmp_path))
     for _ in range(2):
         outbox = count_then_alert(views, str(tmp_path)).outbox.read()
         assert bag(outbox.select("item_id", "items_count")) == {(7, 3): 2, (7, 2): 1}

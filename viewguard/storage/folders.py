@@ -42,8 +42,12 @@ class Folder:
         """The visible entries, sorted; none if the folder is missing."""
         if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._locate("")))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        # The listing crosses from the JVM as one text, not with several calls per entry.
+        jvm, entries = self.spark._jvm, self._fs.listStatus(self._locate(""))
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
+        found = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in found if name and not name.startswith(("_", ".")))
 
     def claim(self, name: str) -> str:
         """The path for a new entry that the caller is about to write, and may later discard."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from viewguard.operators.joins import lookup_join
 from viewguard.storage.folders import Folder
-from viewguard.storage.scratch import scratch_path, temporary_scratch
 from viewguard.streaming.job import StreamJob
 
 MIN_DELIVERIES = 2
@@ -20,28 +19,23 @@ MIN_ROWS_PER_FILE = 20_000
 def replay(rows: DataFrame, order: Column, job: StreamJob) -> None:
     """Let a table appear in a watched folder, delivery by delivery, and run the job after each.
 
-    Deliveries are cut at quantiles of the integer ``order``, so that they give a core about
-    ``ROWS_PER_CORE`` rows whatever outliers there are. Cutting needs no shuffle, since rows within
-    one micro-batch have no order anyway.
+    The deliveries wait below the job's path, so a stopped replay goes on where it was, and one that
+    has ended is not repeated.
     """
-    spark, size = rows.sparkSession, rows.count()
-    cores = spark.sparkContext.defaultParallelism
-    deliveries = max(MIN_DELIVERIES, math.ceil(size / (cores * ROWS_PER_CORE)))
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = rows.agg(F.percentile_approx(order, shares, 100 * deliveries)).first()[0] or []
-    writer = rows.withColumn("delivery", _cuts_below(order, cuts)).write.partitionBy("delivery")
-    writer.option("maxRecordsPerFile", max(MIN_ROWS_PER_FILE, size // (deliveries * cores)))
-
-    with temporary_scratch(spark):
-        path = scratch_path(spark, "replay")
-        pending, watched = Folder(spark, f"{path}/pending"), Folder(spark, f"{path}/in")
-        writer.parquet(pending.path)
-        watched.create()
-        reader = spark.readStream.schema(rows.schema)
-        stream = reader.parquet(watched.path, recursiveFileLookup=True)
-        for number in sorted(int(name.removeprefix("delivery=")) for name in pending.names()):
-            watched.take_in(pending.child(f"delivery={number}"), str(number))
-            job.catch_up(stream)
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, f"{job.path}/replay")
+    if folder.exists("ended"):
+        return
+    folder.publish("feed", lambda path: _write_deliveries(rows, order, f"{path}/pending"))
+    pending, watched = (Folder(spark, folder.child(f"feed/{name}")) for name in ("pending", "in"))
+    watched.create()
+    stream = spark.readStream.schema(rows.schema).parquet(watched.path, recursiveFileLookup=True)
+    if watched.names():
+        job.catch_up(stream)
+    for number in sorted(int(name.removeprefix("delivery=")) for name in pending.names()):
+        watched.take_in(pending.child(f"delivery={number}"), str(number))
+        job.catch_up(stream)
+    folder.write_text("ended", "")
+    folder.discard_own("feed")
 
 
 def replay_views(views: DataFrame, job: StreamJob) -> None:
@@ -56,6 +50,20 @@ def replay_files(rows: DataFrame, job: StreamJob) -> None:
     replay(lookup_join(rows, files, "file_path", measure=True), F.col("file_tick"), job)
 
 
+def _write_deliveries(rows: DataFrame, order: Column, path: str) -> None:
+    """Cut at quantiles of the integer ``order``, to give a core about ``ROWS_PER_CORE`` rows.
+
+    This needs no shuffle, since rows within one micro-batch have no order anyway.
+    """
+    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    deliveries = max(MIN_DELIVERIES, math.ceil(size / (cores * ROWS_PER_CORE)))
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = rows.agg(F.percentile_approx(order, shares, 100 * deliveries)).first()[0] or []
+    writer = rows.withColumn("delivery", _cuts_below(order, cuts)).write.partitionBy("delivery")
+    rows_per_file = max(MIN_ROWS_PER_FILE, size // (deliveries * cores))
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(path)
+
+
 def _cuts_below(value: Column, cuts: list[int], passed: int = 0) -> Column:
     """How many of the ascending ``cuts`` are less than ``value``, by bisection."""
     if not cuts:
