@@ -58,6 +58,64 @@ def test_layout(layout):
     assert article_text(LAYOUTS[layout]).split("\n\n") == [TITLE, A, B, C]
 
 
+BRIEF = f"<h1>{TITLE}</h1><p>{A}</p>"
+LESSER = f"<h2>{TITLE}</h2><p>{A}</p>"
+TEASER = f"<article><h3><a href=/other>Another story</a></h3><p>{NOISE}</p></article>"
+
+BRIEF_LAYOUTS = {
+    "one comment": f"""<div>{BRIEF}</div>
+        <div><h3>Comments</h3><div><b>A reader</b><p>{3 * NOISE}</p></div></div>""",
+    "comments inside": f"<div>{BRIEF}<h2>3 Kommentare</h2><p>{NOISE}</p><p>{NOISE}</p></div>",
+    "layout class": f"""<div class=layout-sidebar><div>{LESSER}</div>
+        <div class=sidebar>{NOISE}</div></div>""",
+    "state class": f"<div class='post comments-open'>{LESSER}</div><footer>{NOISE}</footer>",
+    "form around": f"<form><div class=menu>{NOISE}</div><div>{LESSER}</div></form>",
+    "wrapper, comments": f"""<div class=content-sidebar-wrap><div>{BRIEF}</div></div>
+        <div id=comments>{CHATTER}</div>""",
+    "imprint": f"<div>{BRIEF}</div><div><p>&copy; 2024 Somebody. {2 * NOISE}</p></div>",
+    "bare imprint": f"<div>{BRIEF}</div><p>Copyright 2024 Somebody</p>",
+    "notice first": f"<div><p>{2 * NOISE}</p><button>OK</button></div><div>{BRIEF}</div>",
+    "unnamed form": f"<article>{BRIEF}<div><p>{NOISE}</p><input type=email></div></article>",
+    "teasers": f"<div>{BRIEF}</div><div>{3 * TEASER}</div>",
+    "joined names": f"""<div>{BRIEF}<div class=adbox>{NOISE}</div><div id=cookiebar>{NOISE}</div>
+        <section id=comment-list><p>{NOISE}</section><div class=sitefooter>{NOISE}</div></div>""",
+    "other languages": f"<div>{BRIEF}<p class=werbung>{NOISE}<p id=comentarios>{NOISE}</div>",
+    "own header": f"<div><header><h1>{TITLE}</h1><p>Monday</p></header><p>{A}</p></div>",
+    "other attributes": f"""<article>{BRIEF}<div data-ad-slot=1>{NOISE}</div>
+        <div aria-label=Advertisement>{NOISE}</div><div itemprop=comment>{NOISE}</div></article>""",
+    "custom tags": f"<div>{BRIEF}<x-ad>{NOISE}</x-ad><cookie-note><p>{NOISE}</cookie-note></div>",
+    "wrapped lead": f"""<div><p>{2 * NOISE}</p></div>
+        <div><div><h1>{TITLE}</h1><div><p>{A}</p></div></div></div><div>&copy; {NOISE}</div>""",
+    "long sidebar": f"<div><div>{BRIEF}</div><div><h3>About</h3><p>{NOISE}<p>{NOISE}</div></div>",
+}
+
+
+@pytest.mark.parametrize("layout", BRIEF_LAYOUTS)
+def test_an_article_of_one_paragraph_is_told_from_longer_clutter(layout):
+    assert article_text(BRIEF_LAYOUTS[layout]).split("\n\n") == [TITLE, A]
+
+
+@pytest.mark.parametrize(
+    ("page", "further"),
+    [
+        (f"<div>{BRIEF}<section id=side-effects><p>{B}</section></div>", [B]),
+        (f"<div>{BRIEF}<h2>Comments</h2><p>{B}<h2>End</h2><p>{C}</div>", ["Comments", B, "End", C]),
+        (f"<div>{BRIEF}<div><input type=checkbox>{B}</div></div>", [B]),
+        (f"<div>{BRIEF}</div><div><h2>More</h2><p>{B}<p>{C}</div>", ["More", B, C]),
+        (f"<div>{BRIEF}<p>Copyright 2024 Somebody</div>", ["Copyright 2024 Somebody"]),
+        (f"<sidebar-layout><div>{BRIEF}</div></sidebar-layout>", []),
+    ],
+)
+def test_parts_of_the_article_that_resemble_clutter_stay(page, further):
+    assert article_text(page).split("\n\n") == [TITLE, A, *further]
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    page = f"""<form><h2>Sign up</h2><p>{NOISE}<input></form>
+        <div class=sidebar-wrap><h2>About</h2><p>{NOISE}</div><footer>{NOISE}</footer>"""
+    assert article_text(page) == ""
+
+
 def test_text_is_decoded_and_folded_but_otherwise_kept():
     page = """<article><p> a&amp;b &lt;i&gt; &#x1F600;\n\t<i>un</i>broken<br>line </p>
         <p>x</p><p>x</p>

@@ -7,13 +7,22 @@ best container is kept, with those siblings that score well or look like its con
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewguard.llm.html_tree import HEADINGS, Block, Element, Purpose, parse_page
+from viewguard.llm.html_clutter import without_clutter
+from viewguard.llm.html_tree import (
+    HEADINGS,
+    Block,
+    Element,
+    Purpose,
+    block_ranges,
+    parse_page,
+    subtree_sums,
+)
 from viewguard.llm.tasks import map_texts
 
 # The part of a paragraph's points that its parent gets, its grandparent, and so on.
@@ -25,13 +34,14 @@ MAX_SIBLING_LINK_DENSITY = 0.25
 _ARTICLE_FACTOR = 3.0
 _TITLE_FACTOR = 2.0
 _CONTENT_FACTOR = 1.25
+_APART_FACTOR = 0.5
 _FULL_PARAGRAPH_CHARS = 25
-_MAX_SIGNATURE_CHARS = 60
-_SECTION_HEADINGS = frozenset(["h1", "h2", "h3"])
+_LEAD_CHARS = 40
 _PROSE = HEADINGS | {"blockquote", "p", "pre"}
 _ITEMS = frozenset("caption dd dt figcaption li td th tr".split())
 # These arrange paragraphs within an article and are never the article themselves.
 _ARRANGEMENTS = frozenset("blockquote dl figure hgroup ol table tbody tfoot thead tr ul".split())
+_IMPRINT = re.compile(r"©|copyright\s*(?:©|\(c\)|\d{4})", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -53,106 +63,34 @@ def main_text(html: Column | str) -> Column:
 def article_text(html: str) -> str:
     """The main text of one page."""
     elements, blocks = parse_page(html)
-    blocks = _without_threads(elements, _without_furniture(elements, blocks))
+    blocks = without_clutter(elements, blocks)
     if not blocks:
         return ""
-    chars = _subtree_sums(elements, ((block.element, len(block.text)) for block in blocks))
-    links = _subtree_sums(elements, ((block.element, block.link_chars) for block in blocks))
+    chars = subtree_sums(elements, ((block.element, len(block.text)) for block in blocks))
+    links = subtree_sums(elements, ((block.element, block.link_chars) for block in blocks))
     density = {element: links[element] / chars[element] for element in elements if chars[element]}
-    scores = _container_scores(elements, blocks, density)
+    apart = _set_apart(elements, blocks)
+    scores = _container_scores(elements, blocks, density, apart)
     best = max(density, key=lambda element: scores[element])
     if not scores[best]:
         return ""
 
-    title_chars = _subtree_sums(elements, ((e, chars[e]) for e in density if e.tag == "h1"))
+    title_chars = subtree_sums(elements, ((e, chars[e]) for e in density if e.tag == "h1"))
     titles = {element for element in density if title_chars[element] == chars[element]}
     kept = _with_siblings(best, scores, chars, density, set() if title_chars[best] else titles)
+    unwanted = set() if best in apart else apart
+    kept -= unwanted
     for element, share in density.items():
         is_menu = share > MAX_LINK_DENSITY and element.tag not in _PROSE | _ITEMS
-        if element.parent in kept and not is_menu:
+        if element.parent in kept and not is_menu and element not in unwanted:
             kept.add(element)
     return "\n\n".join(block.text for block in blocks if block.element in kept)
 
 
-def _subtree_sums(elements: list[Element], amounts: Iterator[tuple[Element, int]]) -> Counter:
-    sums: Counter = Counter()
-    for element, amount in amounts:
-        sums[element] += amount
-    for element in reversed(elements[1:]):
-        if element in sums:
-            sums[element.parent] += sums[element]
-    return sums
-
-
-def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop what calls itself a menu, advert, comment or the like, unless it wraps the article."""
-    chars = _subtree_sums(elements, ((block.element, len(block.text)) for block in blocks))
-    titles = _subtree_sums(elements, ((element, 1) for element in elements if element.tag == "h1"))
-    landmarks = _subtree_sums(
-        elements,
-        ((e, 1) for e in elements if e.tag == "main" or (e.tag == "article" and e in titles)),
-    )
-    dropped, in_content, in_story, headings_only = set(), set(), set(), set()
-    for element in elements[1:]:
-        parent, purpose = element.parent, element.purpose
-        is_titled_bulk = element in titles and 2 * chars[element] > chars[elements[0]]
-        if purpose is Purpose.CONTENT or parent in in_content:
-            in_content.add(element)
-        if parent in in_story or (parent.tag == "article" and parent in titles):
-            in_story.add(element)
-        if parent in dropped:
-            dropped.add(element)
-        elif element in landmarks:
-            continue
-        elif element.tag == "article" and element in in_story:
-            # An article within the article is a comment on it, or a teaser.
-            dropped.add(element)
-        elif purpose is Purpose.FURNITURE and not is_titled_bulk:
-            dropped.add(element)
-        elif purpose is Purpose.HEADER or parent in headings_only:
-            # An article's own header holds its title, beside dates and bylines.
-            (headings_only if element in in_content else dropped).add(element)
-    dropped.update(element for element in headings_only if element.tag not in HEADINGS)
-    return [block for block in blocks if block.element not in dropped]
-
-
-def _without_threads(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop unmarked comments: alike entries, each under a name, apart from the article."""
-    first, last, paragraphs = {}, {}, set()
-    for place, (element, text, _) in enumerate(blocks):
-        first.setdefault(element, place)
-        last[element] = place
-        if element.tag == "p" and len(text) > _MAX_SIGNATURE_CHARS:
-            paragraphs.add(element.parent)
-    entries = defaultdict(list)
-    for element in (element for element in reversed(elements[1:]) if element in first):
-        parent, opening = element.parent, blocks[first[element]]
-        first[parent] = min(first[element], first.get(parent, len(blocks)))
-        last[parent] = max(last[element], last.get(parent, 0))
-        is_signed = len(opening.text) <= _MAX_SIGNATURE_CHARS and opening.text[-1] not in ".!?"
-        if is_signed and opening.element.tag not in _SECTION_HEADINGS and element.tag != "tr":
-            if last[element] > first[element] and paragraphs.isdisjoint([parent, parent.parent]):
-                entries[parent, element.tag, element.classes].append(element)
-
-    headings = {place: element.tag for element, place in first.items() if element.tag in HEADINGS}
-    main_headings = (place for place, tag in headings.items() if tag == "h1")
-    title = max(main_headings, default=min(headings, default=len(blocks)))
-    threads = [
-        (first[thread], last[thread])
-        for (thread, _, _), alike in entries.items()
-        if len(alike) > 1 and first[thread] > title + 1 and thread.purpose is not Purpose.CONTENT
-    ]
-    kept, start = [], 0
-    for begin, end in sorted(threads):
-        kept += blocks[start:begin]
-        start = max(start, end + 1)
-    return kept + blocks[start:]
-
-
 def _container_scores(
-    elements: list[Element], blocks: list[Block], density: dict[Element, float]
+    elements: list[Element], blocks: list[Block], density: dict[Element, float], apart: set[Element]
 ) -> Counter:
-    runs = _subtree_sums(elements, ((block.element, 1) for block in blocks))
+    runs = subtree_sums(elements, ((block.element, 1) for block in blocks))
     above: dict[Element, Element | None] = {elements[0]: None}
     for element in elements[1:]:
         parent = element.parent
@@ -164,6 +102,7 @@ def _container_scores(
     for element, text, _ in blocks:
         points = min(1, len(text) / _FULL_PARAGRAPH_CHARS) + min(3, len(text) / 100)
         points += sum(map(text.count, ",，、،"))
+        points *= _APART_FACTOR if element in apart else 1
         is_bare = runs[element] == 1 and element.purpose is not Purpose.CONTENT
         container = (above[element] or element) if is_bare or element.tag in _PROSE else element
         if element.tag == "h1":
@@ -182,6 +121,37 @@ def _container_scores(
     return scores
 
 
+def _set_apart(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """What lies around the container of the title and its first paragraph without continuing it.
+
+    It comes before the title, or opens with an imprint or with a heading that skips a rank, as the
+    boxes of a sidebar do.
+    """
+    titles = [place for place, block in enumerate(blocks[:-1]) if block.element.tag == "h1"]
+    if len(titles) != 1 or len(blocks[titles[0] + 1].text) < _LEAD_CHARS:
+        return set()
+    title = titles[0]
+    first, last = block_ranges(elements, blocks)
+    around = {e.parent: e for e in elements[1:] if e in first and first[e] <= title < last[e]}
+    has_sections = any(block.element.tag == "h2" for block in blocks[title:])
+
+    def breaks_off(sibling: Element) -> bool:
+        story, opening = around[sibling.parent], blocks[first[sibling]]
+        is_alike = story.classes and (sibling.tag, sibling.classes) == (story.tag, story.classes)
+        is_box = opening.element.tag in HEADINGS - {"h2"} and opening.element is not sibling
+        return not (sibling is story or is_alike or sibling.purpose is Purpose.CONTENT) and (
+            first[sibling] < title
+            or (is_box and not has_sections)
+            or _IMPRINT.match(opening.text) is not None
+        )
+
+    apart = set()
+    for element in (element for element in elements[1:] if element in first):
+        if element.parent in apart or (element.parent in around and breaks_off(element)):
+            apart.add(element)
+    return apart
+
+
 def _with_siblings(
     best: Element,
     scores: Counter,

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
 from html.parser import HTMLParser
@@ -22,6 +23,7 @@ _NOT_PROSE = frozenset(
     """audio button canvas datalist iframe label noscript object script select style svg template
     textarea title video""".split()
 )
+_TEXT_INPUTS = frozenset("email password search tel text url".split())
 # A start tag ends the first of these if it is open, unless one of the second lies in between.
 _IMPLIED_ENDS = {
     "li": (("li",), ("menu", "ol", "ul")),
@@ -41,10 +43,22 @@ _FURNITURE_NAMES = frozenset(
     cookie cookies copyright dialog disclaimer disqus foot footer form gdpr legal login menu menubar
     modal nav navbar navigation newsletter notice notification overlay pager pagination popup promo
     rail recommended related replies reply respond responses search share sharing side sidebar
-    signup social sponsor sponsored subscribe tags toolbar topbar widget""".split()
+    signup social sponsor sponsored subscribe tags toolbar topbar widget
+    anzeige kommentar kommentare werbung
+    anuncio comentario comentarios publicidad
+    commentaire commentaires publicite""".split()
+)
+_FRAME_NAMES = frozenset("form layout wrap wrapper".split())
+# Words of place and shape that are run together with a name, as in sitefooter or adbox.
+_AFFIXES = re.compile(
+    r"^(?:bottom|left|main|page|reader|right|site|top|user)"
+    r"|(?:area|banner|bar|block|box|container|form|list|section|slot|thread|unit|wrap|wrapper)$"
 )
 # Class names like these describe a state or a topic, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with|without)[-_]\S*"
+    r"|\S*[-_](?:closed|disabled|enabled|free|open)(?!\S))"
+)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Parts in which letters follow digits are generated, such as css-1ad9x, and mean nothing.
 _GENERATED_PART = re.compile(r"(?<![^\W_])[A-Za-z]*+\d++[A-Za-z][^\W_]*+")
@@ -53,12 +67,20 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Purpose(Enum):
-    """What an element's tag and attributes say about it."""
+    """What an element's tag and attributes say about it.
+
+    A ``FRAME`` is furniture of a kind that is also put around whole pages, such as a form.
+    """
 
     UNKNOWN = auto()
     CONTENT = auto()
     HEADER = auto()
     FURNITURE = auto()
+    FRAME = auto()
+
+    @property
+    def is_furniture(self) -> bool:
+        return self is Purpose.FURNITURE or self is Purpose.FRAME
 
 
 @dataclass(eq=False, slots=True)
@@ -69,6 +91,7 @@ class Element:
     parent: Element | None
     purpose: Purpose = Purpose.UNKNOWN
     classes: str = ""
+    has_field: bool = False
 
 
 class Block(NamedTuple):
@@ -92,6 +115,31 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     return parser.elements, parser.blocks
 
 
+def subtree_sums(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> Counter:
+    """For each element with any amounts in it or below it, their sum."""
+    sums: Counter = Counter()
+    for element, amount in amounts:
+        sums[element] += amount
+    for element in reversed(elements[1:]):
+        if element in sums:
+            sums[element.parent] += sums[element]
+    return sums
+
+
+def block_ranges(
+    elements: list[Element], blocks: list[Block]
+) -> tuple[dict[Element, int], dict[Element, int]]:
+    """For each element with text in it or below it, the places of its first and its last block."""
+    first, last = {}, {}
+    for place, block in enumerate(blocks):
+        first.setdefault(block.element, place)
+        last[block.element] = place
+    for element in (element for element in reversed(elements[1:]) if element in first):
+        first[element.parent] = min(first[element], first.get(element.parent, len(blocks)))
+        last[element.parent] = max(last[element], last.get(element.parent, 0))
+    return first, last
+
+
 class _OpenTag(NamedTuple):
     tag: str
     element: Element
@@ -120,6 +168,8 @@ class _TreeBuilder(HTMLParser):
                 self.end_block()
             self._pieces.append(" ")
             self._after_break = True
+        elif tag in ("input", "textarea") and not self._stack[-1].muted:
+            self._note_field(dict(attrs).get("type") or "text")
         if tag in _EMPTY or tag in _PAGE_FRAME:
             return
 
@@ -135,7 +185,7 @@ class _TreeBuilder(HTMLParser):
             self.elements.append(element)
         else:
             # In highlighted source code, a "comment" is part of the text.
-            muted = muted or (purpose is Purpose.FURNITURE and not self._innermost(("code", "pre")))
+            muted = muted or (purpose.is_furniture and not self._innermost(("code", "pre")))
             in_link = in_link or (tag == "a" and "href" in values)
         self._depths[tag].append(len(self._stack))
         self._stack.append(_OpenTag(tag, element, block_depth, muted, in_link))
@@ -166,6 +216,11 @@ class _TreeBuilder(HTMLParser):
             self.blocks.append(Block(self._stack[-1].element, text, self._link_chars))
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
+    def _note_field(self, kind: str) -> None:
+        """A box around a field to type in is a form, whether or not it says so."""
+        if kind.lower() in _TEXT_INPUTS:
+            self._stack[-1].element.has_field = True
+
     def _in_control(self) -> bool:
         return self._stack[-1].muted and self._innermost(_NOT_PROSE) > 0
 
@@ -196,16 +251,39 @@ def _is_hidden(values: dict[str, str]) -> bool:
 
 
 def _purpose(tag: str, values: dict[str, str]) -> Purpose:
-    names = {tag, values.get("role")}
-    # The id of a heading or an inline element is mostly an anchor that repeats its text.
-    anchor = values.get("id", "") if tag in _BLOCKS and tag not in HEADINGS else ""
-    if labels := f"{values.get('class', '')} {anchor}".strip():
-        meaningful = _GENERATED_PART.sub("", _DESCRIPTIVE_CLASS.sub("", labels))
-        names.update(map(str.lower, _NAME_PART.findall(meaningful)))
     if tag == "main":
         return Purpose.CONTENT
+    names = {tag, *_attribute_names(tag, values)} if values else {tag}
+    if "-" in tag and _FRAME_NAMES.isdisjoint(parts := tag.split("-")):
+        names.update(parts)
     if not names.isdisjoint(_FURNITURE_NAMES):
-        return Purpose.FURNITURE
+        is_frame = tag in ("div", "form") and not names.isdisjoint(_FRAME_NAMES)
+        return Purpose.FRAME if is_frame else Purpose.FURNITURE
     if not names.isdisjoint(_HEADER_NAMES):
         return Purpose.HEADER
     return Purpose.UNKNOWN if names.isdisjoint(_CONTENT_NAMES) else Purpose.CONTENT
+
+
+def _attribute_names(tag: str, values: dict[str, str]) -> set[str]:
+    names = {values.get("role", ""), *_words(values.get("class", ""))}
+    if any(attribute.startswith("data-ad-") for attribute in values):
+        names.add("ad")
+    # The id and label of a heading or an inline element mostly repeat its text.
+    if tag in _BLOCKS and tag not in HEADINGS:
+        names.update(values.get(label, "").lower() for label in ("aria-label", "itemprop"))
+        anchor = values.get("id", "")
+        if tag != "section" or not _is_slug(anchor):
+            names.update(_words(anchor))
+    return names
+
+
+def _words(labels: str) -> list[str]:
+    meaningful = _GENERATED_PART.sub("", _DESCRIPTIVE_CLASS.sub("", labels)) if labels else ""
+    words = [word.lower() for word in _NAME_PART.findall(meaningful)]
+    return words + [_AFFIXES.sub("", word) for word in words]
+
+
+def _is_slug(anchor: str) -> bool:
+    """Whether an id has words that say nothing of layout, as ``side-effects`` has."""
+    stems = (_AFFIXES.sub("", word.lower()) for word in _NAME_PART.findall(anchor))
+    return any(stem and stem not in _FURNITURE_NAMES | _CONTENT_NAMES for stem in stems)
