@@ -76,6 +76,22 @@ def test_two_runs_that_split_a_day_equal_one_run(spark, tmp_path):
     ]
 
 
+def test_catching_up_on_many_days_reads_each_view_once(spark, tmp_path):
+    rows = [view(86_400 * day, address) for day in range(4) for address in ("a", None)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def noting_reads(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    detector = DailyDetector(spark, str(tmp_path))
+    views = frame(spark, rows, ARRIVED_VIEW).mapInArrow(noting_reads, ARRIVED_VIEW)
+    assert len(detector.catch_up(views)) == 4
+    assert reads.value == len(rows)
+    assert rows_of(detector.verdicts()) == [("a", 4, at(0), at(3 * 86_400), False, None)]
+
+
 def test_daily_versions_resume_after_an_unfinished_write(spark, tmp_path):
     entries = frame(spark, [("a", "old")], TABLES["ip_blocklist"])
     rows = [(2, at(0), "a", None), (1, at(0), "a", "lost"), (3, at(86_400), "b", "new")]

@@ -12,15 +12,9 @@ from pyspark.sql import functions as F
 
 from viewguard.functions.clock import on_utc_day, utc_day
 from viewguard.plans.blocklist.store import Blocklist
-from viewguard.plans.detection.rate_rule import (
-    MAX_RATE,
-    activity_totals,
-    merged_totals,
-    too_fast,
-    totals_per_address,
-)
+from viewguard.plans.detection.rate_rule import MAX_RATE, activity_totals, merged_totals, too_fast
 from viewguard.sources.views import read_view_files
-from viewguard.storage.scratch import materialize_counted
+from viewguard.storage.scratch import materialize, materialize_counted, temporary_scratch
 from viewguard.storage.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -74,6 +68,7 @@ class DailyDetector:
     """
 
     def __init__(self, spark: SparkSession, path: str, max_rate: float = MAX_RATE) -> None:
+        self._spark = spark
         self._totals = SnapshotTable(spark, path, self.SCHEMA, retention=None)
         self._max_rate = max_rate
 
@@ -87,16 +82,23 @@ class DailyDetector:
         return bool(self.catch_up(views.where(on_utc_day("arrived_at", day))))
 
     def catch_up(self, views: DataFrame) -> list[date]:
-        """Load, in order, the days of ``views`` that are new or have grown; return those days."""
+        """Load, in order, the days of ``views`` that are new or have grown; return those days.
+
+        The views are scanned once, however many days they cover.
+        """
         last_day, versions, loaded = self.last_day(), self._totals.versions, {}
         if last_day is not None:
             views = views.where(F.col("arrived_at") >= datetime.combine(last_day, time.min, UTC))
             loaded[last_day] = versions.notes(versions.latest())["views"]
-        sizes = dict(views.groupBy(utc_day("arrived_at")).count().collect())
-        days = sorted(day for day, size in sizes.items() if size > loaded.get(day, 0))
-        for day in days:
-            self._merge(views.where(on_utc_day("arrived_at", day)), day, sizes[day])
-            log.info("merged the %d views of %s", sizes[day], day)
+        daily = views.groupBy(utc_day("arrived_at").alias("day"), "user_ip").agg(*activity_totals())
+        with temporary_scratch(self._spark):
+            # Sorted, so that each day's merge can skip the row groups of the others.
+            daily = materialize(daily.dropna(subset="day").sortWithinPartitions("day"), "daily")
+            sizes = dict(daily.groupBy("day").sum("views").collect())
+            days = sorted(day for day, size in sizes.items() if size > loaded.get(day, 0))
+            for day in days:
+                self._merge(daily.where(F.col("day") == day).drop("day"), day, sizes[day])
+                log.info("merged the %d views of %s", sizes[day], day)
         return days
 
     def verdicts(self) -> DataFrame:
@@ -110,12 +112,12 @@ class DailyDetector:
             "blocked_on",
         )
 
-    def _merge(self, views: DataFrame, day: date, size: int) -> None:
+    def _merge(self, totals: DataFrame, day: date, size: int) -> None:
         first_version = day.toordinal() * _VERSIONS_PER_DAY
         newly_blocked = F.when(too_fast(self._max_rate), F.lit(day))
         merged = (
             self._totals.read(before=first_version)
-            .unionByName(totals_per_address(views), allowMissingColumns=True)
+            .unionByName(totals.dropna(subset="user_ip"), allowMissingColumns=True)
             .groupBy("user_ip")
             .agg(*merged_totals(), F.min("blocked_on").alias("blocked_on"))
             .withColumn("blocked_on", F.coalesce("blocked_on", newly_blocked))
