@@ -103,6 +103,9 @@ def test_an_article_of_one_paragraph_is_told_from_longer_clutter(layout):
         (f"<div>{BRIEF}<div><input type=checkbox>{B}</div></div>", [B]),
         (f"<div>{BRIEF}</div><div><h2>More</h2><p>{B}<p>{C}</div>", ["More", B, C]),
         (f"<div>{BRIEF}<p>Copyright 2024 Somebody</div>", ["Copyright 2024 Somebody"]),
+        (f"<div>{BRIEF}<h3>Related posts</h3><ul>{LINKS}</ul><p>{B}<p>{C}</div>", [B, C]),
+        (f"<p>{NOISE}<h3>Comments</h3><ul>{LINKS}</ul><article>{BRIEF}</article>", []),
+        (f"<div><h1>{TITLE}</h1><h5>3 comments</h5><p>{A}</div>", []),
         (f"<sidebar-layout><div>{BRIEF}</div></sidebar-layout>", []),
     ],
 )

@@ -12,13 +12,13 @@ _MAX_FORM_BLOCKS = 3
 _SECTION_HEADINGS = frozenset(["h1", "h2", "h3"])
 
 # Headings over reader comments and recommendations, in English, German, Spanish and French.
-_TRAILER_HEADING = re.compile(
-    r"[\W\d]*+(?:(?:reader |user )?comments?|leave a (?:comment|reply)"
-    r"|(?<=\d )(?:replies|responses)|related (?:articles|posts|stories)"
-    r"|kommentare?|ähnliche artikel"
-    r"|comentarios?|artículos relacionados"
-    r"|commentaires?|articles similaires)[\W\d]*+",
-    re.IGNORECASE,
+_COMMENTS_HEADING = re.compile(
+    r"(?i)[\W\d]*+(?:(?:reader |user )?comments?|leave a (?:comment|reply)"
+    r"|(?<=\d )(?:replies|responses)|kommentare?|comentarios?|commentaires?)[\W\d]*+"
+)
+_RELATED_HEADING = re.compile(
+    r"(?i)(?:related (?:articles|posts|stories)"
+    r"|ähnliche artikel|artículos relacionados|articles similaires)\W*+"
 )
 
 
@@ -117,25 +117,31 @@ def _without_forms(elements: list[Element], blocks: list[Block]) -> list[Block]:
 
 
 def _without_trailers(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop the last sections of a container if their headings announce comments or other pages.
+    """Drop headings that announce comments or other pages, and the comments below them.
 
-    A section that an ordinary one of equal rank follows is part of the article, whatever its name.
+    Comments begin after the article's first paragraph and reach to the end of their container. A
+    section that an ordinary one of equal rank follows is part of the article, whatever its name.
     """
-    openings: dict[Element, tuple[int, str]] = {}
-    for place, (element, text, _) in enumerate(blocks):
-        if element.tag not in HEADINGS:
-            continue
-        if place and element.tag != "h1" and _TRAILER_HEADING.fullmatch(text):
-            openings.setdefault(element.parent, (place, element.tag))
-        elif element.parent in openings and element.tag <= openings[element.parent][1]:
-            del openings[element.parent]
-    if not openings:
+    openings: dict[Element, list[int]] = {}
+    labels, has_begun = set(), False
+    for place, block in enumerate(blocks):
+        tag, parent = block.element.tag, block.element.parent
+        if tag not in HEADINGS:
+            has_begun = has_begun or _is_paragraph(block)
+        elif tag == "h1":
+            openings, has_begun = {}, False
+        elif _COMMENTS_HEADING.fullmatch(block.text) and has_begun:
+            openings.setdefault(parent, []).append(place)
+        elif _COMMENTS_HEADING.fullmatch(block.text) or _RELATED_HEADING.fullmatch(block.text):
+            labels.add(place)
+        elif parent in openings and tag <= blocks[openings[parent][0]].element.tag:
+            del openings[parent]
+    if not (openings or labels):
         return blocks
     ends: dict[Element | None, int] = {None: len(blocks)}
     for element in elements:
-        own_end, _ = openings.get(element, (len(blocks), ""))
-        ends[element] = min(own_end, ends[element.parent])
-    return [block for place, block in enumerate(blocks) if place < ends[block.element]]
+        ends[element] = min([ends[element.parent], *openings.get(element, ())])
+    return [b for place, b in enumerate(blocks) if place < ends[b.element] and place not in labels]
 
 
 def _without_threads(elements: list[Element], blocks: list[Block]) -> list[Block]:
