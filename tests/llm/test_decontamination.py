@@ -2,13 +2,16 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.support import TEXTS, invented_words, prose, shingle_set, with_clashes
 from tests.support import bag, frame
+from viewguard.llm.containment import ContainmentIndex, Ensemble
 from viewguard.llm.decontamination import drop_contaminated, find_contamination
 
 ITEMS = "item_id BIGINT, text STRING"
+BOTH_PLANS = pytest.mark.parametrize("index_bytes", [2**25, 1000], ids=["broadcast", "joined"])
 
 
 def brute_force(docs, items, threshold):
@@ -22,7 +25,7 @@ def brute_force(docs, items, threshold):
     )
 
 
-@pytest.mark.parametrize(("threshold", "index_bytes"), [(0.8, 2**25), (0.5, 15_000)])
+@pytest.mark.parametrize(("threshold", "index_bytes"), [(0.8, 2**25), (0.5, 15_000), (0.8, 8)])
 def test_whole_cut_and_scattered_items_of_every_size(spark, threshold, index_bytes):
     wordings = [invented_words(size, size) for size in (3, 5, 6, 9, 14, 20, 21, 60, 700)]
     items = [(n, " ".join(words)) for n, words in enumerate(wordings)]
@@ -46,10 +49,46 @@ def test_whole_cut_and_scattered_items_of_every_size(spark, threshold, index_byt
     assert bag(found) == brute_force(docs, items, threshold)
 
 
-def test_only_rows_with_a_leak_in_their_own_text_are_dropped(spark):
+@BOTH_PLANS
+def test_only_rows_with_a_leak_in_their_own_text_are_dropped(spark, index_bytes):
     item = prose("item", 1)
     clean = [(1, "fine"), (None, "fine"), (2, None), (3, ""), (3, "")]
     docs = with_clashes(frame(spark, [*clean, (1, item), (None, f"see {item}")], TEXTS), "_", "id")
-    kept = drop_contaminated(docs, frame(spark, [(1, item)], ITEMS))
+    kept = drop_contaminated(docs, frame(spark, [(1, item)], ITEMS), max_index_bytes=index_bytes)
     assert bag(kept) == Counter((*row, "extra", "extra") for row in clean)
     assert drop_contaminated(docs, frame(spark, [], ITEMS)).count() == 7
+
+
+@BOTH_PLANS
+def test_no_documents_or_only_wordless_items_give_no_rows(spark, index_bytes):
+    for docs, items in [([], [(1, prose(1))]), ([(1, prose(1)), (2, "?")], [(1, "?"), (2, "")])]:
+        tables = frame(spark, docs, TEXTS), frame(spark, items, ITEMS)
+        assert find_contamination(*tables, max_index_bytes=index_bytes).collect() == []
+
+
+def test_a_benchmark_of_many_times_the_index_size_costs_two_reads(spark):
+    items = [(n, f"which of the following is true of {prose(n, 1)}") for n in range(300)]
+    docs = [(n, f"{prose(-n)} {items[n][1]}") for n in range(1, 20)]
+    docs.append((20, " ".join(text for _, text in items)))
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    watched = frame(spark, docs, TEXTS).mapInArrow(counting, TEXTS)
+    found = find_contamination(watched, frame(spark, items, ITEMS), max_index_bytes=50_000)
+    assert bag(found) == brute_force(docs, items, 0.8)
+    assert reads.value == 2 * len(docs)
+
+
+def test_scattered_items_at_the_threshold_are_found_at_the_promised_rate():
+    rng = np.random.default_rng(2)
+    items = list(rng.integers(0, 2**64, (400, 35), np.uint64))
+    filler = rng.integers(0, 2**64, (400, 972), np.uint64)
+    texts = [rng.permutation(np.append(item[:28], own)) for item, own in zip(items, filler)]
+    index = ContainmentIndex(items, Ensemble(0.8, target_recall=0.7), 2**16)
+    found = index.search(np.concatenate(texts), np.arange(401) * 1000)
+    assert all(own in ([], [(number, 28, 35)]) for number, own in enumerate(found))
+    assert 0.7 <= np.mean([len(own) for own in found]) < 1

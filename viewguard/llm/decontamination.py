@@ -1,124 +1,38 @@
 """Finding benchmark items inside documents by size-partitioned MinHash containment search.
 
-MinHash collisions measure Jaccard similarity, which is tiny for a short item in a long document.
-As in LSH Ensemble (Zhu et al., 2016), the items are therefore partitioned by size, and within a
-partition the containment threshold is turned into a collision rate that fixes how many hash
-functions it needs. A whole document is probed in windows of each partition's own size, so that rate
-does not fall with the document's length. Every collision is verified on the full shingle sets.
+Items and windows of documents that share a MinHash are candidates, and every candidate is verified
+on the full shingle sets. A benchmark whose index is small enough is broadcast, and the documents
+are read once and never shuffled. A larger one stays distributed: only a bitmap of its MinHashes is
+broadcast, those of the documents that pass it are joined to the items, and a second read of the
+documents verifies the candidates. Both plans give the same rows.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewguard.llm.containment import SLOT_SHIFT, ContainmentIndex, Ensemble, Screen, overlaps
 from viewguard.llm.frames import row_key, without
-from viewguard.llm.tasks import map_texts, text_chunks
-from viewguard.llm.text import (
-    SHINGLE_WORDS,
-    odd_constants,
-    ranges,
-    shared_count,
-    shingle_sets,
-    shingles,
-)
+from viewguard.llm.tasks import map_texts, shingle_sets_of
+from viewguard.llm.text import SHINGLE_WORDS, distinct, shingle_sets, shingles
 from viewguard.storage.scratch import materialize
 
 MIN_CONTAINMENT = 0.8
 TARGET_RECALL = 0.999999
 MAX_INDEX_BYTES = 32 * 2**20
 
-# An index holds about this much per item for its signature, and per character for its shingles.
+# An index holds about this much per item for its signature and its part of the screen, and this
+# much per character for its shingles.
 _BYTES_PER_ITEM = 1500
+_SCREEN_BYTES_PER_ITEM = 700
 _BYTES_PER_CHARACTER = 2
 
-
-class _SizePartition:
-    """Hash tables over the items with more than ``window / 2`` and at most ``window`` shingles.
-
-    A shared shingle causes a collision if it is the smallest in both its item and its window. That
-    has a chance of at least ``1 / (size + window - 1)`` and holds for one shingle at most, so the
-    chances add up, however the shared shingles are scattered over the document.
-    """
-
-    def __init__(
-        self, window: int, items: dict[int, np.ndarray], containment: float, recall: float
-    ) -> None:
-        smallest = min(map(len, items.values()))
-        collision_rate = containment * smallest / (smallest + window)
-        functions = math.ceil(math.log1p(-recall) / math.log1p(-collision_rate))
-        self.window = window
-        self.permutations = odd_constants("containment", functions, "<u4")
-        signatures = np.concatenate(
-            [(_narrow(item)[:, None] * self.permutations).min(axis=0) for item in items.values()]
-        )
-        order = np.argsort(signatures)
-        self.keys = signatures[order]
-        self.items = np.repeat(np.array(list(items), np.int32), functions)[order]
-        # Nearly all probes miss; a sparse table of occupied slots spares them the binary search.
-        self.occupied = np.zeros(max(2**18, 8 << len(self.keys).bit_length()), bool)
-        self.occupied[self._slot(self.keys)] = True
-
-    def probe(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the item of every collision, given the texts' shingles in order."""
-        windows = -(-np.diff(offsets) // self.window)
-        text = np.repeat(np.arange(len(windows)), windows)
-        starts = offsets[text] + ranges(np.zeros_like(windows), windows) * self.window
-        places = np.minimum(starts + np.arange(self.window)[:, None], offsets[text + 1] - 1)
-        values = _narrow(hashes)[places]
-        minima = np.concatenate([(values * factor).min(axis=0) for factor in self.permutations])
-        hits = np.flatnonzero(self.occupied.take(self._slot(minima)))
-        first = np.searchsorted(self.keys, minima[hits])
-        counts = np.searchsorted(self.keys, minima[hits], side="right") - first
-        return np.repeat(text[hits % len(text)], counts), self.items[ranges(first, counts)]
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >> 1) & (len(self.occupied) - 1)
-
-
-class ContainmentIndex:
-    """Benchmark items, partitioned by their number of shingles into powers of two."""
-
-    def __init__(
-        self, items: pa.Table, min_containment: float, shingle_words: int, target_recall: float
-    ) -> None:
-        self.min_containment = min_containment
-        self.shingle_words = shingle_words
-        self.ids = items["item_id"].to_pylist()
-        self.sets = [
-            members
-            for chunk in text_chunks(items["text"].combine_chunks())
-            for members in shingle_sets(chunk, shingle_words)
-        ]
-        by_size: dict[int, dict[int, np.ndarray]] = {}
-        for item, members in enumerate(self.sets):
-            if len(members):
-                by_size.setdefault(1 << (len(members) - 1).bit_length(), {})[item] = members
-        self.partitions = [
-            _SizePartition(window, members, min_containment, target_recall)
-            for window, members in by_size.items()
-        ]
-
-    def search(self, texts: list[str]) -> list[list[tuple]]:
-        """For each text, the items it contains: id, shared shingles and the item's shingles."""
-        found: list[list[tuple]] = [[] for _ in texts]
-        hashes, offsets = shingles(texts, self.shingle_words)
-        candidates: dict[int, set[int]] = {}
-        for partition in self.partitions if len(hashes) else ():
-            for text, item in zip(*(side.tolist() for side in partition.probe(hashes, offsets))):
-                candidates.setdefault(text, set()).add(item)
-        for text, items in candidates.items():
-            whole_text = np.sort(hashes[offsets[text] : offsets[text + 1]])
-            for item in sorted(items):
-                shared, size = shared_count(self.sets[item], whole_text), len(self.sets[item])
-                if shared / size >= self.min_containment:
-                    found[text].append((self.ids[item], shared, size))
-        return found
+_SIGNED = "window INT, samples ARRAY<LONG>, shingles ARRAY<LONG>"
 
 
 def find_contamination(
@@ -132,44 +46,143 @@ def find_contamination(
     """One row for each document (``doc_id``, ``text``) and item (``item_id``, ``text``) in it.
 
     ``containment`` is ``shared_shingles`` over ``item_shingles``, and at least ``min_containment``.
-    Each such pair is found with a chance of ``target_recall`` or more. Documents are not shuffled:
-    the items are broadcast, in shards of about ``max_index_bytes`` with one scan for each.
+    Each such pair is found with a chance of ``target_recall`` or more. Whatever the benchmark's
+    size, about ``max_index_bytes`` are broadcast at most, and the documents are read at most twice.
 
-    Null, empty and wordless texts match nothing. An item shorter than a shingle matches only a
-    document of just those words. Ids are passed on as they are, null or not. A repeated document
-    repeats its rows, a repeated item does not. Other columns are ignored; an empty table on either
-    side gives no rows.
+    Null, empty and wordless texts match nothing; others are searched whole. An item shorter than a
+    shingle matches only a document of just those words. Ids are passed on as they are, null or not.
+    A repeated document repeats its rows, a repeated item does not. Other columns are ignored; an
+    empty table on either side gives no rows.
     """
-    if not (0 < min_containment <= 1 and 0 < target_recall < 1):
-        raise ValueError("min_containment must be in (0, 1] and target_recall in (0, 1)")
+    ensemble = Ensemble(min_containment, target_recall)
+    docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
     weight = F.sum(_BYTES_PER_ITEM + _BYTES_PER_CHARACTER * F.length("text").cast("long"))
     shards = math.ceil((items.agg(weight).first()[0] or 1) / max_index_bytes)
-    id_type = items.schema["item_id"].dataType.simpleString()
-    match_type = f"ARRAY<STRUCT<item_id: {id_type}, shared_shingles: INT, item_shingles: INT>>"
-
-    def search(shard: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct()
-        index = docs.sparkSession.sparkContext.broadcast(
-            ContainmentIndex(own.toArrow(), min_containment, shingle_words, target_recall)
-        )
-        matches = map_texts("text", lambda texts: index.value.search(texts), match_type)
-        found = materialize(docs.select("doc_id", F.inline(matches)), "contamination")
-        index.destroy()
-        return found
-
-    matches = reduce(DataFrame.union, map(search, range(shards)))
-    return matches.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
+    if shards == 1:
+        found = _search_in_place(docs, items.distinct(), ensemble, shingle_words)
+    else:
+        signed = _sign(items.distinct(), ensemble, shingle_words)
+        pairs = _collisions(docs, signed, ensemble, shingle_words, max_index_bytes)
+        found = _verify(docs, pairs.join(signed, "item"), shards, shingle_words)
+    containment = F.col("shared_shingles") / F.col("item_shingles")
+    return found.withColumn("containment", containment).where(containment >= min_containment)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_containment: float = MIN_CONTAINMENT,
+    max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
     """The rows in whose own text :func:`find_contamination` finds no item, with all columns."""
     key = row_key("doc_id", "text")
-    found = find_contamination(docs.select(key.alias("doc_id"), "text"), benchmark, min_containment)
+    keyed = docs.select(key.alias("doc_id"), "text")
+    found = find_contamination(keyed, benchmark, min_containment, max_index_bytes=max_index_bytes)
     return without(docs, key, found.select("doc_id"))
 
 
-def _narrow(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> 32).astype(np.uint32) | 1
+def _search_in_place(
+    docs: DataFrame, items: DataFrame, ensemble: Ensemble, shingle_words: int
+) -> DataFrame:
+    """Probe and verify in the tasks that read the documents, against a broadcast index."""
+    table = items.toArrow()
+    sets = shingle_sets_of(table["text"].combine_chunks(), shingle_words)
+    ids = [item_id for item_id, members in zip(table["item_id"].to_pylist(), sets) if len(members)]
+    worded = [members for members in sets if len(members)]
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (ids, ContainmentIndex(worded, ensemble, _SCREEN_BYTES_PER_ITEM * len(worded)))
+    )
+
+    def search(texts: list[str]) -> list[list[tuple]]:
+        item_ids, index = shared.value
+        found = index.search(*shingles(texts, shingle_words))
+        return [[(item_ids[number], *counts) for number, *counts in own] for own in found]
+
+    id_type = items.schema["item_id"].dataType.simpleString()
+    match_type = f"ARRAY<STRUCT<item_id: {id_type}, shared_shingles: INT, item_shingles: INT>>"
+    matches = docs.select("doc_id", F.inline(map_texts("text", search, match_type)))
+    stored = materialize(matches, "contamination")
+    shared.destroy()
+    return stored
+
+
+def _sign(items: DataFrame, ensemble: Ensemble, shingle_words: int) -> DataFrame:
+    """The items that have words, numbered as ``item``, with their signatures and shingles."""
+
+    def signed(members: np.ndarray) -> tuple:
+        window, samples = ensemble.sign(members)
+        return window, samples.view(np.int64), members.view(np.int64)
+
+    def sign(texts: list[str]) -> list[list[tuple]]:
+        return [[signed(own)] if len(own) else [] for own in shingle_sets(texts, shingle_words)]
+
+    rows = items.select("item_id", F.inline(map_texts("text", sign, f"ARRAY<STRUCT<{_SIGNED}>>")))
+    return materialize(rows.withColumn("item", F.monotonically_increasing_id()), "signed-items")
+
+
+def _screen(signed: DataFrame, max_bytes: int) -> Screen:
+    """The executors combine the items' bits, so that only the bitmap's own words are collected."""
+    windows, samples = signed.agg(F.collect_set("window"), F.sum(F.size("samples"))).first()
+    slots = Screen.slots_for(samples or 0, max_bytes)
+    filled = (
+        signed.select(F.explode("samples").alias("sample"))
+        .select((F.shiftrightunsigned("sample", SLOT_SHIFT) % slots).cast("int").alias("slot"))
+        .groupBy(F.shiftright("slot", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, slot % 64))").alias("bits"))
+        .toArrow()
+    )
+    words = np.zeros(slots // 64, "<i8")
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return Screen(sorted(windows), words.view(np.uint8))
+
+
+def _collisions(
+    docs: DataFrame, signed: DataFrame, ensemble: Ensemble, shingle_words: int, max_bytes: int
+) -> DataFrame:
+    """Each ``document`` key and ``item`` that share a sample."""
+    screen = docs.sparkSession.sparkContext.broadcast(_screen(signed, max_bytes))
+
+    def probe(texts: list[str]) -> list[np.ndarray]:
+        probed = ensemble.probe(*shingles(texts, shingle_words), screen.value)
+        return [distinct(samples).view(np.int64) for samples in probed]
+
+    passed = docs.select(
+        row_key("doc_id", "text").alias("document"),
+        F.explode(map_texts("text", probe, "ARRAY<LONG>")).alias("sample"),
+    )
+    passed = materialize(passed, "screened-samples")
+    screen.destroy()
+    of_items = signed.select("item", F.explode("samples").alias("sample"))
+    return passed.join(of_items, "sample").select("document", "item").distinct()
+
+
+def _verify(docs: DataFrame, pairs: DataFrame, shards: int, shingle_words: int) -> DataFrame:
+    """Count the shingles that each pair shares; a text meets its items one shard at a time."""
+    items = F.collect_list(F.struct("item_id", "shingles")).alias("items")
+    grouped = pairs.groupBy("document", F.pmod(F.xxhash64("item"), F.lit(shards))).agg(items)
+    candidates = materialize(grouped.select("document", "items"), "candidate-items")
+    suspects = docs.join(candidates, row_key("doc_id", "text") == F.col("document"))
+    counted = F.arrays_zip(
+        F.col("items.item_id").alias("item_id"),
+        _shared_shingles("text", "items.shingles", shingle_words).alias("shared_shingles"),
+        F.transform("items.shingles", lambda members: F.size(members)).alias("item_shingles"),
+    )
+    return suspects.select("doc_id", F.inline(counted))
+
+
+def _shared_shingles(text: str, items: str, shingle_words: int) -> Column:
+    """For each of a row's shingle sets ``items``, how many of its members ``text`` has."""
+
+    def count(texts: pa.Array, item_lists: pa.Array) -> pa.Array:
+        counts = [
+            overlaps(
+                own.values.flatten().to_numpy().view(np.uint64),
+                own.values.value_lengths().to_numpy(),
+                members,
+            )
+            for members, own in zip(shingle_sets_of(texts, shingle_words), item_lists)
+        ]
+        return pa.array(counts, pa.list_(pa.int32()))
+
+    return F.arrow_udf(count, "ARRAY<INT>")(text, items)

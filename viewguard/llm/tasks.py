@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from viewguard.llm.text import shingle_sets
 from viewguard.storage.folders import Folder
 from viewguard.storage.scratch import scratch_path
 
@@ -52,6 +53,11 @@ def text_chunks(texts: pa.Array) -> Iterator[list[str]]:
         yield texts[start:end].to_pylist()
 
 
+def shingle_sets_of(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Each text's distinct shingles, sorted, computed one chunk of texts at a time."""
+    return [members for chunk in text_chunks(texts) for members in shingle_sets(chunk, width)]
+
+
 def map_texts(
     text: Column | str, compute: Callable[[list[str]], list | np.ndarray], result_type: str
 ) -> Column:

@@ -120,9 +120,16 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[is_new]
 
 
+def is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Whether each of ``values`` occurs in ``ordered``, which is sorted."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+
+
 def shared_count(values: np.ndarray, ordered: np.ndarray) -> int:
-    """How many of ``values`` occur in ``ordered``, which is sorted and not empty."""
-    return np.count_nonzero(ordered.take(np.searchsorted(ordered, values), mode="clip") == values)
+    """How many of ``values`` occur in ``ordered``, which is sorted."""
+    return np.count_nonzero(is_among(values, ordered))
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from viewguard.llm.forest import Forest
-from viewguard.llm.tasks import text_chunks
-from viewguard.llm.text import distinct, shared_count, shingle_sets
+from viewguard.llm.tasks import shingle_sets_of
+from viewguard.llm.text import distinct, shared_count
 
 _MATRIX_COLUMNS = 2048
 _FEW_PAIRS_PER_SET = 4
@@ -23,11 +23,7 @@ def verify_tiles(tiles: DataFrame, forest: Forest, shingle_words: int) -> DataFr
 
     def verify(tile: pa.Table) -> pa.Table:
         nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        sets = [
-            members
-            for chunk in text_chunks(tile["text"].combine_chunks())
-            for members in shingle_sets(chunk, shingle_words)
-        ]
+        sets = shingle_sets_of(tile["text"].combine_chunks(), shingle_words)
         sizes = np.array([len(members) for members in sets])
         side = nodes if tile["low"][0] == tile["high"][0] else blocks
         large_enough = sizes[:, None] / sizes >= forest.threshold
