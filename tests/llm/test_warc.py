@@ -2,12 +2,14 @@
 
 import gzip
 import io
+import random
 from collections import Counter
 from functools import partial
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.llm.support import PAGES, plan_text, prose, run_corpus_sql, with_clashes, write_corpus
@@ -129,3 +131,36 @@ def test_a_header_value_cannot_add_headers():
     record = records.encode_record({"WARC-Target-URI": "a\r\nWARC-Type: revisit"}, b"")
     [(headers, _)] = records.read_records(io.BytesIO(record))
     assert headers == {"warc-target-uri": "a%0D%0AWARC-Type: revisit", "content-length": "0"}
+
+
+def numbered_records(blocks):
+    return [records.encode_record({"WARC-Page-ID": n}, block) for n, block in enumerate(blocks)]
+
+
+def test_large_files_are_shared_among_tasks_and_every_record_is_read_once(spark, tmp_path):
+    # Random bytes are stored as they are, so the made-up gzip openings show in the files.
+    rng = random.Random(1)
+    sizes = rng.choices([0, 30, 900, 12_000], k=60)
+    blocks = [rng.randbytes(size) + b"\x1f\x8b\x08\x00" + rng.randbytes(size) for size in sizes]
+    plain = numbered_records(blocks)
+    layouts = {
+        "members.warc.gz": b"".join(map(gzip.compress, plain)),
+        "sized.warc.gz": b"".join(records.compress_record(record, 1) for record in plain),
+        "whole.warc.gz": gzip.compress(b"".join(plain)),
+        "plain.warc": b"".join(plain),
+    }
+    for name, content in layouts.items():
+        (tmp_path / name).write_bytes(content)
+    options = {"schema": "page_id LONG, payload BINARY", "split_bytes": 1, "partition_bytes": 20000}
+    found = source.read_warc(spark, str(tmp_path), **options)
+    rows = found.select("page_id", "payload", F.spark_partition_id()).collect()
+    assert sorted((n, bytes(block)) for n, block, _ in rows) == sorted([*enumerate(blocks)] * 4)
+    assert len({task for *_, task in rows}) > 20
+
+
+def test_a_split_inside_a_stored_archive_fails_instead_of_adding_its_records(spark, tmp_path):
+    inner = b"".join(map(gzip.compress, numbered_records([b"inner"] * 50)))
+    (tmp_path / "nested.warc.gz").write_bytes(gzip.compress(*numbered_records([inner]), 0))
+    assert source.read_warc(spark, str(tmp_path)).count() == 1
+    with pytest.raises(Exception, match="DamagedArchive"):
+        source.read_warc(spark, str(tmp_path), split_bytes=1, partition_bytes=2000).count()

@@ -8,8 +8,9 @@ as an integer, and conditions on such columns are checked before a record's bloc
 columns are special: ``headers`` (all of them), ``file``, ``http_head`` and ``payload``. If the
 schema has neither of the last two, no block is decoded at all.
 
-Options for reading: ``partition_bytes`` and ``on_damage`` (``fail``, or ``skip`` the rest of that
-file). For writing: ``file_bytes`` and ``compression_level`` (0 gives plain files).
+Options for reading: ``partition_bytes``, ``split_bytes`` (larger compressed files are shared among
+tasks) and ``on_damage`` (``fail``, or ``skip`` the rest of that file, which is then never split).
+For writing: ``file_bytes`` and ``compression_level`` (0 gives plain files).
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -37,6 +39,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from viewguard.llm.tasks import ship_package
 from viewguard.llm.warc import records
+from viewguard.llm.warc.splits import Stretch
 from viewguard.operators.partitions import file_partition_bytes
 
 SCHEMA = """
@@ -46,6 +49,7 @@ SCHEMA = """
 """
 PARTITION_BYTES = 128 * 2**20
 FILE_BYTES = 2**30
+SPLIT_BYTES = 2 * FILE_BYTES
 
 _BLOCK_COLUMNS = {"http_head", "payload"}
 _SPECIAL_COLUMNS = _BLOCK_COLUMNS | {"file", "headers"}
@@ -117,13 +121,22 @@ class WarcSource(ds.DataSource):
         return WarcWriter(self.options)
 
 
+class _Piece(NamedTuple):
+    """A range of a file's bytes; it stands for the records that begin in it."""
+
+    path: str
+    start: int
+    size: int
+
+
 class WarcReader(ds.DataSourceReader):
-    """Plans partitions of whole files, and decodes only the records that pass the filters."""
+    """Plans partitions of files, and decodes only the records that pass the filters."""
 
     def __init__(self, schema: StructType, options: Mapping[str, str]) -> None:
         self._schema = schema
         self._path = options["path"]
         self._partition_bytes = int(options.get("partition_bytes", PARTITION_BYTES))
+        self._split_bytes = int(options.get("split_bytes", SPLIT_BYTES))
         self._skips_damage = options.get("on_damage", "fail") == "skip"
         self._takes_filters = options.get("push_filters") == "true"
         self._filters: list[ds.Filter] = []
@@ -144,7 +157,7 @@ class WarcReader(ds.DataSourceReader):
         return left_over
 
     def partitions(self) -> list[ds.InputPartition]:
-        """Large files first and alone; small ones share a partition up to its size."""
+        """Large files or pieces first and alone; small ones share a partition up to its size."""
         system, root = _locate(self._path)
         files = [system.get_file_info(root)]
         if not files[0].is_file:
@@ -155,21 +168,22 @@ class WarcReader(ds.DataSourceReader):
                 and entry.path.endswith((".warc", ".warc.gz"))
                 and not re.search(r"/[_.]", entry.path.removeprefix(root))
             ]
-        groups: list[list[str]] = [[]]
+        pieces = [piece for entry in files for piece in self._pieces(entry)]
+        groups: list[list[_Piece]] = [[]]
         filled = 0
-        for entry in sorted(files, key=lambda entry: (-entry.size, entry.path)):
-            if groups[-1] and filled + entry.size > self._partition_bytes:
+        for piece in sorted(pieces, key=lambda piece: (-piece.size, piece)):
+            if groups[-1] and filled + piece.size > self._partition_bytes:
                 groups.append([])
                 filled = 0
-            groups[-1].append(entry.path)
-            filled += entry.size
+            groups[-1].append(piece)
+            filled += piece.size
         return [ds.InputPartition(group) for group in groups]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
         system, schema = _locate(self._path)[0], to_arrow_schema(self._schema)
         rows, size = [], 0
-        for path in partition.value:
-            for row in self._read_file(system, path):
+        for piece in partition.value:
+            for row in self._read_piece(system, piece):
                 rows.append(row)
                 size += len(row.get("payload", b"")) + sum(map(len, row["headers"].values()))
                 if size >= _BATCH_BYTES:
@@ -178,11 +192,19 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _read_file(self, system: fs.FileSystem, path: str) -> Iterator[dict]:
+    def _pieces(self, file: fs.FileInfo) -> list[_Piece]:
+        if file.size <= self._split_bytes or file.extension != "gz" or self._skips_damage:
+            return [_Piece(file.path, 0, file.size)]
+        starts = range(0, file.size, self._partition_bytes)
+        return [_Piece(file.path, start, min(starts.step, file.size - start)) for start in starts]
+
+    def _read_piece(self, system: fs.FileSystem, piece: _Piece) -> Iterator[dict]:
+        path, start, size = piece
         needs_block = not _BLOCK_COLUMNS.isdisjoint(self._schema.names)
         try:
-            with io.BufferedReader(system.open_input_file(path), 2**20) as file:
-                for headers, fetch_block in records.read_records(file):
+            with system.open_input_file(path) as file:
+                stretch = io.BufferedReader(Stretch(file, start, start + size), 2**20)
+                for headers, fetch_block in records.read_records(stretch):
                     row = self._header_values(headers)
                     if not all(_holds(condition, row) for condition in self._filters):
                         continue
