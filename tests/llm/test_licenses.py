@@ -33,6 +33,25 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert not any(step in plan_text(scanned) for step in ("Python", "Exchange"))
 
 
+def test_tags_and_clauses_in_source_comments_are_found(spark):
+    second = """ * 2. Redistributions in binary form must reproduce the above copyright
+ *    notice, this list of conditions and the following disclaimer in the
+ *    documentation and/or other materials provided with the distribution."""
+    third = """ * 3. Neither the name of Made Up nor the names of its contributors
+ *    may be used to endorse or promote products derived from this software
+ *    without specific prior written permission."""
+    cases = [
+        ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"]),
+        ("x = 1\n# SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        ("/* SPDX-License-Identifier: CC-BY-NC-SA-4.0 */", ["CC-BY-NC-SA-4.0"]),
+        ("// SPDX-License-Identifier: Zlib", []),
+        (f"{prose(1)}\n{second}\n{prose(2)}", ["BSD-2-Clause"]),
+        (f"{prose(1)}\n{second}\n{third}\n{prose(2)}", ["BSD-2-Clause", "BSD-3-Clause"]),
+    ]
+    scanned = scan_licenses(frame(spark, [(None, text) for text, _ in cases], TEXTS))
+    assert rows_of(scanned.select("licenses")) == [(licenses,) for _, licenses in cases]
+
+
 def test_pruning_loses_no_match_and_ties_go_to_the_first_name(spark):
     rng = random.Random(1)
     templates = [(f"size {size}", " ".join(invented_words(1, size))) for size in (4, 7, 10, 13, 40)]

@@ -1,4 +1,4 @@
-"""The default licence templates: one-line notices, standard headers and short full texts."""
+"""The default licence templates: SPDX tags, one-line notices, standard headers and short full texts."""
 
 from __future__ import annotations
 
@@ -70,6 +70,15 @@ CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License."""
 
+# A text with the third BSD clause has the second too, and is reported under both licences.
+_BSD_SECOND_CLAUSE = """Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials
+provided with the distribution."""
+
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without specific prior written
+permission."""
+
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
 with or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies."""
@@ -92,8 +101,11 @@ TEMPLATES = (
         for title in titles
         for lead_in in _LEAD_INS
     ),
+    *((name, f"SPDX-License-Identifier: {name}") for name in _LICENSES),
     ("AGPL-3.0", _GNU_HEADER.format("Affero General", 3)),
     ("Apache-2.0", _APACHE_HEADER),
+    ("BSD-2-Clause", _BSD_SECOND_CLAUSE),
+    ("BSD-3-Clause", _BSD_THIRD_CLAUSE),
     ("GPL-2.0", _GNU_HEADER.format("General", 2)),
     ("GPL-3.0", _GNU_HEADER.format("General", 3)),
     ("ISC", _ISC_GRANT),
