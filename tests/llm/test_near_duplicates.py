@@ -48,15 +48,45 @@ def test_classes_and_link_counts_equal_brute_force(spark, block_size):
     assert sorted(rows_of(similarity_classes(rows, block_size=block_size))) == brute_force(docs)
 
 
-def test_a_crowd_is_deduplicated_exactly_without_meeting_block_by_block(spark, monkeypatch):
-    crowd = [(1000 + n, f"{' '.join(invented_words(5, 150))} {n}") for n in range(600)]
-    docs, shipped = edited_corpus() + crowd, []
+@pytest.fixture
+def shipped(monkeypatch):
+    """The number of texts that each pass of verification is sent."""
+    counts = []
 
     def counting(tiles, *settings):
-        shipped.append(tiles.count())
+        counts.append(tiles.count())
         return verify_tiles(tiles, *settings)
 
     monkeypatch.setattr(near_duplicates, "verify_tiles", counting)
+    return counts
+
+
+def test_links_in_crowds_are_counted_exactly_without_meeting_block_by_block(spark, shipped):
+    def edited(seed, count, edits, length=150):
+        rng = random.Random(count)
+        for copy in range(count):
+            words = invented_words(seed, length)
+            for place in rng.sample(range(length), edits):
+                words[place] = f"edit{copy}"
+            yield " ".join(words)
+
+    with_fringe = [*edited("a", 150, 1), *edited("a", 6, 3), *edited("a", 7, 1, length=175)]
+    texts = [*edited("b", 600, 1), *with_fringe, *with_fringe[:9], *edited("c", 20, 1), None]
+    docs = list(enumerate(texts))
+    found = similarity_classes(frame(spark, docs + docs[:5], TEXTS), block_size=12)
+    assert sorted(rows_of(found)) == brute_force(docs)
+    assert sum(shipped) < len(docs)
+
+
+def test_a_crowd_with_members_on_both_sides_of_the_threshold_equals_brute_force(spark):
+    docs = edited_corpus()
+    found = similarity_classes(frame(spark, docs, TEXTS), block_size=6)
+    assert sorted(rows_of(found)) == brute_force(docs)
+
+
+def test_a_crowd_is_deduplicated_exactly_without_meeting_block_by_block(spark, shipped):
+    crowd = [(1000 + n, f"{' '.join(invented_words(5, 150))} {n}") for n in range(600)]
+    docs = edited_corpus() + crowd
     kept = drop_near_duplicates(frame(spark, docs, TEXTS), block_size=12)
     assert bag(kept.select("doc_id")) == {(first,): 1 for _, first, _ in brute_force(docs)}
     assert len(shipped) == 2 and sum(shipped) < 10 * len(docs)

@@ -9,8 +9,9 @@
    and one spanning edge per set, never the pairs.
 5. Connected components of those edges are the classes.
 
-Counting the links of m distinct near copies takes tiles in proportion to m squared. Finding only
-their classes does not, because sets that are known to be connected need not meet.
+A crowd of m distinct near copies would take tiles in proportion to m squared. When links are
+counted, those sets of a crowd that are proved to be all similar to each other are spared their
+tiles. When only classes are wanted, so are all sets that are known to be connected.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewguard.llm.cliques import find_cliques
 from viewguard.llm.components import connected_components
 from viewguard.llm.forest import Forest
 from viewguard.llm.frames import summarize
@@ -32,7 +34,7 @@ from viewguard.storage.scratch import materialize
 BLOCK_SIZE = 1024
 # A long text takes one place in its block for each this many shingles.
 SHINGLES_PER_PLACE = 2048
-# A subtree that spans more blocks than this is a crowd.
+# A subtree or home that spans more blocks than this is a crowd.
 CROWD_BLOCKS = 8
 
 _SKETCH = "fingerprint BINARY, shingles BIGINT, signature ARRAY<BIGINT>"
@@ -97,7 +99,13 @@ def _classify(
         return materialize(verify_tiles(tiles, forest, shingle_words), "tile-links")
 
     dealt = _deal(_house(sets, forest), block_size)
-    linked = _count_links(dealt, compare) if count_links else _connect(dealt, compare, block_size)
+    if not count_links:
+        linked = _connect(dealt, compare, block_size)
+    elif dealt.where("crowded").isEmpty():
+        linked = _count_links(dealt, compare)
+    else:
+        cliques = find_cliques(_crowd_texts(dealt, texts), forest.threshold, shingle_words)
+        linked = _count_around_cliques(dealt, cliques, compare, block_size)
     per_set = sets.join(linked, "node", "left").select(
         "fingerprint",
         F.coalesce("class_id", "node").alias("class_id"),
@@ -152,12 +160,17 @@ def _house(sets: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _deal(housed: DataFrame, block_size: int) -> DataFrame:
-    """The sets with their ``block``: each home is split into as many as its members need."""
+    """The sets with their ``block``: each home is split into as many as its members need.
+
+    ``part`` numbers a home's blocks from zero, and ``crowded`` tells whether the home is a crowd.
+    """
     housed = materialize(housed, "housed-sets")
     places = F.sum(F.ceil(F.col("shingles") / SHINGLES_PER_PLACE))
     homes = summarize(housed, "home", F.ceil(places / block_size).alias("parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
-    dealt = housed.join(homes, "home").withColumn("block", block)
+    part = F.pmod(F.xxhash64("node"), "parts")
+    dealt = housed.join(homes, "home").withColumns(
+        {"part": part, "block": F.xxhash64("home", part), "crowded": F.col("parts") > CROWD_BLOCKS}
+    )
     return materialize(dealt.drop("parts"), "blocks")
 
 
@@ -174,6 +187,44 @@ def _count_links(dealt: DataFrame, compare: _Comparer) -> DataFrame:
     return _merge_tiles(compare(dealt, members.join(spans, "subtree")))
 
 
+def _crowd_texts(dealt: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sets of crowded homes with their texts; one block of each home votes on its centre."""
+    members = dealt.where("crowded").select(
+        "node", F.col("home").alias("crowd"), (F.col("part") == 0).alias("voter")
+    )
+    joined = _one_per_id(texts.join(members, F.col("doc_id") == F.col("node")))
+    return materialize(joined.select(*members.columns, "text"), "crowd-texts")
+
+
+def _count_around_cliques(
+    dealt: DataFrame, cliques: DataFrame, compare: _Comparer, block_size: int
+) -> DataFrame:
+    """Like :func:`_count_links`, but the links within a clique follow from its size.
+
+    Each clique gets blocks of its own, which meet only the other blocks of their subtrees.
+    """
+    rehoused = dealt.join(cliques, "node", "left").withColumn("home", F.coalesce("clique", "home"))
+    dealt = _deal(rehoused, block_size)
+    members = dealt.withColumn("subtree", F.explode("subtrees"))
+    members = members.select("node", "block", F.struct("subtree", "clique").alias("party"))
+    parties = members.groupBy("party").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+    present = F.collect_list(F.struct("party.clique", "blocks")).over(
+        Window.partitionBy("party.subtree")
+    )
+
+    def is_foreign(other: Column) -> Column:
+        return F.coalesce(other["clique"] != F.col("party.clique"), F.lit(True))
+
+    to_meet = F.sort_array(F.flatten(F.filter("present", is_foreign)["blocks"])).alias("blocks")
+    spans = materialize(parties.withColumn("present", present).select("party", to_meet), "spans")
+    verified = compare(dealt, members.join(spans, "party"))
+
+    close = dealt.where(F.col("clique").isNotNull())
+    sizes = summarize(close, "clique", F.min("node").alias("leader"), F.sum("copies").alias("size"))
+    proved = close.join(sizes, "clique").select("node", "leader", F.col("size") - F.col("copies"))
+    return _merge_tiles(verified.union(materialize(proved.toDF(*verified.columns), "clique-links")))
+
+
 def _connect(dealt: DataFrame, compare: _Comparer, block_size: int) -> DataFrame:
     """The same classes as :func:`_count_links` finds, from only some of the links.
 
