@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+import zlib
 from collections import Counter
 from functools import partial
 
@@ -16,6 +17,7 @@ from tests.llm.support import PAGES, plan_text, prose, run_corpus_sql, with_clas
 from tests.support import bag, frame, rows_of, write_file
 from viewguard.llm import queries, sql
 from viewguard.llm.warc import records, source
+from viewguard.llm.warc.codings import decode_body
 from viewguard.llm.warc.pages import read_pages, write_pages
 
 FOREIGN = [
@@ -164,3 +166,35 @@ def test_a_split_inside_a_stored_archive_fails_instead_of_adding_its_records(spa
     assert source.read_warc(spark, str(tmp_path)).count() == 1
     with pytest.raises(Exception, match="DamagedArchive"):
         source.read_warc(spark, str(tmp_path), split_bytes=1, partition_bytes=2000).count()
+
+
+def test_bodies_are_unchunked_and_decompressed_or_else_null(spark, tmp_path):
+    def chunked(content):
+        pieces = [content[:11], content[11:], b""]
+        return b"".join(b"%X;note\r\n%b\r\n" % (len(piece), piece) for piece in pieces)
+
+    page = prose("page").encode()
+    packed = gzip.compress(page)
+    cases = [
+        ("X-Original-Content-Encoding: gzip", page, page),
+        ("transfer-encoding: Chunked", chunked(page), page),
+        ("Transfer-Encoding: chunked\r\nContent-Encoding: identity, gzip", chunked(packed), page),
+        ("Content-Encoding: deflate", zlib.compress(page), page),
+        ("Content-Encoding: deflate", zlib.compress(page, wbits=-15), page),
+        ("Content-Encoding: gzip", b"", b""),
+        ("Content-Encoding: gzip", packed[:-20], None),
+        ("Content-Encoding: unheard-of", page, None),
+        ("Transfer-Encoding: chunked", chunked(page)[:60], None),
+    ]
+    archive = b"".join(
+        records.encode_record(
+            {"Content-Type": "application/http"},
+            records.join_http(f"HTTP/1.1 200 OK\r\n{fields}", sent),
+        )
+        for fields, sent, _ in cases
+    )
+    (tmp_path / "coded.warc").write_bytes(archive)
+    found = source.read_warc(spark, str(tmp_path), schema="payload BINARY, body BINARY")
+    assert rows_of(found) == [(sent, body) for _, sent, body in cases]
+    assert decode_body("Content-Encoding: gzip", packed, len(page)) == page
+    assert decode_body("Content-Encoding: gzip", packed, len(page) - 1) is None

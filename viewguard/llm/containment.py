@@ -56,10 +56,10 @@ class Screen(NamedTuple):
 class Ensemble:
     """Lets an item collide with a text that holds ``min_containment`` of it, at ``target_recall``.
 
-    A partition has the items with more than ``window / 2`` and at most ``window`` shingles. A shared
-    shingle causes a collision if it is the smallest in both its item and its window. That has a
-    chance of at least ``1 / (size + window - 1)`` and holds for one shingle at most, so the chances
-    add up, however the shared shingles are scattered over the text.
+    A partition has the items with more than ``window / 2`` and at most ``window`` shingles. A
+    shared shingle causes a collision if it is the smallest in both its item and its window. That
+    has a chance of at least ``1 / (size + window - 1)`` and holds for one shingle at most, so the
+    chances add up, however the shared shingles are scattered over the text.
     """
 
     min_containment: float

@@ -4,9 +4,10 @@
 
 A column stands for the header of its name: ``target_uri`` for ``WARC-Target-URI``, ``ip_address``
 for ``WARC-IP-Address``, and so on. A schema of your own may therefore name any header, as text or
-as an integer, and conditions on such columns are checked before a record's block is touched. Four
-columns are special: ``headers`` (all of them), ``file``, ``http_head`` and ``payload``. If the
-schema has neither of the last two, no block is decoded at all.
+as an integer, and conditions on such columns are checked before a record's block is touched. Five
+columns are special: ``headers`` (all of them), ``file``, ``http_head``, ``payload`` as it was
+transferred, and ``body``, the payload unchunked and decompressed or null if that fails. If the
+schema has none of the last three, no block is decoded at all.
 
 Options for reading: ``partition_bytes``, ``split_bytes`` (larger compressed files are shared among
 tasks) and ``on_damage`` (``fail``, or ``skip`` the rest of that file, which is then never split).
@@ -39,6 +40,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from viewguard.llm.tasks import ship_package
 from viewguard.llm.warc import records
+from viewguard.llm.warc.codings import decode_body
 from viewguard.llm.warc.splits import Stretch
 from viewguard.operators.partitions import file_partition_bytes
 
@@ -51,7 +53,7 @@ PARTITION_BYTES = 128 * 2**20
 FILE_BYTES = 2**30
 SPLIT_BYTES = 2 * FILE_BYTES
 
-_BLOCK_COLUMNS = {"http_head", "payload"}
+_BLOCK_COLUMNS = {"http_head", "payload", "body"}
 _SPECIAL_COLUMNS = _BLOCK_COLUMNS | {"file", "headers"}
 _BATCH_BYTES = 4 * 2**20
 _PENDING = "_pending-"
@@ -185,7 +187,8 @@ class WarcReader(ds.DataSourceReader):
         for piece in partition.value:
             for row in self._read_piece(system, piece):
                 rows.append(row)
-                size += len(row.get("payload", b"")) + sum(map(len, row["headers"].values()))
+                size += sum(len(row.get(name) or "") for name in _BLOCK_COLUMNS)
+                size += sum(map(len, row["headers"].values()))
                 if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
@@ -209,15 +212,19 @@ class WarcReader(ds.DataSourceReader):
                     if not all(_holds(condition, row) for condition in self._filters):
                         continue
                     if needs_block:
-                        row["payload"] = fetch_block()
-                        if headers.get("content-type", "").startswith("application/http"):
-                            row["http_head"], row["payload"] = records.split_http(row["payload"])
+                        row |= self._block_values(headers, fetch_block())
                     yield row | {"headers": headers, "file": path}
         except records.DAMAGE as error:
             if not self._skips_damage:
                 raise records.DamagedArchive(f"{path}: {error}") from error
             _log.warning("skipping the rest of %s: %s", path, error)
 
+    def _block_values(self, headers: records.Headers, block: bytes) -> dict:
+        is_http = headers.get("content-type", "").startswith("application/http")
+        head, payload = records.split_http(block) if is_http else (None, block)
+        body = decode_body(head, payload) if "body" in self._schema.names else None
+        return {"http_head": head, "payload": payload, "body": body}
+
     def _header_values(self, headers: records.Headers) -> dict:
         row = {}
         for column, (name, is_number) in self._header_columns.items():
