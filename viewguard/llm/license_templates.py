@@ -1,4 +1,4 @@
-"""The default licence templates: SPDX tags, one-line notices, standard headers and short full texts."""
+"""The default licence templates: SPDX tags, notices, standard headers and short full texts."""
 
 from __future__ import annotations
 
