@@ -53,6 +53,24 @@ def test_a_target_out_of_reach_is_approached_up_to_the_highest_rate(spark):
     assert expected_tokens(fit_rates(rows, [1, 1], max_rate=2)) == pytest.approx([500, 200], abs=1)
 
 
+@pytest.mark.parametrize("rare", [20_000, 1])
+def test_rare_domains_meet_their_targets(spark, rare):
+    rows = zip([1_000_000 - 3 * rare, rare, rare, rare], np.eye(4).tolist())
+    rated = fit_rates(frame(spark, rows, MEMBERSHIPS), [2, 1, 1, 1])
+    assert expected_tokens(rated) == pytest.approx([400_000, 200_000, 200_000, 200_000], abs=100)
+
+
+def test_a_domain_with_a_fiftieth_of_the_tokens_fills_its_share_of_the_mixture(spark, model):
+    docs = frame(spark, [(n, prose(n, 4, "en" if n else "de")) for n in range(50)], TEXTS)
+    drawn = bag(mix(docs, model, {"en": 0.6, "de": 0.4}).select("domain"))
+    assert drawn[("de",)] == pytest.approx(20, abs=1)
+
+
+def test_a_missed_target_is_warned_of(spark):
+    with pytest.warns(UserWarning, match="40.00% of the budget"):
+        fit_rates(frame(spark, [(1000, [1.0, 0.0])], MEMBERSHIPS), [3, 2])
+
+
 def test_the_mixture_repeats_and_drops_rows_whatever_their_ids(spark, model):
     wanted = [(None, prose(1, 1, "de")), (7, prose(2, 1, "de")), (7, prose(2, 1, "de"))]
     docs = frame(spark, [*wanted, (7, prose(3, 3)), (None, prose(4, 3))], TEXTS)

@@ -12,6 +12,7 @@ back one number per domain.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -27,7 +28,6 @@ from viewguard.storage.scratch import materialize
 
 OTHER = "other"
 MAX_TRAINING_ROWS = 20_000
-MAX_RATE = 4.0
 WORD_BUCKETS = 2**15
 # Naive Bayes grows certain with length. A document counts as at most this many of its average
 # words, which leaves one that blends domains with a share in each.
@@ -106,7 +106,7 @@ def fit_rates(
     memberships: DataFrame,
     weights: Sequence[float],
     token_budget: float | None = None,
-    max_rate: float = MAX_RATE,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 64,
 ) -> DataFrame:
@@ -118,9 +118,10 @@ def fit_rates(
     weighted by tokens, which makes a step of length one safe however unequal the domains are. Where
     clipping slows the descent, longer steps (Barzilai and Borwein, 1988) are kept if they help.
 
-    The descent ends when every domain is within ``tolerance`` of the budget from its target, or
-    moves by less; targets out of reach are approached as far as the range allows. Without any
-    tokens or weights, all rates are one.
+    By default rates have no upper bound, so a rare domain is repeated as often as its target asks.
+    The descent ends when every domain is within ``tolerance`` of the budget from its target. If it
+    stalls or runs out of steps before that, as with targets out of reach, it warns and returns the
+    rates that it has come to. Without any tokens or weights, all rates are one.
     """
     if min(weights) < 0:
         raise ValueError("weights must not be negative")
@@ -155,9 +156,13 @@ def fit_rates(
             length = 1.0
             continue
         rate, moved, totals = trial, reached - totals, np.array(reached)
-        if min(np.abs(moved).max(), np.abs(totals - targets).max()) <= tolerance * budget:
+        missed = np.abs(totals - targets).max()
+        if missed <= tolerance * budget or np.abs(moved).max() <= tolerance * missed:
             break
         length = distance / squared(moved)
+    if (missed := np.abs(totals - targets).max()) > tolerance * budget:
+        message = f"a domain misses its token target by {missed / budget:.2%} of the budget"
+        warnings.warn(message, stacklevel=2)
     return rows.withColumn("rate", rate)
 
 
@@ -166,7 +171,7 @@ def plan_mixture(
     model: DomainModel,
     targets: Mapping[str, float],
     token_budget: float | None = None,
-    max_rate: float = MAX_RATE,
+    max_rate: float = math.inf,
     seed: int = 0,
 ) -> DataFrame:
     """Per ``doc_id``: ``tokens``, likeliest ``domain``, ``posterior``, ``rate`` and ``copies``.
@@ -190,7 +195,7 @@ def mix(
     model: DomainModel,
     targets: Mapping[str, float],
     token_budget: float | None = None,
-    max_rate: float = MAX_RATE,
+    max_rate: float = math.inf,
     seed: int = 0,
 ) -> DataFrame:
     """The mixed corpus: each row as often as :func:`plan_mixture` draws it.
