@@ -33,6 +33,31 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert not any(step in plan_text(scanned) for step in ("Python", "Exchange"))
 
 
+def test_notices_are_found_among_other_words_of_their_sentence(spark):
+    # The notices and their holders are made up for this test.
+    cases = [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("© 2020 Acme Corp, all rights reserved.", [RESERVED]),
+        ("Copyright 2020 Acme Corp All rights reserved.", [RESERVED]),
+        ("All rights\nreserved by Acme Corp and its partners.", [RESERVED]),
+        ("The tool is released under the GPLv3 and comes with no warranty.", ["GPL-3.0"]),
+        ("We offer all of it under the Apache License, Version 2.0 to anyone.", ["Apache-2.0"]),
+        (
+            "Code is licensed under the MIT License and prose is licensed under CC BY 4.0 here.",
+            ["CC-BY-4.0", "MIT"],
+        ),
+        (
+            "Unless it says otherwise this work is licensed under CC BY-NC-SA 4.0 by Acme Corp.",
+            ["CC-BY-NC-SA-4.0"],
+        ),
+        ("Unless it says otherwise this work is licensed under the Made Up License.", []),
+        ("We thank you all. Rights reserved for guests end today.", []),
+        ("and it is released under the ISC License " * 2000, ["ISC"]),
+    ]
+    scanned = scan_licenses(frame(spark, [(None, text) for text, _ in cases], TEXTS))
+    assert rows_of(scanned.select("licenses")) == [(licenses,) for _, licenses in cases]
+
+
 def test_tags_and_clauses_in_source_comments_are_found(spark):
     second = """ * 2. Redistributions in binary form must reproduce the above copyright
  *    notice, this list of conditions and the following disclaimer in the
@@ -63,9 +88,23 @@ def test_pruning_loses_no_match_and_ties_go_to_the_first_name(spark):
             words.insert(rng.randrange(len(words) + 1), "other")
         texts.append(" ".join(words))
 
+    def windows(words):
+        for name, wording in templates:
+            wanted, length = shingle_set(wording, 2), len(wording.split())
+            for start in range(len(words)):
+                if tuple(words[start : start + 2]) in wanted:
+                    own = shingle_set(" ".join(words[start : start + length]), 2)
+                    dice = 2 * len(own & wanted) / (max(len(own), len(wanted)) + len(wanted))
+                    yield dice, name, set(range(start, start + length - 1))
+
     def best(text):
         own, sets = shingle_set(text, 2), [(name, shingle_set(t, 2)) for name, t in templates]
-        loss, name = min((-2 * len(own & s) / (len(own) + len(s)), name) for name, s in sets)
+        losses = [(-2 * len(own & s) / (len(own) + len(s)), name) for name, s in sets]
+        hits = list(windows(text.split()))
+        for dice, name, span in hits:
+            if dice == 1 or not any(d >= dice and n != name and s & span for d, n, s in hits):
+                losses.append((-dice, name))
+        loss, name = min(losses)
         return (name, -loss) if -loss >= 0.8 else (None, None)
 
     found = scan_licenses(frame(spark, enumerate(texts), TEXTS), templates)

@@ -3,6 +3,7 @@
 Dice is ``2 |A & B| / (|A| + |B|)``. To reach a threshold t, each set and their overlap must have at
 least ``t / (2 - t)`` times the size of either. This prunes twice: a template is a candidate only
 for documents that hold enough of its bigrams, and then only for passages of about its size.
+Windows of a candidate's own length find it where it shares its sentence with other words.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ MIN_DICE = 0.8
 
 # A licence may be the whole text, a paragraph, a line, or a sentence within or across lines.
 _PASSAGE_BREAKS = (r"\n\s*\n", r"\n", r"(?<=[.!?])\s+|\n\s*\n", r"(?<=[.!?])\s+|\n")
+# A template of so few bigrams also occurs in ordinary prose, so it must open or close a clause.
+_PHRASE_BIGRAMS = 2
+_CLAUSE_BREAKS = (r"[^\p{L}\p{M}\p{N}\h]", r"[^\p{L}\p{M}\p{N}\h\s]|\n\s*\n")
 # What differs between copies of one licence: its holder and year, and links.
 _VARIABLE_PARTS = r"copyright[ \t]*+(?:\(c\)|©|\d{4})[^\n.,;]{0,80}+(?=[\n.,;]|\z)|https?://\S*\w"
 _ROUNDING = 1e-9
@@ -38,6 +42,10 @@ def scan_licenses(
     ``doc_id``, the best match's ``license``, its kind of ``terms`` and its ``dice``, all null
     without a match, and the sorted array of all matched ``licenses``.
 
+    Within passages, a window of a template's length matches if it has all the template's bigrams,
+    or reaches ``min_dice`` and beats every overlapping window of another licence. A template of up
+    to three words must instead open or close a clause, word for word.
+
     Texts of any length are scanned whole; null and empty ones match nothing. Null ids and repeated
     rows are passed on, other columns are ignored, and no rows give no rows.
     """
@@ -59,11 +67,20 @@ def scan_licenses(
             parts = F.concat(F.array(text), *(F.split(text, gap) for gap in _PASSAGE_BREAKS))
             passages = F.transform(F.array_distinct(parts), _bigram_set)
             best = F.transform(passages, lambda passage: _closest(passage, candidates, ratio))
-            return F.when(F.size(candidates) > 0, F.filter(best, lambda hit: hit.dice >= min_dice))
+            phrases = F.filter(candidates, lambda template: template["length"] <= _PHRASE_BIGRAMS)
+            longer = F.filter(candidates, lambda template: template["length"] > _PHRASE_BIGRAMS)
+            hits = F.concat(
+                F.filter(best, lambda hit: hit.dice >= min_dice),
+                _phrase_matches(text, phrases),
+                _let(longer, lambda wanted: _window_matches(text, wanted, min_dice)),
+            )
+            return F.when(F.size(candidates) > 0, hits).otherwise(F.array())
 
         return _let(_let(F.array_intersect(_bigrams(text), vocabulary), reachable), compare)
 
-    scanned = docs.select("doc_id", _let(_normalised(F.col("text")), matches).alias("matches"))
+    # A notice may run on from a holder's name, so a text is also read with its variable parts.
+    readings = F.array_distinct(F.array(_normalised(F.col("text")), _spelled(F.col("text"))))
+    scanned = docs.select("doc_id", F.flatten(F.transform(readings, matches)).alias("matches"))
     best = F.array_max("matches")
     names = F.array_sort(F.array_distinct(F.col("matches")["license"]))
     kinds = _constant(dict(terms), "MAP<STRING, STRING>")
@@ -85,37 +102,97 @@ def _closest(passage: Column, candidates: Column, ratio: float) -> Column:
 
     def scored(template: Column) -> Column:
         shared = F.size(F.array_intersect(passage, template["bigrams"]))
-        dice = 2 * shared / (F.size(passage) + F.size(template["bigrams"]))
-        return F.struct(
-            dice.alias("dice"),
-            template["priority"].alias("priority"),
-            template["license"].alias("license"),
-        )
+        return _match(template, 2 * shared / (F.size(passage) + F.size(template["bigrams"])))
 
     return F.array_max(F.transform(F.filter(candidates, in_bounds), scored))
 
 
+def _phrase_matches(text: Column, phrases: Column) -> Column:
+    """The matches of those templates that open or close a clause of the text."""
+    clauses = F.array_distinct(F.concat(*(F.split(text, gap) for gap in _CLAUSE_BREAKS)))
+
+    def occurs(phrase: Column) -> Column:
+        def at_an_end(clause: Column) -> Column:
+            ends = (F.slice(clause, start, phrase["length"]) for start in (1, -phrase["length"]))
+            return F.array_contains(F.array(*map(F.array_distinct, ends)), phrase["bigrams"])
+
+        return F.exists(F.transform(clauses, _bigrams), at_an_end)
+
+    return F.transform(F.filter(phrases, occurs), lambda phrase: _match(phrase, F.lit(1.0)))
+
+
+def _window_matches(text: Column, candidates: Column, min_dice: float) -> Column:
+    """The matches of the runs of words that have a template's length and start with its words.
+
+    Notices differ in few words, so an inexact window must fit one licence better than any other.
+    """
+    reach = F.array_max(candidates["length"])
+
+    def windows(bigrams: Column) -> Column:
+        def starting_at(bigram: Column, place: Column) -> Column:
+            def scored(template: Column) -> Column:
+                window = F.array_distinct(F.slice(bigrams, place + 1, template["length"]))
+                size = F.size(template["bigrams"])
+                shared = F.size(F.array_intersect(window, template["bigrams"]))
+                # A window gains nothing from being cut short by the end of the text.
+                dice = 2 * shared / (F.greatest(F.size(window), size) + size)
+                return F.struct(
+                    _match(template, dice).alias("hit"),
+                    place.alias("start"),
+                    (place + template["length"]).alias("end"),
+                )
+
+            opened = F.filter(candidates, lambda known: F.array_contains(known["bigrams"], bigram))
+            return F.filter(F.transform(opened, scored), lambda run: run.hit.dice >= min_dice)
+
+        return F.transform(bigrams, starting_at)
+
+    def unrivalled(by_start: Column) -> Column:
+        def stands(run: Column) -> Column:
+            def rivals(other: Column) -> Column:
+                overlaps = (other.start < run.end) & (run.start < other.end)
+                differs = other.hit.license != run.hit.license
+                return overlaps & differs & (other.hit.dice >= run.hit.dice)
+
+            near = F.slice(by_start, F.greatest(run.start - reach, F.lit(0)) + 1, 2 * reach)
+            return (run.hit.dice == 1) | ~F.exists(F.flatten(near), rivals)
+
+        return F.filter(F.flatten(by_start), stands)["hit"]
+
+    return _let(_let(_bigrams(text), windows), unrivalled)
+
+
+def _match(template: Column, dice: Column) -> Column:
+    """A match of the template, in a form that sorts the best last."""
+    return F.struct(
+        dice.alias("dice"),
+        template["priority"].alias("priority"),
+        template["license"].alias("license"),
+    )
+
+
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
     """Two constants: the templates with their bigrams, and all those bigrams."""
     ordered = sorted(templates)
     wordings = _constant([wording for _, wording in ordered], "ARRAY<STRING>")
-    sets = F.transform(wordings, lambda wording: _bigram_set(_normalised(wording)))
-    found = spark.range(1, numPartitions=1).select(sets).first()[0]
+    runs = F.transform(wordings, lambda wording: _bigrams(_normalised(wording)))
+    found = spark.range(1, numPartitions=1).select(runs).first()[0]
     catalogue = [
-        {"license": name, "priority": -place, "bigrams": bigrams}
-        for place, ((name, _), bigrams) in enumerate(zip(ordered, found))
-        if bigrams
+        {"license": name, "priority": -place, "length": len(run), "bigrams": [*dict.fromkeys(run)]}
+        for place, ((name, _), run) in enumerate(zip(ordered, found))
+        if run
     ]
     vocabulary = sorted({bigram for template in catalogue for bigram in template["bigrams"]})
-    return (
-        _constant(catalogue, "ARRAY<STRUCT<license: STRING, priority: INT, bigrams: ARRAY<LONG>>>"),
-        _constant(vocabulary, "ARRAY<LONG>"),
-    )
+    fields = "license: STRING, priority: INT, length: INT, bigrams: ARRAY<LONG>"
+    return _constant(catalogue, f"ARRAY<STRUCT<{fields}>>"), _constant(vocabulary, "ARRAY<LONG>")
+
+
+def _spelled(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
 
 
 def _normalised(text: Column) -> Column:
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.regexp_replace(spelled, _VARIABLE_PARTS, "")
+    return F.regexp_replace(_spelled(text), _VARIABLE_PARTS, "")
 
 
 def _bigrams(text: Column) -> Column:
