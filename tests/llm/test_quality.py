@@ -65,6 +65,19 @@ def test_odd_rows_get_defined_scores_and_long_texts_are_read_to_the_end(spark, m
     assert rows_of(drop_low_quality(rows, model)) == [(*doc, "extra", "extra") for doc in docs[3:6]]
 
 
+def test_labels_of_absent_documents_take_no_room_in_the_sample(spark):
+    # Made-up prose, half of it spoiled on purpose.
+    docs = frame(spark, [(n, prose(n) if n % 2 else junk(n)) for n in range(60)], TEXTS)
+
+    def scored(label_count):
+        labels = frame(spark, [(n, n % 2) for n in range(label_count)], LABELS)
+        return rows_of(score_quality(docs, fit_quality_model(docs, labels, max_documents=40)))
+
+    found = scored(50_000)
+    assert [doc_id for doc_id, _, predicted in found if predicted] == list(range(1, 60, 2))
+    assert found == scored(60)
+
+
 def test_held_out_labels_teach_nothing(spark, tmp_path):
     held_out = [n for (n,) in spark.range(60).toDF("doc_id").where(queries.is_held_out()).collect()]
     documents = [(n, prose(n), "en", "source", 0) for n in range(60)]

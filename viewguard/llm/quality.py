@@ -81,15 +81,17 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from documents (``doc_id``, ``text``) and their labels (``doc_id``, ``quality``).
 
-    The sample is the ``max_documents`` labelled ids of lowest hash, as far as their whole texts fit
-    into ``max_lines`` lines. Labels other than 0 and 1 and null ids are ignored, and of an id's
-    several labels the lowest counts. With nothing to learn from, every line gets one half.
+    The sample is the ``max_documents`` labelled ids of lowest hash among ``docs``, as far as their
+    whole texts fit into ``max_lines`` lines. Labels other than 0 and 1 and null ids are ignored,
+    and of an id's several labels the lowest counts. With nothing to learn from, every line gets
+    one half.
 
     Labels are given per document, but a bad document has good lines too. So lines first inherit
     their document's label, a model of single lines corrects these, and the chain learns the result.
     """
     chosen = (
         labels.where(F.col("quality").isin(0, 1))
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
