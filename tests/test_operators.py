@@ -255,6 +255,24 @@ def test_sets_from_a_small_catalog_hardly_ever_share_a_band(spark):
     assert sizes.selectExpr("sum(count * (count - 1) / 2)").first()[0] < 100_000
 
 
+def test_scattered_sets_are_shuffled_before_they_multiply_into_bands(spark, capsys):
+    members = spark.range(40_000, numPartitions=20).selectExpr("id % 2000 owner", "id element")
+    band_keys(members, Fraction(3, 4), 0.9999).explain("formatted")
+    [shuffled] = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", shuffled) == ["owner", "element"]
+
+
+def test_a_set_too_large_for_one_task_matches_a_gathered_one(spark, no_broadcast):
+    sets = {0: range(110), 1: range(90), 2: range(110)}
+    sets |= {owner: range(owner * 1000, owner * 1000 + 10) for owner in range(3, 292)}
+    rows = [(owner, element) for owner, elements in sets.items() for element in elements]
+    members = frame(spark, rows, "owner INT, element INT")
+    huge = members.where(HotKeys(members, "owner").is_hot).select("owner")
+    assert bag(huge).keys() == {(0,), (2,)}
+    found = similar_sets(members, 10, Fraction(3, 4))
+    assert sorted(rows_of(found)) == [(0, 1, 90, 9 / 11), (0, 2, 110, 1.0), (1, 2, 90, 9 / 11)]
+
+
 @pytest.fixture(scope="module")
 def links():
     """A sparse random graph beside a star around one via."""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from viewguard.session import shuffle_partitions
+
 # Parquet's usual row group, the smallest piece of a file that a task can read.
 ROW_GROUP_BYTES = 128 * 2**20
 MAX_ROWS_PER_FILE = 20_000_000
@@ -30,6 +34,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
+def partitions_for(spark: SparkSession, work: float, per_task: int) -> int:
+    """Enough partitions to keep the cores busy and to give a task about ``per_task`` at most.
+
+    For rows that multiply after their shuffle, which Spark would size by the shuffled bytes.
+    """
+    fewest = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    return max(fewest, math.ceil(work / per_task))
+
+
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal rows that are costly to decode over all cores, if their scan might leave cores idle.
 

@@ -1,4 +1,4 @@
-"""A Jaccard similarity self-join that never holds a set in one row or task.
+"""A Jaccard similarity self-join that never holds a set in one row, nor a huge one in one task.
 
 Equal sets are folded into one, so none of their pairs can be missed. Candidates among the others
 agree in a whole band of MinHash values, which sets that merely share popular elements hardly ever
@@ -9,18 +9,21 @@ join. What remains is counted against the full sets.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewguard.operators.joins import lookup_join
+from viewguard.operators.joins import HotKeys, lookup_join
+from viewguard.operators.partitions import partitions_for
 from viewguard.session import shuffle_partitions
 from viewguard.storage.scratch import materialize
 
 SIGNATURE = tuple(f"signature_{word}" for word in range(4))
 MAX_BANDS = 48
 MAX_BAND_WIDTH = 12
+MEMBERS_PER_TASK = 500_000
 
 
 def similar_sets(
@@ -34,12 +37,13 @@ def similar_sets(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    members = materialize(memberships.select("owner", "element").distinct(), "set-members")
+    members = _per_owner(memberships.select("owner", "element"), lambda rows: rows.distinct())
+    members = materialize(members, "set-members")
     sets = materialize(_summarise(members, min_size), "sets")
     distinct_sets = sets.where(F.col("owner") == F.col("family")).drop("family")
 
     members = materialize(lookup_join(members, distinct_sets, "owner", "left_semi"), "set-members")
-    banded = band_keys(members, threshold, recall).join(distinct_sets, "owner")
+    banded = _shared_keys(band_keys(members, threshold, recall)).join(distinct_sets, "owner")
     candidates = materialize(_candidates(materialize(banded, "bands"), threshold), "candidates")
     matches = _count_shared(candidates, members).where(
         F.col("shared") * threshold.denominator >= F.col("either") * threshold.numerator
@@ -48,6 +52,20 @@ def similar_sets(
     return _unfold(materialize(matches.union(with_itself), "set-matches"), sets)
 
 
+def _per_owner(members: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an ``aggregate`` whose keys include ``owner``, after bringing each set together.
+
+    A set that is scattered over tasks would shuffle a partial result for nearly every element.
+    Only sets too large for one task stay where they are; their partial results are few.
+    """
+    partitions = partitions_for(members.sparkSession, members.count(), MEMBERS_PER_TASK)
+    is_huge = HotKeys(members, "owner").is_hot
+    if is_huge is None:
+        return aggregate(members.repartition(partitions, "owner"))
+    gathered = members.where(~is_huge).repartition(partitions, "owner")
+    return aggregate(gathered).union(aggregate(members.where(is_huge)))
+
+
 def _summarise(members: DataFrame, min_size: int) -> DataFrame:
     """Per large enough set its size, signature and ``family``: the first owner of an equal set."""
     bit = f"pmod(hash(element), {64 * len(SIGNATURE)})"
@@ -76,13 +94,23 @@ def band_keys(members: DataFrame, threshold: Fraction, recall: float) -> DataFra
     widths = range(MAX_BAND_WIDTH, 1, -1)
     width = next((width for width in widths if bands_needed(width) <= MAX_BANDS), 1)
     minima = [F.min(F.xxhash64(F.col("band") * width + place, "hash")) for place in range(width)]
-    return (
-        members.select("owner", F.xxhash64("element").alias("hash"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands_needed(width)))))
-        .groupBy("owner", "band")
-        .agg(F.xxhash64(*minima).alias("key"))
-        .drop("band")
-    )
+
+    def keys(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select("owner", F.xxhash64("element").alias("hash"))
+            .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands_needed(width)))))
+            .groupBy("owner", "band")
+            .agg(F.xxhash64(*minima).alias("key"))
+            .drop("band")
+        )
+
+    return _per_owner(members, keys)
+
+
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` occurs more than once. Most do not, and can make no pair."""
+    holders = F.count("*").over(Window.partitionBy("key"))
+    return keys.withColumn("holders", holders).where("holders > 1").drop("holders")
 
 
 def _candidates(banded: DataFrame, threshold: Fraction) -> DataFrame:
