@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from viewguard.functions.fields import real_device
 from viewguard.functions.predicates import present
 from viewguard.operators.joins import lookup_join
-from viewguard.operators.ordering import top_per_group
+from viewguard.operators.ordering import number_rows, top_per_group
+from viewguard.operators.partitions import partitions_for
 from viewguard.plans.blocklist.filters import without_listed
-from viewguard.session import shuffle_partitions
 from viewguard.storage.scratch import materialize
 
 MIN_SHARED_DEVICES = 2
-ITEMS_PER_LANE = 64
+# A device with more items is broad: they are dealt into lanes of about this size.
+ITEMS_PER_LANE = 512
+PAIRS_LISTED_PER_TASK = 12_000_000
+PAIRS_COUNTED_PER_TASK = 1_500_000
 
 
 def also_viewed(views: DataFrame, blocklist: DataFrame, size: int = 10) -> DataFrame:
@@ -22,55 +25,113 @@ def also_viewed(views: DataFrame, blocklist: DataFrame, size: int = 10) -> DataF
 
     An audience is the distinct real devices that viewed the item from unlisted addresses, and
     ``similarity`` is the Jaccard index of two audiences that share at least two devices.
-
-    Such items still share a device if the item's busiest one is left out. Pairs are therefore made
-    through its other devices only, and the busiest is looked up afterwards. So a scraper that has
-    seen the whole catalog does not pair the whole catalog.
     """
     used = views.select("item_id", "user_ip", real_device().alias("device"))
     used = without_listed(used.where(present("item_id", "user_ip", "device")), blocklist)
     links = materialize(used.select("item_id", "device").distinct(), "audiences")
-    breadths = links.groupBy("device").agg(F.count("*").alias("breadth"))
-    links = materialize(lookup_join(links, breadths, "device"), "audiences")
-    items = links.groupBy("item_id").agg(
-        F.count("*").alias("audience"),
-        F.max_by("device", F.struct("breadth", "device")).alias("busiest"),
+    codes, id_bits = _item_codes(links)
+    links = materialize(lookup_join(links, codes, "item_id").select("device", "item"), "audiences")
+
+    item, other, shared = F.col("item"), F.col("other"), F.col("shared_devices")
+    both_ways = F.array(F.struct(item, other), F.struct(other.alias("item"), item.alias("other")))
+    either = F.shiftright(item, id_bits) + F.shiftright(other, id_bits) - shared
+    scored = _pairs(links).select(F.inline(both_ways), shared)
+    scored = scored.withColumn("similarity", shared / either)
+    order = [F.desc("similarity"), shared.desc(), other.bitwiseAND(2**id_bits - 1)]
+    best = materialize(top_per_group(scored, ["item"], order, size), "related-items")
+    return (
+        lookup_join(best, codes.toDF("other_item_id", "other"), "other")
+        .join(codes, "item")
+        .select("item_id", "place", "other_item_id", "shared_devices", "similarity")
+    )
+
+
+def _item_codes(links: DataFrame) -> tuple[DataFrame, int]:
+    """A distinct integer ``item`` for each ``item_id`` that can have a partner, and a bit count.
+
+    That many low bits hold the id's place among the ids, and the others the audience's size. So
+    codes ascend with popularity, and pairs can be scored and ranked by their codes alone.
+    """
+    audiences = links.groupBy("item_id").count().where(F.col("count") >= MIN_SHARED_DEVICES)
+    items = number_rows(audiences.orderBy("item_id"), "number")
+    id_bits = items.count().bit_length()
+    code = F.col("count") * 2**id_bits + F.col("number")
+    return items.select("item_id", code.alias("item")), id_bits
+
+
+def _pairs(links: DataFrame) -> DataFrame:
+    """The pairs of ``item`` < ``other`` that have enough ``shared_devices``.
+
+    Most pairs share one device only, and are never shuffled or stored as rows. Each device sends an
+    item the list of its more popular items, and the task that owns the item counts and sifts them.
+
+    Two items still share a device if one is left out. An item therefore gets no list from its
+    ``busiest`` broad device, which is looked up afterwards. So a scraper that has seen the whole
+    catalog does not pair the whole catalog.
+    """
+    spark, breadth = links.sparkSession, F.col("breadth")
+    devices = materialize(links.groupBy("device").agg(F.count("*").alias("breadth")), "breadths")
+    broad_devices = materialize(devices.where(breadth > ITEMS_PER_LANE), "breadths")
+    links = lookup_join(links, broad_devices, "device", "left")
+    broad = materialize(links.where(breadth.isNotNull()), "broad-audiences")
+    busiest = broad.groupBy("item").agg(
+        F.max_by("device", F.struct("breadth", "device")).alias("busiest")
+    )
+    receivers = broad.join(busiest, "item").where("device != busiest")
+
+    work = devices.where(breadth <= ITEMS_PER_LANE).select((breadth * breadth / 2).alias("pairs"))
+    total = work.union(receivers.select(breadth / 2)).agg(F.sum("pairs")).first()[0] or 0
+    senders = partitions_for(spark, total, PAIRS_LISTED_PER_TASK)
+    counts = materialize(
+        _whole_lists(links.where(breadth.isNull()), senders)
+        .union(_lists_in_lanes(receivers, broad, senders))
+        .repartition(partitions_for(spark, total, PAIRS_COUNTED_PER_TASK), "item")
+        .join(busiest, "item", "left")
+        .select("item", F.explode("others").alias("other"), "busiest")
+        .groupBy("item", "other", "busiest")
+        .count()
+        .where(F.col("count") + present("busiest").cast("int") >= MIN_SHARED_DEVICES),
+        "item-pairs",
     )
-    pairable = items.where(F.col("audience") >= MIN_SHARED_DEVICES)
-    links = materialize(lookup_join(links.where("breadth > 1"), pairable, "item_id"), "audiences")
-
-    seen = links.select("device", "item_id", F.lit(1)).toDF("busiest", "other_item_id", "also")
-    shared = F.col("shared_devices")
-    scored = (
-        lookup_join(materialize(_pairs(links), "item-pairs"), seen, seen.columns[:2], "left")
-        .withColumn("shared_devices", F.col("count") + F.coalesce("also", F.lit(0)))
+
+    seen = broad.select("device", "item", F.lit(1)).toDF("busiest", "other", "also")
+    shared = F.col("count") + F.coalesce("also", F.lit(0))
+    return (
+        lookup_join(counts.where(present("busiest")), seen, ["busiest", "other"], "left")
+        .unionByName(counts.where(~present("busiest")), allowMissingColumns=True)
         .where(shared >= MIN_SHARED_DEVICES)
-        .withColumn("similarity", shared / (F.col("audiences") - shared))
+        .select("item", "other", shared.alias("shared_devices"))
     )
-    order = [F.desc("similarity"), shared.desc(), "other_item_id"]
-    return top_per_group(scored, ["item_id"], order, size).select(
-        "item_id", "place", "other_item_id", "shared_devices", "similarity"
+
+
+def _whole_lists(links: DataFrame, partitions: int) -> DataFrame:
+    """Each ``item`` of a device with the ``others`` of that device that follow it, if any do."""
+    last = F.size("items") - 1
+    return (
+        links.repartition(partitions, "device")
+        .groupBy("device")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", F.posexplode(F.slice("items", 1, last)).alias("index", "item"))
+        .select("item", F.slice("items", F.col("index") + 2, last).alias("others"))
     )
 
 
-def _pairs(links: DataFrame) -> DataFrame:
-    """Ordered pairs of items with the ``count`` of shared devices other than the first's busiest.
+def _lists_in_lanes(receivers: DataFrame, links: DataFrame, partitions: int) -> DataFrame:
+    """Like :func:`_whole_lists` for the ``receivers`` among broad devices' links, in short pieces.
 
     A device's items are dealt into lanes, each of which meets all of them in a task of its own.
     """
     lanes = F.ceil(F.col("breadth") / ITEMS_PER_LANE)
-    own = links.where("device != busiest").withColumn("lane", F.pmod(F.xxhash64("item_id"), lanes))
-    others = links.select(
-        "device",
-        F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),
-        F.col("item_id").alias("other_item_id"),
-        F.col("audience").alias("other_audience"),
+    lane = F.pmod(F.xxhash64("item"), lanes).alias("lane")
+    pieces = (
+        links.groupBy("device", "breadth", lane)
+        .agg(F.collect_list("item").alias("items"))
+        .join(receivers.select("device").distinct(), "device", "left_semi")
+        .select("device", "items", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
     )
-    audiences = (F.col("audience") + F.col("other_audience")).alias("audiences")
     return (
-        own.repartition(shuffle_partitions(links.sparkSession), "device", "lane")
-        .join(others, ["device", "lane"])
-        .where("item_id != other_item_id")
-        .groupBy("item_id", "other_item_id", "busiest", audiences)
-        .count()
+        receivers.select("device", "item", lane)
+        .repartition(partitions, "device", "lane")
+        .join(pieces.hint("merge"), ["device", "lane"])
+        .select("item", F.filter("items", lambda other: other > F.col("item")).alias("others"))
     )
