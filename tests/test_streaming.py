@@ -25,6 +25,7 @@ from tests.support import (
 from viewguard.functions.clock import LAST_SECOND
 from viewguard.plans.blocklist.store import Blocklist
 from viewguard.plans.loads.run_log import RunLog
+from viewguard.plans.traffic.publishing import RECORD_SCHEMA, keyed_records, publish_views
 from viewguard.schemas import ARRIVED_VIEW, TABLES, VIEW_ENVELOPE
 from viewguard.sources.tables import load_table
 from viewguard.storage.folders import Folder
@@ -36,12 +37,13 @@ from viewguard.streaming.alerting import CooldownAlerter, SurgeAlerter, ViewAler
 from viewguard.streaming.chains import count_then_alert, publish_then_filter
 from viewguard.streaming.counting import (
     ArrivalCounter,
+    CountPublisher,
     EventTimeCounter,
     TrendingItems,
     TumblingCounter,
 )
 from viewguard.streaming.delivery import AlertSender
-from viewguard.streaming.filtering import EnvelopeFilter, LiveBlocklistFilter
+from viewguard.streaming.filtering import EnvelopeFilter, LiveBlocklistFilter, RecordFilter
 from viewguard.streaming.loading import ArrivalLoader, watch_requests
 from viewguard.streaming.records import RecordDeduplicator
 from viewguard.streaming.reporting import DeviceTotals
@@ -329,6 +331,37 @@ def test_the_filter_consumes_the_published_feed_once_despite_a_crash(spark, tmp_
     assert job.quarantine.read().count() == 1
 
 
+def test_one_task_publishes_its_views_in_files_of_bounded_size(spark, tmp_path):
+    views = spark.range(450_000, numPartitions=1).crossJoin(frame(spark, [view(0)], ARRIVED_VIEW))
+    files = publish_views(views, str(tmp_path), "views").read().groupBy(F.input_file_name()).count()
+    assert sorted(size for _, size in rows_of(files)) == [50_000, 200_000, 200_000]
+
+
+def test_files_of_the_count_stream_are_bounded_by_records_not_envelopes(spark, tmp_path):
+    log = CountPublisher(spark, str(tmp_path)).envelopes
+    envelope = frame(spark, [("call", "counter", [("r", (0,), "")] * 512)], log.schema)
+    log.append(0, spark.range(500, numPartitions=1).crossJoin(envelope))
+    files = log.read().groupBy(F.input_file_name()).agg(F.sum(F.size("records")))
+    sizes = [size for _, size in rows_of(files)]
+    assert sum(sizes) == 500 * 512 and max(sizes) <= 200_000
+
+
+def test_a_publication_of_several_micro_batches_is_filtered_once_despite_a_crash(spark, tmp_path):
+    items = [str(number) for number in range(5 * spark.sparkContext.defaultParallelism)]
+    views = [view(0, ip, item) for item in items for ip in ("a", "bad", None)]
+    feed = AppendLog(spark, f"{tmp_path}/feed", RECORD_SCHEMA, rows_per_file=3)
+    feed.append("views", keyed_records(frame(spark, views, ARRIVED_VIEW).coalesce(1)))
+    blocklist = partial(frame, spark, [("bad", None)], TABLES["ip_blocklist"])
+    job = RecordFilter(spark, f"{tmp_path}/filter", blocklist)
+    with crashing_after_a_write(StreamingQueryException):
+        job.catch_up(feed.read_stream())
+    job.catch_up(feed.read_stream())
+    assert len(job.lines.folder.names()) == 2
+    for log, text in ((job.lines, "line"), (job.quarantine, "data")):
+        stored = log.read().select(F.get_json_object(text, "$.item_id"))
+        assert bag(stored) == {(item,): 1 for item in items}
+
+
 def test_the_alerter_consumes_the_stored_counts_once_however_often_it_runs(spark, tmp_path):
     views = frame(spark, [view(second) for second in (0, 60, 60, 200, 201)], ARRIVED_VIEW)
     for _ in range(5):

@@ -20,6 +20,9 @@ from viewguard.storage.versions import Versions
 # How long a replaced version stays readable; longer than any job that may have started on it.
 RETENTION = timedelta(days=7)
 
+# A stream takes whole files, so the size of a log's files decides that of a micro-batch's tasks.
+ROWS_PER_LOG_FILE = 200_000
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
@@ -152,24 +155,31 @@ class AppendLog:
     """A table that grows by named loads. Repeating a load adds nothing.
 
     Each load is a sub-folder of plain files, so any reader that lists the folder recursively sees
-    the log. A load without rows leaves no file.
+    the log. A load without rows leaves no file, and no file has more than ``rows_per_file``, so a
+    stream follows a large load in more micro-batches rather than in larger ones.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        file_format: str = "parquet",
+        rows_per_file: int = ROWS_PER_LOG_FILE,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self._struct = StructType.fromDDL(schema)
         self._format = file_format
+        self._rows_per_file = rows_per_file
 
     def append(self, load: int | str, rows: DataFrame) -> int:
         """Store ``rows`` under the name ``load``; return how many rows this call added."""
         observed, tally = counted(rows.to(self._struct))
 
         def write(path: str) -> bool:
-            observed.write.format(self._format).save(path)
+            observed.write.save(path, self._format, maxRecordsPerFile=self._rows_per_file)
             return tally.get["rows"] > 0
 
         return tally.get["rows"] if self.folder.publish(self._entry(load), write) else 0

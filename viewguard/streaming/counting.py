@@ -21,8 +21,9 @@ from viewguard.plans.items.counts import (
     with_trailing_count,
 )
 from viewguard.schemas import ARRIVED_VIEW, COUNT_ENVELOPE
-from viewguard.sources.envelopes import count_envelopes
+from viewguard.sources.envelopes import RECORDS_PER_ENVELOPE, count_envelopes
 from viewguard.storage.folders import Folder
+from viewguard.storage.tables import ROWS_PER_LOG_FILE, AppendLog
 from viewguard.streaming.job import FINAL_BATCH, ArrivalOrderedJob, Outcome, Step, StreamJob
 
 
@@ -61,7 +62,12 @@ class CountPublisher(ArrivalOrderedJob):
 
     def __init__(self, spark: SparkSession, path: str, max_disorder_seconds: int = 0) -> None:
         super().__init__(spark, path, max_disorder_seconds)
-        self.envelopes = self._output("envelopes", COUNT_ENVELOPE)
+        self.envelopes = AppendLog(
+            spark,
+            f"{path}/envelopes",
+            COUNT_ENVELOPE,
+            rows_per_file=ROWS_PER_LOG_FILE // RECORDS_PER_ENVELOPE,
+        )
 
     def advance(self, rows: DataFrame, step: Step) -> Outcome:
         counts, instants = advance_arrival_counts(rows, step)
