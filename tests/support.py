@@ -63,6 +63,18 @@ def frame(spark, rows, ddl):
     return spark.createDataFrame(arrow_table(rows, ddl), StructType.fromDDL(ddl))
 
 
+def metered(spark, rows, ddl):
+    """Tuples as a DataFrame, and a function that tells how many times they have been read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    source = spark.sparkContext.parallelize(rows, 2).map(read)
+    return spark.createDataFrame(source, ddl), lambda: reads.value / len(rows)
+
+
 def write_tables(folder, **tables):
     """Write the standard tables, empty unless rows are given, and return their folder."""
     for name, ddl in TABLES.items():

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, rows_of, session_setting
 from viewguard.operators import graphs
 from viewguard.operators.bloom import WORDS_PER_PAGE, build_filter, probe_filter
-from viewguard.operators.joins import HotKeys, lookup_join
+from viewguard.operators.joins import CountedHotKeys, HotKeys, lookup_join
 from viewguard.operators.ordering import number_rows, repeat_rows
 from viewguard.operators.partitions import gather_by
 from viewguard.operators.quantiles import exact_percentiles
@@ -154,6 +154,15 @@ def test_hot_keys_follow_the_number_of_partitions(spark):
     assert rows.where(is_hot).count() == 39_000
 
 
+def test_hot_keys_from_counts_equal_those_from_rows(spark):
+    keys = [None] * 100 + ["hot"] * 11 + ["warm"] * 10 + [str(n) for n in range(199)]
+    rows = frame(spark, zip(keys), "key STRING")
+    sizes = frame(spark, Counter(keys).items(), "key STRING, size BIGINT")
+    for hot in (HotKeys(rows, "key"), CountedHotKeys(rows, "key", sizes, "size")):
+        assert bag(rows.where(hot.is_hot)) == {(None,): 100, ("hot",): 11}
+    assert CountedHotKeys(rows.limit(0), "key", sizes.limit(0), "size").is_hot is None
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_plain_join(spark, no_broadcast, how):
     keys = ["hot"] * 300 + [None] * 200 + ["absent"] * 200 + [str(n) for n in range(300)]

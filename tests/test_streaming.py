@@ -1,6 +1,7 @@
 """Streams give the same result however they are cut, stopped or repeated."""
 
 import random
+from collections import Counter
 from contextlib import contextmanager
 from functools import partial
 
@@ -16,7 +17,9 @@ from tests.support import (
     bag,
     encoded,
     frame,
+    metered,
     rows_of,
+    session_setting,
     view,
     view_json,
     view_record,
@@ -24,6 +27,7 @@ from tests.support import (
 )
 from viewguard.functions.clock import LAST_SECOND
 from viewguard.plans.blocklist.store import Blocklist
+from viewguard.plans.detection.rate_rule import span
 from viewguard.plans.loads.run_log import RunLog
 from viewguard.plans.traffic.publishing import RECORD_SCHEMA, keyed_records, publish_views
 from viewguard.schemas import ARRIVED_VIEW, TABLES, VIEW_ENVELOPE
@@ -234,6 +238,31 @@ def test_a_small_batch_writes_only_its_own_addresses(spark, tmp_path, open_job):
     assert bag(job.totals.read().select("views")) == {(1,): 99_990, (2,): 10}
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_live_detector_sums_up_a_batch_once(spark, open_job, broadcast_threshold):
+    job = open_job(LiveDetector)
+    job.process(frame(spark, [view(0, "a"), view(1, "a")], ARRIVED_VIEW), 0)
+    batch, passes = metered(spark, [view(2, "a"), view(3, None), view(4, "b")], ARRIVED_VIEW)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_threshold):
+        job.process(batch, 1)
+    assert rows_of(job.report()) == [("a", at(1), 2, 1, 1)]
+    # Time range, totals, suspect views, forwarded views and unsettled views.
+    assert passes() <= 5
+
+
+def test_live_detector_totals_span_blocks_with_nulls_and_repeats(spark, open_job):
+    job = open_job(LiveDetector)
+    passing = [view(599, "a", item=None), *[view(600, "a")] * 2, *[view(600, None)] * 3]
+    passing += [view(601, None), view(601, "", delay=None), view(1900, "", delay=None)]
+    for batch_id, rows in enumerate([[], [*passing, view(1300, "a")]]):
+        job.process(frame(spark, rows, ARRIVED_VIEW), batch_id)
+    job.finish()
+    assert rows_of(job.report()) == [("a", at(600), 2, 1, 1)]
+    assert bag(job.forwarded.read()) == Counter(passing)
+    totals = job.totals.read().select("user_ip", "views", "number_of_events", span())
+    assert bag(totals) == {("a", 4, 3, 701): 1, ("", 2, 2, None): 1}
+
+
 def test_running_filter_sees_new_entries_and_writes_no_empty_file(spark, tmp_path):
     blocklist = Blocklist(spark, f"{tmp_path}/blocklist")
     feed = Feed(spark, tmp_path / "feed", VIEW_ENVELOPE)

@@ -44,6 +44,27 @@ class HotKeys:
         return F.expr(f"{self._hash} IN ({listed})") if listed else None
 
 
+class CountedHotKeys(HotKeys):
+    """The hot keys of rows that have been counted already, found without reading those rows.
+
+    ``sizes`` has one row per key, with that key's number of rows in the column ``size``.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: str | Sequence[str], sizes: DataFrame, size: str
+    ) -> None:
+        super().__init__(rows, keys)
+        self._sizes = sizes.select(F.expr(self._hash).alias("key"), F.col(size).alias("count"))
+
+    @cached_property
+    def is_hot(self) -> Column | None:
+        partitions = shuffle_partitions(self._rows.sparkSession)
+        most = self._sizes.selectExpr(f"sum(count) DIV {4 * partitions}").scalar()
+        hot = self._sizes.where(F.col("count") > most)
+        listed = ", ".join(f"{key}L" for key, _ in hot.collect())
+        return F.expr(f"{self._hash} IN ({listed})") if listed else None
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

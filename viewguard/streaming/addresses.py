@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from viewguard.functions.clock import MICROS_PER_SECOND, floor_to
 from viewguard.functions.predicates import present
-from viewguard.operators.joins import lookup_join
+from viewguard.operators.joins import CountedHotKeys, lookup_join
 from viewguard.operators.sessions import as_spans, session_cells, with_session
 from viewguard.operators.timelines import MICROS_BLOCK
 from viewguard.plans.blocklist.store import Blocklist
 from viewguard.plans.detection.rate_rule import (
     MAX_RATE,
     accumulated_totals,
+    activity_totals,
     merged_totals,
     span,
     too_fast,
@@ -65,11 +66,15 @@ class LiveDetector(ArrivalOrderedJob):
         arrivals = rows.unionByName(step.memory["unsettled"])
         is_settled = step.settles(F.unix_micros("arrived_at"))
         views = arrivals.where(is_settled)
-        senders = views.select("user_ip").distinct()
+        # Every pass over a micro-batch reads all its columns, so the views are summed up just once.
+        # Those without an address are counted too, since null may be the hottest key of a join.
+        per_block = _on_timeline(views).groupBy("user_ip", "block").agg(*activity_totals())
+        per_block = materialize(per_block, "block-totals")
+        senders = per_block.groupBy("user_ip").agg(F.sum("views").alias("views"))
         totals = self.totals.read(before=step.batch_id).join(senders, "user_ip", "left_semi")
         totals = materialize(totals, "sender-totals")
 
-        self.blocks.append(step.batch_id, self._first_failures(views, totals))
+        self.blocks.append(step.batch_id, self._first_failures(views, per_block, totals))
         new_blocks = self.blocks.read(step.batch_id).select(
             "user_ip", (F.unix_micros("blocked_at") + 1).alias("blocked_from")
         )
@@ -78,14 +83,15 @@ class LiveDetector(ArrivalOrderedJob):
         old_blocks = totals.where(present("blocked_from")).select(new_blocks.columns)
 
         merged = (
-            totals.unionByName(totals_per_address(views), allowMissingColumns=True)
+            totals.unionByName(per_block.where(present("user_ip")), allowMissingColumns=True)
             .unionByName(new_blocks, allowMissingColumns=True)
             .groupBy("user_ip")
             .agg(*merged_totals(), F.min("blocked_from").alias("blocked_from"))
         )
         self.totals.upsert(merged, version=step.batch_id)
+        hot_senders = CountedHotKeys(views, "user_ip", senders, "views")
         return Outcome(
-            {self.forwarded: not_yet_blocked(views, old_blocks.union(new_blocks))},
+            {self.forwarded: not_yet_blocked(views, old_blocks.union(new_blocks), hot_senders)},
             {"unsettled": arrivals.where(~is_settled)},
         )
 
@@ -98,20 +104,16 @@ class LiveDetector(ArrivalOrderedJob):
             .drop("views", "passed_views")
         )
 
-    def _first_failures(self, views: DataFrame, totals: DataFrame) -> DataFrame:
+    def _first_failures(
+        self, views: DataFrame, per_block: DataFrame, totals: DataFrame
+    ) -> DataFrame:
         """For each address not yet blocked, the first of these arrivals at which it is too fast.
 
         Totals are accumulated per block of time first. A span never shrinks, so the rule can fail
         only in a block that ends with more events than the span at its start allows. Only those
         blocks are then walked arrival by arrival.
         """
-        tick = F.unix_micros("arrived_at")
-        views = views.select("user_ip", "item_id", "ts", tick.alias("tick"))
-        views = views.withColumn("block", floor_to(F.col("tick"), MICROS_BLOCK))
-
-        blocks = totals_per_address(views, F.col("block")).unionByName(
-            totals, allowMissingColumns=True
-        )
+        blocks = per_block.where(present("user_ip")).unionByName(totals, allowMissingColumns=True)
         by_block = Window.partitionBy("user_ip").orderBy(F.asc_nulls_first("block"))
         before_block = by_block.rowsBetween(Window.unboundedPreceding, -1)
         may_fail = F.col("events_at_end") / F.greatest(span(), F.lit(1)) > self._max_rate
@@ -126,7 +128,9 @@ class LiveDetector(ArrivalOrderedJob):
             "suspect-blocks",
         )
 
-        suspects = lookup_join(views, openings, ["user_ip", "block"], "left_semi")
+        views = _on_timeline(views)
+        hot_blocks = CountedHotKeys(views, ["user_ip", "block"], per_block, "views")
+        suspects = lookup_join(views, openings.select(hot_blocks.keys), hot_blocks, "left_semi")
         by_arrival = Window.partitionBy("user_ip", "block").orderBy(F.asc_nulls_first("tick"))
         # Totals only grow, so their minima over the failing instants are those of the first one.
         return (
@@ -144,6 +148,13 @@ class LiveDetector(ArrivalOrderedJob):
         )
 
 
+def _on_timeline(views: DataFrame) -> DataFrame:
+    """What the rate rule needs of each view, with the ``tick`` and ``block`` of its arrival."""
+    tick = F.unix_micros("arrived_at")
+    block = floor_to(tick, MICROS_BLOCK)
+    return views.select("user_ip", "item_id", "ts", tick.alias("tick"), block.alias("block"))
+
+
 class BurstReporter(ArrivalOrderedJob):
     """Appends to ``bursts`` each stretch of an address's arrivals without a long pause, as it ends.
 

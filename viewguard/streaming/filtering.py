@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from viewguard.functions.clock import EARLIEST_TICK
 from viewguard.functions.predicates import present
-from viewguard.operators.joins import lookup_join
+from viewguard.operators.joins import HotKeys, lookup_join
 from viewguard.plans.blocklist.filters import without_listed
 from viewguard.plans.blocklist.store import Blocklist, BlocklistReader
 from viewguard.plans.detection.detector import detect_and_block
@@ -141,11 +141,14 @@ class LiveBlocklistFilter(StreamJob):
         self._append(batch_id, {self.forwarded: kept, self.quarantine: rejected})
 
 
-def not_yet_blocked(views: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The views that arrived before their address's ``blocked_from``, in epoch microseconds."""
+def not_yet_blocked(views: DataFrame, blocks: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The views that arrived before their address's ``blocked_from``, in epoch microseconds.
+
+    A caller that knows the ``hot`` addresses spares the views the pass which looks for them.
+    """
     blocked_from = F.col("blocked_from")
     return (
-        lookup_join(views, blocks, "user_ip", "left", measure=True)
+        lookup_join(views, blocks, hot or "user_ip", "left", measure=True)
         .where(blocked_from.isNull() | (F.unix_micros("arrived_at") < blocked_from))
         .select(views.columns)
     )
