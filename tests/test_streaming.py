@@ -31,6 +31,7 @@ from viewguard.plans.detection.rate_rule import span
 from viewguard.plans.loads.run_log import RunLog
 from viewguard.plans.traffic.publishing import RECORD_SCHEMA, keyed_records, publish_views
 from viewguard.schemas import ARRIVED_VIEW, TABLES, VIEW_ENVELOPE
+from viewguard.sources.envelopes import decode_count_records
 from viewguard.sources.tables import load_table
 from viewguard.storage.folders import Folder
 from viewguard.storage.tables import AppendLog
@@ -375,6 +376,34 @@ def test_files_of_the_count_stream_are_bounded_by_records_not_envelopes(spark, t
     assert sum(sizes) == 500 * 512 and max(sizes) <= 200_000
 
 
+def test_count_publisher_counts_a_batch_once_and_then_lets_go_of_it(spark, open_job):
+    job = open_job(CountPublisher)
+    batch, passes = metered(spark, [("7", at(second)) for second in (0, 1, 61)], job.input_schema)
+    persisted = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(persisted())
+    job.process(batch, 0)
+    # Time range and counts.
+    assert passes() == 2
+    assert job.recall()[1]["instants"].count() == 2
+    assert set(persisted()) <= before
+
+
+def test_count_publisher_orders_ties_and_skips_views_without_a_number(spark, open_job):
+    job = open_job(CountPublisher)
+    batches = [
+        [],
+        [(None, at(0)), ("", at(1))],
+        [("7", at(2)), ("7", at(2)), ("x", at(2)), ("1", at(62)), ("007", at(62))],
+        [("7", at(62)), (None, at(500))],
+    ]
+    for batch_id, rows in enumerate(batches):
+        job.process(frame(spark, rows, job.input_schema), batch_id)
+    job.finish()
+    records = decode_count_records(job.envelopes.read()).orderBy("record_id")
+    counts = rows_of(records.select("item_id", "items_count"))
+    assert counts == [(7, 2), (7, 2), (7, 4), (7, 4), (1, 1)]
+
+
 def test_a_publication_of_several_micro_batches_is_filtered_once_despite_a_crash(spark, tmp_path):
     items = [str(number) for number in range(5 * spark.sparkContext.defaultParallelism)]
     views = [view(0, ip, item) for item in items for ip in ("a", "bad", None)]

@@ -8,14 +8,18 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from viewguard.session import is_local
+from viewguard.session import is_local, unless_configured
 from viewguard.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, even a few persisted rows take as many tasks as a shuffle starts with.
+_SIZED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
 
@@ -84,6 +88,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[None]:
+    """Within the block, the first use of ``rows`` leaves them on the executors' disks for reuse."""
+    with unless_configured(rows.sparkSession, _SIZED_PARTITIONS):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -173,7 +173,7 @@ class CooldownAlerter(ArrivalOrderedJob):
         self.waits = self._output("waits", f"{alert}, held_back BIGINT")
 
     def advance(self, rows: DataFrame, step: Step) -> Outcome:
-        counts, instants = advance_arrival_counts(rows, step)
+        counts, instants, _ = advance_arrival_counts(rows, step)
         # A running wait comes back as its item's first alert, so it passes again and goes on.
         alerts = surging(counts, self._threshold).unionByName(step.memory["waiting"])
         sent = materialize(throttle(alerts, "item_id", "views", self._wait), "sent-alerts")

@@ -27,11 +27,15 @@ from viewguard.storage.tables import ROWS_PER_LOG_FILE, AppendLog
 from viewguard.streaming.job import FINAL_BATCH, ArrivalOrderedJob, Outcome, Step, StreamJob
 
 
-def advance_arrival_counts(views: DataFrame, step: Step) -> tuple[DataFrame, DataFrame]:
-    """The trailing counts that a step settles, and the ``instants`` that later counts can reach."""
+def advance_arrival_counts(views: DataFrame, step: Step) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The trailing counts that a step settles, and the ``instants`` that later counts can reach.
+
+    The third table is the timeline from which both are taken.
+    """
     instants = view_instants(views, F.unix_micros("arrived_at"), earlier=step.memory["instants"])
-    counts = with_trailing_count(instants).where(step.settles(F.col("tick")))
-    return counts, instants.where(F.col("tick") >= step.settled - REACH_MICROS)
+    timeline = with_trailing_count(instants)
+    in_reach = timeline.where(F.col("tick") >= step.settled - REACH_MICROS).drop("items_count")
+    return timeline.where(step.settles(F.col("tick"))), in_reach, timeline
 
 
 class ArrivalCounter(ArrivalOrderedJob):
@@ -50,7 +54,7 @@ class ArrivalCounter(ArrivalOrderedJob):
         )
 
     def advance(self, rows: DataFrame, step: Step) -> Outcome:
-        counts, instants = advance_arrival_counts(rows, step)
+        counts, instants, _ = advance_arrival_counts(rows, step)
         return Outcome({self.counts: per_view_in_order(counts)}, {"instants": instants})
 
 
@@ -70,9 +74,10 @@ class CountPublisher(ArrivalOrderedJob):
         )
 
     def advance(self, rows: DataFrame, step: Step) -> Outcome:
-        counts, instants = advance_arrival_counts(rows, step)
+        counts, instants, timeline = advance_arrival_counts(rows, step)
         envelopes = count_envelopes(per_view_in_order(counts), f"{step.batch_id:012d}", self.path)
-        return Outcome({self.envelopes: envelopes}, {"instants": instants})
+        # Ordering reads the counts twice: to choose its ranges, and to fill them.
+        return Outcome({self.envelopes: envelopes}, {"instants": instants}, shared=timeline)
 
 
 class EventTimeCounter(ArrivalOrderedJob):

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from viewguard.concurrency import run_together
 from viewguard.functions.clock import EARLIEST_TICK, LATEST_TICK, MICROS_PER_SECOND
 from viewguard.session import unless_configured
-from viewguard.storage.scratch import cached, temporary_scratch
+from viewguard.storage.scratch import cached, kept_on_disk, temporary_scratch
 from viewguard.storage.tables import AppendLog, column_names, empty_table
 from viewguard.storage.versions import Versions
 
@@ -109,10 +109,14 @@ class Step:
 
 @dataclass(frozen=True)
 class Outcome:
-    """The rows that a step appends to each output, and the tables that it remembers."""
+    """The rows that a step appends to each output, and the tables that it remembers.
+
+    If they come from one costly table, naming that as ``shared`` has it computed only once.
+    """
 
     outputs: Mapping[AppendLog, DataFrame]
     memory: Mapping[str, DataFrame]
+    shared: DataFrame | None = None
 
 
 class ArrivalOrderedJob(StreamJob):
@@ -188,7 +192,13 @@ class ArrivalOrderedJob(StreamJob):
             for name, schema in self.memory_schemas.items():
                 table = outcome.memory[name].to(StructType.fromDDL(schema))
                 actions.append(partial(table.write.parquet, f"{path}/{name}"))
-            run_together(self.spark, *actions)
+            if outcome.shared is None:
+                run_together(self.spark, *actions)
+            else:
+                # In turn, since side by side each would start to compute the shared table.
+                with kept_on_disk(outcome.shared):
+                    for action in actions:
+                        action()
             return {"settled": step.settled}
 
         # The memory appears last, so a step that fails anywhere is redone from the previous one.
