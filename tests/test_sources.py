@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -82,6 +83,38 @@ def test_a_bad_count_leaves_the_item_alone_and_a_bad_object_gives_nothing(spark)
     assert bag(decoded.select("item_id", "items_count")) == {(7, None): 4, (None, None): 1}
 
 
+def test_a_count_is_read_as_text_only_if_reading_it_as_integers_fails(spark, capsys):
+    envelopes = frame(spark, [("i", "a", [count_record("{}")])], COUNT_ENVELOPE)
+    decode_count_records(envelopes).explain()
+    before, first_parse, *_ = capsys.readouterr().out.split("from_json(")
+    assert "coalesce(" in before
+    assert set(re.findall(r"StructField\(item\w+,(\w+)", first_parse)) == {"IntegerType"}
+
+
+def test_null_repeated_and_odd_count_fields(spark):
+    expected = {
+        ' {"items_count":-2147483648,"item_id":-0,"other":[1.5]} ': (0, -(2**31)),
+        '{"item_id":7,"items_count":2147483648}': (7, None),
+        '{"item_id":7,"items_count":null}': (7, None),
+        '{"item_id":7,"items_count":2e0}': (7, None),
+        '{"item_id":7,"corrupt":"x"}': (7, None),
+        '{"item_id":"","items_count":2}': (None, 2),
+        '{"item_id":[7],"items_count":2}': (None, 2),
+        '{"item_id":true,"items_count":2}': (None, 2),
+        '{"item_id":1,"items_count":2,"item_id":7}': (7, 2),
+        '{"item_id":1,"items_count":2,"item_id":null}': (None, 2),
+        '{"item_id":1,"items_count":2,"item_id":"x"}': (None, 2),
+        '{"item_id":"x","items_count":2,"item_id":7}': (7, 2),
+        '{"item_id":7,"items_count":2} junk': (None, None),
+        '[{"item_id":7,"items_count":2}]': (None, None),
+    }
+    expected |= dict.fromkeys(["", "null", "7", "{}", "[]"], (None, None))
+    records = [*map(count_record, expected), ("r", (0,), None), ("r", (0,), "%"), None]
+    decoded = decode_count_records(frame(spark, [("i", "a", records)], COUNT_ENVELOPE))
+    found = rows_of(decoded.orderBy("record_no").select("item_id", "items_count"))
+    assert found == [*expected.values(), *[(None, None)] * 3]
+
+
 def test_of_a_repeated_key_the_last_counts(spark):
     lines = [('{"user_ip": "a", "item_id": 1, "user_ip": "b", "item_id": null}',)]
     views = parse_views(frame(spark, lines, "line STRING"))

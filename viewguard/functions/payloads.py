@@ -57,7 +57,10 @@ def parse_json_object(text: Column | str, data_type: str) -> Column:
 
 
 def parse_json_ints(text: Column, *names: str) -> Column:
-    """A struct of the named fields, each null unless it is a JSON integer that fits INT."""
+    """A struct of the named fields, each null unless it is a JSON integer that fits INT.
+
+    Sound text is parsed once. Only text that fails is read again, to save its good fields.
+    """
 
     def as_struct(data_type: str) -> str:
         return f"STRUCT<{', '.join(f'{name}: {data_type}' for name in names)}>"
@@ -73,4 +76,5 @@ def parse_json_ints(text: Column, *names: str) -> Column:
         parse_json_object(text, as_struct("STRING")).alias("texts"),
         F.from_json(text, as_struct("INT"), _STRICT_JSON).alias("numbers"),
     )
-    return F.get(F.transform(F.array(both), agreed), 0)
+    good_fields = F.get(F.transform(F.array(both), agreed), 0)
+    return F.coalesce(parse_json_object(text, as_struct("INT")), good_fields)
